@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from resettle.operators.components import connected_components
 from resettle.operators.joins import lookup
+from resettle.runtime import materialize
 from resettle.sources.tables import SourceLike, open_source
 
 IDENTITY_PAPERS = ("identification_id", "passport_id", "tin_no")
@@ -16,15 +17,13 @@ MIN_NUMBER_LENGTH = 6
 def group_duplicate_employees(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Employee records that share identity papers, directly or through other records.
 
-    Case, spaces and punctuation in a number do not count. ``person_id`` is the group's lowest id. Each
-    holder of a number is linked to its first holder only, so a much-used number makes no pairs.
+    Only the ASCII letters and digits of a number count, in either case. ``person_id`` is the group's lowest
+    id. Each holder of a number is linked to its first holder only, so a much-used number makes no pairs.
     """
     employees = open_source(spark, source).table("hr_employee")
-    papers = (
-        employees.unpivot("id", list(IDENTITY_PAPERS), "paper", "number")
-        .withColumn("number", F.upper(F.regexp_replace("number", "[^A-Za-z0-9]", "")))
-        .where(F.length("number") >= MIN_NUMBER_LENGTH)
-    )
+    typed = employees.unpivot("id", list(IDENTITY_PAPERS), "paper", "number").where("number IS NOT NULL")
+    cleaned = materialize(typed.withColumn("number", F.upper(F.regexp_replace("number", r"\P{Alnum}+", ""))), "papers")
+    papers = cleaned.where(F.length("number") >= MIN_NUMBER_LENGTH)
     holders = papers.groupBy("paper", "number").agg(F.expr("min(id) AS b"), F.expr("count(*) AS n"))
     links = lookup(papers, holders.where("n > 1"), ["paper", "number"], "inner").selectExpr("id AS a", "b")
     return connected_components(links).selectExpr("id", "component AS person_id", "size AS group_size")

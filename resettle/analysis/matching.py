@@ -27,6 +27,9 @@ FIELDS = ("name", "work_email", "work_phone")
 # Every fifth linked record is matched as if it had no link, so that accuracy can be measured.
 HOLD_OUT_EVERY = 5
 
+# A candidate that scores no more than this is never offered, even if no example speaks against it.
+MIN_SCORE = 0.01
+
 # What people type when they have nothing to enter, reduced to letters and digits.
 _STAND_INS = ("na", "null", "none", "0")
 
@@ -79,7 +82,8 @@ def match_records(records: DataFrame, employees: DataFrame) -> DataFrame:
     """
     typed = materialize(_profiles(records.select("id", "old_id", *FIELDS)), "typed")
     known = materialize(_profiles(employees.select("id", *FIELDS)), "known")
-    pairs = materialize(_compare(_candidates(typed, known), typed, known), "pairs")
+    candidates = materialize(_candidates(typed, known), "candidates")
+    pairs = materialize(_compare(candidates, typed, known), "pairs")
 
     ranked = _learn(pairs.where("old_id IS NOT NULL")).score(pairs)
     best = ranked.groupBy("id", "old_id").agg(F.expr("min(struct(-score AS rank, matched_id)) AS best"))
@@ -192,4 +196,4 @@ def _best_cut(examples: DataFrame, known: DataFrame) -> float:
         gained += gain
         if gained > best_gain:
             cut, best_gain = score, gained
-    return cut
+    return max(cut, MIN_SCORE)

@@ -31,25 +31,30 @@ def contracts(source: Source, target: Target, settings: Settings) -> Create:
         example = legacy.where(has_unfit_amount(legacy)).select("id").first()
         if example is not None:
             raise UnfitAmountError(f"contract {example.id} has an amount that fits no 32-bit integer")
-    return Create(CONTRACT, translate_contracts(legacy, target.crosswalk, settings), ["old_id"])
+    rows = contract_fields(legacy, settings)
+    details = rows.drop("source_key", "warning", "employee_id", "department_id", "job_id")
+    return Create(CONTRACT, link_contracts(rows, target.crosswalk), ["old_id"], details=details)
 
 
-def translate_contracts(legacy: DataFrame, crosswalk: Callable[[str], DataFrame], settings: Settings) -> DataFrame:
-    """Legacy contracts as the target takes them: new ids, dates as text and amounts as integers.
+def contract_fields(legacy: DataFrame, settings: Settings) -> DataFrame:
+    """Legacy contracts with dates as text and amounts as integers, their links still in legacy ids.
 
-    A contract needs its employee. A department or job without a new id is cleared, and so, with a
-    warning, is an amount that fits no integer.
+    An amount that fits no integer is cleared, with a warning.
     """
-    rows = legacy.withColumns(
-        {
-            "source_key": F.col("id"),
-            "warning": F.when(has_unfit_amount(legacy), AMOUNT_CLEARED),
-            **{name: date_to_text(F.col(name)) for name in CONTRACT_DATES},
-            **rounded_amounts(legacy),
-        }
-    ).withColumnRenamed("id", "old_id")
+    converted = {
+        "source_key": F.col("id"),
+        "warning": F.when(has_unfit_amount(legacy), AMOUNT_CLEARED),
+        **{name: date_to_text(F.col(name)) for name in CONTRACT_DATES},
+        **rounded_amounts(legacy),
+    }
+    rows = legacy.withColumns(converted).withColumnRenamed("id", "old_id")
+    return set_constants(rows, company_id=settings.target_company_id, contract_approver=settings.approver_id)
+
+
+def link_contracts(rows: DataFrame, crosswalk: Callable[[str], DataFrame]) -> DataFrame:
+    """Translate contracts' links. A contract needs its employee; a department or job without a new id is cleared."""
     return remap(
-        set_constants(rows, company_id=settings.target_company_id, contract_approver=settings.approver_id),
+        rows,
         Link("employee_id", crosswalk(EMPLOYEE), OnMiss.REJECT, EMPLOYEE_UNMAPPED),
         Link("department_id", crosswalk(DEPARTMENT)),
         Link("job_id", crosswalk(JOB)),

@@ -42,7 +42,8 @@ def employees(source: Source, target: Target, settings: Settings) -> Create:
     rows = set_constants(clear_fields(rows, "parent_id", "coach_id"), company_id=settings.target_company_id)
     on_miss = unmapped_id_policy(settings)
     links = Link("department_id", target.crosswalk(DEPARTMENT), on_miss), Link("job_id", target.crosswalk(JOB), on_miss)
-    return Create(EMPLOYEE, remap(rows, *links), ROOTS_FIRST)
+    details = rows.drop("source_key", "source_parent_id", "department_id", "job_id")
+    return Create(EMPLOYEE, remap(rows, *links), ROOTS_FIRST, details=details)
 
 
 def department_links(source: Source, target: Target, settings: Settings) -> Update:

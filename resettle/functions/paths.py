@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEGMENT = r"(?!\.\.?(?:/|\z))[A-Za-z0-9_.-]{1,200}"
+_SEGMENT = r"(?!\.\.?(?:/|\z))[\w.-]{1,200}"
 
 
 def is_safe_name(name: Column) -> Column:

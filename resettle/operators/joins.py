@@ -13,6 +13,9 @@ from resettle.runtime import fits_broadcast, task_count
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLE_HITS = 10
 
+# Rows within this share of the broadcast threshold are less than one task's work, however skewed.
+_TINY = 0.1
+
 
 def lookup(
     rows: DataFrame,
@@ -23,9 +26,11 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key.
 
-    If either side is within the broadcast threshold this is a plain join, since no task can then be
-    overloaded. Otherwise each key with more rows than an average task, null included, is salted in
-    proportion to its share, and only its one ``table`` row is repeated.
+    A table within the broadcast threshold is joined as it is, for Spark then leaves ``rows`` in place.
+    Beyond it, each key that would crowd a task, null included, is salted in proportion to its share,
+    and only that key's one ``table`` row is repeated. Adaptive skew handling cannot be relied on for
+    this: it skips joins against an aggregate, which a crosswalk is, and it goes by the size of a join's
+    input, while a file shared by many attachments swells the output.
 
     Args:
         rows: The many side.
@@ -37,7 +42,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     profile = rows if keys_like is None else keys_like
-    if fits_broadcast(table) or fits_broadcast(profile):
+    if fits_broadcast(table) or fits_broadcast(profile, _TINY):
         return rows.join(table, keys, how)
     hot = _hot_keys(profile, keys)
     if not hot:

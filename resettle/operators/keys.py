@@ -39,24 +39,24 @@ def build_crosswalk(records: DataFrame, within: Sequence[str] = ()) -> DataFrame
 def remap(rows: DataFrame, *links: Link, within: Sequence[str] = ()) -> DataFrame:
     """Replace each link's legacy key with its new id.
 
-    Adds ``n_unmapped``: how many of the row's optional links (``KEEP`` or ``CLEAR``) had a value that
+    Adds to ``n_unmapped`` how many of the row's optional links (``KEEP`` or ``CLEAR``) had a value that
     found no new id. ``within`` names further columns that a row and its crosswalk entry must share.
     """
-    joined, translated, rules, misses = rows, {}, {}, ["0"]
+    joined, rules = rows, {}
+    values = {name: f"`{name}`" for name in rows.columns}
+    misses = [values.pop("n_unmapped", "0")]
     for link in links:
         found = f"_new_{link.column}"
         crosswalk = map_fields(link.crosswalk, within, **{link.column: "old_id", found: "new_id"})
         how = "inner" if link.on_miss is OnMiss.DROP else "left"
         joined = lookup(joined, crosswalk, [*within, link.column], how, keys_like=rows)
-        translated[link.column] = f"coalesce({found}, {link.column})" if link.on_miss is OnMiss.KEEP else found
+        values[link.column] = f"coalesce({found}, {link.column})" if link.on_miss is OnMiss.KEEP else found
         if link.on_miss is OnMiss.REJECT:
             rules[link.reason] = f"{rules.get(link.reason, 'false')} OR {link.column} IS NULL"
         elif link.on_miss is not OnMiss.DROP:
             misses.append(f"int({link.column} IS NOT NULL AND {found} IS NULL)")
-    remapped = joined.selectExpr(
-        *(f"{translated[name]} AS {name}" if name in translated else f"`{name}`" for name in rows.columns),
-        f"{' + '.join(misses)} AS n_unmapped",
-    )
+    values["n_unmapped"] = " + ".join(misses)
+    remapped = joined.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
     return reject(remapped, rules) if rules else remapped
 
 

@@ -19,6 +19,7 @@ from resettle.targets.changes import ALREADY_LOADED, UNMAPPED_LINKS, WRITTEN, Cr
 from resettle.targets.clients import REHEARSAL
 from resettle.targets.delivery import Delivery
 from resettle.targets.live import LiveTarget
+from resettle.targets.models import EXPORT
 from resettle.targets.tables import Target, built_in_records
 
 # The stages, each after all those whose records it looks up.
@@ -68,14 +69,18 @@ class Migration:
     ) -> "Migration":
         """Into a target that is in use: the source's table ``target_records`` is its export.
 
-        A ``target_dir`` that was started fresh needs no export.
+        It is not needed for a ``target_dir`` that was started fresh or has an export of its own.
         """
         return cls._open(open_source(spark, source), TableStore(spark, target_dir), settings)
 
     @classmethod
     def _open(cls, source: Source, store: TableStore, settings: Settings) -> "Migration":
-        fresh = store.finished(_STARTED_FRESH)
-        export = built_in_records(source.spark, settings) if fresh else source.table("target_records")
+        if EXPORT in store.tables():
+            export = store.read(EXPORT)
+        elif store.finished(_STARTED_FRESH):
+            export = built_in_records(source.spark, settings)
+        else:
+            export = source.table(EXPORT)
         return cls(source, Target(store, export), settings)
 
     def change(self, stage: str) -> Create | Update:
@@ -191,6 +196,7 @@ def migrate_to_live_target(
 
     A live database is copied first, so that each table is read once and a restart sees the same rows.
     ``target_dir`` keeps that copy, the application's answers, the rejects and the returned report.
+    If the application is already in use, ``read_back`` its records into that folder beforehand.
     Without a ``delivery`` the run is a rehearsal that sends nothing over the network.
     """
     migration = Migration.fresh(spark, source, target_dir, settings)

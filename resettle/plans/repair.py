@@ -11,6 +11,7 @@ from resettle.operators.joins import lookup
 from resettle.plans.migration import Migration
 from resettle.sources.tables import SourceLike
 from resettle.targets.models import DEPARTMENT, EMPLOYEE, JOB
+from resettle.targets.tables import replace_records
 
 # When the repeated load began, and so the default point to roll back to.
 SECOND_LOAD_START = "2024-03-18 00:00:00"
@@ -72,7 +73,7 @@ def merge_rerun_duplicates(spark: SparkSession, source: SourceLike, target_dir:
     )
     with target.store.step("merge_rerun_duplicates") as step:
         removed = step.append("merged_records", marked.where("survivor_id <> id").select("model", "id", "survivor_id"))
-        cleaned = target.replace_records(step, _redirect_links(survivors, removed))
+        cleaned = replace_records(step, _redirect_links(survivors, removed))
     return cleaned.select("model", "id", "old_id", "n_removed", "parent_id", "coach_id", "manager_id")
 
 
@@ -90,7 +91,7 @@ def roll_back_load(
     with target.store.step("roll_back_load") as step:
         removed = step.append("rolled_back_records", records.where(undone))
         gone = removed.selectExpr("model", "id", "bigint(NULL) AS survivor_id")
-        remaining = target.replace_records(step, _redirect_links(records.where(~undone), gone))
+        remaining = replace_records(step, _redirect_links(records.where(~undone), gone))
     return remaining.selectExpr("model", "id", "old_id", "parent_id", "coach_id", "manager_id", "n_redirected AS n_cleared")
 
 

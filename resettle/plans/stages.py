@@ -43,7 +43,7 @@ def migrate_departments(
 ) -> DataFrame:
     """Create the company's own and the shared departments, as yet unlinked. Returns the new records."""
     outcome = Migration.under_way(spark, source, target_dir, settings).apply("migrate_departments")
-    return outcome.records.select("id", *models.FIELDS[models.DEPARTMENT])
+    return outcome.records.select("id", "old_id", "name", "active", "company_id", "parent_id", "manager_id")
 
 
 def migrate_employees(

@@ -61,10 +61,10 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
+def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within that share of the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold * share
 
 
 def task_count(spark: SparkSession) -> int:

@@ -20,7 +20,7 @@ from resettle.folders import Folder
 from resettle.functions.paths import blob_path, is_safe_name
 from resettle.operators.joins import lookup
 from resettle.operators.rules import first_match
-from resettle.runtime import fits_broadcast, task_count
+from resettle.runtime import fits_broadcast, materialize, task_count
 
 # A task hands file content back to Spark whenever it holds this much.
 _CHUNK_BYTES = 32 << 20
@@ -90,7 +90,8 @@ class FolderFiles(FileStore):
         return self._open(rows, read=True).drop("n_bytes")
 
     def with_size(self, rows: DataFrame) -> DataFrame:
-        return self._open(rows, read=False).drop("content")
+        # Stored, so that a later sort or a second use does not ask the file system again.
+        return materialize(self._open(rows, read=False).drop("content"), "file-sizes")
 
     def with_presence(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         return self.with_size(rows).withColumn("file_found", F.isnotnull("n_bytes")).drop("n_bytes")

@@ -38,8 +38,10 @@ def stream_waiting_contacts(
     )
 
     def write(batch: DataFrame, step: Step) -> None:
-        arrived = step.append("employees_seen", batch.where("status IS NOT NULL").select(*employees.columns))
-        seen = store.read("employees_seen", employees.schema).union(arrived)
+        earlier = store.read("employees_seen", employees.schema)
+        # An employee who is sent again must not multiply their contacts, so only the first sighting counts.
+        arrived = batch.where("status IS NOT NULL").groupBy("old_emp_id").agg(F.max("status").alias("status"))
+        seen = earlier.union(step.append("employees_seen", arrived.join(earlier, "old_emp_id", "left_anti")))
         held = store.read(f"contacts/{WAITING}", contacts.schema)
         judged = lookup(held.union(batch.where("status IS NULL").select(*contacts.columns)), seen, "old_emp_id")
         with cached(judged):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resettle.flows.contracts import translate_contracts
+from resettle.flows.contracts import contract_fields, link_contracts
 from resettle.flows.files import contract_owners, is_contract_file, judge_contract_files, with_contract_payload
 from resettle.flows.reasons import EMPLOYEE_UNMAPPED
 from resettle.operators.rules import accepted, reject, reject_log
@@ -35,8 +35,8 @@ def stream_contracts(
     fields = FIELDS[CONTRACT]
 
     def write(batch: DataFrame, step: Step) -> None:
-        translated = translate_contracts(batch.withColumn("has_wage", F.isnotnull("wage")), crosswalks.get, settings)
-        judged = reject(translated, {"wage_unfit": "has_wage AND wage IS NULL"})
+        rows = contract_fields(batch.withColumn("has_wage", F.isnotnull("wage")), settings)
+        judged = reject(link_contracts(rows, crosswalks.get), {"wage_unfit": "has_wage AND wage IS NULL"})
         with cached(judged):
             step.append("arrived_contracts", accepted(judged).selectExpr(*fields, "warning"))
             step.append("rejects/stream_contracts", reject_log(judged, "stream_contracts", *fields))

@@ -25,6 +25,8 @@ class Create:
     Attributes:
         order_by: The order in which they get their ids.
         fatal: The reasons at whose first occurrence the load stops.
+        details: Those fields of ``rows``, by ``old_id``, that need no lookup. They are joined in once the
+            ids are settled, so that only narrow rows go through the lookups and the sort.
         add_payload: Adds file content. It is called last, once nothing more has to be shuffled.
     """
 
@@ -32,6 +34,7 @@ class Create:
     rows: DataFrame
     order_by: Sequence[str]
     fatal: Collection[str] = ()
+    details: DataFrame | None = None
     add_payload: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -57,7 +60,7 @@ class Outcome:
 
     Attributes:
         records: The records created; or, after an update, the whole table with ``last_patch``.
-        ledger: Every row of the change, without file content, with its final ``reason``.
+        ledger: Every row of the change, without details or file content, with its final ``reason``.
     """
 
     records: DataFrame

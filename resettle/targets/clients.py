@@ -42,32 +42,51 @@ class XmlRpcClient:
 
     def create(self, model: str, records: Mapping[str, Record]) -> Sequence[int]:
         key_field = self._login.key_field
-        query = {"fields": [key_field], "context": {"active_test": False}}
-        stored = self._call(model, "search_read", [[[key_field, "in", list(records)]]], query)
+        stored = self._search(model, [[key_field, "in", list(records)]], [key_field])
         ids = {record[key_field]: record["id"] for record in stored}
         new = [key for key in records if key not in ids]
         if new:
-            ids.update(zip(new, self._call(model, "create", [[{**records[key], key_field: key} for key in new]])))
+            ids.update(zip(new, self._write(model, "create", [[{**records[key], key_field: key} for key in new]])))
         return [ids[key] for key in records]
 
     def update(self, model: str, records: Mapping[str, Record]) -> Sequence[int]:
         for record in records.values():
             values = {name: value for name, value in record.items() if name != "id"}
-            self._call(model, "write", [[record["id"]], values])
+            self._write(model, "write", [[record["id"]], values])
         return [record["id"] for record in records.values()]
 
+    def last_id(self, model: str) -> int:
+        return next((record["id"] for record in self._search(model, [], ["id"], order="id desc", limit=1)), 0)
+
+    def read(self, model: str, fields: Sequence[str], ids: range) -> Sequence[Record]:
+        found = self._search(model, [["id", ">=", ids.start], ["id", "<", ids.stop]], fields)
+        return [{name: self._plain(name, value) for name, value in record.items()} for record in found]
+
+    @staticmethod
+    def _plain(name: str, value: Any) -> Any:
+        """The application sends false for an empty field, and a link as its id and label."""
+        if isinstance(value, list):
+            return value[0]
+        return None if value is False and name != "active" else value
+
     def _service(self, name: str) -> xmlrpc.client.ServerProxy:
         return xmlrpc.client.ServerProxy(f"{self._login.url}/xmlrpc/2/{name}", self._transport, allow_none=True)
 
-    def _call(self, model: str, method: str, arguments: list, keywords: dict | None = None) -> Any:
-        session = (self._login.database, self._user_id, self._login.password)
+    def _search(self, model: str, conditions: list, fields: Sequence[str], **options: Any) -> list[Record]:
+        with_archived = {"active_test": False}
+        return self._call(model, "search_read", [conditions], fields=list(fields), context=with_archived, **options)
+
+    def _write(self, model: str, method: str, arguments: list) -> Any:
         try:
-            return self._objects.execute_kw(*session, model, method, arguments, keywords or {})
-        except (xmlrpc.client.Fault, OverflowError) as fault:
-            # A failed search says nothing about the records, only that the application is not set up.
-            if method == "search_read":
-                raise
-            raise RefusedError(getattr(fault, "faultString", str(fault))) from fault
+            return self._call(model, method, arguments)
+        except xmlrpc.client.Fault as fault:
+            raise RefusedError(fault.faultString) from fault
+        except OverflowError as error:
+            raise RefusedError(str(error)) from error
+
+    def _call(self, model: str, method: str, arguments: list, **keywords: Any) -> Any:
+        session = self._login.database, self._user_id, self._login.password
+        return self._objects.execute_kw(*session, model, method, arguments, keywords)
 
 
 class RehearsalClient:
@@ -88,6 +107,12 @@ class RehearsalClient:
         self._validate(model, records)
         return [record["id"] for record in records.values()]
 
+    def last_id(self, model: str) -> int:
+        return 0
+
+    def read(self, model: str, fields: Sequence[str], ids: range) -> Sequence[Record]:
+        return []
+
     @staticmethod
     def _validate(model: str, records: Mapping[str, Record]) -> None:
         names = (record["name"] or "" for record in records.values() if "name" in record)

@@ -20,7 +20,7 @@ class RefusedError(Exception):
 class Client(Protocol):
     """A connection to the application.
 
-    Both methods take records by key and return their remote ids in the same order. They raise
+    The two writing methods take records by key and return their remote ids in the same order. They raise
     :class:`RefusedError` for bad records. Any other error fails the task, which Spark then runs again,
     so a record may be sent twice, always under the same key: ``create`` must not store it twice.
     """
@@ -31,6 +31,12 @@ class Client(Protocol):
     def update(self, model: str, records: Mapping[str, Record]) -> Sequence[int]:
         """Change the records whose remote ids are in the field ``id``."""
 
+    def last_id(self, model: str) -> int:
+        """The highest id of a model's records; 0 if it has none."""
+
+    def read(self, model: str, fields: Sequence[str], ids: range) -> Sequence[Record]:
+        """``id`` and ``fields`` of the records in a range of ids, archived ones included."""
+
 
 @dataclass(frozen=True)
 class Delivery:

@@ -18,7 +18,8 @@ ATTACHMENT = "ir.attachment"
 # The models whose records other records point at, with the legacy table that their ``old_id`` refers to.
 LEGACY_TABLES = {JOB: "hr_job", DEPARTMENT: "hr_department", EMPLOYEE: "hr_employee", CONTRACT: "hr_contract"}
 
-# The models that the target's export of its records, ``target_records``, covers.
+# The table that holds an export of the target's records, and the models that it covers.
+EXPORT = "target_records"
 EXPORTED_MODELS = (COMPANY, PARTNER, *LEGACY_TABLES)
 
 # Employee fields that the target names differently, by legacy name.

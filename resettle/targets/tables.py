@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -24,7 +25,6 @@ from resettle.targets.changes import ALREADY_LOADED, UNMAPPED_LINKS, WRITTEN, Cr
 log = logging.getLogger(__name__)
 
 _LEDGER = {"source_key": "bigint", "reason": "string", "warning": "string", "n_unmapped": "int"}
-_EXPORT = "target_records"
 
 
 def built_in_records(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -36,7 +36,7 @@ def built_in_records(spark: SparkSession, settings: Settings) -> DataFrame:
         models.EMPLOYEE: range(1, settings.built_in_employees + 1),
     }
     rows = ", ".join(f"('{model}', {key}L)" for model, keys in ids.items() for key in keys)
-    return conform(spark.sql(f"SELECT *, true AS active FROM VALUES {rows} AS built_in(model, id)"), TABLES[_EXPORT])
+    return conform(spark.sql(f"SELECT *, true AS active FROM VALUES {rows} AS built_in(model, id)"), TABLES[models.EXPORT])
 
 
 def now() -> Column:
@@ -49,6 +49,13 @@ def as_new_records(rows: DataFrame, model: str, created_at: Column) -> DataFrame
     return conform(rows.withColumn("create_date", created_at), models.stored_columns(model))
 
 
+def replace_records(step: Step, records: DataFrame) -> DataFrame:
+    """Store the records of all exported models as one table, in place of their separate tables."""
+    for model in models.EXPORTED_MODELS:
+        step.retire(model)
+    return step.replace(models.EXPORT, records)
+
+
 class Target:
     """The target's records: an export of what it held at the start, and the tables written since."""
 
@@ -85,12 +92,6 @@ class Target:
             records = records.unionByName(table, allowMissingColumns=True)
         return records
 
-    def replace_records(self, step: Step, records: DataFrame) -> DataFrame:
-        """Store a revised :meth:`records` in place of the tables that it was made from."""
-        for model in models.EXPORTED_MODELS:
-            step.retire(model)
-        return step.replace(_EXPORT, records)
-
     def rejects(self) -> DataFrame:
         """``(flow, source_key, reason)`` for each row that the last run of a flow left out."""
         none = local_rows(self.store.spark, [], "flow string, source_key bigint, reason string")
@@ -108,10 +109,17 @@ class Target:
         return outcome
 
     def _create(self, step: Step, change: Create) -> Outcome:
-        last_id = self.last_id(change.model)
-        ledger = self._line_up(change).withColumn("id", F.expr(f"if(reason IS NULL, position + {last_id}, NULL)"))
+        details = change.details
+        if details is not None:
+            change = replace(change, rows=change.rows.drop(*(name for name in details.columns if name != "old_id")))
+        new_id = F.expr(f"if(reason IS NULL, position + {self.last_id(change.model)}, NULL)")
+        ledger = self._line_up(change).withColumn("id", new_id)
         rows = accepted(ledger)
-        return Outcome(self._insert(step, change.model, change.add_payload(rows) if change.add_payload else rows), ledger)
+        if details is not None:
+            rows = details.join(rows, "old_id")
+        if change.add_payload:
+            rows = change.add_payload(rows)
+        return Outcome(self._insert(step, change.model, rows), ledger)
 
     def _update(self, step: Step, change: Update) -> Outcome:
         notes = [name for name in _LEDGER if name in change.rows.columns and name != "reason"]
@@ -137,10 +145,10 @@ class Target:
         return step.append(model, self.read(model).union(created)).where(F.col("create_date") == moment)
 
     def _exported(self) -> DataFrame:
-        if _EXPORT not in self.store.tables():
+        if models.EXPORT not in self.store.tables():
             return self.export
         # A repair job leaves its own notes on the records. They are not part of them.
-        stored = self.store.read(_EXPORT)
+        stored = self.store.read(models.EXPORT)
         known = {"model"}.union(*map(models.stored_columns, models.EXPORTED_MODELS))
         return stored.drop(*(name for name in stored.columns if name not in known))
 

@@ -2,10 +2,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import tests
 from tests.support import session_settings, write_tables
 
+cloudpickle.register_pickle_by_value(tests)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

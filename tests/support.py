@@ -1,12 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from resettle.sources.schemas import TABLES
@@ -88,3 +90,31 @@ def session_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def rows_of(columns, *values, **same):
+    """Rows as dicts, from space-separated column names, a tuple per row, and values that all rows share."""
+    return [dict(zip(columns.split(), row, strict=True)) | same for row in values]
+
+
+def largest_share(frame):
+    """The share of a frame's rows that its fullest partition holds."""
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def physical_plan(frame):
+    """The text of a frame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def unpack_files(folder, root):
+    """Write the sample file store out as real files under ``root``."""
+    for row in pq.read_table(Path(folder, "filestore.parquet")).to_pylist():
+        path = Path(root, row["store_fname"])
+        assert path.resolve().is_relative_to(root)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row["content"])
+    return str(root)
