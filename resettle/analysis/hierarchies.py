@@ -44,11 +44,11 @@ def employee_load_levels(spark: SparkSession, source: SourceLike, settings: Sett
 def find_link_cycles(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The rows that lie on a ring of department, manager or coach links, which relinking would copy as it is."""
     legacy = open_source(spark, source)
-    found = (
-        find_rings(legacy.table(table).selectExpr("id", f"{column} AS parent_id")).selectExpr(f"'{table}.{column}' AS link", "*")
+    links = (
+        legacy.table(table).selectExpr(f"'{table}.{column}' AS link", "id", f"{column} AS parent_id")
         for table, column in _SELF_LINKS
     )
-    rings = reduce(DataFrame.union, found)
+    rings = find_rings(reduce(DataFrame.union, links), within=["link"])
     lengths = rings.groupBy("link", "ring_id").agg(F.expr("count(*) AS ring_length"))
     return lookup(rings, lengths, ["link", "ring_id"]).select("link", "id", "ring_id", "ring_length")
 
@@ -65,7 +65,8 @@ def relink_nearest_loaded_manager(
     loaded = migration.target.crosswalk(EMPLOYEE)
     # Cutting the line above every loaded employee makes them the roots.
     everyone = migration.source.table("hr_employee").join(loaded.withColumnRenamed("old_id", "id"), "id", "left")
-    roots = find_roots(materialize(everyone.selectExpr("id", "if(new_id IS NULL, parent_id, NULL) AS parent_id"), "lines"))
+    lines = everyone.selectExpr("id", "if(new_id IS NULL, parent_id, NULL) AS parent_id")
+    roots = find_roots(materialize(lines, "lines"))
     nearest = lookup(roots, loaded.withColumnRenamed("old_id", "root_id"), "root_id", "inner").selectExpr(
         "id AS parent_id", "struct(root_id AS manager_old_id, new_id AS parent_id, int(depth + 1) AS hops) AS found"
     )

@@ -108,7 +108,7 @@ def _profiles(rows: DataFrame) -> DataFrame:
 
 
 def _corrections(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """``(key, known_key)`` for typed values that no employee has, and the known values one error away.
+    """``(key, near)``: each typed value that no employee has, with the known values one error away.
 
     Two values are that close if deleting at most one character from each makes them equal. The alphabet
     limits how many values can share such a remainder, however large the tables are.
@@ -124,12 +124,12 @@ def _corrections(typed: DataFrame, known: DataFrame) -> DataFrame:
 
     unknown = values(typed).join(values(known).select("key").distinct().withColumn("found", F.lit(True)), "key", "left")
     near = remainders(unknown.where("found IS NULL"), "key").join(remainders(values(known), "known_key"), "remainder")
-    return near.select("key", "known_key").distinct()
+    return near.groupBy("key").agg(F.expr("collect_set(known_key) AS near"))
 
 
 def _candidates(typed: DataFrame, known: DataFrame) -> DataFrame:
     """``(id, matched_id, n_alike)``: each employee that answers a probe, and for how many it stands."""
-    corrections = materialize(_corrections(typed, known).groupBy("key").agg(F.expr("collect_list(known_key) AS near")), "typos")
+    corrections = materialize(_corrections(typed, known), "corrections")
     keys = [f"{field}.key AS {field}" for field in FIELDS]
     probes, index = typed.selectExpr("id", *keys), known.selectExpr("id", *keys)
     asked = probes
@@ -143,8 +143,9 @@ def _candidates(typed: DataFrame, known: DataFrame) -> DataFrame:
 
     names_a_value = " OR ".join(f"{field} <> {_MISSING}" for field in FIELDS)
     cell = f"xxhash64({', '.join(f'coalesce({field}, 1L)' for field in FIELDS)}) AS cell"
-    cells = index.where(names_a_value).groupBy(F.expr(cell)).agg(F.expr("min(id) AS matched_id"), F.expr("count(*) AS n"))
-    answers = lookup(probes.where(names_a_value).selectExpr("id", cell), cells, "cell", "inner")
+    probes, index = (rows.where(names_a_value).selectExpr("id", cell) for rows in (probes, index))
+    cells = index.groupBy("cell").agg(F.expr("min(id) AS matched_id"), F.expr("count(*) AS n"))
+    answers = lookup(probes, cells, "cell", "inner")
     return answers.groupBy("id", "matched_id").agg(F.expr("min(n) AS n_alike"))
 
 
@@ -164,7 +165,8 @@ def _compare(candidates: DataFrame, typed: DataFrame, known: DataFrame) -> DataF
 
     others = known.selectExpr("id AS matched_id", "struct(*) AS other")
     pairs = lookup(candidates.join(typed, "id"), others, "matched_id", "inner")
-    return pairs.selectExpr("id", "old_id", "matched_id", "int(ceil(log2(n_alike))) AS crowding", *map(agreement, FIELDS))
+    crowding = "int(ceil(log2(n_alike))) AS crowding"
+    return pairs.selectExpr("id", "old_id", "matched_id", crowding, *map(agreement, FIELDS))
 
 
 def _learn(examples: DataFrame) -> MatchModel:
@@ -188,11 +190,15 @@ def _learn(examples: DataFrame) -> MatchModel:
 
 
 def _best_cut(examples: DataFrame, known: DataFrame) -> float:
-    """The score up to which giving no match gets more examples right than giving the best candidate."""
+    """The score up to which giving no match gets more examples right than giving the best candidate.
+
+    There are no more different scores than patterns of agreement.
+    """
     exists = known.selectExpr("id AS old_id", "true AS still_there")
-    gains = lookup(examples, exists, "old_id").groupBy("score")
+    right_without_match = F.expr("count_if(still_there IS NULL) - count_if(matched_id = old_id)")
+    gains = lookup(examples, exists, "old_id").groupBy("score").agg(right_without_match)
     cut, gained, best_gain = 0.0, 0, 0
-    for score, gain in sorted(gains.agg(F.expr("count_if(still_there IS NULL) - count_if(matched_id = old_id)")).collect()):
+    for score, gain in sorted(gains.collect()):
         gained += gain
         if gained > best_gain:
             cut, best_gain = score, gained

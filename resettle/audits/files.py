@@ -1,6 +1,6 @@
 """Checks on attachments and the file store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.flows.files import is_contract_file, is_document_file, is_photo
@@ -20,7 +20,8 @@ def audit_filestore(spark: SparkSession, source: SourceLike) -> DataFrame:
     is read, so none is shuffled.
     """
     legacy = open_source(spark, source)
-    files = legacy.files().read_all().selectExpr(
+    contents = legacy.files().read_all()
+    files = contents.selectExpr(
         "store_fname", "bigint(length(content)) AS n_bytes", "endswith(store_fname, sha1(content)) AS intact"
     )
     claims = legacy.table("ir_attachment").where("store_fname IS NOT NULL").groupBy("store_fname", "file_size").count()
@@ -32,8 +33,14 @@ def audit_filestore(spark: SparkSession, source: SourceLike) -> DataFrame:
             F.expr("sum(if(file_size <> n_bytes, count, 0)) AS n_wrong_size"),
         )
     )
-    faults = {"missing": "n_bytes IS NULL", "orphan": "n_attachments = 0", "empty": "n_bytes = 0", "damaged": "NOT intact"}
-    return per_file.select("store_fname", "n_attachments", "n_bytes", "n_wrong_size", first_match(faults, "ok").alias("status"))
+    faults = {
+        "missing": "n_bytes IS NULL",
+        "orphan": "n_attachments = 0",
+        "empty": "n_bytes = 0",
+        "damaged": "NOT intact",
+    }
+    status = first_match(faults, "ok").alias("status")
+    return per_file.select("store_fname", "n_attachments", "n_bytes", "n_wrong_size", status)
 
 
 def audit_attachment_coverage(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,6 +54,7 @@ def audit_attachment_coverage(spark: SparkSession, source: SourceLike, settings:
 
     taken_up = attachments.where(in_a_flow)
     owned = lookup(taken_up, _owners(legacy, settings), ["res_model", "res_id"])
+    found = legacy.files().with_presence(owned, keys_like=taken_up)
     fates = {
         "owner_unknown": "loaded IS NULL",
         "owner_not_loaded": "NOT loaded",
@@ -54,7 +62,7 @@ def audit_attachment_coverage(spark: SparkSession, source: SourceLike, settings:
         "file_missing": "NOT file_found",
     }
     kind = ["res_model", "res_field"]
-    judged = legacy.files().with_presence(owned, taken_up).select(*kind, first_match(fates, "covered").alias("fate"), "file_size")
+    judged = found.select(*kind, first_match(fates, "covered").alias("fate"), "file_size")
     passed_over = attachments.where(~in_a_flow).select(*kind, F.lit("no_flow"), "file_size")
     return (
         judged.union(passed_over)
@@ -65,16 +73,19 @@ def audit_attachment_coverage(spark: SparkSession, source: SourceLike, settings:
 
 def _owners(legacy: Source, settings: Settings) -> DataFrame:
     """Every record that can own a migrated file: whether it is loaded and, for employees, which photo counts."""
-    staff = legacy.table("hr_employee").select("id", in_scope("hr_employee", settings).eqNullSafe(True).alias("loaded"))
-    photos = legacy.table("ir_attachment").where(is_photo())
-    first_photos = photos.groupBy("res_id").agg(F.expr("min(id) AS first_photo_id"))
-    employees = staff.selectExpr(f"'{EMPLOYEE}' AS res_model", "id AS res_id", "loaded").join(first_photos, "res_id", "left")
 
-    documents = legacy.table("employee_document").selectExpr(
-        f"'{DOCUMENT}' AS res_model", "id AS res_id", "emp_id AS employee_id", "true AS wanted"
-    )
-    contracts = legacy.table("hr_contract").select(F.lit(CONTRACT), "id", "employee_id", in_scope("hr_contract", settings))
-    dependants = lookup(documents.union(contracts), staff.withColumnRenamed("id", "employee_id"), "employee_id")
-    return employees.unionByName(
-        dependants.selectExpr("res_model", "res_id", "(wanted AND loaded) <=> true AS loaded"), allowMissingColumns=True
+    def owners(model: str, table: str, employee: str, wanted: Column) -> DataFrame:
+        rows = legacy.table(table).withColumn("wanted", wanted.eqNullSafe(True))
+        return rows.selectExpr(f"'{model}' AS res_model", "id AS res_id", f"{employee} AS employee_id", "wanted")
+
+    employees = owners(EMPLOYEE, "hr_employee", "id", in_scope("hr_employee", settings))
+    documents = owners(DOCUMENT, "employee_document", "emp_id", F.lit(True))
+    contracts = owners(CONTRACT, "hr_contract", "employee_id", in_scope("hr_contract", settings))
+
+    staff = employees.selectExpr("employee_id", "wanted AS employee_wanted")
+    dependants = lookup(documents.union(contracts), staff, "employee_id").selectExpr(
+        "res_model", "res_id", "wanted AND employee_wanted <=> true AS loaded", "bigint(NULL) AS first_photo_id"
     )
+    first_photos = legacy.table("ir_attachment").where(is_photo()).groupBy("res_id").agg(F.expr("min(id) AS photo_id"))
+    pictured = employees.join(first_photos, "res_id", "left")
+    return dependants.union(pictured.select("res_model", "res_id", "wanted", "photo_id"))

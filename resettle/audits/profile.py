@@ -26,10 +26,10 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     The table is scanned once, and each distinct value is examined once.
     """
     names = [name for name, kind in rows.dtypes if kind == "string"]
+    values = rows.unpivot([], names, "column_name", "value").selectExpr("*", "1L AS n")
     # A row of no weight keeps each column of an empty table in the report.
-    every_column = local_rows(rows.sparkSession, [(name, None, 0) for name in names], "name string, value string, n bigint")
-    values = rows.unpivot([], names, "column_name", "value").selectExpr("*", "1L AS n").union(every_column)
-    distinct = values.groupBy("column_name", "value").agg(F.expr("sum(n) AS n"))
+    every_column = local_rows(rows.sparkSession, [(name, None, 0) for name in names], values.schema)
+    distinct = values.union(every_column).groupBy("column_name", "value").agg(F.expr("sum(n) AS n"))
     return distinct.groupBy("column_name").agg(
         *(F.expr(f"sum(if({holds}, n, 0)) AS {trait}") for trait, holds in _TRAITS.items()),
         F.expr("count(value) AS n_distinct"),

@@ -63,7 +63,8 @@ def quarantine_rows(
     The rules are evaluated once, on just the columns they need. The wide rows then only have the
     rejected ids taken out, so each row is in exactly one of the two tables.
     """
+    log = reject_log(judged.withColumnRenamed("id", "source_key"), flow, *notes)
     with store.step(flow) as step:
-        rejects = step.replace(f"rejects/{flow}", reject_log(judged.withColumnRenamed("id", "source_key"), flow, *notes))
+        rejects = step.replace(f"rejects/{flow}", log)
         good = rows.join(rejects.selectExpr("source_key AS id"), "id", "left_anti")
         return step.replace(f"accepted/{flow}", good), rejects

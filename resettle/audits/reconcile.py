@@ -3,13 +3,13 @@
 import string
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.operators.joins import lookup
 from resettle.operators.keys import Link, remap
 from resettle.operators.rules import first_match
-from resettle.operators.shaping import map_fields
+from resettle.operators.shaping import map_fields, stacked
 from resettle.plans.migration import Migration
 from resettle.settings import DEFAULTS, Settings
 from resettle.sources.scope import in_scope
@@ -64,12 +64,12 @@ def reconcile_employee_fields(spark: SparkSession, source: SourceLike, target_di
     """
     migration = Migration.under_way(spark, source, target_dir)
     pairs = _with_legacy_values(migration, EMPLOYEE, list(_COMPARED_FIELDS.values()))
-    values = ", ".join(f"'{field}', string(legacy_{name}), string({name})" for field, name in _COMPARED_FIELDS.items())
-    fields = pairs.selectExpr("id", "old_id", f"stack({len(_COMPARED_FIELDS)}, {values}) AS (field, source_value, target_value)")
-    plain_source, plain_target = (
-        F.translate(side, string.ascii_uppercase + " ", string.ascii_lowercase) for side in ("source_value", "target_value")
-    )
-    kinds = {"one_null": "source_value IS NULL OR target_value IS NULL", "format": plain_source == plain_target}
+    values = [(f"'{field}'", f"string(legacy_{name})", f"string({name})") for field, name in _COMPARED_FIELDS.items()]
+    fields = pairs.select("id", "old_id", stacked(values, "field", "source_value", "target_value"))
+    kinds = {
+        "one_null": "source_value IS NULL OR target_value IS NULL",
+        "format": _unformatted("source_value") == _unformatted("target_value"),
+    }
     return fields.where("NOT source_value <=> target_value").withColumn("kind", first_match(kinds, "value"))
 
 
@@ -88,10 +88,8 @@ def reconcile_links(spark: SparkSession, source: SourceLike, target_dir: str | N
             for link, linked in links.items()
         )
         mapped = remap(pairs.withColumns({f"back_{link}": F.col(link) for link in links}), *backwards)
-        values = ", ".join(f"'{link}', legacy_{link}, {link}, back_{link}" for link in links)
-        return mapped.selectExpr(
-            f"'{model}' AS model", "id", f"stack({len(links)}, {values}) AS (link, source_link, target_link, mapped_back)"
-        )
+        values = [(f"'{model}'", f"'{link}'", f"legacy_{link}", link, f"back_{link}") for link in links]
+        return mapped.select("id", stacked(values, "model", "link", "source_link", "target_link", "mapped_back"))
 
     statuses = {"missing": "target_link IS NULL", "extra": "source_link IS NULL", "agrees": "mapped_back = source_link"}
     return (
@@ -101,6 +99,10 @@ def reconcile_links(spark: SparkSession, source: SourceLike, target_dir: str | N
     )
 
 
+def _unformatted(column: str) -> Column:
+    return F.translate(column, string.ascii_uppercase + " ", string.ascii_lowercase)
+
+
 def _with_legacy_values(migration: Migration, model: str, fields: list[str]) -> DataFrame:
     """Each record that has a legacy row, with that row's ``fields`` as ``legacy_<field>``."""
     legacy = migration.source.table(LEGACY_TABLES[model])

@@ -9,6 +9,7 @@ from resettle.flows.files import is_document_file
 from resettle.functions.predicates import is_active, is_shared, of_tenant
 from resettle.operators.joins import lookup
 from resettle.operators.rules import first_match
+from resettle.operators.shaping import stacked
 from resettle.plans.migration import Migration
 from resettle.runtime import local_rows
 from resettle.settings import DEFAULTS, Settings
@@ -40,8 +41,8 @@ def audit_foreign_keys(spark: SparkSession, source: SourceLike, settings: Settin
     legacy = open_source(spark, source)
 
     def values(table: str) -> DataFrame:
-        links = [f"'{table}.{column}', '{parent}', {column}" for column, parent in REFERENCES[table].items()]
-        return legacy.table(table).selectExpr(f"stack({len(links)}, {', '.join(links)}) AS (link, parent, id)", "1L AS n")
+        links = [(f"'{table}.{column}'", f"'{parent}'", column, "1L") for column, parent in REFERENCES[table].items()]
+        return legacy.table(table).select(stacked(links, "link", "parent", "id", "n"))
 
     def states(table: str) -> DataFrame:
         rules = {"out_of_scope": ~in_scope(table, settings).eqNullSafe(True)}
@@ -52,7 +53,8 @@ def audit_foreign_keys(spark: SparkSession, source: SourceLike, settings: Settin
     # A row of no weight keeps the links of an empty table in the report.
     every_link = [(f"{table}.{column}", None, None, 0) for table, columns in REFERENCES.items() for column in columns]
     start = local_rows(spark, every_link, "link string, parent string, id bigint, n bigint")
-    used = reduce(DataFrame.union, map(values, REFERENCES), start).groupBy("link", "parent", "id").agg(F.expr("sum(n) n"))
+    all_values = reduce(DataFrame.union, map(values, REFERENCES), start)
+    used = all_values.groupBy("link", "parent", "id").agg(F.expr("sum(n) AS n"))
     named = reduce(DataFrame.union, map(states, ["hr_job", "hr_department", "hr_employee"]))
     judged = used.join(named, ["parent", "id"], "left").selectExpr(
         "link", "n", "if(id IS NULL, 'null', coalesce(state, 'dangling')) AS state"
@@ -75,7 +77,7 @@ def audit_kept_ids(
     employees = scoped(migration.source, "hr_employee", settings)
 
     def kept(link: str, model: str) -> DataFrame:
-        rows = employees.selectExpr("id AS old_id", f"'{link}' AS link", f"{link} AS kept_id").where("kept_id IS NOT NULL")
+        rows = employees.where(F.isnotnull(link)).selectExpr("id AS old_id", f"'{link}' AS link", f"{link} AS kept_id")
         mapped = migration.target.crosswalk(model).withColumnRenamed("old_id", "kept_id")
         unmapped = rows.select("kept_id").distinct().join(mapped, "kept_id", "left").where("new_id IS NULL")
         meant = migration.source.table(LEGACY_TABLES[model]).selectExpr("id AS kept_id", "name AS meant_name")
@@ -100,7 +102,8 @@ def list_rows_not_loaded(spark: SparkSession, source: SourceLike, settings: Sett
 
     def with_employee(table: str, column: str) -> DataFrame:
         loaded = in_scope("hr_employee", settings).eqNullSafe(True).alias("employee_loaded")
-        return lookup(legacy.table(table), legacy.table("hr_employee").select(F.col("id").alias(column), loaded), column)
+        employees = legacy.table("hr_employee").select(F.col("id").alias(column), loaded)
+        return lookup(legacy.table(table), employees, column)
 
     attached = legacy.table("ir_attachment").where(is_document_file()).selectExpr("res_id AS id", "store_fname")
     files = legacy.files().with_presence(attached).groupBy("id").agg(F.expr("bool_or(file_found) AS any_file"))
@@ -117,8 +120,5 @@ def list_rows_not_loaded(spark: SparkSession, source: SourceLike, settings: Sett
             {**needs_employee, "no_attachment": "any_file IS NULL", "file_missing": "NOT any_file"},
         ),
     }
-    judged = (
-        rows.select(F.lit(table).alias("source_table"), F.col("id").alias("source_id"), first_match(rules).alias("reason"))
-        for table, (rows, rules) in checks.items()
-    )
-    return reduce(DataFrame.union, judged).where("reason IS NOT NULL")
+    judged = (rows.select(F.lit(table), "id", first_match(rules)) for table, (rows, rules) in checks.items())
+    return reduce(DataFrame.union, judged).toDF("source_table", "source_id", "reason").where("reason IS NOT NULL")

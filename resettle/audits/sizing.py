@@ -22,7 +22,9 @@ def approx_key_counts(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     attachments = open_source(spark, source).table("ir_attachment")
     return attachments.groupBy("res_model").agg(
-        F.count("*").alias("n_attachments"), distinct("res_id").alias("n_owners"), distinct("store_fname").alias("n_files")
+        F.count("*").alias("n_attachments"),
+        distinct("res_id").alias("n_owners"),
+        distinct("store_fname").alias("n_files"),
     )
 
 

@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target", help="folder of the target's tables; without it, a load is a trial run")
     run.add_argument("--output", help="folder for the tables of an export, a quarantine or a stream")
     run.add_argument("--stage", action="append", choices=STAGES, metavar="STAGE", help="run only this stage")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a number or text that the job takes")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--save", help="new folder for the job's result as Parquet; without it, some rows are shown")
     run.add_argument("--config", help="settings file")
 

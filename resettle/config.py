@@ -45,7 +45,7 @@ class Config:
     def target_delivery(self) -> Delivery:
         """Delivery to the application in ``[application]``, within the limits in ``[delivery]``."""
         login = _build("[application]", XmlRpcLogin, **_with_password(self.application))
-        return _build("[delivery]", Delivery, login.connect, **self.delivery)
+        return _build("[delivery]", Delivery, login.connect, f"{login.database} at {login.url}", **self.delivery)
 
     def pace(self) -> Pace:
         """The pace in ``[stream]``."""

@@ -25,6 +25,7 @@ def deliver_batches(
     """
     employees = scoped(open_source(spark, source), "hr_employee", settings)
     records = employees.selectExpr("id AS old_id", "name", f"concat('{EMPLOYEE}/', id) AS key")
+    sent = deliver(records, EMPLOYEE, "create", ["old_id", "name"], delivery)
     with TableStore(spark, output_dir).step("deliver_batches") as step:
-        receipts = step.replace("receipts/deliver_batches", deliver(records, EMPLOYEE, "create", ["old_id", "name"], delivery))
+        receipts = step.replace("receipts/deliver_batches", sent)
     return receipts.selectExpr("old_id", "error IS NULL AS delivered", "remote_id", "error")

@@ -41,9 +41,11 @@ def export_employee_dossiers(
 
     dossiers = employees
     for name, (link, table) in _NAMES.items():
-        dossiers = lookup(dossiers, map_fields(legacy.table(table), **{link: "id", name: "name"}), link, keys_like=employees)
+        names = legacy.table(table).selectExpr(f"id AS {link}", f"name AS {name}")
+        dossiers = lookup(dossiers, names, link, keys_like=employees)
+    contracts = scoped(legacy, "hr_contract", settings)
     for children in (
-        listed(scoped(legacy, "hr_contract", settings), "employee_id", ["id", "date_start", "date_end", "wage"], "contracts"),
+        listed(contracts, "employee_id", ["id", "date_start", "date_end", "wage"], "contracts"),
         listed(legacy.table("employee_document"), "emp_id", ["id", "file_name"], "documents"),
         counted("emergency_contacts", "contacts", "n_contacts"),
         counted("employee_references", "empl_id", "n_references"),

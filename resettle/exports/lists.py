@@ -95,4 +95,5 @@ def unnest_document_lists(lists: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def _named_contacts(spark: SparkSession, source: SourceLike) -> DataFrame:
-    return map_fields(scoped(open_source(spark, source), "emergency_contacts", DEFAULTS), CONTACT_FIELDS, old_emp_id="contacts")
+    named = scoped(open_source(spark, source), "emergency_contacts", DEFAULTS)
+    return map_fields(named, CONTACT_FIELDS, old_emp_id="contacts")

@@ -6,6 +6,7 @@ numbered AS (
     WHERE name IS NOT NULL
 )
 SELECT empl_id AS old_emp_id, (n - 1) // 1000 + 1 AS page,
-       list(struct_pack(name, job_title, organization, contact_number, email, checked, employee_id) ORDER BY n) AS referees
+       list(struct_pack(name, job_title, organization, contact_number, email, checked, employee_id) ORDER BY n)
+           AS referees
 FROM numbered
 GROUP BY ALL

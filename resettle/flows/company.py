@@ -1,7 +1,10 @@
 """The company and its address record. The target already has both, so they are updated, not created."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from resettle.flows.reasons import TARGET_MISSING
-from resettle.operators.shaping import fetch_singleton, map_fields, set_constants
+from resettle.operators.shaping import fetch_singleton, set_constants
 from resettle.settings import Settings
 from resettle.sources.tables import Source
 from resettle.targets.changes import Update
@@ -11,17 +14,19 @@ from resettle.targets.tables import Target
 
 def company(source: Source, target: Target, settings: Settings) -> Update:
     """Name, email and phone of the company. A target without the company gives a reject, not an error."""
-    fields = list(FIELDS[COMPANY])
     row = fetch_singleton(source.table("res_company"), settings.company_id, "legacy company")
-    patch = set_constants(map_fields(row, fields, source_key="id"), id=settings.target_company_id)
+    patch = _as_patch(row, settings.target_company_id - settings.company_id)
     unmatched = patch.join(target.read(COMPANY), "id", "left_anti").select("source_key")
-    return Update(COMPANY, patch, fields, unmatched=set_constants(unmatched, reason=TARGET_MISSING))
+    return Update(COMPANY, patch, list(FIELDS[COMPANY]), unmatched=set_constants(unmatched, reason=TARGET_MISSING))
 
 
 def company_partner(source: Source, target: Target, settings: Settings) -> Update:
     """The company's address record, which must exist on both sides. Company and country ids are copied as they are."""
-    fields = list(FIELDS[PARTNER])
     row = fetch_singleton(source.table("res_partner"), settings.partner_id, "legacy partner")
     fetch_singleton(target.read(PARTNER), settings.target_partner_id, "target partner")
-    patch = set_constants(map_fields(row, fields, source_key="id"), id=settings.target_partner_id)
-    return Update(PARTNER, patch, fields)
+    return Update(PARTNER, _as_patch(row, settings.target_partner_id - settings.partner_id), list(FIELDS[PARTNER]))
+
+
+def _as_patch(row: DataFrame, id_shift: int) -> DataFrame:
+    # With the target id as a literal, Spark would plan the update's join as a nested loop.
+    return row.withColumns({"source_key": F.col("id"), "id": F.col("id") + id_shift})

@@ -4,6 +4,8 @@ Owners, ids and rejects are settled on narrow metadata. Content is fetched and e
 to the output.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,21 +62,16 @@ def documents(source: Source, target: Target, settings: Settings) -> Create:
         files.with_presence(rows.selectExpr("*", "attachment_id AS source_key"), attachments.where(is_document_file())),
         {EMPLOYEE_UNMAPPED: "employee_id IS NULL", FILE_MISSING: "NOT file_found"},
     )
-    return Create(
-        DOCUMENT,
-        judged,
-        ["emp_id", "attachment_id"],
-        add_payload=lambda rows: _with_payload(rows, files, "document", base64_flat(F.col("content"))),
-    )
+    add_payload = partial(_with_payload, files=files, name="document", encoded=base64_flat(F.col("content")))
+    return Create(DOCUMENT, judged, ["emp_id", "attachment_id"], add_payload=add_payload)
 
 
 def contract_files(source: Source, target: Target, settings: Settings) -> Create:
     """Every file of the company's contracts, pointed at the contract's new id."""
     files = source.files()
     judged = judge_contract_files(source.table("ir_attachment"), contract_owners(source, target, settings), files)
-    return Create(
-        ATTACHMENT, judged, ["source_res_id", "attachment_id"], add_payload=lambda rows: with_contract_payload(rows, files)
-    )
+    add_payload = partial(with_contract_payload, files=files)
+    return Create(ATTACHMENT, judged, ["source_res_id", "attachment_id"], add_payload=add_payload)
 
 
 def lookup_first_photo(employees: DataFrame, attachments: DataFrame, how: str = "left") -> DataFrame:
@@ -101,7 +98,8 @@ def join_contract_files(attachments: DataFrame, owners: DataFrame) -> DataFrame:
 def contract_owners(source: Source, target: Target, settings: Settings) -> DataFrame:
     """The company's contracts as ``(source_res_id, res_id)``: legacy id, and new id or null."""
     legacy = scoped(source, "hr_contract", settings).selectExpr("id AS old_id")
-    return map_fields(legacy.join(target.crosswalk(CONTRACT), "old_id", "left"), source_res_id="old_id", res_id="new_id")
+    mapped = legacy.join(target.crosswalk(CONTRACT), "old_id", "left")
+    return map_fields(mapped, source_res_id="old_id", res_id="new_id")
 
 
 def judge_contract_files(attachments: DataFrame, owners: DataFrame, files: FileStore) -> DataFrame:

@@ -46,20 +46,21 @@ def find_roots(nodes: DataFrame, label: str | None = None, separator: str = " /
     return roots.withColumn("path", F.substr("path", F.lit(len(separator) + 1))) if label else roots
 
 
-def find_rings(nodes: DataFrame) -> DataFrame:
+def find_rings(nodes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``(id, ring_id)`` for each node that its own links lead back to; ``ring_id`` is the ring's lowest id.
 
+    ``within`` names columns that tell separate graphs apart, so that they can share the passes.
+
     Each pass drops the nodes whose walk has ended and those at which no walk stands. Once none is
     dropped, only rings are left, and once no walk finds a lower id, each has gone all the way around.
     """
-    walks = nodes.where("parent_id IS NOT NULL").selectExpr("id", "parent_id AS next", "id AS ring_id")
+    walks = nodes.where("parent_id IS NOT NULL").selectExpr(*within, "id", "parent_id AS next", "id AS ring_id")
+    lowest = {"ring_id": "least(ring_id, ahead.ring_id)"}
     n_before = None
     while True:
-        visited = walks.join(walks.selectExpr("next AS id").distinct(), "id", "left_semi")
-        longer = _jump(visited.selectExpr("*", "ring_id AS was"), walks, {"ring_id": "least(ring_id, ahead.ring_id)"})
-        stored, counts = materialize_counting(
-            longer.where("next IS NOT NULL"), "rings", remaining="true", lowered="ring_id <> was"
-        )
+        visited = walks.join(walks.selectExpr(*within, "next AS id").distinct(), [*within, "id"], "left_semi")
+        longer = _jump(visited.selectExpr("*", "ring_id AS was"), walks, lowest, within).where("next IS NOT NULL")
+        stored, counts = materialize_counting(longer, "rings", remaining="true", lowered="ring_id <> was")
         walks = stored.drop("was")
         if counts["remaining"] in (0, n_before) and not counts["lowered"]:
             return walks.drop("next")
@@ -93,16 +94,17 @@ def _sum_forest(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
         sums = handed.groupBy("id").agg(F.expr("max(if(sender = id, next, NULL)) AS next"), *totals)
 
 
-def _jump(walks: DataFrame, known: DataFrame, extend: dict[str, str]) -> DataFrame:
+def _jump(walks: DataFrame, known: DataFrame, extend: dict[str, str], within: Sequence[str] = ()) -> DataFrame:
     """Continue each walk with the ``known`` walk that starts at its ``next`` node.
 
     ``extend`` has the SQL for the columns that change, in which ``ahead`` is that walk or null. A
     table small enough to broadcast is followed three times, as that needs no shuffle and saves passes.
     """
-    columns = [f"{({'next': 'ahead.next'} | extend).get(name, name)} AS {name}" for name in walks.columns]
-    ahead = known.selectExpr("id AS next", "struct(*) AS ahead")
+    changes, keys = {"next": "ahead.next", **extend}, [*within, "next"]
+    columns = [f"{changes.get(name, name)} AS {name}" for name in walks.columns]
+    ahead = known.selectExpr(*within, "id AS next", "struct(*) AS ahead")
     if not fits_broadcast(ahead):
-        return lookup(walks, ahead, "next").selectExpr(*columns)
+        return lookup(walks, ahead, keys).selectExpr(*columns)
     for _ in range(3):
-        walks = walks.join(ahead, "next", "left").selectExpr(*columns)
+        walks = walks.join(ahead, keys, "left").selectExpr(*columns)
     return walks

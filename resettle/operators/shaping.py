@@ -1,8 +1,9 @@
 """Selecting rows and fields in the shape that a target takes."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resettle.errors import MissingRecordError
@@ -31,6 +32,11 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) `{name}`" for name, kind in columns.items()))
 
 
+def stacked(values: Sequence[Sequence[str]], *names: str) -> Column:
+    """Turn each row into several: one per tuple of SQL expressions in ``values``, under ``names``."""
+    return F.expr(f"stack({len(values)}, {', '.join(chain(*values))})").alias(*names)
+
+
 def fetch_singleton(rows: DataFrame, key: int, what: str) -> DataFrame:
     """The row whose ``id`` is ``key``. Raises if there is none, calling it ``what``."""
     row = rows.where(F.col("id") == key)

@@ -24,16 +24,14 @@ MERGED_FIELDS = ("name", "work_email", "work_phone", "active")
 
 
 def resume_employee_load(
-    spark: SparkSession,
-    source: SourceLike,
-    target_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    rules: Rules = NAME_REQUIRED,
+    spark: SparkSession, source: SourceLike, target_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Create only the employees that the target lacks, and return them. Those that break a rule become rejects."""
-    lenient = replace(settings, rules={"migrate_employees": rules}, on_error="quarantine")
-    migration = Migration.under_way(spark, source, target_dir, lenient)
-    outcome = migration.target.apply("migrate_employees", migration.unloaded(migration.change("migrate_employees")))
+    """Create only the employees that the target lacks, and return them.
+
+    Those that break a rule become rejects. Unless the settings have others, the rule is to have a name.
+    """
+    lenient = replace(settings, rules={"migrate_employees": NAME_REQUIRED, **settings.rules}, on_error="quarantine")
+    outcome = Migration.under_way(spark, source, target_dir, lenient).resume("migrate_employees")
     return outcome.records.select("id", "old_id", "name", "department_id", "job_id")
 
 
@@ -45,8 +43,7 @@ def resume_contract_load(
     Returns every contract of the company with its id in the target and its ``status``: ``created``,
     ``already_loaded``, or ``no_employee`` if it must wait until its employee is loaded.
     """
-    migration = Migration.under_way(spark, source, target_dir, settings)
-    outcome = migration.target.apply("migrate_contracts", migration.unloaded(migration.change("migrate_contracts")))
+    outcome = Migration.under_way(spark, source, target_dir, settings).resume("migrate_contracts")
     return outcome.ledger.selectExpr(
         "old_id",
         f"if(reason = '{EMPLOYEE_UNMAPPED}', 'no_employee', coalesce(reason, 'created')) AS status",
@@ -91,7 +88,8 @@ def upsert_employees(
     target = migration.target
     merged = F.struct(*MERGED_FIELDS)
 
-    legacy = scoped(migration.source, "hr_employee", settings).select(F.col("id").alias("old_id"), merged.alias("legacy"))
+    employees = scoped(migration.source, "hr_employee", settings)
+    legacy = employees.select(F.col("id").alias("old_id"), merged.alias("legacy"))
     actions = {
         "archived": "legacy IS NULL AND old_id IS NOT NULL",
         "updated": F.isnotnull("legacy") & ~F.col("legacy").eqNullSafe(merged),
@@ -104,10 +102,10 @@ def upsert_employees(
         .drop("legacy")
     )
 
-    missing = accepted(migration.unloaded(migration.change("migrate_employees")).rows)
+    missing = accepted(migration.remaining_change("migrate_employees").rows)
     numbered = number_rows(missing, ["old_id"], "id", start=target.last_id(EMPLOYEE) + 1)
     inserted = set_constants(as_new_records(numbered, EMPLOYEE, now()), action="inserted")
 
-    with target.store.step("upsert_employees") as step:
+    with target.step("upsert_employees") as step:
         records = step.replace(EMPLOYEE, inserted.unionByName(existing))
     return records.selectExpr("id", "old_id", "name", "work_email AS email", "work_phone AS phone", "active", "action")

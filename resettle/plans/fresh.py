@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.flows.reasons import NAME_REQUIRED
-from resettle.operators.rules import NOT_TRIED, Rules, first_match
+from resettle.operators.rules import NOT_TRIED, first_match
 from resettle.operators.shaping import conform, set_constants
 from resettle.plans.migration import Migration
 from resettle.settings import DEFAULTS, LENIENT, Settings
@@ -56,19 +56,16 @@ def restart_migration(
 
 
 def migrate_employees_until_failure(
-    spark: SparkSession,
-    source: SourceLike,
-    target_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    rules: Rules = NAME_REQUIRED,
+    spark: SparkSession, source: SourceLike, target_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load employees in order, up to the first that breaks one of ``rules``.
+    """Load employees in order, up to the first that breaks a rule: by default, the first without a name.
 
     Returns each employee's place in the order and whether it was ``loaded``, ``failed`` or ``not_tried``.
     The failed one goes to the rejects and the journal marks the stage as incomplete, so a later run of
-    the migration carries on from that row.
+    the migration carries on from that row. Departments and jobs are translated only if they have been
+    loaded into ``target_dir`` before.
     """
-    strict = replace(settings, rules={"migrate_employees": rules}, on_error="stop")
+    strict = replace(settings, rules={"migrate_employees": NAME_REQUIRED, **settings.rules}, on_error="stop")
     ledger = Migration.fresh(spark, source, target_dir, strict).apply("migrate_employees").ledger
     status = first_match({"loaded": "reason IS NULL", NOT_TRIED: F.col("reason") == NOT_TRIED}, "failed")
     return ledger.select("old_id", "position", status.alias("status"), "id")

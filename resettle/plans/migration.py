@@ -1,46 +1,54 @@
 """The migration as a whole: its stages in order, restart, and the report."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resettle.errors import LoadStoppedError
+from resettle.errors import LoadStoppedError, MigrationError
 from resettle.flows import children, company, contracts, files, workforce
 from resettle.flows.reasons import FILE_MISSING
+from resettle.operators.keys import build_crosswalk
 from resettle.operators.rules import reject
 from resettle.runtime import local_rows
 from resettle.settings import DEFAULTS, Settings
 from resettle.sources.database import DatabaseSource, snapshot
 from resettle.sources.tables import Source, SourceLike, open_source
 from resettle.store import TableStore
-from resettle.targets.changes import ALREADY_LOADED, UNMAPPED_LINKS, WRITTEN, Create, Outcome, Update
+from resettle.targets.changes import Create, Outcome, Update
 from resettle.targets.clients import REHEARSAL
 from resettle.targets.delivery import Delivery
+from resettle.targets.ledger import ALREADY_LOADED, Tally
 from resettle.targets.live import LiveTarget
-from resettle.targets.models import EXPORT
+from resettle.targets.models import EXPORT, LEGACY_TABLES
 from resettle.targets.tables import Target, built_in_records
 
-# The stages, each after all those whose records it looks up.
-STAGES: dict[str, Callable[[Source, Target, Settings], Create | Update]] = {
-    "migrate_company": company.company,
-    "migrate_company_partner": company.company_partner,
-    "migrate_jobs": workforce.jobs,
-    "migrate_departments": workforce.departments,
-    "migrate_employees": workforce.employees,
-    "relink_departments": workforce.department_links,
-    "relink_employees": workforce.employee_links,
-    "migrate_emergency_contacts": children.emergency_contacts,
-    "migrate_employee_references": children.referees,
-    "migrate_employee_photos": files.photos,
-    "migrate_employee_documents": files.documents,
-    "migrate_contracts": contracts.contracts,
-    "migrate_contract_attachments": files.contract_files,
-}
 
-# The stages that a refused row can stop.
-_STOPPABLE = ("migrate_employees", "migrate_contracts")
+@dataclass(frozen=True)
+class Stage:
+    """A flow, the stages whose records it looks up, and whether a refused row can stop it."""
+
+    flow: Callable[[Source, Target, Settings], Create | Update]
+    needs: Sequence[str] = ()
+    can_stop: bool = False
+
+
+STAGES = {
+    "migrate_company": Stage(company.company),
+    "migrate_company_partner": Stage(company.company_partner),
+    "migrate_jobs": Stage(workforce.jobs),
+    "migrate_departments": Stage(workforce.departments),
+    "migrate_employees": Stage(workforce.employees, ["migrate_jobs", "migrate_departments"], can_stop=True),
+    "relink_departments": Stage(workforce.department_links, ["migrate_employees"]),
+    "relink_employees": Stage(workforce.employee_links, ["migrate_employees"]),
+    "migrate_emergency_contacts": Stage(children.emergency_contacts, ["migrate_employees"]),
+    "migrate_employee_references": Stage(children.referees, ["migrate_employees"]),
+    "migrate_employee_photos": Stage(files.photos, ["migrate_employees"]),
+    "migrate_employee_documents": Stage(files.documents, ["migrate_employees"]),
+    "migrate_contracts": Stage(contracts.contracts, ["migrate_employees"], can_stop=True),
+    "migrate_contract_attachments": Stage(files.contract_files, ["migrate_contracts"]),
+}
 
 _STARTED_FRESH = "started_fresh"
 
@@ -53,6 +61,9 @@ class Migration:
     target: Target
     settings: Settings = DEFAULTS
 
+    def __post_init__(self) -> None:
+        _known(self.settings.rules)
+
     @classmethod
     def fresh(
         cls, spark: SparkSession, source: SourceLike, target_dir: str | None = None, settings: Settings = DEFAULTS
@@ -85,56 +96,66 @@ class Migration:
 
     def change(self, stage: str) -> Create | Update:
         """What a stage would write now, with the settings' rules for it applied."""
-        change = STAGES[stage](self.source, self.target, self.settings)
+        change = STAGES[stage].flow(self.source, self.target, self.settings)
         rules = self.settings.rules.get(stage)
         if not rules:
             return change
         change = replace(change, rows=reject(change.rows, rules))
-        stops = stage in _STOPPABLE and self.settings.on_error == "stop"
+        stops = STAGES[stage].can_stop and self.settings.on_error == "stop"
         return replace(change, fatal=tuple(rules)) if stops else change
 
-    def unloaded(self, change: Create) -> Create:
-        """Leave out the rows whose ``old_id`` the target holds already. ``loaded_id`` is their id there."""
-        loaded = self.target.crosswalk(change.model).withColumnRenamed("new_id", "loaded_id")
+    def remaining_change(self, stage: str) -> Create | Update:
+        """The same, less the rows whose ``old_id`` the target holds already. ``loaded_id`` is their id there."""
+        change = self.change(stage)
+        if isinstance(change, Update) or change.model not in LEGACY_TABLES:
+            return change
+        loaded = build_crosswalk(self.target.read(change.model)).withColumnRenamed("new_id", "loaded_id")
         rows = reject(change.rows, {}).join(loaded, "old_id", "left")
         reason = F.when(F.isnotnull("loaded_id"), ALREADY_LOADED).otherwise(F.col("reason"))
         return replace(change, rows=rows.withColumn("reason", reason))
 
     def apply(self, stage: str) -> Outcome:
-        """Run one stage, whether or not it has run before. Creating stages then make second copies."""
+        """Run one stage as if for the first time. If it creates records and has run before, it makes copies."""
         return self.target.apply(stage, self.change(stage))
 
+    def resume(self, stage: str) -> Outcome:
+        """Run one stage without creating any job, department, employee or contract a second time."""
+        return self.target.apply(stage, self.remaining_change(stage))
+
     def run(self, stages: Iterable[str] = tuple(STAGES)) -> None:
         """Run those of ``stages`` that are not complete yet, in the migration's order.
 
         Calling it again after any kind of stop ends with the records and ids of an unbroken run. A
         stage that died left nothing behind, and one that stopped at a refused row goes on from there.
         """
-        wanted = set(stages)
-        if unknown := wanted - STAGES.keys():
-            raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
-        store = self.target.store
-        for stage in STAGES:
-            if stage not in wanted or store.facts(stage).get("complete"):
+        target, wanted = self.target, _known(stages)
+        target.check_destination()
+        fresh = target.store.finished(_STARTED_FRESH) and EXPORT not in target.store.tables()
+        for name, stage in STAGES.items():
+            if name not in wanted or target.is_complete(name):
                 continue
-            change = self.change(stage)
-            self.target.apply(stage, self.unloaded(change) if store.finished(stage) else change)
-            if not store.facts(stage)["complete"]:
-                raise LoadStoppedError(f"{stage} stopped at a refused row; see rejects/{stage} in {store.root}")
+            # Run too early, a stage would leave out all its rows and still count as complete.
+            if fresh and (missing := [needed for needed in stage.needs if not target.is_complete(needed)]):
+                raise MigrationError(f"{name} cannot run before {' and '.join(missing)}")
+            if fresh and not target.store.finished(name):
+                self.apply(name)
+            else:
+                self.resume(name)
+            if not target.is_complete(name):
+                raise LoadStoppedError(f"{name} stopped at a refused row; see rejects/{name} in {target.store.root}")
 
     def measures(self) -> DataFrame:
         """``(flow, measure, n)``: for each stage that has run, its rows written and left out, by reason."""
-        rows = [(stage, measure, n) for stage, counts in self._counts().items() for measure, n in counts.items()]
+        rows = [(stage, *measure) for stage, tally in self._tallies() for measure in tally.measures().items()]
         return local_rows(self.source.spark, rows, "flow string, measure string, n bigint")
 
     def report(self) -> DataFrame:
         """One row of totals for each stage that has run."""
         rows = []
-        for stage, counts in self._counts().items():
-            written = counts.pop(WRITTEN) + counts.pop(ALREADY_LOADED, 0)
-            missing, unmapped = counts.pop(FILE_MISSING, 0), counts.pop(UNMAPPED_LINKS, 0)
-            counts.pop(contracts.AMOUNT_CLEARED, None)
-            rows.append((stage, written, missing, sum(counts.values()), unmapped))
+        for stage, tally in self._tallies():
+            missing = tally.left_out.get(FILE_MISSING, 0)
+            skipped = sum(tally.left_out.values()) - missing
+            rows.append((stage, tally.written + tally.already_loaded, missing, skipped, tally.unmapped_links))
         schema = "flow string, n_written bigint, n_file_missing bigint, n_skipped bigint, n_unmapped_links bigint"
         return local_rows(self.source.spark, rows, schema)
 
@@ -151,11 +172,17 @@ class Migration:
 
     def _store_report(self) -> DataFrame:
         with self.target.store.step("report") as step:
-            return step.replace("report", self.report())
+            return step.replace("report", self.report().coalesce(1))
+
+    def _tallies(self) -> list[tuple[str, Tally]]:
+        return [(stage, tally) for stage in STAGES if (tally := self.target.tally(stage))]
+
 
-    def _counts(self) -> dict[str, dict[str, int]]:
-        store = self.target.store
-        return {stage: dict(store.facts(stage)["counts"]) for stage in STAGES if store.finished(stage)}
+def _known(stages: Iterable[str]) -> set[str]:
+    names = set(stages)
+    if unknown := names - STAGES.keys():
+        raise MigrationError(f"unknown stages: {', '.join(sorted(unknown))}")
+    return names
 
 
 def migrate_all(
@@ -196,7 +223,8 @@ def migrate_to_live_target(
 
     A live database is copied first, so that each table is read once and a restart sees the same rows.
     ``target_dir`` keeps that copy, the application's answers, the rejects and the returned report.
-    If the application is already in use, ``read_back`` its records into that folder beforehand.
+    If the application is already in use, ``read_back`` its records into that folder beforehand, and
+    those that it has are not created again.
     Without a ``delivery`` the run is a rehearsal that sends nothing over the network.
     """
     migration = Migration.fresh(spark, source, target_dir, settings)

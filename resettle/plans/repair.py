@@ -11,7 +11,6 @@ from resettle.operators.joins import lookup
 from resettle.plans.migration import Migration
 from resettle.sources.tables import SourceLike
 from resettle.targets.models import DEPARTMENT, EMPLOYEE, JOB
-from resettle.targets.tables import replace_records
 
 # When the repeated load began, and so the default point to roll back to.
 SECOND_LOAD_START = "2024-03-18 00:00:00"
@@ -25,6 +24,7 @@ _LINKED_MODELS = {
     "department_id": DEPARTMENT,
     "job_id": JOB,
 }
+_HIERARCHY_LINKS = ("parent_id", "coach_id", "manager_id")
 
 
 def build_key_table(spark: SparkSession, source: SourceLike, target_dir: str | None = None) -> DataFrame:
@@ -71,10 +71,10 @@ def merge_rerun_duplicates(spark: SparkSession, source: SourceLike, target_dir:
         *(f"coalesce({name}, first_{name}) AS {name}" if name in links else name for name in records.columns),
         "coalesce(n_copies, 0) AS n_removed",
     )
-    with target.store.step("merge_rerun_duplicates") as step:
+    with target.step("merge_rerun_duplicates") as step:
         removed = step.append("merged_records", marked.where("survivor_id <> id").select("model", "id", "survivor_id"))
-        cleaned = replace_records(step, _redirect_links(survivors, removed))
-    return cleaned.select("model", "id", "old_id", "n_removed", "parent_id", "coach_id", "manager_id")
+        cleaned = target.replace_records(step, _redirect_links(survivors, removed))
+    return cleaned.select("model", "id", "old_id", "n_removed", *_HIERARCHY_LINKS)
 
 
 def roll_back_load(
@@ -88,11 +88,11 @@ def roll_back_load(
     target = Migration.under_way(spark, source, target_dir).target
     records = target.records()
     undone = F.isnotnull("old_id") & (F.col("create_date") >= F.to_timestamp_ntz(F.lit(since))).eqNullSafe(True)
-    with target.store.step("roll_back_load") as step:
+    with target.step("roll_back_load") as step:
         removed = step.append("rolled_back_records", records.where(undone))
         gone = removed.selectExpr("model", "id", "bigint(NULL) AS survivor_id")
-        remaining = replace_records(step, _redirect_links(records.where(~undone), gone))
-    return remaining.selectExpr("model", "id", "old_id", "parent_id", "coach_id", "manager_id", "n_redirected AS n_cleared")
+        remaining = target.replace_records(step, _redirect_links(records.where(~undone), gone))
+    return remaining.selectExpr("model", "id", "old_id", *_HIERARCHY_LINKS, "n_redirected AS n_cleared")
 
 
 def _links_of(records: DataFrame) -> list[str]:

@@ -1,4 +1,6 @@
-WITH jobs AS (SELECT id, row_number() OVER (ORDER BY id) AS new_id FROM hr_job WHERE company_id = 1 OR company_id IS NULL),
+WITH jobs AS (
+    SELECT id, row_number() OVER (ORDER BY id) AS new_id FROM hr_job WHERE company_id = 1 OR company_id IS NULL
+),
 units AS (
     SELECT id, 2 + row_number() OVER (ORDER BY parent_id NULLS FIRST, id) AS new_id
     FROM hr_department WHERE (company_id = 1 AND id > 2) OR company_id IS NULL

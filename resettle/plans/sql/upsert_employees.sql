@@ -10,6 +10,7 @@ UNION ALL
 SELECT id, old_id, name, email, phone, false, 'archived'
 FROM loaded t ANTI JOIN staff s ON s.id = t.old_id WHERE old_id IS NOT NULL
 UNION ALL
-SELECT (SELECT coalesce(max(id), 0) FROM loaded) + row_number() OVER (ORDER BY s.id), s.id, name, work_email, work_phone,
+SELECT (SELECT coalesce(max(id), 0) FROM loaded)
+           + row_number() OVER (ORDER BY s.id), s.id, name, work_email, work_phone,
        active, 'inserted'
 FROM staff s ANTI JOIN loaded t ON s.id = t.old_id

@@ -74,7 +74,9 @@ def contract_load_order(spark: SparkSession, source: SourceLike, settings: Setti
     return number_rows(contracts.selectExpr("id AS old_id", "date_start", "date_end"), ["old_id"])
 
 
-def contracts_before_first_bad_term(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
+def contracts_before_first_bad_term(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far a load would get if the target stopped it at a contract that ends before it starts."""
     rules = {"ends_before_start": "date_end < date_start"}
     judged = reject(contract_load_order(spark, source, settings), rules)

@@ -1,4 +1,6 @@
-WITH keys AS (SELECT model, old_id, min(id) AS new_id FROM target_records WHERE model <> 'hr.job' OR active GROUP BY ALL)
+WITH keys AS (
+    SELECT model, old_id, min(id) AS new_id FROM target_records WHERE model <> 'hr.job' OR active GROUP BY ALL
+)
 SELECT c.id AS old_id, d.new_id AS department_id, j.new_id AS job_id,
        (list_count([c.department_id, c.job_id]) - list_count([d.new_id, j.new_id]))::INT AS n_unmapped
 FROM hr_contract c

@@ -1,4 +1,6 @@
-WITH keys AS (SELECT model, old_id, min(id) AS new_id FROM target_records WHERE model <> 'hr.job' OR active GROUP BY ALL)
+WITH keys AS (
+    SELECT model, old_id, min(id) AS new_id FROM target_records WHERE model <> 'hr.job' OR active GROUP BY ALL
+)
 SELECT e.id AS old_id, coalesce(d.new_id, e.department_id) AS department_id, coalesce(j.new_id, e.job_id) AS job_id,
        (list_count([e.department_id, e.job_id]) - list_count([d.new_id, j.new_id]))::INT AS n_unmapped
 FROM hr_employee e

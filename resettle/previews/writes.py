@@ -31,5 +31,6 @@ def departments_with_legacy_names(spark: SparkSession, source: SourceLike, targe
 
 def _with_legacy_names(migration: Migration, model: str, rules: Rules) -> DataFrame:
     records = migration.target.read(model).select("id", "old_id", "name", "active")
-    patch = fetch_source_fields(records.select("id", "old_id"), migration.source.table(LEGACY_TABLES[model]), ["name"], "inner")
+    legacy = migration.source.table(LEGACY_TABLES[model])
+    patch = fetch_source_fields(records.select("id", "old_id"), legacy, ["name"], "inner")
     return update_by_key(records, reject(patch, rules), ["name"]).select(*records.columns, "last_patch.reason")

@@ -91,6 +91,8 @@ SourceLike = Source | str | os.PathLike
 def open_source(spark: SparkSession, source: SourceLike, files_root: str | None = None) -> Source:
     """``source`` itself, or the snapshot or the Parquet tables at that path."""
     if isinstance(source, Source):
+        if files_root not in (None, source.files_root):
+            raise ValueError("a Source brings its own files_root")
         return source
     store = TableStore(spark, os.fspath(source))
     return SnapshotSource(store, files_root) if store.tables() else ParquetSource(spark, store.root, files_root)

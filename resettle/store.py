@@ -28,6 +28,7 @@ class TableStore:
         self._journal = Folder(spark, f"{self.root}/journal")
         self._n_entries = 0
         self._facts: dict[str, dict[str, Any]] = {}
+        self._last_facts: dict[str, Any] = {}
         self._parts: dict[str, list[dict[str, Any]]] = {}
         for name in self._journal.names():
             if name.endswith(".json"):
@@ -57,6 +58,10 @@ class TableStore:
         """What the last finished step of this name noted; nothing if there was none."""
         return self._facts.get(step, {})
 
+    def last_fact(self, name: str) -> Any:
+        """The value that any step last noted under this name; None if none has."""
+        return self._last_facts.get(name)
+
     @contextmanager
     def step(self, name: str) -> Iterator["Step"]:
         """A block whose writes take effect together when it ends, and not at all if it raises."""
@@ -76,6 +81,7 @@ class TableStore:
     def _take_in(self, entry: dict[str, Any]) -> None:
         self._n_entries += 1
         self._facts[entry["step"]] = entry["facts"]
+        self._last_facts |= entry["facts"]
         for table in entry["retired"]:
             self._parts.pop(table, None)
         for part in entry["parts"]:
@@ -97,7 +103,12 @@ class Step:
         return self._write(table, rows, "parquet", ())
 
     def replace(
-        self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
+        self,
+        table: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        **options: str,
     ) -> DataFrame:
         """Write a new version of a table, and return it as stored."""
         self.retire(table)

@@ -38,4 +38,5 @@ def stream_load_progress(
         F.expr("count(old_id) AS n_migrated"), F.expr("count_if(old_id IS NULL) AS n_native")
     )
     hours = keep_current(counts, TableStore(spark, output_dir), "hourly_counts", ["model", "hour_start"], pace)
-    return hours.withColumn("migrated_so_far", F.sum("n_migrated").over(Window.partitionBy("model").orderBy("hour_start")))
+    so_far = Window.partitionBy("model").orderBy("hour_start")
+    return hours.withColumn("migrated_so_far", F.sum("n_migrated").over(so_far))

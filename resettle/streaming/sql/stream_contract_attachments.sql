@@ -1,6 +1,7 @@
 WITH loaded AS (SELECT old_id, min(id) AS new_id FROM target_records WHERE model = 'hr.contract' GROUP BY old_id)
 SELECT a.id AS attachment_id,
-       CASE WHEN content IS NULL THEN 'file_missing' WHEN new_id IS NULL THEN 'owner_unmapped' ELSE 'loaded' END AS outcome,
+       CASE WHEN content IS NULL THEN 'file_missing' WHEN new_id IS NULL THEN 'owner_unmapped'
+            ELSE 'loaded' END AS outcome,
        if(outcome = 'loaded', new_id, NULL) AS contract_id,
        if(outcome = 'loaded', regexp_replace(base64(content), '(.{1,76})', '\1' || chr(10), 'g'), NULL) AS datas
 FROM ir_attachment a

@@ -1,4 +1,6 @@
-WITH keys AS (SELECT model, old_id, min(id) AS new_id FROM target_records WHERE model <> 'hr.job' OR active GROUP BY ALL)
+WITH keys AS (
+    SELECT model, old_id, min(id) AS new_id FROM target_records WHERE model <> 'hr.job' OR active GROUP BY ALL
+)
 SELECT c.id AS old_id, e.new_id AS employee_id, d.new_id AS department_id, j.new_id AS job_id,
        date_start::VARCHAR AS date_start, try_cast(round(c.wage) AS INT) AS wage,
        CASE WHEN e.new_id IS NULL THEN 'no_employee'

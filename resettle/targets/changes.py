@@ -13,10 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-WRITTEN = "written"
-ALREADY_LOADED = "already_loaded"
-UNMAPPED_LINKS = "unmapped_links"
-
 
 @dataclass(frozen=True)
 class Create:

@@ -7,7 +7,11 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from resettle.targets import models
-from resettle.targets.delivery import Delivery, Record, RefusedError
+from resettle.targets.delivery import Delivery, Record
+
+
+class RefusedError(Exception):
+    """The application turned down a call because of what was in it."""
 
 
 @dataclass(frozen=True)
@@ -32,6 +36,8 @@ class XmlRpcLogin:
 class XmlRpcClient:
     """A signed-in connection to an application that offers ``execute_kw`` on its models."""
 
+    refusal = RefusedError
+
     def __init__(self, login: XmlRpcLogin, transport: xmlrpc.client.Transport | None = None):
         self._login = login
         self._transport = transport
@@ -96,6 +102,8 @@ class RehearsalClient:
     alone, so they are the same in every task and every run, and are unlike the legacy ids.
     """
 
+    refusal = RefusedError
+
     # Multiplying by an odd number permutes the positive 63-bit integers.
     _SCRAMBLE = 0x9E3779B97F4A7C15
 
@@ -126,4 +134,4 @@ class RehearsalClient:
         return int.from_bytes(hashlib.blake2b(key.encode(), digest_size=8).digest()) | 1
 
 
-REHEARSAL = Delivery(RehearsalClient)
+REHEARSAL = Delivery(RehearsalClient, "a rehearsal")

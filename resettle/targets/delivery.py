@@ -1,6 +1,6 @@
 """Sending records to an outside application from many tasks at once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Literal, Protocol
@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Record = dict[str, Any]
-
-
-class RefusedError(Exception):
-    """The application turned down a call because of what was in it, and stored none of it."""
+Call = list[tuple[str, Record]]
+Receipt = tuple[int | None, str | None]
 
 
 class Client(Protocol):
     """A connection to the application.
 
-    The two writing methods take records by key and return their remote ids in the same order. They raise
-    :class:`RefusedError` for bad records. Any other error fails the task, which Spark then runs again,
-    so a record may be sent twice, always under the same key: ``create`` must not store it twice.
+    The two writing methods take records by key and return their remote ids in the same order.
+    ``refusal`` is the error that they raise when the application turns down a call because of what is in
+    it. Any other error fails the task, which Spark then runs again. So a record may be sent twice,
+    always under the same key, and ``create`` must not store it twice.
     """
 
+    refusal: type[Exception]
+
     def create(self, model: str, records: Mapping[str, Record]) -> Sequence[int]:
         """Store new records."""
 
@@ -44,19 +45,26 @@ class Delivery:
 
     Attributes:
         connect: Makes a client. It is called in each task that has something to send.
+        destination: A name for the application, which keeps its ids apart from those of any other.
         connections: How many tasks send at the same time.
         max_records: The most records in one call.
         max_characters: The most text in one call. A single larger record goes alone.
     """
 
     connect: Callable[[], Client]
+    destination: str = "an application"
     connections: int = 8
     max_records: int = 500
     max_characters: int = 16 << 20
 
 
 def deliver(
-    rows: DataFrame, model: str, method: Literal["create", "update"], fields: Sequence[str], delivery: Delivery, drop: Sequence[str] = ()
+    rows: DataFrame,
+    model: str,
+    method: Literal["create", "update"],
+    fields: Sequence[str],
+    delivery: Delivery,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Send ``fields`` of each row under its unique ``key``, and add ``remote_id`` or ``error``.
 
@@ -77,21 +85,21 @@ def deliver(
 def _send_partition(
     delivery: Delivery, model: str, method: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    send = None
+    client = None
     for batch in batches:
-        keys = batch["key"].to_pylist()
-        ids, errors = {}, {}
+        keys, receipts = batch["key"].to_pylist(), {}
         for call in _cut_into_calls(zip(keys, batch["_record"].to_pylist()), delivery):
-            send = send or partial(getattr(delivery.connect(), method), model)
-            _send_halving(send, call, ids, errors)
+            client = client or delivery.connect()
+            receipts |= _send_halving(client, method, model, call)
+        answers = [receipts.get(key, (None, None)) for key in keys]
         yield (
             batch.drop_columns("_record")
-            .append_column("remote_id", pa.array(map(ids.get, keys), pa.int64()))
-            .append_column("error", pa.array(map(errors.get, keys), pa.string()))
+            .append_column("remote_id", pa.array([remote_id for remote_id, _ in answers], pa.int64()))
+            .append_column("error", pa.array([error for _, error in answers], pa.string()))
         )
 
 
-def _cut_into_calls(records: Iterator[tuple[str, Record | None]], delivery: Delivery) -> Iterator[list[tuple[str, Record]]]:
+def _cut_into_calls(records: Iterable[tuple[str, Record | None]], delivery: Delivery) -> Iterator[Call]:
     call, held = [], 0
     for key, record in records:
         if record is None:
@@ -106,15 +114,13 @@ def _cut_into_calls(records: Iterator[tuple[str, Record | None]], delivery: Deli
         yield call
 
 
-def _send_halving(send: Callable, call: list[tuple[str, Record]], ids: dict[str, int], errors: dict[str, str]) -> None:
+def _send_halving(client: Client, method: str, model: str, call: Call) -> dict[str, Receipt]:
     records = dict(call)
     try:
-        ids.update(zip(records, send(records), strict=True))
-        return
-    except RefusedError as refusal:
+        ids = getattr(client, method)(model, records)
+    except client.refusal as refusal:
         if len(call) == 1:
-            errors[call[0][0]] = str(refusal) or "refused"
-            return
-    middle = len(call) // 2
-    _send_halving(send, call[:middle], ids, errors)
-    _send_halving(send, call[middle:], ids, errors)
+            return dict.fromkeys(records, (None, str(refusal) or "refused"))
+        half = len(call) // 2
+        return _send_halving(client, method, model, call[:half]) | _send_halving(client, method, model, call[half:])
+    return {key: (remote_id, None) for key, remote_id in zip(records, ids, strict=True)}

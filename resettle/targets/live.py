@@ -26,12 +26,15 @@ class LiveTarget(Target):
 
     def __init__(self, store: TableStore, export: DataFrame, delivery: Delivery):
         super().__init__(store, export)
+        self.destination = delivery.destination
         self._delivery = delivery
 
     def _create(self, step: Step, change: Create) -> Outcome:
         rows = self._line_up(change) if change.fatal else change.rows
         ledger = self._send(step, change, "create", _with_keys(rows, change)).withColumnRenamed("remote_id", "id")
-        return Outcome(self._insert(step, change.model, accepted(ledger)), ledger)
+        # For a record that it had already, the application answers with the id that the mirror has too.
+        created = accepted(ledger).join(self.read(change.model), "id", "left_anti")
+        return Outcome(self._insert(step, change.model, created), ledger)
 
     def _update(self, step: Step, change: Update) -> Outcome:
         rows = change.rows.withColumn("key", F.concat_ws("/", F.lit(change.model), "id"))
@@ -58,4 +61,5 @@ def _with_keys(rows: DataFrame, change: Create) -> DataFrame:
         if legacy_id in rows.columns:
             return rows.withColumn("key", F.concat_ws("/", model, legacy_id))
     digests = rows.withColumn("key", F.sha2(to_json_text(F.struct(*change.order_by)), 256))
-    return number_within(digests, ["key"], [], "_copy").withColumn("key", F.concat_ws("/", model, "key", "_copy")).drop("_copy")
+    copies = number_within(digests, ["key"], [], "_copy")
+    return copies.withColumn("key", F.concat_ws("/", model, "key", "_copy")).drop("_copy")

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from resettle.operators.shaping import conform, set_constants
 from resettle.sources.schemas import TABLES, ddl
 from resettle.store import TableStore
-from resettle.targets.delivery import Delivery
+from resettle.targets.delivery import Client, Delivery, Record
+from resettle.targets.live import LiveTarget
 from resettle.targets.models import EMPLOYEE, EXPORT, EXPORTED_EMPLOYEE_FIELDS, EXPORTED_MODELS, FIELDS
-from resettle.targets.tables import replace_records
 
 
 def read_back(store: TableStore, delivery: Delivery) -> DataFrame:
@@ -30,8 +30,9 @@ def read_back(store: TableStore, delivery: Delivery) -> DataFrame:
     as_sent = StructType.fromDDL(ddl({**TABLES[EXPORT], "create_date": "string"}))
     fetch = partial(_fetch_pages, delivery, to_arrow_schema(as_sent))
     records = reduce(DataFrame.union, pages).repartition(delivery.connections).mapInArrow(fetch, as_sent)
-    with store.step("read_back") as step:
-        return replace_records(step, conform(records, TABLES[EXPORT]))
+    target = LiveTarget(store, conform(records, TABLES[EXPORT]), delivery)
+    with target.step("read_back") as step:
+        return target.replace_records(step, target.export)
 
 
 def _fetch_pages(delivery: Delivery, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,10 +40,13 @@ def _fetch_pages(delivery: Delivery, schema: pa.Schema, batches: Iterator[pa.Rec
     for batch in batches:
         for page in batch.to_pylist():
             client = client or delivery.connect()
-            model, ids = page["model"], range(page["id"], page["id"] + delivery.max_records)
-            renamed = EXPORTED_EMPLOYEE_FIELDS if model == EMPLOYEE else {}
-            fields = {name: renamed.get(name, name) for name in schema.names}
-            wanted = [field for field in fields.values() if field in FIELDS[model]]
-            records = client.read(model, [*wanted, "create_date"], ids)
-            rows = [{name: record.get(field) for name, field in fields.items()} | {"model": model} for record in records]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            ids = range(page["id"], page["id"] + delivery.max_records)
+            yield pa.RecordBatch.from_pylist(_fetch_page(client, page["model"], ids), schema)
+
+
+def _fetch_page(client: Client, model: str, ids: range) -> list[Record]:
+    renamed = EXPORTED_EMPLOYEE_FIELDS if model == EMPLOYEE else {}
+    fields = {column: renamed.get(column, column) for column in TABLES[EXPORT]}
+    wanted = [field for field in fields.values() if field in FIELDS[model]]
+    records = client.read(model, [*wanted, "create_date"], ids)
+    return [{column: record.get(field) for column, field in fields.items()} | {"model": model} for record in records]

@@ -1,64 +1,38 @@
 """A target kept as one table per model, which hands out ids itself."""
 
 import logging
-from collections import Counter
-from dataclasses import replace
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resettle.errors import MigrationError
 from resettle.functions.predicates import is_active
 from resettle.operators.keys import build_crosswalk
 from resettle.operators.numbering import number_rows
-from resettle.operators.rules import NOT_TRIED, accepted, reject, reject_log, take_until_failure
-from resettle.operators.shaping import conform
+from resettle.operators.rules import accepted, reject, take_until_failure
+from resettle.operators.shaping import conform, set_constants
 from resettle.operators.updates import update_by_key
 from resettle.runtime import local_rows
 from resettle.settings import Settings
 from resettle.sources.schemas import TABLES
 from resettle.store import Step, TableStore
 from resettle.targets import models
-from resettle.targets.changes import ALREADY_LOADED, UNMAPPED_LINKS, WRITTEN, Create, Outcome, Update
+from resettle.targets.changes import Create, Outcome, Update
+from resettle.targets.ledger import NOTES, Tally, account_for
 
 log = logging.getLogger(__name__)
 
-_LEDGER = {"source_key": "bigint", "reason": "string", "warning": "string", "n_unmapped": "int"}
-
-
-def built_in_records(spark: SparkSession, settings: Settings) -> DataFrame:
-    """What a newly installed target holds, in the layout of its export."""
-    ids = {
-        models.COMPANY: [settings.target_company_id],
-        models.PARTNER: [settings.target_partner_id],
-        models.DEPARTMENT: range(1, settings.built_in_departments + 1),
-        models.EMPLOYEE: range(1, settings.built_in_employees + 1),
-    }
-    rows = ", ".join(f"('{model}', {key}L)" for model, keys in ids.items() for key in keys)
-    return conform(spark.sql(f"SELECT *, true AS active FROM VALUES {rows} AS built_in(model, id)"), TABLES[models.EXPORT])
-
-
-def now() -> Column:
-    """The present moment as the target records it: in UTC, without a zone."""
-    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-
-
-def as_new_records(rows: DataFrame, model: str, created_at: Column) -> DataFrame:
-    """Rows that have their ``id`` in the layout of a model's table."""
-    return conform(rows.withColumn("create_date", created_at), models.stored_columns(model))
-
-
-def replace_records(step: Step, records: DataFrame) -> DataFrame:
-    """Store the records of all exported models as one table, in place of their separate tables."""
-    for model in models.EXPORTED_MODELS:
-        step.retire(model)
-    return step.replace(models.EXPORT, records)
-
 
 class Target:
     """The target's records: an export of what it held at the start, and the tables written since."""
 
+    destination = "tables"
+
     def __init__(self, store: TableStore, export: DataFrame):
         self.store = store
         self.export = export
@@ -86,9 +60,9 @@ class Target:
         """The present records of all exported models as one table with a ``model`` column."""
         written = [model for model in models.EXPORTED_MODELS if model in self.store.tables()]
         general = {field: name for name, field in models.EXPORTED_EMPLOYEE_FIELDS.items()}
-        records = self._exported().where(~F.col("model").isin(written)) if written else self._exported()
+        records = self._exported().where(~F.col("model").isin(written))
         for model in written:
-            table = self.read(model).withColumnsRenamed(general).withColumn("model", F.lit(model))
+            table = set_constants(self.read(model).withColumnsRenamed(general), model=model)
             records = records.unionByName(table, allowMissingColumns=True)
         return records
 
@@ -98,16 +72,45 @@ class Target:
         tables = (table for table in self.store.tables() if table.startswith("rejects/"))
         return reduce(DataFrame.union, (self.store.read(table).select(none.columns) for table in tables), none)
 
+    def tally(self, flow: str) -> Tally | None:
+        """The counts of a flow's last run; None if it has not run."""
+        counts = self.store.facts(flow).get("tally")
+        return Tally(**counts) if counts else None
+
+    def is_complete(self, flow: str) -> bool:
+        """Whether a flow has run and was not stopped by a refused row."""
+        return self.store.facts(flow).get("complete", False)
+
     def apply(self, flow: str, change: Create | Update) -> Outcome:
         """Carry out a change as one step: its table, its rejects and its counts are stored together."""
-        with self.store.step(flow) as step:
+        with self.step(flow) as step:
             outcome = self._create(step, change) if isinstance(change, Create) else self._update(step, change)
-            counts = _account(step, flow, outcome.ledger)
-            stopped = isinstance(change, Create) and any(reason in counts for reason in change.fatal)
-            step.facts.update(counts=counts, complete=not stopped)
-        log.log(logging.WARNING if stopped else logging.INFO, "%s %s: %s", flow, "stopped" if stopped else "done", counts)
+            tally = account_for(step, outcome.ledger)
+            stopped = isinstance(change, Create) and any(reason in tally.left_out for reason in change.fatal)
+            step.facts.update(tally=asdict(tally), complete=not stopped)
+        level = logging.WARNING if stopped or tally.warnings else logging.INFO
+        log.log(level, "%s is %s: %s", flow, "incomplete" if stopped else "complete", tally.measures())
         return outcome
 
+    def check_destination(self) -> None:
+        """Raise if the folder was used for another destination, whose ids and finished stages mean nothing here."""
+        if (earlier := self.store.last_fact("destination")) not in (None, self.destination):
+            raise MigrationError(f"{self.store.root} holds a migration to {earlier}, not to {self.destination}")
+
+    @contextmanager
+    def step(self, name: str) -> Iterator[Step]:
+        """A step of the store that changes records."""
+        self.check_destination()
+        with self.store.step(name) as step:
+            step.facts["destination"] = self.destination
+            yield step
+
+    def replace_records(self, step: Step, records: DataFrame) -> DataFrame:
+        """Store a new version of :meth:`records`, in place of the separate tables of its models."""
+        for model in models.EXPORTED_MODELS:
+            step.retire(model)
+        return step.replace(models.EXPORT, records)
+
     def _create(self, step: Step, change: Create) -> Outcome:
         details = change.details
         if details is not None:
@@ -122,7 +125,7 @@ class Target:
         return Outcome(self._insert(step, change.model, rows), ledger)
 
     def _update(self, step: Step, change: Update) -> Outcome:
-        notes = [name for name in _LEDGER if name in change.rows.columns and name != "reason"]
+        notes = [name for name in NOTES if name in change.rows.columns]
         updated = update_by_key(self.read(change.model), change.rows, change.fields, notes, change.add_payload)
         records = step.replace(change.model, updated)
         ledger = records.where("last_patch IS NOT NULL").select("last_patch.*")
@@ -140,7 +143,7 @@ class Target:
         """Add rows to a model's table and return them as stored. The first write takes the export along."""
         moment = now()
         created = as_new_records(rows, model, moment)
-        if model in self.store.tables():
+        if model in self.store.tables() or model not in models.EXPORTED_MODELS:
             return step.append(model, created)
         return step.append(model, self.read(model).union(created)).where(F.col("create_date") == moment)
 
@@ -153,22 +156,23 @@ class Target:
         return stored.drop(*(name for name in stored.columns if name not in known))
 
 
-def _account(step: Step, flow: str, ledger: DataFrame) -> dict[str, int]:
-    """Count a ledger's rows by outcome, and store its rejects and warnings."""
-    ledger = conform(ledger, _LEDGER)
-    counts, reasons, warnings = Counter({WRITTEN: 0}), set(), set()
-    for reason, warning, n, n_unmapped in ledger.groupBy("reason", "warning").agg(F.count("*"), F.sum("n_unmapped")).collect():
-        counts[reason or WRITTEN] += n
-        if reason in (None, ALREADY_LOADED) and n_unmapped:
-            counts[UNMAPPED_LINKS] += n_unmapped
-        if reason not in (None, ALREADY_LOADED, NOT_TRIED):
-            reasons.add(reason)
-        if warning and not reason:
-            counts[warning] += n
-            warnings.add(warning)
-    step.retire(f"rejects/{flow}")
-    if reasons:
-        step.append(f"rejects/{flow}", reject_log(ledger.where(F.col("reason").isin(*reasons)), flow))
-    if warnings:
-        step.append(f"warnings/{flow}", accepted(ledger).where("warning IS NOT NULL").select("source_key", "warning"))
-    return dict(counts)
+def built_in_records(spark: SparkSession, settings: Settings) -> DataFrame:
+    """What a newly installed target holds, in the layout of its export."""
+    ids = {
+        models.COMPANY: [settings.target_company_id],
+        models.PARTNER: [settings.target_partner_id],
+        models.DEPARTMENT: range(1, settings.built_in_departments + 1),
+        models.EMPLOYEE: range(1, settings.built_in_employees + 1),
+    }
+    rows = [(model, key, True) for model, keys in ids.items() for key in keys]
+    return conform(local_rows(spark, rows, "model string, id bigint, active boolean"), TABLES[models.EXPORT])
+
+
+def now() -> Column:
+    """The present moment as the target records it: in UTC, without a zone."""
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def as_new_records(rows: DataFrame, model: str, created_at: Column) -> DataFrame:
+    """Rows that have their ``id`` in the layout of a model's table."""
+    return conform(rows.withColumn("create_date", created_at), models.stored_columns(model))

@@ -44,8 +44,11 @@ def odd_tables(seed):
     pools = {"bigint": IDS, "int": [-1, 0, 3], "string": TEXTS, "boolean": [True, True, False], "binary": [b""]}
     pools |= {"date": DAYS, "timestamp_ntz": MOMENTS, **FIT}
 
+    def value(kind):
+        return None if draw.random() < 0.15 else draw.choice(pools[kind])
+
     def row(table, **given):
-        values = {name: None if draw.random() < 0.15 else draw.choice(pools[kind]) for name, kind in TABLES[table].items()}
+        values = {name: value(kind) for name, kind in TABLES[table].items()}
         if "company_id" in values:
             values["company_id"] = draw.choice([1, 1, 1, 1, 1, 2, 99, None])
         return values | given
@@ -67,7 +70,8 @@ def odd_tables(seed):
     contents = [draw.randbytes(size) for size in (0, 1, 2, 3, 56, 57, 58, 114, 115, 3000)]
     files = {f"ab/{hashlib.sha1(content).hexdigest()}": content for content in contents}
     files |= {"ab/_hidden": b"h", "ab/.dot": b"d", "cd/damaged.gz": b"?", "cd/empty": b"", "../outside": b"o", "": b"e"}
-    tables["filestore"] = [{"store_fname": name, "content": content} for name, content in {**files, "ef/orphan": b"!"}.items()]
+    tables["filestore"] = [{"store_fname": name, "content": content} for name, content in files.items()]
+    tables["filestore"].append({"store_fname": "ef/orphan", "content": b"!"})
     names = [*files, None, "ab/missing", "AB/_HIDDEN", "/etc/hostname", "ab/..", "ab/.dot\n", "a/b/c"]
     tables["ir_attachment"] = [
         row("ir_attachment", id=key, res_model=model, res_field=field, store_fname=draw.choice(names), file_size=size)

@@ -103,10 +103,10 @@ def largest_share(frame):
     return max(sizes) / sum(sizes)
 
 
-def physical_plan(frame):
+def physical_plan(frame, mode="formatted"):
     """The text of a frame's physical plan."""
     with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
+        frame.explain(mode)
     return text.getvalue()
 
 

@@ -1,10 +1,12 @@
 """Every job whose result SQL can state returns what that SQL returns."""
 
+import re
+
 import pytest
 
 from resettle.catalog import jobs, sql_for
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, session_settings, write_tables
+from tests.support import assert_matches_sql, physical_plan, session_settings, write_tables
 
 STATED = pytest.mark.parametrize("job", [job for job in jobs().values() if sql_for(job)], ids=lambda job: job.__name__)
 
@@ -16,10 +18,32 @@ def odd_folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def empty_folder(tmp_path_factory):
-    required = {"res_company": [{"id": 1}], "res_partner": [{"id": 1}], "target_records": [{"model": "res.partner", "id": 1}]}
+    first = {"id": 1}
+    required = {"res_company": [first], "res_partner": [first], "target_records": [first | {"model": "res.partner"}]}
     return write_tables(tmp_path_factory.mktemp("empty"), required)
 
 
+@pytest.fixture
+def only_plans_that_scale(spark, monkeypatch):
+    """Fails on any frame, written or returned, that pairs all rows, forces a broadcast or sorts in one task."""
+    frame_type = type(spark.range(0))
+    writer, to_arrow = frame_type.write.fget, frame_type.toArrow
+
+    def checked(frame):
+        plan = physical_plan(frame, "simple")
+        assert not re.search(r"Cartesian|Broadcast|EvalPython|Sort .*\n.*Exchange SinglePartition", plan), plan
+        return frame
+
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: writer(checked(frame))))
+    monkeypatch.setattr(frame_type, "toArrow", lambda frame: to_arrow(checked(frame)))
+
+
+@pytest.mark.usefixtures("as_if_large", "only_plans_that_scale")
+def test_the_plan_check_notices_a_global_window(spark):
+    with pytest.raises(AssertionError, match="SinglePartition"):
+        spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)").toArrow()
+
+
 @STATED
 def test_on_sample_tables(spark, data_dir, job):
     folder = str(data_dir / "sf0.01")
@@ -27,7 +51,8 @@ def test_on_sample_tables(spark, data_dir, job):
 
 
 @STATED
-def test_on_odd_rows_planned_as_if_large_in_another_time_zone(spark, as_if_large, odd_folder, job):
+@pytest.mark.usefixtures("as_if_large", "only_plans_that_scale")
+def test_on_odd_rows_planned_as_if_large_in_another_time_zone(spark, odd_folder, job):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_matches_sql(job(spark, odd_folder), odd_folder, sql_for(job))
 

@@ -51,12 +51,15 @@ def test_resuming_leaves_existing_records_untouched(spark, tables, tmp_path, job
 def test_refused_rows_are_stored_with_their_reason(spark, tables, tmp_path):
     folder = tables(
         hr_employee=rows_of("id name", (2, " "), (3, None), company_id=1, write_date=datetime(2024, 4, 1)),
-        target_records=[{"model": "hr.employee", "id": 9, "old_id": 2, "name": "Kept", "create_date": datetime(2024, 3, 1)}],
+        target_records=rows_of("id old_id name", (9, 2, "Kept"), model=EMPLOYEE, create_date=datetime(2024, 3, 1)),
     )
     catch_up.resume_employee_load(spark, folder, tmp_path)
     catch_up.update_employees_best_effort(spark, folder, tmp_path)
     target = Migration.under_way(spark, folder, tmp_path).target
-    assert tuples(target.rejects()) == [("migrate_employees", 3, "name_missing"), ("update_employees", 2, "name_missing")]
+    assert tuples(target.rejects()) == [
+        ("migrate_employees", 3, "name_missing"),
+        ("update_employees", 2, "name_missing"),
+    ]
     assert tuples(target.read(EMPLOYEE), "id", "name") == [(9, "Kept")]
 
 
@@ -80,7 +83,8 @@ def test_merging_undoes_a_stage_that_ran_twice(spark, tables, tmp_path):
 
 
 def test_a_roll_back_keeps_what_it_removes_and_clears_every_kind_of_link(spark, tables, tmp_path):
-    late_job = {"model": "hr.job", "id": 40, "old_id": 4, "name": "Clerk", "active": True, "create_date": datetime(9000, 1, 1)}
+    late = datetime(9000, 1, 1)
+    late_job = {"model": "hr.job", "id": 40, "old_id": 4, "name": "Clerk", "active": True, "create_date": late}
     folder = tables(hr_employee=[{"id": 2, "company_id": 1, "job_id": 4}], target_records=[late_job])
     assert stages.migrate_employees(spark, folder, tmp_path).first().job_id == 40
     remaining = repair.roll_back_load(spark, folder, tmp_path, since="9000-01-01")

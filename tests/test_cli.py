@@ -48,8 +48,9 @@ def test_a_job_can_read_straight_from_the_database(spark, tmp_path, capsys):
 
 def test_a_jobs_own_parameter_can_be_set(spark, tables, tmp_path):
     folder = tables(emergency_contacts=rows_of("contacts name", (1, "a"), (1, "b")))
-    assert run("run", "page_emergency_contacts", "--source", folder, "--set", "page_size=1", "--save", tmp_path / "pages") == 0
-    assert spark.read.parquet(str(tmp_path / "pages")).count() == 2
+    pages = str(tmp_path / "pages")
+    assert run("run", "page_emergency_contacts", "--source", folder, "--set", "page_size=1", "--save", pages) == 0
+    assert spark.read.parquet(pages).count() == 2
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,9 @@ import pytest
 
 from resettle.audits.reconcile import reconcile_employee_fields, reconcile_links
 from resettle.catalog import sql_for
+from resettle.errors import MigrationError
 from resettle.exports.batches import deliver_batches
+from resettle.plans.catch_up import upsert_employees
 from resettle.plans.migration import Migration, migrate_all, migrate_to_live_target
 from resettle.sources.database import Database, DatabaseSource
 from resettle.sources.schemas import DATABASE_TABLES
@@ -15,7 +17,17 @@ from resettle.sources.tables import open_source
 from resettle.store import TableStore
 from resettle.targets.clients import XmlRpcClient
 from resettle.targets.delivery import Delivery
-from resettle.targets.models import ATTACHMENT, COMPANY, CONTRACT, DEPARTMENT, DOCUMENT, EMERGENCY_CONTACT, EMPLOYEE, FIELDS, JOB
+from resettle.targets.models import (
+    ATTACHMENT,
+    COMPANY,
+    CONTRACT,
+    DEPARTMENT,
+    DOCUMENT,
+    EMERGENCY_CONTACT,
+    EMPLOYEE,
+    FIELDS,
+    JOB,
+)
 from resettle.targets.readback import read_back
 from tests.application import LOGIN, Application
 from tests.odd_rows import odd_tables
@@ -49,7 +61,8 @@ def test_good_records_of_a_refused_call_arrive_once_however_often_they_are_sent(
     calls = application.call_sizes()
     assert sum(calls) == 1497
     assert 100 < max(calls) <= 500
-    assert tuples(receipts.where("NOT delivered"), "old_id", "error") == [(n, "The name is required") for n in BAD_NAMES]
+    refused = receipts.where("NOT delivered")
+    assert tuples(refused, "old_id", "error") == [(n, "The name is required") for n in BAD_NAMES]
     stored = sorted((record["old_id"], record["id"]) for record in application.records(EMPLOYEE)[1:])
     assert tuples(receipts.where("delivered"), "old_id", "remote_id") == stored
 
@@ -87,6 +100,15 @@ def test_a_rehearsed_migration_reports_what_one_into_tables_does(spark, tables):
     assert_matches_sql(migrate_to_live_target(spark, folder), folder, sql_for(migrate_all))
 
 
+def test_a_real_run_does_not_take_a_rehearsals_stages_for_its_own(spark, tables, application, tmp_path):
+    folder, target_dir = tables(hr_job=[{"id": 1}]), tmp_path / "target"
+    migrate_to_live_target(spark, folder, target_dir, stages=["migrate_jobs"])
+    with pytest.raises(MigrationError, match="holds a migration to a rehearsal"):
+        migrate_to_live_target(spark, folder, target_dir, stages=["migrate_jobs"], delivery=application.delivery())
+    with pytest.raises(MigrationError, match="holds a migration to a rehearsal"):
+        upsert_employees(spark, folder, target_dir)
+
+
 def test_from_a_database_and_a_folder_into_an_application(spark, tables, application, tmp_path):
     files = [(1, "hr.employee", "image_1920", 20), (2, "employee.document", "name", 40), (3, "hr.contract", None, 50)]
     folder = tables(
@@ -131,3 +153,4 @@ def test_from_a_database_and_a_folder_into_an_application(spark, tables, applica
     assert tuples(reconcile_links(spark, folder, tmp_path / "second"), "status") == [("agrees",)] * 3
     migrate_to_live_target(spark, folder, tmp_path / "second", delivery=application.delivery())
     assert {model: application.records(model) for model in FIELDS} == held
+    assert TableStore(spark, tmp_path / "second").read(EMPLOYEE).count() == len(held[EMPLOYEE])

@@ -34,7 +34,8 @@ class TestSketches:
     def test_distinct_counts_are_close(self, spark, any_folder):
         exact = run_sql(
             any_folder,
-            """SELECT res_model, count(*) AS n, count(DISTINCT res_id) AS n_owners, count(DISTINCT store_fname) AS n_files
+            """SELECT res_model, count(*) AS n, count(DISTINCT res_id) AS n_owners,
+                      count(DISTINCT store_fname) AS n_files
                FROM ir_attachment GROUP BY res_model""",
         ).to_pylist()
         estimates = {row.res_model: row for row in approx_key_counts(spark, any_folder).collect()}
@@ -99,15 +100,14 @@ class TestWages:
         assert median(abs(log(float(row.wage) / row.expected_wage)) for row in flagged.collect()) < 0.03
 
     def test_held_out_wages_have_no_influence(self, spark, tables):
-        plain, inflated = (
-            dict(tuples(flag_wage_outliers(spark, tables(hr_contract=list(self.contracts(factor)))), "id", "expected_wage"))
-            for factor in (1, 1000)
-        )
+        folders = (tables(hr_contract=list(self.contracts(factor))) for factor in (1, 1000))
+        plain, inflated = (dict(tuples(flag_wage_outliers(spark, each), "id", "expected_wage")) for each in folders)
         assert inflated == pytest.approx(plain)
 
     def test_without_training_rows_the_expected_wage_is_one(self, spark, tables):
         folder = tables(hr_contract=rows_of("id wage", (5, Decimal(10)), (10, Decimal(11)), (1, Decimal(0))))
-        assert tuples(flag_wage_outliers(spark, folder), "id", "expected_wage", "suspect") == [(5, 1, False), (10, 1, True)]
+        flagged = flag_wage_outliers(spark, folder)
+        assert tuples(flagged, "id", "expected_wage", "suspect") == [(5, 1, False), (10, 1, True)]
 
     def test_every_positive_wage_gets_a_positive_finite_expectation(self, spark, any_folder):
         expected = dict(tuples(flag_wage_outliers(spark, any_folder), "id", "expected_wage"))
@@ -127,15 +127,16 @@ class TestMatching:
 
     def test_each_unlinked_or_held_out_record_gets_one_answer(self, spark, any_folder):
         employees = (row for row in read(any_folder, "target_records") if row["model"] == "hr.employee")
-        asked = [(row["id"], row["old_id"] is not None) for row in employees if row["old_id"] is None or row["id"] % 5 == 0]
+        linked = {row["id"]: row["old_id"] is not None for row in employees}
+        asked = [(key, is_linked) for key, is_linked in linked.items() if not is_linked or key % 5 == 0]
         answers = tuples(match_hand_entered_employees(spark, any_folder))
         assert [answer[:2] for answer in answers] == sorted(asked)
         assert all(score is None if matched is None else 0 <= score <= 1 for _, _, matched, score in answers)
 
     def test_typos_word_order_namesakes_and_a_switchboard(self, spark, tables):
         # These people and their contact details are made up for the test.
-        people = [(1, "Mira Dol", "mira@a.example", "111222"), (2, "Mira Dol", "dol@a.example", "333444"), (3, "Зоя Кер", None, None)]
-        people += [(n, f"Clerk {n * 7919}", None, "100 100") for n in range(10, 600)]
+        people = [(1, "Mira Dol", "mira@a.example", "111222"), (2, "Mira Dol", "dol@a.example", "333444")]
+        people += [(3, "Зоя Кер", None, None), *((n, f"Clerk {n * 7919}", None, "100 100") for n in range(10, 600))]
         typed = [
             (1, None, "DOL  mira", "dol@a.exmaple", None),
             (2, None, "Mirra Dol", None, "(111) 222"),

@@ -49,9 +49,10 @@ def test_days_and_hours_ignore_the_session_zone(spark, zone):
 @pytest.mark.parametrize("chunked", ["true", "false"])
 def test_base64_equals_that_of_the_standard_library(spark, chunked):
     contents = [random.Random(size).randbytes(size) for size in (*range(240), 100_000)]
+    flat = [base64.b64encode(content).decode() for content in contents]
     lines = [base64.encodebytes(content).decode() for content in contents]
     with session_settings(spark, {"spark.sql.chunkBase64String.enabled": chunked}):
-        assert evaluate(spark, base64_flat, "binary", contents) == [base64.b64encode(each).decode() for each in contents]
+        assert evaluate(spark, base64_flat, "binary", contents) == flat
         assert evaluate(spark, base64_lines, "binary", [*contents, None]) == [*lines, None]
     assert evaluate(spark, base64_lines_length, "bigint", map(len, contents)) == list(map(len, lines))
 
@@ -63,7 +64,8 @@ def test_json_keeps_null_fields(spark):
 
 def test_only_plain_two_part_names_are_safe(spark):
     safe = ["ab/cdef", "_a/.b", "a/...", "..a/b-c", f"a/{'x' * 200}"]
-    unsafe = [None, "", "a", "/a/b", "a/b/c", "../a", "a/..", "./a", "a/.", "a//b", "a/b\n", "a/é", "a\\b/c", f"a/{'x' * 201}"]
+    unsafe = [None, "", "a", "/a/b", "a/b/c", "../a", "a/..", "./a", "a/.", "a//b"]
+    unsafe += ["a/b\n", "a/é", "a\\b/c", f"a/{'x' * 201}"]
     assert evaluate(spark, is_safe_name, "string", safe + unsafe) == [True] * len(safe) + [False] * len(unsafe)
     assert evaluate(spark, lambda name: blob_path("/store/", name), "string", ["a/b", "../b"]) == ["/store/a/b", None]
 

@@ -95,7 +95,8 @@ def test_overlaps(spark):
     terms = []
     for n in range(400):
         start = date(2020, 1, 1) + timedelta(draw.randrange(30))
-        terms.append((n, draw.choice([1, 1, n % 40]), start, draw.choice([None, start, start + timedelta(draw.randrange(5))])))
+        owner = draw.choice([1, 1, n % 40])
+        terms.append((n, owner, start, draw.choice([None, start, start + timedelta(draw.randrange(5))])))
 
     def overlap(a, b):
         return a[0] != b[0] and a[1] == b[1] and a[2] <= (b[3] or date.max) and b[2] <= (a[3] or date.max)

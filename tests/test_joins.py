@@ -79,7 +79,8 @@ def test_forward_mutual_and_self_links_resolve(spark):
 
 def test_an_update_writes_nulls_keeps_other_fields_and_never_inserts(spark):
     table = spark.createDataFrame([(n, "old", "kept") for n in (1, 2, 3)], "id bigint, phone string, email string")
-    patch = spark.createDataFrame([(1, None, None), (2, "new", "no"), (4, "new", None)], "id bigint, phone string, reason string")
+    changes = [(1, None, None), (2, "new", "no"), (4, "new", None)]
+    patch = spark.createDataFrame(changes, "id bigint, phone string, reason string")
     assert tuples(update_by_key(table, patch, ["phone"])) == [
         (1, None, "kept", (None,)),
         (2, "old", "kept", ("no",)),

@@ -8,10 +8,10 @@ import pytest
 
 from resettle.audits.reconcile import reconcile_employee_fields, reconcile_links
 from resettle.catalog import sql_for
-from resettle.errors import LoadStoppedError, SchemaError
+from resettle.errors import LoadStoppedError, MigrationError, SchemaError
 from resettle.flows.reasons import NAME_REQUIRED
 from resettle.plans.companies import migrate_every_company
-from resettle.plans.fresh import migrate_employees_until_failure, restart_migration
+from resettle.plans.fresh import WORKFORCE, migrate_employees_until_failure, restart_migration
 from resettle.plans.migration import Migration, migrate_all, migration_report
 from resettle.settings import Settings
 from resettle.store import TableStore
@@ -62,7 +62,7 @@ def test_stage_by_stage_from_a_folder_of_files_gives_the_same_records(spark, sam
 
 
 @pytest.mark.parametrize("dying_stage", ["migrate_jobs", "migrate_employees", "migrate_contracts"])
-def test_a_restart_after_a_half_written_stage_ends_like_an_unbroken_run(spark, sample, tmp_path, monkeypatch, dying_stage):
+def test_a_restart_in_mid_stage_ends_like_an_unbroken_run(spark, sample, tmp_path, monkeypatch, dying_stage):
     commit = TableStore._commit
 
     def die_before_commit(store, step):
@@ -89,8 +89,16 @@ def test_every_table_is_checked_before_the_first_stage(spark, tables, tmp_path):
 
 
 def test_an_unknown_stage_is_an_error(spark, sample):
-    with pytest.raises(ValueError, match="migrate_pets"):
+    with pytest.raises(MigrationError, match="migrate_pets"):
         migrate_all(spark, sample, stages=["migrate_pets"])
+    with pytest.raises(MigrationError, match="migrate_pets"):
+        migrate_all(spark, sample, settings=Settings(rules={"migrate_pets": NAME_REQUIRED}))
+
+
+def test_a_stage_cannot_run_before_those_whose_records_it_needs(spark, sample, tmp_path):
+    with pytest.raises(MigrationError, match="migrate_contracts cannot run before migrate_employees"):
+        migrate_all(spark, sample, tmp_path, stages=["migrate_contracts"])
+    assert TableStore(spark, tmp_path).tables() == []
 
 
 class TestRefusedEmployees:
@@ -109,19 +117,20 @@ class TestRefusedEmployees:
         assert store.facts("migrate_employees")["complete"] is False
 
     def test_the_migration_ends_there_and_goes_on_once_the_row_is_mended(self, spark, tables, tmp_path):
-        settings, wanted = Settings(rules={"migrate_employees": NAME_REQUIRED}), ["migrate_employees", "relink_employees"]
+        settings, wanted = Settings(rules={"migrate_employees": NAME_REQUIRED}), [*WORKFORCE, "relink_employees"]
+        idle = {("migrate_jobs", 0, 0, 0, 0), ("migrate_departments", 0, 0, 0, 0)}
         with pytest.raises(LoadStoppedError):
             migrate_all(spark, self.staff(tables, None), tmp_path, settings, wanted)
-        assert tuples(TableStore(spark, tmp_path).read("report")) == [("migrate_employees", 2, 0, 2, 0)]
+        assert set(tuples(TableStore(spark, tmp_path).read("report"))) == {*idle, ("migrate_employees", 2, 0, 2, 0)}
 
         report = migrate_all(spark, self.staff(tables, "C"), tmp_path, settings, wanted)
-        assert tuples(report) == [("migrate_employees", 4, 0, 0, 0), ("relink_employees", 4, 0, 0, 0)]
+        assert set(tuples(report)) == {*idle, ("migrate_employees", 4, 0, 0, 0), ("relink_employees", 4, 0, 0, 0)}
         assert self.loaded(spark, tmp_path) == [(2, "A"), (3, "B"), (4, "C"), (5, "D")]
         assert "rejects/migrate_employees" not in TableStore(spark, tmp_path).tables()
 
     def test_in_quarantine_mode_the_others_load_without_a_gap(self, spark, tables, tmp_path):
         settings = Settings(rules={"migrate_employees": NAME_REQUIRED}, on_error="quarantine")
-        migrate_all(spark, self.staff(tables, ""), tmp_path, settings, ["migrate_employees"])
+        migrate_all(spark, self.staff(tables, ""), tmp_path, settings, WORKFORCE)
         assert self.loaded(spark, tmp_path) == [(2, "A"), (3, "B"), (4, "D")]
 
 

@@ -16,7 +16,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def rows():
     """Sorted rows of which about half have the same parent."""
     draw = random.Random(0)
-    made = [(draw.choice([7, 7, None, draw.randrange(-50, 50)]), draw.randrange(-(2**63), 2**63), draw.randrange(9)) for _ in range(6000)]
+    parents = (draw.choice([7, 7, None, draw.randrange(-50, 50)]) for _ in range(6000))
+    made = [(parent, draw.randrange(-(2**63), 2**63), draw.randrange(9)) for parent in parents]
     return sorted(made, key=nulls_first)
 
 
@@ -64,7 +65,8 @@ def test_unnesting_undoes_nesting(spark, rows):
 
 def test_pages_are_full_and_in_order(spark, rows):
     pages = tuples(nest_in_pages(frame(spark, rows), "parent", ["size"], "children", 100, order_by=["id"]))
-    assert [(parent, child.size) for parent, _, children in pages for child in children] == [(p, size) for p, _, size in rows]
+    listed = [(parent, child.size) for parent, _, children in pages for child in children]
+    assert listed == [(parent, size) for parent, _, size in rows]
     last_pages = {parent: page for parent, page, _ in pages}
     assert last_pages[7] > 20
     assert all(len(children) == 100 for parent, page, children in pages if page < last_pages[parent])

@@ -25,8 +25,9 @@ def test_each_contract_is_stored_as_accepted_or_as_rejected(spark, tables, tmp_p
 
 
 def test_the_callers_first_rule_that_holds_gives_the_reason(spark, tables, tmp_path):
-    folder = tables(hr_employee=rows_of("id children gender", (2, -1, None), (3, 0, None), (4, None, "other"), company_id=1))
-    quarantine_employees(spark, folder, tmp_path, rules={"negative": F.col("children") < 0, "no_gender": "gender IS NULL"})
+    staff = rows_of("id children gender", (2, -1, None), (3, 0, None), (4, None, "other"), company_id=1)
+    rules = {"negative": F.col("children") < 0, "no_gender": "gender IS NULL"}
+    quarantine_employees(spark, tables(hr_employee=staff), tmp_path, rules=rules)
     store = TableStore(spark, tmp_path)
     assert tuples(store.read("accepted/quarantine_employees"), "id", "gender") == [(4, "other")]
     assert tuples(store.read("rejects/quarantine_employees")) == [
@@ -36,7 +37,8 @@ def test_the_callers_first_rule_that_holds_gives_the_reason(spark, tables, tmp_p
 
 
 def test_a_dossier_is_one_json_line_with_its_null_fields(spark, tables, tmp_path):
-    folder = tables(hr_employee=[{"id": 2, "company_id": 1, "name": "A\nB"}], employee_document=[{"id": 7, "emp_id": 2}])
+    staff = [{"id": 2, "company_id": 1, "name": "A\nB"}]
+    folder = tables(hr_employee=staff, employee_document=[{"id": 7, "emp_id": 2}])
     export_employee_dossiers(spark, folder, tmp_path)
     [path] = TableStore(spark, tmp_path).paths("dossiers")
     [line] = [line for file in Path(path).glob("part-*.json") for line in file.read_text().splitlines()]
@@ -59,7 +61,8 @@ def test_a_contract_with_many_files_fills_several_pages(spark, as_if_large, tabl
         hr_contract=rows_of("id company_id", (7, 1), (8, 1), (9, 1)),
         ir_attachment=rows_of("id res_id name", *files, res_model="hr.contract"),
     )
-    pages = nest_contract_files(spark, folder).selectExpr("res_id", "page", "contract_position", "size(files)", "files[0].name")
+    nested = nest_contract_files(spark, folder)
+    pages = nested.selectExpr("res_id", "page", "contract_position", "size(files)", "files[0].name")
     assert tuples(pages) == [(7, 1, 1, 1000, "1"), (7, 2, 1, 1000, "1001"), (7, 3, 1, 1, "2001"), (9, 1, 2, 1, "0")]
 
 

@@ -1,7 +1,7 @@
 import random
 import uuid
 from datetime import date, datetime
-from itertools import product
+from itertools import count, product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,7 +16,16 @@ from resettle.sources.schemas import TABLES, ddl
 from resettle.sources.tables import open_source
 from resettle.store import TableStore
 from tests.odd_rows import TEXTS
-from tests.support import arrow_table, bag, largest_share, physical_plan, rows_of, session_settings, tuples, unpack_files
+from tests.support import (
+    arrow_table,
+    bag,
+    largest_share,
+    physical_plan,
+    rows_of,
+    session_settings,
+    tuples,
+    unpack_files,
+)
 
 
 class TestDeclaredSchemas:
@@ -26,8 +35,8 @@ class TestDeclaredSchemas:
             open_source(spark, tmp_path).table("hr_job")
 
     def test_columns_are_bound_by_name_and_widened(self, spark, tmp_path):
-        narrow = pa.array([3], pa.int32())
-        pq.write_table(pa.table({"extra": [0], "company_id": narrow, "name": ["Clerk"], "id": [7]}), tmp_path / "hr_job.parquet")
+        columns = {"extra": [0], "company_id": pa.array([3], pa.int32()), "name": ["Clerk"], "id": [7]}
+        pq.write_table(pa.table(columns), tmp_path / "hr_job.parquet")
         jobs = open_source(spark, tmp_path).table("hr_job")
         assert jobs.dtypes == [("id", "bigint"), ("name", "string"), ("company_id", "bigint")]
         assert tuples(jobs) == [(7, "Clerk", 3)]
@@ -50,10 +59,11 @@ class TestDatabase:
     def test_only_rows_in_scope_are_extracted_and_values_survive(self, spark, database, tmp_path):
         moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
         wanted = [(n, text, date(1900, 1, 1), moment) for n, text in enumerate([*TEXTS, None, "y" * 40_000], 2)]
-        rows = rows_of("id name birthday write_date", *wanted, company_id=1)
+        columns = "id name birthday write_date"
+        rows = rows_of(columns, *wanted, company_id=1)
         self.fill(spark, database, "hr_employee", rows + rows_of("id company_id", (1, 1), (900, 2), (901, None)))
         with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-            extract_in_scope(TableStore(spark, tmp_path), database, "hr_employee", ["id", "name", "birthday", "write_date"])
+            extract_in_scope(TableStore(spark, tmp_path), database, "hr_employee", columns.split())
         assert tuples(TableStore(spark, tmp_path).read("hr_employee")) == wanted
 
     def test_parts_are_even_however_the_ids_are_spread(self, spark, database):
@@ -85,13 +95,14 @@ class TestDump:
     def test_any_text_survives(self, spark, tmp_path):
         mixes = ["".join(mix) for size in (1, 2, 3, 4) for mix in product('",\\\r\n a', repeat=size)]
         texts = [None, *TEXTS, *mixes, "#comment", "\\N", "\x00"]
-        rows = [(n, text, other) for n, (text, other) in enumerate(zip(texts, random.Random(0).sample(texts, len(texts))))]
+        rows = list(zip(count(), texts, random.Random(0).sample(texts, len(texts))))
 
         def quoted(text):
             return "" if text is None else '"' + text.replace('"', '""') + '"'
 
         lines = ["id,name,current_address", *(f"{n},{quoted(a)},{quoted(b)}" for n, a, b in rows)]
-        loaded = load_dump(TableStore(spark), self.write(tmp_path, "\n".join(lines) + "\n"), "hr_employee", lines[0].split(","))
+        path = self.write(tmp_path, "\n".join(lines) + "\n")
+        loaded = load_dump(TableStore(spark), path, "hr_employee", lines[0].split(","))
         assert tuples(loaded) == [(*row, False) for row in rows]
 
     def test_malformed_records_are_set_aside(self, spark, tmp_path):
@@ -103,7 +114,8 @@ class TestDump:
         store = TableStore(spark, tmp_path / "store")
         shown = load_dump(store, self.write(tmp_path, dump), "hr_employee", ["id", "children", "active", "write_date"])
         assert tuples(shown.where("malformed")) == [(n, None, None, None, True) for n in range(3, 8)]
-        assert tuples(store.read("hr_employee")) == [(1, 2, True, datetime(2024, 1, 2, 3, 4, 5, 6)), (2, None, None, None)]
+        moment = datetime(2024, 1, 2, 3, 4, 5, 6)
+        assert tuples(store.read("hr_employee")) == [(1, 2, True, moment), (2, None, None, None)]
         quarantine = dict(tuples(store.read("quarantine/hr_employee")))
         assert list(quarantine) == [3, 4, 5, 6, 7]
         assert "unknown" in quarantine[3]
@@ -114,7 +126,8 @@ class TestDump:
             load_dump(TableStore(spark), self.write(tmp_path, "company_id,name,id\n1,Clerk,7\n"), "hr_job")
 
     def test_loaded_dumps_serve_as_a_source(self, spark, tmp_path):
-        load_dump(TableStore(spark, tmp_path / "store"), self.write(tmp_path, "id,name,company_id\n7,Clerk,1\n"), "hr_job")
+        path = self.write(tmp_path, "id,name,company_id\n7,Clerk,1\n")
+        load_dump(TableStore(spark, tmp_path / "store"), path, "hr_job")
         assert tuples(open_source(spark, tmp_path / "store").table("hr_job")) == [(7, "Clerk", 1)]
 
 
@@ -144,7 +157,8 @@ class TestFileStore:
     def test_a_folder_and_a_table_give_the_same_answers(self, spark, data_dir, tmp_path, monkeypatch):
         monkeypatch.setattr("resettle.sources.filestore._CHUNK_BYTES", 1000)
         legacy = open_source(spark, data_dir / "sf0.001")
-        folder, packed = FolderFiles(spark, unpack_files(legacy.folder, tmp_path)), PackedFiles(legacy.table("filestore"))
+        folder = FolderFiles(spark, unpack_files(legacy.folder, tmp_path))
+        packed = PackedFiles(legacy.table("filestore"))
         rows = legacy.table("ir_attachment").select("store_fname", "id", "create_date")
         for method in "with_content", "with_size", "with_presence":
             assert bag(getattr(folder, method)(rows).toArrow()) == bag(getattr(packed, method)(rows).toArrow())
