@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resettle.flows.files import is_contract_file, is_document_file, is_photo
+from resettle.flows.files import is_contract_file, is_document_file, is_photo, lookup_first_photo
 from resettle.operators.joins import lookup
 from resettle.operators.rules import first_match
+from resettle.plans.migration import Migration
 from resettle.settings import DEFAULTS, Settings
 from resettle.sources.scope import in_scope
 from resettle.sources.tables import Source, SourceLike, open_source
-from resettle.targets.models import CONTRACT, DOCUMENT, EMPLOYEE
+from resettle.targets.models import ATTACHMENT, CONTRACT, DOCUMENT, EMPLOYEE
 
 
 def audit_filestore(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -71,6 +72,32 @@ def audit_attachment_coverage(spark: SparkSession, source: SourceLike, settings:
     )
 
 
+def verify_migrated_files(spark: SparkSession, source: SourceLike, target_dir: str | None = None) -> DataFrame:
+    """Decode every photo, document and contract file in the target and compare it with the legacy file.
+
+    ``status`` is ``identical``, ``different``, or ``source_gone`` if the legacy attachment or its file
+    is no longer there. Both sides are reduced to a digest where they are read, so no content is shuffled.
+    """
+    migration = Migration.under_way(spark, source, target_dir)
+    attachments = migration.source.table("ir_attachment")
+
+    def digests(model: str, field: str, *keep: str) -> DataFrame:
+        stored = migration.target.read(model).where(F.isnotnull(field))
+        return stored.selectExpr(f"'{model}' AS model", "id", *keep, f"sha1(unbase64({field})) AS digest")
+
+    photos = lookup_first_photo(migration.target.read(EMPLOYEE), attachments).drop("store_fname")
+    payloads = (
+        digests(DOCUMENT, "document", "attachment_id")
+        .union(digests(ATTACHMENT, "datas", "attachment_id"))
+        .unionByName(digests(EMPLOYEE, "image_1920").join(photos, "id"))
+    )
+    names = attachments.selectExpr("id AS attachment_id", "store_fname")
+    originals = migration.source.files().read_all().selectExpr("store_fname", "sha1(content) AS original")
+    compared = lookup(lookup(payloads, names, "attachment_id"), originals, "store_fname")
+    status = first_match({"source_gone": "original IS NULL", "identical": "digest = original"}, "different")
+    return compared.select("model", "id", "attachment_id", status.alias("status"))
+
+
 def _owners(legacy: Source, settings: Settings) -> DataFrame:
     """Every record that can own a migrated file: whether it is loaded and, for employees, which photo counts."""
 

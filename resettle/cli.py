@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the tables of an export, a quarantine or a stream")
     run.add_argument("--stage", action="append", choices=STAGES, metavar="STAGE", help="run only this stage")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    run.add_argument("--count-by", action="append", metavar="COLUMN", help="give counts instead of the result's rows")
     run.add_argument("--save", help="new folder for the job's result as Parquet; without it, some rows are shown")
     run.add_argument("--config", help="settings file")
 
@@ -95,6 +96,8 @@ def _run(options: argparse.Namespace) -> None:
     else:
         source = DatabaseSource(spark, config.legacy_database(), options.files)
     result = job(spark, source, **arguments)
+    if options.count_by:
+        result = result.groupBy(*options.count_by).count().orderBy(*options.count_by)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -29,7 +29,10 @@ class Config:
     @classmethod
     def load(cls, path: str | None) -> "Config":
         """Read a file. Without one, everything has its default."""
-        sections = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
+        try:
+            sections = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise MigrationError(f"cannot read {path}: {error}") from error
         return _build("the settings file", cls, **sections)
 
     def settings(self, defaults: Settings) -> Settings:

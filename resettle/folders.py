@@ -22,6 +22,10 @@ class Folder:
         """Whether there is a folder, rather than nothing or a file, at this path."""
         return self._fs.isDirectory(self._path)
 
+    def contains(self, name: str) -> bool:
+        """Whether the folder has a file or subfolder of this name."""
+        return self._fs.exists(self._new_path(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -45,7 +49,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
+        if self.contains(name) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another job")
 
     def create_until_exit(self) -> None:

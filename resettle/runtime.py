@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,5 +68,11 @@ def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Over how many tasks to spread work whose cost Spark cannot tell from its input size."""
+    """Over how many tasks a large table is worked on."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly, ahead of work whose cost Spark cannot tell from their size."""
+    spark = rows.sparkSession
+    return rows.repartition(spark.sparkContext.defaultParallelism if fits_broadcast(rows) else task_count(spark))

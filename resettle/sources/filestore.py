@@ -7,7 +7,9 @@ content last, so that bytes from a folder are never shuffled and bytes from a ta
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,11 +22,19 @@ from resettle.folders import Folder
 from resettle.functions.paths import blob_path, is_safe_name
 from resettle.operators.joins import lookup
 from resettle.operators.rules import first_match
-from resettle.runtime import fits_broadcast, materialize, task_count
+from resettle.runtime import fits_broadcast, materialize, spread
 
 # A task hands file content back to Spark whenever it holds this much.
 _CHUNK_BYTES = 32 << 20
 
+# A remote store is slow to answer rather than to send, so a task has this many requests under way.
+_PARALLEL_OPENS = 16
+
+
+class _File(NamedTuple):
+    size: int | None = None
+    content: bytes | None = None
+
 
 class FileStore(ABC):
     """Files by name. An empty file is there; a null name, or a file that cannot be read, is not."""
@@ -106,9 +116,7 @@ class FolderFiles(FileStore):
 
     def _open(self, rows: DataFrame, read: bool) -> DataFrame:
         schema = StructType(list(rows.schema)).add("n_bytes", "long").add("content", "binary")
-        located = rows.repartition(task_count(self._spark)).withColumn(
-            "_path", blob_path(self._root, F.col("store_fname"))
-        )
+        located = spread(rows).withColumn("_path", blob_path(self._root, F.col("store_fname")))
         return located.mapInArrow(partial(_open_files, self._filesystem, self._root, read), schema)
 
 
@@ -136,33 +144,37 @@ def _list_files(filesystem: fs.FileSystem, root: str, batches: Iterator[pa.Recor
 def _open_files(
     filesystem: fs.FileSystem, root: str, read: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths, rows = batch["_path"].to_pylist(), batch.drop_columns("_path")
-        opened, held, start = {}, 0, 0
-        for end, path in enumerate(paths, 1):
-            if path not in opened:
-                opened[path] = _open_file(filesystem, root, path, read)
-            held += len(opened[path][1] or b"")
-            if held >= _CHUNK_BYTES or end == len(paths):
-                sizes, contents = zip(*(opened[each] for each in paths[start:end]))
-                yield (
-                    rows.slice(start, end - start)
-                    .append_column("n_bytes", pa.array(sizes, pa.int64()))
-                    .append_column("content", pa.array(contents, pa.binary()))
-                )
-                opened, held, start = {}, 0, end
-
-
-def _open_file(filesystem: fs.FileSystem, root: str, path: str | None, read: bool) -> tuple[int | None, bytes | None]:
-    """A file's size and content. Faults that may pass are raised, so that Spark tries the task again."""
+    open_file = partial(_open_file, filesystem, root, read)
+    with ThreadPoolExecutor(_PARALLEL_OPENS) as pool:
+        open_all = map if isinstance(filesystem, fs.LocalFileSystem) else pool.map
+        for batch in batches:
+            paths, rows = batch["_path"].to_pylist(), batch.drop_columns("_path")
+            files, held = [], 0
+            for start in range(0, len(paths), _PARALLEL_OPENS):
+                wanted = paths[start : start + _PARALLEL_OPENS]
+                distinct = set(wanted)
+                opened = dict(zip(distinct, open_all(open_file, distinct)))
+                files += [opened[path] for path in wanted]
+                held += sum(len(opened[path].content or b"") for path in wanted)
+                if held >= _CHUNK_BYTES or len(files) == len(rows):
+                    yield (
+                        rows.slice(0, len(files))
+                        .append_column("n_bytes", pa.array([file.size for file in files], pa.int64()))
+                        .append_column("content", pa.array([file.content for file in files], pa.binary()))
+                    )
+                    rows, files, held = rows.slice(len(files)), [], 0
+
+
+def _open_file(filesystem: fs.FileSystem, root: str, read: bool, path: str | None) -> _File:
+    """Faults that may pass are raised, so that Spark tries the task again instead of losing a file."""
     if path is None:
-        return None, None
+        return _File()
     if isinstance(filesystem, fs.LocalFileSystem):
         path = os.path.realpath(path)
         if not path.startswith(os.path.join(root, "")) or not os.path.isfile(path):
-            return None, None
+            return _File()
     try:
         with filesystem.open_input_file(path) as file:
-            return file.size(), file.read() if read else None
+            return _File(file.size(), file.read() if read else None)
     except (FileNotFoundError, PermissionError):
-        return None, None
+        return _File()

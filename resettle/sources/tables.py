@@ -62,15 +62,19 @@ class ParquetSource(Source):
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = f"{self.folder}/{name}.parquet"
+        path = self._path(name)
         # A stream cannot name a single file, but it can name a pattern that matches one.
         return reader.parquet(path if Folder(self.spark, path).exists() else f"{self.folder}/{{{name}.parquet}}")
 
     def _read(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        found = self.spark.read.parquet(path)
-        columns = check_schema(found, name, TABLES[name])
-        return found if found.dtypes == list(columns.items()) else self.spark.read.schema(ddl(columns)).parquet(path)
+        path = self._path(name)
+        columns = check_schema(self.spark.read.parquet(path), name, TABLES[name])
+        return self.spark.read.schema(ddl(columns)).parquet(path)
+
+    def _path(self, name: str) -> str:
+        if not Folder(self.spark, self.folder).contains(f"{name}.parquet"):
+            raise MigrationError(f"{self.folder} has no table {name}")
+        return f"{self.folder}/{name}.parquet"
 
 
 class SnapshotSource(Source):

@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 import tests
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 cloudpickle.register_pickle_by_value(tests)
 
@@ -43,7 +43,5 @@ def tables(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes Spark plan as for large tables: nothing is broadcast and no partitions are merged."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -1,8 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +12,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from resettle.sources.schemas import TABLES
 
+# Makes Spark plan as for large tables: nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -104,10 +106,8 @@ def largest_share(frame):
 
 
 def physical_plan(frame, mode="formatted"):
-    """The text of a frame's physical plan."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
+    """The text that ``explain`` would print. Capturing that output would mix up the plans of different threads."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def unpack_files(folder, root):

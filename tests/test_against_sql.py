@@ -1,31 +1,29 @@
-"""Every job whose result SQL can state returns what that SQL returns."""
+"""Every job whose result SQL can state returns what that SQL returns: on sample, odd and empty tables.
+
+The odd tables are run in another time zone and planned as if they were large, and each of those plans
+is checked for steps that would not scale.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from resettle.catalog import jobs, sql_for
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, physical_plan, session_settings, write_tables
-
-STATED = pytest.mark.parametrize("job", [job for job in jobs().values() if sql_for(job)], ids=lambda job: job.__name__)
-
-
-@pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, session_settings, write_tables
 
+STATED = {name: job for name, job in jobs().items() if sql_for(job)}
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    first = {"id": 1}
-    required = {"res_company": [first], "res_partner": [first], "target_records": [first | {"model": "res.partner"}]}
-    return write_tables(tmp_path_factory.mktemp("empty"), required)
+REQUIRED_ROWS = {
+    "res_company": [{"id": 1}],
+    "res_partner": [{"id": 1}],
+    "target_records": [{"model": "res.partner", "id": 1}],
+}
 
 
-@pytest.fixture
-def only_plans_that_scale(spark, monkeypatch):
-    """Fails on any frame, written or returned, that pairs all rows, forces a broadcast or sorts in one task."""
+def forbid_plans_that_do_not_scale(spark, monkeypatch):
+    """Fail on any frame, written or returned, that pairs all rows, forces a broadcast or sorts in one task."""
     frame_type = type(spark.range(0))
     writer, to_arrow = frame_type.write.fget, frame_type.toArrow
 
@@ -38,25 +36,33 @@ def only_plans_that_scale(spark, monkeypatch):
     monkeypatch.setattr(frame_type, "toArrow", lambda frame: to_arrow(checked(frame)))
 
 
-@pytest.mark.usefixtures("as_if_large", "only_plans_that_scale")
-def test_the_plan_check_notices_a_global_window(spark):
-    with pytest.raises(AssertionError, match="SinglePartition"):
-        spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)").toArrow()
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The outcome for each selected job. They run side by side, as each is too small to keep Spark busy."""
+    cases = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
+    is_odd = request.param == "odd"
+    if request.param == "sample":
+        folder = str(data_dir / "sf0.01")
+    else:
+        folder = write_tables(tmp_path_factory.mktemp(request.param), odd_tables(seed=1) if is_odd else REQUIRED_ROWS)
+    settings = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"} if is_odd else {}
 
+    def compare(job):
+        assert_matches_sql(job(spark, folder), folder, sql_for(job))
 
-@STATED
-def test_on_sample_tables(spark, data_dir, job):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(job(spark, folder), folder, sql_for(job))
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(6) as pool:
+        if is_odd:
+            forbid_plans_that_do_not_scale(spark, monkeypatch)
+        return {name: pool.submit(compare, STATED[name]) for name in selected}
 
 
-@STATED
-@pytest.mark.usefixtures("as_if_large", "only_plans_that_scale")
-def test_on_odd_rows_planned_as_if_large_in_another_time_zone(spark, odd_folder, job):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(job(spark, odd_folder), odd_folder, sql_for(job))
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@STATED
-def test_on_empty_tables(spark, empty_folder, job):
-    assert_matches_sql(job(spark, empty_folder), empty_folder, sql_for(job))
+def test_the_plan_check_notices_a_global_window(spark, monkeypatch):
+    forbid_plans_that_do_not_scale(spark, monkeypatch)
+    with pytest.raises(AssertionError, match="SinglePartition"):
+        spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)").toArrow()

@@ -53,12 +53,24 @@ def test_a_jobs_own_parameter_can_be_set(spark, tables, tmp_path):
     assert spark.read.parquet(pages).count() == 2
 
 
+def test_a_result_can_be_counted(tables, capsys):
+    folder = tables(hr_job=[{"id": n, "company_id": 2} for n in range(123)])
+    assert run("run", "list_rows_not_loaded", "--source", folder, "--count-by", "reason") == 0
+    assert "|other_company|  123|" in capsys.readouterr().out
+
+
+def test_a_wrong_source_folder_is_named(tmp_path, capsys):
+    assert run("run", "jobs_in_scope", "--source", tmp_path) == 1
+    assert "has no table hr_job" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["audit_filestore", "--target", "somewhere"], "takes no --target"),
         (["audit_filestore", "--set", "speed=9"], "no number or text called speed"),
         (["plan_upload_batches", "--set", "batch_size=large"], "--set batch_size"),
+        (["migrate_company", "--config", "nowhere.toml"], "cannot read nowhere.toml"),
         (["migrate_company"], "no legacy company with id 1"),
     ],
 )

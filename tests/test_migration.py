@@ -134,6 +134,11 @@ class TestRefusedEmployees:
         assert self.loaded(spark, tmp_path) == [(2, "A"), (3, "B"), (4, "D")]
 
 
+def test_without_companies_nobody_is_migrated(spark, tables):
+    folder = tables(hr_department=[{"id": 5}], hr_employee=[{"id": 8, "company_id": 1}])
+    assert migrate_every_company(spark, folder).isEmpty()
+
+
 def test_each_company_can_be_read_alone_with_its_own_copy_of_shared_departments(spark, tables, tmp_path):
     folder = tables(
         res_company=[{"id": 1}, {"id": 2}],

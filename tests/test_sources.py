@@ -6,6 +6,7 @@ from itertools import count, product
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 
 from resettle.errors import MigrationError, SchemaError
 from resettle.plans.stages import migrate_contracts
@@ -154,10 +155,14 @@ class TestFileStore:
             ("ab/plain.gz", "read", 2, b"\x00\xff"),
         ]
 
-    def test_a_folder_and_a_table_give_the_same_answers(self, spark, data_dir, tmp_path, monkeypatch):
+    @pytest.mark.parametrize("remote", [False, True])
+    def test_a_folder_and_a_table_give_the_same_answers(self, spark, data_dir, tmp_path, monkeypatch, remote):
         monkeypatch.setattr("resettle.sources.filestore._CHUNK_BYTES", 1000)
         legacy = open_source(spark, data_dir / "sf0.001")
         folder = FolderFiles(spark, unpack_files(legacy.folder, tmp_path))
+        if remote:
+            monkeypatch.setattr(folder, "_filesystem", fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem()))
+            monkeypatch.setattr(folder, "_root", tmp_path.name)
         packed = PackedFiles(legacy.table("filestore"))
         rows = legacy.table("ir_attachment").select("store_fname", "id", "create_date")
         for method in "with_content", "with_size", "with_presence":

@@ -2,15 +2,17 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
+from resettle.audits.files import verify_migrated_files
 from resettle.errors import MissingRecordError, UnfitAmountError
 from resettle.plans import stages
 from resettle.plans.migration import Migration
 from resettle.settings import LENIENT, Settings
 from resettle.sources.tables import open_source
 from resettle.targets.models import ATTACHMENT, COMPANY, EMPLOYEE, JOB
-from tests.support import rows_of, tuples
+from tests.support import arrow_table, rows_of, tuples
 
 FILES = rows_of("store_fname content", ("aa/full", b"hello"), ("aa/empty", b""))
 
@@ -110,6 +112,15 @@ def test_empty_contract_files_load_and_a_missing_file_outranks_a_missing_contrac
     assert reasons == [(3, "file_missing"), (4, "file_missing"), (5, "owner_unmapped")]
 
 
+def test_verification_notices_files_that_changed_or_went_after_the_load(spark, contract_files, tmp_path):
+    stages.migrate_contract_attachments(spark, contract_files, tmp_path)
+    assert tuples(verify_migrated_files(spark, contract_files, tmp_path), "status") == [("identical",)] * 2
+    changed = arrow_table("filestore", [{"store_fname": "aa/full", "content": b"hullo"}])
+    pq.write_table(changed, f"{contract_files}/filestore.parquet")
+    verdicts = tuples(verify_migrated_files(spark, contract_files, tmp_path), "attachment_id", "status")
+    assert verdicts == [(1, "different"), (2, "source_gone")]
+
+
 def test_a_file_that_vanishes_midway_fails_the_stage(spark, contract_files, tmp_path):
     file = tmp_path / "files" / "aa" / "full"
     file.parent.mkdir(parents=True)
