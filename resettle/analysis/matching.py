@@ -122,8 +122,8 @@ def _corrections(typed: DataFrame, known: DataFrame) -> DataFrame:
         cuts = distinct.selectExpr("*", "explode(sequence(0, length(plain))) AS cut")
         return cuts.selectExpr(f"key AS {name}", "xxhash64(field, overlay(plain, '', cut + 1, 1)) AS remainder")
 
-    unknown = values(typed).join(values(known).select("key").distinct().withColumn("found", F.lit(True)), "key", "left")
-    near = remainders(unknown.where("found IS NULL"), "key").join(remainders(values(known), "known_key"), "remainder")
+    unknown = values(typed).join(values(known).select("key").distinct(), "key", "left_anti")
+    near = remainders(unknown, "key").join(remainders(values(known), "known_key"), "remainder")
     return near.groupBy("key").agg(F.expr("collect_set(known_key) AS near"))
 
 

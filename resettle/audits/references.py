@@ -79,7 +79,7 @@ def audit_kept_ids(
     def kept(link: str, model: str) -> DataFrame:
         rows = employees.where(F.isnotnull(link)).selectExpr("id AS old_id", f"'{link}' AS link", f"{link} AS kept_id")
         mapped = migration.target.crosswalk(model).withColumnRenamed("old_id", "kept_id")
-        unmapped = rows.select("kept_id").distinct().join(mapped, "kept_id", "left").where("new_id IS NULL")
+        unmapped = rows.select("kept_id").distinct().join(mapped, "kept_id", "left_anti")
         meant = migration.source.table(LEGACY_TABLES[model]).selectExpr("id AS kept_id", "name AS meant_name")
         hit = migration.target.read(model).selectExpr(
             "id AS kept_id", "name AS hit_name", "if(old_id IS NULL, 'native_record', 'migrated_record') AS effect"

@@ -153,7 +153,7 @@ def _show(options: argparse.Namespace) -> None:
     if options.table:
         _print(store.read(options.table))
     else:
-        for table in sorted(store.tables()):
+        for table in store.tables():
             print(table, *store.paths(table), sep="\t")
 
 

@@ -45,7 +45,7 @@ def migrate_every_company(
     with store.step("migrate_every_company") as step:
         for model, rows, links in (DEPARTMENT, departments, department_links), (EMPLOYEE, employees, employee_links):
             linked = remap(rows, *links, within=["company_id"])
-            step.replace(model, conform(linked, {"id": "bigint", **FIELDS[model]}), partition_by=["company_id"])
+            step.replace(model, conform(linked, {"id": "bigint", **FIELDS[model]}), partitionBy="company_id")
     return store.read(EMPLOYEE).select("company_id", "old_id", "id", "department_id", "parent_id", "coach_id")
 
 

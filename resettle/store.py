@@ -7,8 +7,9 @@ is ever overwritten or removed. One job at a time may write to a folder.
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,16 @@ from resettle.folders import Folder
 from resettle.runtime import local_rows, scratch_path
 
 
+@dataclass(frozen=True)
+class Part:
+    """What one write added to a table, in the subfolder ``<table>/<version>``."""
+
+    table: str
+    version: str
+    file_format: str
+    schema: str
+
+
 class TableStore:
     """The tables under ``root``. Without a root they go to scratch space, which makes a trial run."""
 
@@ -29,27 +40,39 @@ class TableStore:
         self._n_entries = 0
         self._facts: dict[str, dict[str, Any]] = {}
         self._last_facts: dict[str, Any] = {}
-        self._parts: dict[str, list[dict[str, Any]]] = {}
+        self._parts: dict[str, Part] = {}
         for name in self._journal.names():
             if name.endswith(".json"):
                 self._take_in(json.loads(self._journal.read_text(name)))
 
     def tables(self) -> list[str]:
         """The names of the stored tables."""
-        return list(self._parts)
+        return sorted({part.table for part in self._parts.values()})
+
+    def parts(self, table: str) -> list[Part]:
+        """What a table is made of now."""
+        return [part for part in self._parts.values() if part.table == table]
+
+    def path(self, part: Part) -> str:
+        """Where a part lies."""
+        return f"{self.root}/{part.table}/{part.version}"
 
     def paths(self, table: str) -> list[str]:
         """The folders that make up a table now, for readers that do not use this package."""
-        return [f"{self.root}/{part['folder']}" for part in self._parts.get(table, [])]
+        return [self.path(part) for part in self.parts(table)]
 
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """A table as the last finished step left it; if none wrote it, no rows in the schema ``if_absent``."""
-        if table in self._parts:
-            return _read_parts(self, self._parts[table])
+        if parts := self.parts(table):
+            return self.read_parts(parts)
         if if_absent is None:
             raise MigrationError(f"{self.root} has no table {table}")
         return local_rows(self.spark, [], if_absent)
 
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """Some parts of one table, in the columns of the last."""
+        return self.spark.read.load([self.path(part) for part in parts], parts[-1].file_format, parts[-1].schema)
+
     def finished(self, step: str) -> bool:
         """Whether a step of this name has run to its end."""
         return step in self._facts
@@ -74,18 +97,17 @@ class TableStore:
         self._commit(Step(self, name))
 
     def _commit(self, step: "Step") -> None:
-        entry = {"step": step.name, "facts": step.facts, "retired": step.retired, "parts": step.parts}
-        self._journal.publish_text(f"{self._n_entries + 1:08d}.json", json.dumps(entry))
+        entry = {"step": step.name, "facts": step.facts, "retired": step.retired, "added": [*map(asdict, step.added)]}
+        self._journal.publish_text(f"{self._n_entries + 1:08d}.json", json.dumps(entry, indent=1))
         self._take_in(entry)
 
     def _take_in(self, entry: dict[str, Any]) -> None:
         self._n_entries += 1
         self._facts[entry["step"]] = entry["facts"]
         self._last_facts |= entry["facts"]
-        for table in entry["retired"]:
-            self._parts.pop(table, None)
-        for part in entry["parts"]:
-            self._parts.setdefault(part["table"], []).append(part)
+        for version in entry["retired"]:
+            self._parts.pop(version, None)
+        self._parts |= {part["version"]: Part(**part) for part in entry["added"]}
 
 
 class Step:
@@ -96,40 +118,36 @@ class Step:
         self.name = name
         self.facts: dict[str, Any] = {}
         self.retired: list[str] = []
-        self.parts: list[dict[str, Any]] = []
+        self.added: list[Part] = []
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without rewriting it, and return them as stored."""
-        return self._write(table, rows, "parquet", ())
-
-    def replace(
-        self,
-        table: str,
-        rows: DataFrame,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-        **options: str,
-    ) -> DataFrame:
-        """Write a new version of a table, and return it as stored."""
+        return self._write(table, rows, "parquet")
+
+    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet", **options: Any) -> DataFrame:
+        """Write a new version of a table, and return it as stored. ``options`` go to Spark's writer."""
         self.retire(table)
-        return self._write(table, rows, file_format, partition_by, **options)
+        return self._write(table, rows, file_format, **options)
+
+    def upsert(self, table: str, rows: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge rows into a table that has one row per key, rewriting only the parts that hold their keys.
+
+        ``combine`` reduces stored and new rows to one per key.
+        """
+        if parts := self._store.parts(table):
+            stored = self._store.read_parts(parts).selectExpr(*keys, "split_part(_metadata.file_path, '/', -2) version")
+            matches = stored.join(rows.select(*keys).distinct(), keys, "left_semi")
+            if hit := {row.version for row in matches.select("version").distinct().collect()}:
+                rows = rows.unionByName(self._store.read_parts([part for part in parts if part.version in hit]))
+                self.retired += sorted(hit)
+        self.append(table, combine(rows))
 
     def retire(self, table: str) -> None:
-        """Stop listing a table. Its files stay where they are."""
-        self.retired.append(table)
-        self.parts = [part for part in self.parts if part["table"] != table]
-
-    def _write(
-        self, table: str, rows: DataFrame, file_format: str, partition_by: Sequence[str], **options: str
-    ) -> DataFrame:
-        folder = f"{table}/{uuid.uuid4().hex[:12]}"
-        rows.write.save(f"{self._store.root}/{folder}", file_format, partitionBy=list(partition_by) or None, **options)
-        part = {"table": table, "folder": folder, "format": file_format, "schema": rows.schema.jsonValue()}
-        self.parts.append(part)
-        return _read_parts(self._store, [part])
-
-
-def _read_parts(store: TableStore, parts: list[dict[str, Any]]) -> DataFrame:
-    newest = parts[-1]
-    paths = [f"{store.root}/{part['folder']}" for part in parts]
-    return store.spark.read.load(paths, newest["format"], StructType.fromJson(newest["schema"]))
+        """Stop listing what earlier steps wrote to a table. The files stay where they are."""
+        self.retired += [part.version for part in self._store.parts(table)]
+
+    def _write(self, table: str, rows: DataFrame, file_format: str, **options: Any) -> DataFrame:
+        part = Part(table, uuid.uuid4().hex[:16], file_format, rows.schema.toDDL())
+        rows.write.save(self._store.path(part), file_format, **options)
+        self.added.append(part)
+        return self._store.read_parts([part])

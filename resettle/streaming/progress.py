@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from resettle.functions.conversions import hour_start
 from resettle.sources.tables import SourceLike, open_source
-from resettle.store import TableStore
-from resettle.streaming.runner import UNTIL_CAUGHT_UP, Pace, keep_current
+from resettle.store import Step, TableStore
+from resettle.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
+from resettle.targets.models import EXPORT
 
 
 def stream_crosswalk(
@@ -15,14 +16,26 @@ def stream_crosswalk(
     """Keep the table ``live_crosswalk`` current, and return it.
 
     For each model and legacy id it has the lowest new id, when that record was created, and the number
-    of copies, which shows at once if a stage is running twice.
+    of copies, which shows at once if a stage is running twice. Each batch is merged into the table
+    itself. A streaming aggregate would hold a second copy of every entry in executor memory.
     """
-    created = open_source(spark, source).stream("target_records", pace.files_per_batch).where("old_id IS NOT NULL")
+    store = TableStore(spark, output_dir)
+    created = open_source(spark, source).stream(EXPORT, pace.files_per_batch).where("old_id IS NOT NULL")
     keys = ["model", "old_id"]
-    entries = created.groupBy(*keys).agg(
-        F.expr("min(id) AS new_id"), F.expr("min_by(create_date, id) AS loaded_at"), F.expr("count(*) AS n_copies")
-    )
-    return keep_current(entries, TableStore(spark, output_dir), "live_crosswalk", keys, pace)
+    entries = created.selectExpr(*keys, "id AS new_id", "create_date AS loaded_at", "1L AS n_copies")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.min("new_id").alias("new_id"),
+            F.min_by("loaded_at", "new_id").alias("loaded_at"),
+            F.sum("n_copies").alias("n_copies"),
+        )
+
+    def write(batch: DataFrame, step: Step) -> None:
+        step.upsert("live_crosswalk", batch, keys, combine)
+
+    run_stream(entries, store, "stream_crosswalk", write, pace)
+    return store.read("live_crosswalk", if_absent=entries.schema)
 
 
 def stream_load_progress(
@@ -33,10 +46,16 @@ def stream_load_progress(
     Returns it with each model's running total. That is added on reading, since one late row would
     change it for every later hour. Its window has one row per hour, whatever the size of the load.
     """
-    created = open_source(spark, source).stream("target_records", pace.files_per_batch).where("create_date IS NOT NULL")
+    store = TableStore(spark, output_dir)
+    created = open_source(spark, source).stream(EXPORT, pace.files_per_batch).where("create_date IS NOT NULL")
     counts = created.groupBy("model", hour_start(F.col("create_date")).alias("hour_start")).agg(
         F.expr("count(old_id) AS n_migrated"), F.expr("count_if(old_id IS NULL) AS n_native")
     )
-    hours = keep_current(counts, TableStore(spark, output_dir), "hourly_counts", ["model", "hour_start"], pace)
+
+    def write(all_hours: DataFrame, step: Step) -> None:
+        step.replace("hourly_counts", all_hours.repartition("model"))
+
+    run_stream(counts, store, "stream_load_progress", write, pace, output_mode="complete")
+    hours = store.read("hourly_counts", if_absent=counts.schema)
     so_far = Window.partitionBy("model").orderBy("hour_start")
     return hours.withColumn("migrated_so_far", F.sum("n_migrated").over(so_far))

@@ -5,13 +5,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from resettle.store import Step, TableStore
 
-# After this many sets of changes, a keyed table is rewritten as one.
-_FOLD_EVERY = 16
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,7 +46,6 @@ def run_stream(
             batch.write.format("noop").mode("append").save()
             return
         with store.step(f"{name}/{batch_id}") as step:
-            step.facts["batch"] = batch_id
             write(batch, step)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -67,29 +62,6 @@ def run_stream(
         query.stop()
 
 
-def keep_current(totals: DataFrame, store: TableStore, table: str, keys: list[str], pace: Pace) -> DataFrame:
-    """Upsert a streaming aggregate into ``table`` and return the table's present rows.
-
-    A batch writes only the entries that it changed, and the newest entry for a key replaces earlier
-    ones on reading. So a batch costs what it changes, not what the table holds.
-    """
-
-    def newest(entries: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in entries.columns if name not in keys))
-        return entries.groupBy(*keys).agg(F.max_by(values, "batch").alias("entry")).select(*keys, "entry.*")
-
-    def write(changed: DataFrame, step: Step) -> None:
-        entries = changed.withColumn("batch", F.lit(step.facts["batch"]).cast("bigint"))
-        if len(store.paths(table)) < _FOLD_EVERY:
-            step.append(table, entries)
-        else:
-            step.replace(table, newest(store.read(table).unionByName(entries)))
-
-    run_stream(totals, store, table, write, pace, "update")
-    entries = store.read(table, if_absent=totals.schema)
-    return (newest(entries) if len(store.paths(table)) > 1 else entries).select(*totals.columns)
-
-
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep frames in executor memory for a block. Lost partitions are recomputed."""

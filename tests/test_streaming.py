@@ -45,7 +45,6 @@ def forget_last_confirmation(output_dir):
 
 @pytest.mark.parametrize("job", STREAMED)
 def test_no_row_is_lost_or_repeated(spark, tables, tmp_path, monkeypatch, job):
-    monkeypatch.setattr("resettle.streaming.runner._FOLD_EVERY", 2)
     rows = odd_tables(seed=4)
     for contract in rows["hr_contract"][::3]:
         contract["wage"] = random.Random(contract["id"]).choice(UNFIT["decimal(14,2)"])
@@ -79,6 +78,21 @@ def test_nothing_has_arrived_yet(spark, tables, job):
     assert job(spark, folder).isEmpty()
 
 
+def test_a_late_copy_replaces_its_entry_and_rewrites_only_the_part_that_held_it(spark, tables, tmp_path):
+    folder = tables()
+
+    def create(key, old_id):
+        arrive(folder, "target_records", [{"model": "hr.job", "id": key, "old_id": old_id}])
+        stream_crosswalk(spark, folder, tmp_path)
+        return TableStore(spark, tmp_path).paths("live_crosswalk")
+
+    create(50, old_id=5)
+    first, second = create(60, old_id=6)
+    parts = create(40, old_id=5)
+    assert first not in parts and second in parts
+    assert tuples(spark.read.parquet(*parts), "old_id", "new_id", "n_copies") == [(5, 40, 2), (6, 60, 1)]
+
+
 def test_a_contact_waits_across_restarts_and_is_released_once(spark, tables, tmp_path):
     folder = tables()
     arrive(folder, "hr_employee", [])
