@@ -11,7 +11,7 @@ from resettle.runtime import fits_broadcast, task_count
 
 # Hot keys are spotted in a sample. That only steers how rows are spread; every row is still joined.
 _SAMPLE_FRACTION = 0.01
-_MIN_SAMPLE_HITS = 10
+_MIN_HITS = 10
 
 # Rows within this share of the broadcast threshold are less than one task's work, however skewed.
 _TINY = 0.1
@@ -23,6 +23,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
+    heavy: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key.
 
@@ -39,12 +40,14 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         keys_like: A frame with the key distribution of ``rows`` that is cheaper to scan, such as
             ``rows`` before earlier joins.
+        heavy: The table's rows are so large that a few hundred matches are much work. Keys are then
+            counted exactly, however few the rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     profile = rows if keys_like is None else keys_like
-    if fits_broadcast(table) or fits_broadcast(profile, _TINY):
+    if fits_broadcast(table) or (not heavy and fits_broadcast(profile, _TINY)):
         return rows.join(table, keys, how)
-    hot = _hot_keys(profile, keys)
+    hot = _hot_keys(profile if heavy else profile.select(*keys).sample(_SAMPLE_FRACTION, seed=0), keys)
     if not hot:
         return rows.join(table, keys, how)
 
@@ -62,10 +65,9 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, float]:
 
     Shares add up to one, so there are fewer than two such keys per task.
     """
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sampled.groupBy("key").count()
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
     total = counts.select(F.sum("count")).scalar()
-    loads = counts.where(F.col("count") >= _MIN_SAMPLE_HITS).select(
+    loads = counts.where(F.col("count") >= _MIN_HITS).select(
         "key", (F.col("count") * task_count(rows.sparkSession) / total).alias("tasks")
     )
     return dict(loads.where("tasks > 0.5").collect())

@@ -64,9 +64,12 @@ class PackedFiles(FileStore):
 
     def with_content(self, rows: DataFrame) -> DataFrame:
         table, wanted = self._table, rows.select("store_fname")
-        if not fits_broadcast(table) and fits_broadcast(wanted):
+        if fits_broadcast(table):
+            rows = spread(rows)
+        elif fits_broadcast(wanted):
+            # Files that nobody asks for are dropped before the shuffle.
             table = table.join(wanted, "store_fname", "left_semi")
-        return lookup(rows, table, "store_fname")
+        return lookup(rows, table, "store_fname", heavy=True)
 
     def with_size(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self._table.selectExpr("store_fname", "bigint(length(content)) AS n_bytes"), "store_fname")

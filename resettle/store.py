@@ -19,6 +19,14 @@ from resettle.errors import MigrationError
 from resettle.folders import Folder
 from resettle.runtime import local_rows, scratch_path
 
+# Readers hold a whole row group in memory. Rows may carry files of many megabytes, so groups are kept
+# small and their size is checked far more often than Parquet does by default.
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 100,
+}
+
 
 @dataclass(frozen=True)
 class Part:
@@ -148,6 +156,6 @@ class Step:
 
     def _write(self, table: str, rows: DataFrame, file_format: str, **options: Any) -> DataFrame:
         part = Part(table, uuid.uuid4().hex[:16], file_format, rows.schema.toDDL())
-        rows.write.save(self._store.path(part), file_format, **options)
+        rows.write.options(**_PARQUET_OPTIONS).save(self._store.path(part), file_format, **options)
         self.added.append(part)
         return self._store.read_parts([part])

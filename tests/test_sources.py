@@ -18,6 +18,7 @@ from resettle.sources.tables import open_source
 from resettle.store import TableStore
 from tests.odd_rows import TEXTS
 from tests.support import (
+    AS_IF_LARGE,
     arrow_table,
     bag,
     largest_share,
@@ -94,8 +95,8 @@ class TestDump:
         return str(path)
 
     def test_any_text_survives(self, spark, tmp_path):
-        mixes = ["".join(mix) for size in (1, 2, 3, 4) for mix in product('",\\\r\n a', repeat=size)]
-        texts = [None, *TEXTS, *mixes, "#comment", "\\N", "\x00"]
+        mixes = ["".join(mix) for size in (1, 2, 3, 4) for mix in product('",\\\r\n a\0', repeat=size)]
+        texts = [None, *TEXTS, *mixes, "#comment", "\\N"]
         rows = list(zip(count(), texts, random.Random(0).sample(texts, len(texts))))
 
         def quoted(text):
@@ -169,6 +170,13 @@ class TestFileStore:
             assert bag(getattr(folder, method)(rows).toArrow()) == bag(getattr(packed, method)(rows).toArrow())
         assert bag(folder.read_all().toArrow()) == bag(packed.read_all().toArrow())
 
+    @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+    def test_the_copies_of_a_shared_file_are_made_by_many_tasks(self, spark, settings):
+        files = PackedFiles(spark.range(900).selectExpr("string(id) AS store_fname", "binary('x') AS content"))
+        rows = spark.range(0, 900, 1, 1).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS store_fname")
+        with session_settings(spark, settings):
+            assert largest_share(files.with_content(rows)) < 0.2
+
     def test_a_wrong_root_is_an_error_rather_than_all_files_missing(self, spark, tmp_path):
         with pytest.raises(MigrationError, match="does not exist"):
             FolderFiles(spark, str(tmp_path / "nowhere"))
