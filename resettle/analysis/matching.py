@@ -33,6 +33,9 @@ MIN_SCORE = 0.01
 # What people type when they have nothing to enter, reduced to letters and digits.
 _STAND_INS = ("na", "null", "none", "0")
 
+# In a value shorter than this, one wrong character makes a different value rather than a typing error.
+_MIN_MISTYPED_LENGTH = 5
+
 # The key of a missing value. In a probe, null stands for any value.
 _MISSING = "0L"
 
@@ -47,6 +50,9 @@ _PRIOR = {
     **{f"int({field} = '{level}')": weight for field in FIELDS for level, weight in _AGREEMENTS.items()},
 }
 
+# Far more than needed, although no step moves a weight by over a half.
+_NEWTON_STEPS = 200
+
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -122,7 +128,8 @@ def _corrections(typed: DataFrame, known: DataFrame) -> DataFrame:
         cuts = distinct.selectExpr("*", "explode(sequence(0, length(plain))) AS cut")
         return cuts.selectExpr(f"key AS {name}", "xxhash64(field, overlay(plain, '', cut + 1, 1)) AS remainder")
 
-    unknown = values(typed).join(values(known).select("key").distinct(), "key", "left_anti")
+    long_enough = values(typed).where(F.length("plain") >= _MIN_MISTYPED_LENGTH)
+    unknown = long_enough.join(values(known).select("key").distinct(), "key", "left_anti")
     near = remainders(unknown, "key").join(remainders(values(known), "known_key"), "remainder")
     return near.groupBy("key").agg(F.expr("collect_set(known_key) AS near"))
 
@@ -180,7 +187,7 @@ def _learn(examples: DataFrame) -> MatchModel:
     weights = prior.copy()
     if counted:
         features, n_pairs, n_same = (np.array(column, dtype=float) for column in zip(*counted))
-        for _ in range(200):
+        for _ in range(_NEWTON_STEPS):
             likely = 0.5 + 0.5 * np.tanh(features @ weights / 2)
             gradient = features.T @ (n_same - n_pairs * likely) - (weights - prior)
             curvature = (features.T * (n_pairs * likely * (1 - likely))) @ features + np.eye(len(prior))

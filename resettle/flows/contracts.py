@@ -28,9 +28,9 @@ def contracts(source: Source, target: Target, settings: Settings) -> Create:
     """The company's contracts whose employee is loaded."""
     legacy = scoped(source, "hr_contract", settings)
     if settings.unfit_amounts == "fail":
-        example = legacy.where(has_unfit_amount(legacy)).select("id").first()
-        if example is not None:
-            raise UnfitAmountError(f"contract {example.id} has an amount that fits no 32-bit integer")
+        n_unfit, example = legacy.where(has_unfit_amount(legacy)).selectExpr("count(*)", "min(id)").first()
+        if n_unfit:
+            raise UnfitAmountError(f"contract {example} has an amount that fits no 32-bit integer ({n_unfit} in all)")
     rows = contract_fields(legacy, settings)
     details = rows.drop("source_key", "warning", "employee_id", "department_id", "job_id")
     return Create(CONTRACT, link_contracts(rows, target.crosswalk), ["old_id"], details=details)

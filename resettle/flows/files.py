@@ -57,11 +57,10 @@ def documents(source: Source, target: Target, settings: Settings) -> Create:
     files, attachments = source.files(), source.table("ir_attachment")
     staff = source.table("hr_employee").where(of_tenant(settings.company_id)).selectExpr("id AS old_id")
     owners = map_fields(staff.join(target.crosswalk(EMPLOYEE), "old_id", "left"), emp_id="old_id", employee_id="new_id")
-    rows = join_document_files(attachments, source.table("employee_document"), owners)
-    judged = reject(
-        files.with_presence(rows.selectExpr("*", "attachment_id AS source_key"), attachments.where(is_document_file())),
-        {EMPLOYEE_UNMAPPED: "employee_id IS NULL", FILE_MISSING: "NOT file_found"},
-    )
+    attached = join_document_files(attachments, source.table("employee_document"), owners)
+    rows = attached.selectExpr("*", "attachment_id AS source_key")
+    found = files.with_presence(rows, keys_like=attachments.where(is_document_file()))
+    judged = reject(found, {EMPLOYEE_UNMAPPED: "employee_id IS NULL", FILE_MISSING: "NOT file_found"})
     add_payload = partial(_with_payload, files=files, name="document", encoded=base64_flat(F.col("content")))
     return Create(DOCUMENT, judged, ["emp_id", "attachment_id"], add_payload=add_payload)
 
@@ -105,7 +104,7 @@ def contract_owners(source: Source, target: Target, settings: Settings) -> DataF
 def judge_contract_files(attachments: DataFrame, owners: DataFrame, files: FileStore) -> DataFrame:
     """The files of :func:`contract_owners` with their ``reason``. A missing file outranks a missing contract."""
     rows = join_contract_files(attachments, owners).selectExpr("*", "attachment_id AS source_key")
-    found = files.with_presence(rows, attachments.where(is_contract_file()))
+    found = files.with_presence(rows, keys_like=attachments.where(is_contract_file()))
     return reject(found, {FILE_MISSING: "NOT file_found", OWNER_UNMAPPED: "res_id IS NULL"})
 
 

@@ -17,11 +17,14 @@ def first_match(rules: Rules, otherwise: str | None = None) -> Column:
     return F.coalesce(*names, F.lit(otherwise).cast("string"))
 
 
+def with_reason(rows: DataFrame) -> DataFrame:
+    """The rows with a ``reason`` column, which is null if they had none."""
+    return rows if "reason" in rows.columns else rows.selectExpr("*", "string(NULL) AS reason")
+
+
 def reject(rows: DataFrame, rules: Rules) -> DataFrame:
     """Set ``reason`` on rows that break a rule. A reason given earlier stands."""
-    if "reason" not in rows.columns:
-        return rows.withColumn("reason", first_match(rules))
-    return rows.withColumn("reason", F.coalesce("reason", first_match(rules))) if rules else rows
+    return with_reason(rows).withColumn("reason", F.coalesce("reason", first_match(rules)))
 
 
 def accepted(rows: DataFrame) -> DataFrame:

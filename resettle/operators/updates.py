@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resettle.operators.rules import reject
+from resettle.operators.rules import with_reason
 
 
 def update_by_key(
@@ -23,7 +23,7 @@ def update_by_key(
     ``complete`` may add columns to the patch after it has been paired with the table, which keeps
     heavy values such as file content out of that shuffle.
     """
-    marked = reject(patch, {}).withColumn("_patched", F.lit(True))
+    marked = with_reason(patch).withColumn("_patched", F.lit(True))
     paired = table.selectExpr("id", "struct(*) AS _stored").join(marked, "id", "left")
     if complete is not None:
         paired = complete(paired)

@@ -102,9 +102,9 @@ def upsert_employees(
         .drop("legacy")
     )
 
-    missing = accepted(migration.remaining_change("migrate_employees").rows)
-    numbered = number_rows(missing, ["old_id"], "id", start=target.last_id(EMPLOYEE) + 1)
-    inserted = set_constants(as_new_records(numbered, EMPLOYEE, now()), action="inserted")
+    missing = migration.remaining_change("migrate_employees")
+    numbered = number_rows(accepted(missing.narrow_rows()), ["old_id"], "id", start=target.last_id(EMPLOYEE) + 1)
+    inserted = set_constants(as_new_records(missing.completed(numbered), EMPLOYEE, now()), action="inserted")
 
     with target.step("upsert_employees") as step:
         records = step.replace(EMPLOYEE, inserted.unionByName(existing))

@@ -8,11 +8,14 @@ from resettle.functions.predicates import above_seed, is_shared
 from resettle.operators.keys import Link, remap
 from resettle.operators.numbering import number_within
 from resettle.operators.shaping import conform
+from resettle.runtime import materialize
 from resettle.settings import DEFAULTS, Settings
 from resettle.sources.tables import SourceLike, open_source
 from resettle.store import TableStore
 from resettle.targets.models import DEPARTMENT, EMPLOYEE, FIELDS
 
+_EMPLOYEE_LINKS = ("department_id", "parent_id", "coach_id")
+
 
 def migrate_every_company(
     spark: SparkSession, source: SourceLike, target_dir: str | None = None, settings: Settings = DEFAULTS
@@ -31,23 +34,28 @@ def migrate_every_company(
     own = legacy.table("hr_department").where(known & above_seed(settings.built_in_departments))
     shared = legacy.table("hr_department").where(is_shared()).withColumn("company_id", F.explode(companies))
     departments = _numbered(department_fields(own.union(shared)), settings.built_in_departments)
-    staff = legacy.table("hr_employee").where(known & above_seed(settings.built_in_employees))
-    employees = _numbered(employee_fields(staff, settings), settings.built_in_employees)
+    hired = legacy.table("hr_employee").where(known & above_seed(settings.built_in_employees))
+    staff = employee_fields(hired, settings)
+    employees = _numbered(staff.select("company_id", *ROOTS_FIRST, *_EMPLOYEE_LINKS), settings.built_in_employees)
 
     units, people = (rows.selectExpr("company_id", "old_id", "id AS new_id") for rows in (departments, employees))
-    department_links = Link("parent_id", units), Link("manager_id", people)
-    employee_links = (
+    departments = remap(departments, Link("parent_id", units), Link("manager_id", people), within=["company_id"])
+    employees = remap(
+        employees,
         Link("department_id", units, unmapped_id_policy(settings)),
         Link("parent_id", people),
         Link("coach_id", people),
+        within=["company_id"],
     )
+    details = staff.drop("company_id", "source_parent_id", *_EMPLOYEE_LINKS)
+
     store = TableStore(spark, target_dir)
     with store.step("migrate_every_company") as step:
-        for model, rows, links in (DEPARTMENT, departments, department_links), (EMPLOYEE, employees, employee_links):
-            linked = remap(rows, *links, within=["company_id"])
-            step.replace(model, conform(linked, {"id": "bigint", **FIELDS[model]}), partitionBy="company_id")
-    return store.read(EMPLOYEE).select("company_id", "old_id", "id", "department_id", "parent_id", "coach_id")
+        for model, rows in (DEPARTMENT, departments), (EMPLOYEE, details.join(employees, "old_id")):
+            step.replace(model, conform(rows, {"id": "bigint", **FIELDS[model]}), partitionBy="company_id")
+    return store.read(EMPLOYEE).select("company_id", "old_id", "id", *_EMPLOYEE_LINKS)
 
 
 def _numbered(rows: DataFrame, last_built_in: int) -> DataFrame:
-    return number_within(rows, ["company_id"], ROOTS_FIRST, "id", start=last_built_in + 1)
+    """Stored, because the result is both the rows to link and the crosswalk for several links."""
+    return materialize(number_within(rows, ["company_id"], ROOTS_FIRST, "id", start=last_built_in + 1), "company-ids")

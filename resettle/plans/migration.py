@@ -10,7 +10,7 @@ from resettle.errors import LoadStoppedError, MigrationError
 from resettle.flows import children, company, contracts, files, workforce
 from resettle.flows.reasons import FILE_MISSING
 from resettle.operators.keys import build_crosswalk
-from resettle.operators.rules import reject
+from resettle.operators.rules import reject, with_reason
 from resettle.runtime import local_rows
 from resettle.settings import DEFAULTS, Settings
 from resettle.sources.database import DatabaseSource, snapshot
@@ -110,7 +110,7 @@ class Migration:
         if isinstance(change, Update) or change.model not in LEGACY_TABLES:
             return change
         loaded = build_crosswalk(self.target.read(change.model)).withColumnRenamed("new_id", "loaded_id")
-        rows = reject(change.rows, {}).join(loaded, "old_id", "left")
+        rows = with_reason(change.rows).join(loaded, "old_id", "left")
         reason = F.when(F.isnotnull("loaded_id"), ALREADY_LOADED).otherwise(F.col("reason"))
         return replace(change, rows=rows.withColumn("reason", reason))
 
@@ -202,13 +202,9 @@ def migrate_all(
     return Migration.fresh(spark, legacy, target_dir, settings).run_and_report(stages)
 
 
-def migration_report(
-    spark: SparkSession, source: SourceLike, target_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Finish the migration in ``target_dir`` and account for every row by stage and reason."""
-    migration = Migration.fresh(spark, source, target_dir, settings)
-    migration.run()
-    return migration.measures()
+def migration_report(spark: SparkSession, source: SourceLike, target_dir: str | None = None) -> DataFrame:
+    """Account for every row of the stages that have run in ``target_dir``, by stage and reason."""
+    return Migration.under_way(spark, source, target_dir).measures()
 
 
 def migrate_to_live_target(

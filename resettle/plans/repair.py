@@ -6,13 +6,15 @@ These jobs work on the records of the exported models. Contacts, referees and fi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resettle.errors import MigrationError
 from resettle.functions.predicates import is_active
 from resettle.operators.joins import lookup
 from resettle.plans.migration import Migration
+from resettle.runtime import materialize
 from resettle.sources.tables import SourceLike
 from resettle.targets.models import DEPARTMENT, EMPLOYEE, JOB
 
-# When the repeated load began, and so the default point to roll back to.
+# When the repeated load began. A trial run rolls back to here unless it is told otherwise.
 SECOND_LOAD_START = "2024-03-18 00:00:00"
 
 # The model that each link points into. A parent is of the record's own model.
@@ -66,7 +68,7 @@ def merge_rerun_duplicates(spark: SparkSession, source: SourceLike, target_dir:
         )
         .where("n_copies > 0")
     )
-    marked = lookup(records, copies, ["model", "old_id"])
+    marked = lookup(records, materialize(copies, "copies"), ["model", "old_id"])
     survivors = marked.where("survivor_id IS NULL OR survivor_id = id").selectExpr(
         *(f"coalesce({name}, first_{name}) AS {name}" if name in links else name for name in records.columns),
         "coalesce(n_copies, 0) AS n_removed",
@@ -78,16 +80,19 @@ def merge_rerun_duplicates(spark: SparkSession, source: SourceLike, target_dir:
 
 
 def roll_back_load(
-    spark: SparkSession, source: SourceLike, target_dir: str | None = None, since: str = SECOND_LOAD_START
+    spark: SparkSession, source: SourceLike, target_dir: str | None = None, since: str = ""
 ) -> DataFrame:
     """Remove the migrated records created at or after ``since``, and return the remaining records.
 
     Links to a removed record are cleared and counted in ``n_cleared``. Records entered by hand always
     stay. The removed ones are kept in full in the table ``rolled_back_records``.
     """
+    if target_dir and not since:
+        raise MigrationError("to change a target, give the time to roll back to as 'since'")
+    start = F.to_timestamp_ntz(F.lit(since or SECOND_LOAD_START))
     target = Migration.under_way(spark, source, target_dir).target
     records = target.records()
-    undone = F.isnotnull("old_id") & (F.col("create_date") >= F.to_timestamp_ntz(F.lit(since))).eqNullSafe(True)
+    undone = F.isnotnull("old_id") & (F.col("create_date") >= start).eqNullSafe(True)
     with target.step("roll_back_load") as step:
         removed = step.append("rolled_back_records", records.where(undone))
         gone = removed.selectExpr("model", "id", "bigint(NULL) AS survivor_id")

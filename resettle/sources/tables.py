@@ -3,6 +3,7 @@
 import os
 from abc import ABC, abstractmethod
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from resettle.errors import MigrationError
@@ -59,7 +60,14 @@ class ParquetSource(Source):
         self.folder = folder
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(TABLES[name]))
+        try:
+            schema = self.table(name).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # No file has arrived yet, so there is nothing to check the declared columns against.
+            schema = ddl(TABLES[name])
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self._path(name)

@@ -33,6 +33,16 @@ class Create:
     details: DataFrame | None = None
     add_payload: Callable[[DataFrame], DataFrame] | None = None
 
+    def narrow_rows(self) -> DataFrame:
+        """``rows`` without their details."""
+        details = [] if self.details is None else self.details.columns
+        return self.rows.drop(*(name for name in details if name != "old_id"))
+
+    def completed(self, narrow: DataFrame) -> DataFrame:
+        """Some of the :meth:`narrow_rows` with their details and file content."""
+        rows = narrow if self.details is None else self.details.join(narrow, "old_id")
+        return self.add_payload(rows) if self.add_payload else rows
+
 
 @dataclass(frozen=True)
 class Update:

@@ -30,7 +30,7 @@ class LiveTarget(Target):
         self._delivery = delivery
 
     def _create(self, step: Step, change: Create) -> Outcome:
-        rows = self._line_up(change) if change.fatal else change.rows
+        rows = self._line_up(change.rows, change) if change.fatal else change.rows
         ledger = self._send(step, change, "create", _with_keys(rows, change)).withColumnRenamed("remote_id", "id")
         # For a record that it had already, the application answers with the id that the mirror has too.
         created = accepted(ledger).join(self.read(change.model), "id", "left_anti")

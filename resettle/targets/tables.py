@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -14,7 +14,7 @@ from resettle.errors import MigrationError
 from resettle.functions.predicates import is_active
 from resettle.operators.keys import build_crosswalk
 from resettle.operators.numbering import number_rows
-from resettle.operators.rules import accepted, reject, take_until_failure
+from resettle.operators.rules import accepted, take_until_failure, with_reason
 from resettle.operators.shaping import conform, set_constants
 from resettle.operators.updates import update_by_key
 from resettle.runtime import local_rows
@@ -112,17 +112,9 @@ class Target:
         return step.replace(models.EXPORT, records)
 
     def _create(self, step: Step, change: Create) -> Outcome:
-        details = change.details
-        if details is not None:
-            change = replace(change, rows=change.rows.drop(*(name for name in details.columns if name != "old_id")))
         new_id = F.expr(f"if(reason IS NULL, position + {self.last_id(change.model)}, NULL)")
-        ledger = self._line_up(change).withColumn("id", new_id)
-        rows = accepted(ledger)
-        if details is not None:
-            rows = details.join(rows, "old_id")
-        if change.add_payload:
-            rows = change.add_payload(rows)
-        return Outcome(self._insert(step, change.model, rows), ledger)
+        ledger = self._line_up(change.narrow_rows(), change).withColumn("id", new_id)
+        return Outcome(self._insert(step, change.model, change.completed(accepted(ledger))), ledger)
 
     def _update(self, step: Step, change: Update) -> Outcome:
         notes = [name for name in NOTES if name in change.rows.columns]
@@ -133,11 +125,11 @@ class Target:
             ledger = ledger.unionByName(change.unmatched, allowMissingColumns=True)
         return Outcome(records, ledger)
 
-    def _line_up(self, change: Create) -> DataFrame:
+    def _line_up(self, rows: DataFrame, change: Create) -> DataFrame:
         """Give each row its ``position`` in the load. Rows that are merely left out come last."""
         left_out = F.isnotnull("reason") & ~F.col("reason").isin(*change.fatal)
-        rows = number_rows(reject(change.rows, {}), [left_out, *change.order_by])
-        return take_until_failure(rows, change.fatal) if change.fatal else rows
+        numbered = number_rows(with_reason(rows), [left_out, *change.order_by])
+        return take_until_failure(numbered, change.fatal) if change.fatal else numbered
 
     def _insert(self, step: Step, model: str, rows: DataFrame) -> DataFrame:
         """Add rows to a model's table and return them as stored. The first write takes the export along."""

@@ -1,9 +1,11 @@
 """Jobs that work on a partly loaded target: what they store, and that a second run does no harm."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
+from resettle.errors import MigrationError
 from resettle.plans import catch_up, repair, stages
 from resettle.plans.migration import Migration
 from resettle.store import TableStore
@@ -29,7 +31,7 @@ def records(spark, folder, target_dir):
         catch_up.update_employees_best_effort,
         catch_up.upsert_employees,
         repair.merge_rerun_duplicates,
-        repair.roll_back_load,
+        partial(repair.roll_back_load, since=repair.SECOND_LOAD_START),
     ],
 )
 def test_a_second_run_changes_nothing(spark, tables, tmp_path, job):
@@ -82,6 +84,11 @@ def test_merging_undoes_a_stage_that_ran_twice(spark, tables, tmp_path):
     assert tuples(target.store.read("merged_records")) == [(EMPLOYEE, 3, 1), (EMPLOYEE, 4, 2)]
 
 
+def test_a_real_target_is_not_rolled_back_to_a_default_time(spark, tables, tmp_path):
+    with pytest.raises(MigrationError, match="since"):
+        repair.roll_back_load(spark, tables(), tmp_path)
+
+
 def test_a_roll_back_keeps_what_it_removes_and_clears_every_kind_of_link(spark, tables, tmp_path):
     late = datetime(9000, 1, 1)
     late_job = {"model": "hr.job", "id": 40, "old_id": 4, "name": "Clerk", "active": True, "create_date": late}

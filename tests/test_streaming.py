@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from resettle.catalog import sql_for
+from resettle.errors import SchemaError
 from resettle.store import TableStore
 from resettle.streaming.contacts import stream_waiting_contacts
 from resettle.streaming.contracts import stream_contract_attachments, stream_contracts
@@ -78,6 +79,13 @@ def test_nothing_has_arrived_yet(spark, tables, job):
     assert job(spark, folder).isEmpty()
 
 
+def test_files_that_lack_a_declared_column_are_not_streamed_as_nulls(spark, tables):
+    folder = tables()
+    pq.write_table(arrow_table("target_records", []).drop_columns("old_id"), f"{folder}/target_records.parquet")
+    with pytest.raises(SchemaError, match="old_id is absent"):
+        stream_crosswalk(spark, folder)
+
+
 def test_a_late_copy_replaces_its_entry_and_rewrites_only_the_part_that_held_it(spark, tables, tmp_path):
     folder = tables()
 
