@@ -12,7 +12,7 @@ from resettle.flows.reasons import FILE_MISSING
 from resettle.operators.keys import build_crosswalk
 from resettle.operators.rules import reject, with_reason
 from resettle.runtime import local_rows
-from resettle.settings import DEFAULTS, Settings
+from resettle.settings import DEFAULTS, QUARANTINING, Settings
 from resettle.sources.database import DatabaseSource, snapshot
 from resettle.sources.tables import Source, SourceLike, open_source
 from resettle.store import TableStore
@@ -97,12 +97,12 @@ class Migration:
     def change(self, stage: str) -> Create | Update:
         """What a stage would write now, with the settings' rules for it applied."""
         change = STAGES[stage].flow(self.source, self.target, self.settings)
-        rules = self.settings.rules.get(stage)
-        if not rules:
-            return change
-        change = replace(change, rows=reject(change.rows, rules))
-        stops = STAGES[stage].can_stop and self.settings.on_error == "stop"
-        return replace(change, fatal=tuple(rules)) if stops else change
+        rules = self.settings.rules.get(stage, {})
+        if rules:
+            change = replace(change, rows=reject(change.rows, rules))
+        if STAGES[stage].can_stop and self.settings.on_error == "stop":
+            change = replace(change, fatal=(*rules, *self.target.refusals))
+        return change
 
     def remaining_change(self, stage: str) -> Create | Update:
         """The same, less the rows whose ``old_id`` the target holds already. ``loaded_id`` is their id there."""
@@ -211,7 +211,7 @@ def migrate_to_live_target(
     spark: SparkSession,
     source: SourceLike,
     target_dir: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = QUARANTINING,
     stages: Iterable[str] | None = None,
     delivery: Delivery = REHEARSAL,
 ) -> DataFrame:

@@ -26,8 +26,8 @@ class Settings:
             or is stored as null with a warning.
         rules: Per stage name, the conditions under which the target refuses a row, by reason. They
             see the row under the target's field names.
-        on_error: Whether the first employee or contract that breaks a rule stops its stage, or is set
-            aside. All other stages always set such rows aside.
+        on_error: Whether a refused employee or contract stops the migration, or is set aside. Refused
+            rows of any other kind are always set aside.
     """
 
     company_id: int = 1
@@ -54,3 +54,6 @@ DEFAULTS = Settings()
 
 # For jobs whose purpose is to get a load finished, which one bad amount should not hold up.
 LENIENT = Settings(unfit_amounts="clear")
+
+# For a running application, whose rules are not known beforehand and which will refuse some records.
+QUARANTINING = Settings(on_error="quarantine")

@@ -67,7 +67,8 @@ class ParquetSource(Source):
                 raise
             # No file has arrived yet, so there is nothing to check the declared columns against.
             schema = ddl(TABLES[name])
-        reader = self.spark.readStream.schema(schema)
+        # By default Spark would pass over a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self._path(name)

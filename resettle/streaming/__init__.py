@@ -1,5 +1,6 @@
 """Jobs for the cut-over, when rows keep arriving while the migration runs.
 
-They read the files that land in a table's folder. None uses a watermark, because no row is ever too
-late. Started again with the same ``output_dir``, a job goes on where it was.
+They read the files that land in a table's folder, which must appear there whole, by a rename. None uses
+a watermark, because no row is ever too late. Started again with the same ``output_dir``, a job goes on
+where it was.
 """

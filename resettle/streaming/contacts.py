@@ -38,16 +38,16 @@ def stream_waiting_contacts(
     )
 
     def write(batch: DataFrame, step: Step) -> None:
-        earlier = store.read("employees_seen", employees.schema)
+        # Of the earlier employees, only those that the batch names matter: nobody is waiting for the others.
+        named_ids = batch.select("old_emp_id").distinct()
+        earlier = store.read("employees_seen", employees.schema).join(named_ids, "old_emp_id", "left_semi")
         # An employee who is sent again must not multiply their contacts, so only the first sighting counts.
         arrived = batch.where("status IS NOT NULL").groupBy("old_emp_id").agg(F.max("status").alias("status"))
-        seen = earlier.union(step.append("employees_seen", arrived.join(earlier, "old_emp_id", "left_anti")))
         held = store.read(f"contacts/{WAITING}", contacts.schema)
-        judged = lookup(held.union(batch.where("status IS NULL").select(*contacts.columns)), seen, "old_emp_id")
-        with cached(judged):
-            for status in (RELEASED, OUT_OF_SCOPE):
-                step.append(f"contacts/{status}", judged.where(F.col("status") == status).drop("status"))
-            step.replace(f"contacts/{WAITING}", judged.where("status IS NULL").drop("status"))
+        with cached(earlier):
+            new = step.append("employees_seen", arrived.join(earlier, "old_emp_id", "left_anti"))
+            pending = held.union(batch.where("status IS NULL").select(*contacts.columns))
+            _sort_out(step, lookup(pending, earlier.union(new), "old_emp_id"))
 
     run_stream(contacts.unionByName(employees, allowMissingColumns=True), store, "stream_waiting_contacts", write, pace)
     released, out_of_scope, waiting = (
@@ -55,3 +55,10 @@ def stream_waiting_contacts(
         for status in (RELEASED, OUT_OF_SCOPE, WAITING)
     )
     return released.union(out_of_scope).union(waiting)
+
+
+def _sort_out(step: Step, judged: DataFrame) -> None:
+    with cached(judged):
+        for status in (RELEASED, OUT_OF_SCOPE):
+            step.append(f"contacts/{status}", judged.where(F.col("status") == status).drop("status"))
+        step.replace(f"contacts/{WAITING}", judged.where("status IS NULL").drop("status"))

@@ -4,7 +4,9 @@ import hashlib
 import xmlrpc.client
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from http.client import HTTPConnection
 from typing import Any
+from urllib.parse import urlsplit
 
 from resettle.targets import models
 from resettle.targets.delivery import Delivery, Record
@@ -18,8 +20,9 @@ class RefusedError(Exception):
 class XmlRpcLogin:
     """Where an application's XML-RPC interface is, and who signs in.
 
-    ``key_field`` is an indexed text field that must be added to each model that records are created
-    in. It holds the delivery key, by which a record that is sent again is recognised.
+    ``key_field`` is a unique text field that must be added to each model that records are created in.
+    It holds the delivery key, by which a record that is sent again is recognised. ``timeout`` is how
+    many seconds to wait for an answer before the task fails.
     """
 
     url: str
@@ -27,10 +30,23 @@ class XmlRpcLogin:
     user: str
     password: str = field(repr=False)
     key_field: str = "x_migration_key"
+    timeout: float = 600
 
     def connect(self) -> "XmlRpcClient":
         """Sign in. Pass this method, uncalled, as ``Delivery.connect``."""
-        return XmlRpcClient(self)
+        return XmlRpcClient(self, self.transport())
+
+    def transport(self) -> xmlrpc.client.Transport:
+        """The standard transport for the address, which by itself would wait for ever."""
+        timeout, encrypted = self.timeout, urlsplit(self.url).scheme == "https"
+
+        class TimedTransport(xmlrpc.client.SafeTransport if encrypted else xmlrpc.client.Transport):
+            def make_connection(self, host: str) -> HTTPConnection:
+                connection = super().make_connection(host)
+                connection.timeout = timeout
+                return connection
+
+        return TimedTransport()
 
 
 class XmlRpcClient:
@@ -38,7 +54,7 @@ class XmlRpcClient:
 
     refusal = RefusedError
 
-    def __init__(self, login: XmlRpcLogin, transport: xmlrpc.client.Transport | None = None):
+    def __init__(self, login: XmlRpcLogin, transport: xmlrpc.client.Transport):
         self._login = login
         self._transport = transport
         self._user_id = self._service("common").authenticate(login.database, login.user, login.password, {})

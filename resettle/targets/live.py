@@ -24,13 +24,16 @@ class LiveTarget(Target):
     answers, error texts included, are kept under ``receipts/``.
     """
 
+    refusals = (REFUSED,)
+
     def __init__(self, store: TableStore, export: DataFrame, delivery: Delivery):
         super().__init__(store, export)
         self.destination = delivery.destination
         self._delivery = delivery
 
     def _create(self, step: Step, change: Create) -> Outcome:
-        rows = self._line_up(change.rows, change) if change.fatal else change.rows
+        # Rules can stop the load at their row. The application's refusals are known only once all rows are sent.
+        rows = self._line_up(change.rows, change) if set(change.fatal) - {REFUSED} else change.rows
         ledger = self._send(step, change, "create", _with_keys(rows, change)).withColumnRenamed("remote_id", "id")
         # For a record that it had already, the application answers with the id that the mirror has too.
         created = accepted(ledger).join(self.read(change.model), "id", "left_anti")

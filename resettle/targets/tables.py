@@ -33,6 +33,9 @@ class Target:
 
     destination = "tables"
 
+    # The reasons that the target itself may give a row.
+    refusals: tuple[str, ...] = ()
+
     def __init__(self, store: TableStore, export: DataFrame):
         self.store = store
         self.export = export

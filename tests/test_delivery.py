@@ -2,15 +2,18 @@
 
 import uuid
 from dataclasses import replace
+from http.client import HTTPConnection, HTTPSConnection
 
 import pytest
 
 from resettle.audits.reconcile import reconcile_employee_fields, reconcile_links
 from resettle.catalog import sql_for
-from resettle.errors import MigrationError
+from resettle.errors import LoadStoppedError, MigrationError
 from resettle.exports.batches import deliver_batches
 from resettle.plans.catch_up import upsert_employees
+from resettle.plans.fresh import WORKFORCE
 from resettle.plans.migration import Migration, migrate_all, migrate_to_live_target
+from resettle.settings import DEFAULTS
 from resettle.sources.database import Database, DatabaseSource
 from resettle.sources.schemas import DATABASE_TABLES
 from resettle.sources.tables import open_source
@@ -100,6 +103,26 @@ def test_a_rehearsed_migration_reports_what_one_into_tables_does(spark, tables):
     assert_matches_sql(migrate_to_live_target(spark, folder), folder, sql_for(migrate_all))
 
 
+def test_a_refusal_can_stop_the_run_until_the_record_is_mended(spark, tables, application, tmp_path):
+    def run(second_name):
+        folder = tables(hr_employee=rows_of("id name coach_id", (2, "Ann", 3), (3, second_name, None), company_id=1))
+        stages = [*WORKFORCE, "relink_employees"]
+        migrate_to_live_target(spark, folder, tmp_path / "target", DEFAULTS, stages, application.delivery())
+
+    with pytest.raises(LoadStoppedError):
+        run("")
+    run("Bob")
+    _, ann, bob = application.records(EMPLOYEE)
+    assert ann["coach_id"] == bob["id"]
+
+
+@pytest.mark.parametrize(("scheme", "kind"), [("http", HTTPConnection), ("HTTPS", HTTPSConnection)])
+def test_connections_have_a_timeout_and_follow_the_scheme(scheme, kind):
+    login = replace(LOGIN, url=f"{scheme}://application.invalid", timeout=5)
+    unopened = login.transport().make_connection("application.invalid")
+    assert (type(unopened), unopened.timeout) == (kind, 5)
+
+
 def test_a_real_run_does_not_take_a_rehearsals_stages_for_its_own(spark, tables, application, tmp_path):
     folder, target_dir = tables(hr_job=[{"id": 1}]), tmp_path / "target"
     migrate_to_live_target(spark, folder, target_dir, stages=["migrate_jobs"])

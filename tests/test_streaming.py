@@ -1,6 +1,9 @@
 """Streams give the batch answer however their input is cut, and across stops at the worst moments."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -33,7 +36,9 @@ def arrive(folder, table, rows):
         inbox.unlink()
     inbox.mkdir(exist_ok=True)
     if rows:
-        pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        name = f"{len(list(inbox.iterdir()))}.parquet"
+        pq.write_table(arrow_table(table, rows), inbox / f"_{name}")
+        (inbox / f"_{name}").rename(inbox / name)
 
 
 def forget_last_confirmation(output_dir):
@@ -86,6 +91,34 @@ def test_files_that_lack_a_declared_column_are_not_streamed_as_nulls(spark, tabl
         stream_crosswalk(spark, folder)
 
 
+def test_a_file_that_arrives_years_after_it_was_written_still_counts(spark, tables, tmp_path):
+    folder = tables()
+    arrive(folder, "target_records", [{"model": "hr.job", "id": 1, "old_id": 1}])
+    stream_crosswalk(spark, folder, tmp_path)
+    arrive(folder, "target_records", [{"model": "hr.job", "id": 2, "old_id": 2}])
+    os.utime(Path(folder, "target_records.parquet", "1.parquet"), (1, 1))
+    assert stream_crosswalk(spark, folder, tmp_path).count() == 2
+
+
+def test_a_paced_stream_takes_in_new_files_until_it_is_stopped(spark, tables, tmp_path):
+    folder = tables()
+    arrive(folder, "target_records", [])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_crosswalk, spark, folder, tmp_path, Pace(every="100 milliseconds"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            for key in 1, 2:
+                arrive(folder, "target_records", [{"model": "hr.job", "id": key, "old_id": 7}])
+                while query.isActive and not TableStore(spark, tmp_path).finished(f"stream_crosswalk/{key - 1}"):
+                    time.sleep(0.05)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result(), "new_id", "n_copies") == [(1, 2)]
+
+
 def test_a_late_copy_replaces_its_entry_and_rewrites_only_the_part_that_held_it(spark, tables, tmp_path):
     folder = tables()
 
