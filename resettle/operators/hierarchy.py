@@ -26,7 +26,9 @@ def find_roots(nodes: DataFrame, label: str | None = None, separator: str = " /
     start = ["id", "parent_id AS next", "id AS root_id", "0L AS depth"]
     extend = {"root_id": "coalesce(ahead.root_id, root_id)", "depth": "depth + coalesce(ahead.depth + 1, 0)"}
     if label:
-        nodes = nodes.withColumn("path", F.concat(F.lit(separator), label))
+        # The path of a walk around a ring would keep doubling, so those walks are weeded out first.
+        rooted = nodes.join(find_roots(nodes), "id", "left_semi")
+        nodes = rooted.withColumn("path", F.concat(F.lit(separator), label))
         start.append("path")
         extend["path"] = "concat(coalesce(ahead.path, ''), path)"
 
