@@ -16,6 +16,7 @@ from resettle.settings import DEFAULTS, LENIENT, Settings
 from resettle.sources.scope import scoped
 from resettle.sources.tables import SourceLike
 from resettle.targets.changes import Update
+from resettle.targets.ledger import account_for
 from resettle.targets.models import EMPLOYEE
 from resettle.targets.tables import as_new_records, now
 
@@ -82,7 +83,8 @@ def upsert_employees(
 
     New ones are ``inserted`` with all their fields, loaded ones are ``updated`` where a merged field
     differs, and those that have left the scope are ``archived``. Records entered by hand stay
-    ``unchanged``. Returns every target employee with its ``action``.
+    ``unchanged``, and new employees that break one of the settings' rules become rejects. Returns every
+    target employee with its ``action``.
     """
     migration = Migration.under_way(spark, source, target_dir, settings)
     target = migration.target
@@ -108,4 +110,6 @@ def upsert_employees(
 
     with target.step("upsert_employees") as step:
         records = step.replace(EMPLOYEE, inserted.unionByName(existing))
+        if settings.rules.get("migrate_employees"):
+            account_for(step, missing.narrow_rows())
     return records.selectExpr("id", "old_id", "name", "work_email AS email", "work_phone AS phone", "active", "action")

@@ -1,6 +1,7 @@
 """Each stage of the migration as a job of its own, against a target that is already in use.
 
-Every job writes the table it changes, with its rejects, and returns what it did.
+Every job writes the table it changes, with its rejects, and returns what it did. One that creates
+records does so even if the target has them already; ``catch_up`` has the jobs that add only what is missing.
 """
 
 from collections.abc import Iterable

@@ -64,20 +64,25 @@ def deliver(
     method: Literal["create", "update"],
     fields: Sequence[str],
     delivery: Delivery,
-    drop: Sequence[str] = (),
+    payloads: Sequence[str] = (),
 ) -> DataFrame:
     """Send ``fields`` of each row under its unique ``key``, and add ``remote_id`` or ``error``.
 
-    Rows that have a ``reason`` pass through unsent, and the columns in ``drop`` do not come back. A
-    refused call is halved until the bad records stand alone, so the good ones still arrive.
+    Rows that have a ``reason`` pass through unsent. A refused call is halved until the bad records stand
+    alone, so the good ones still arrive. Fields named in ``payloads`` hold files: they are not shuffled
+    on the way out and do not come back.
 
     Sending happens whenever the result is computed. Write it once, and read what was written.
     """
-    kept = rows.drop(*drop).schema
+    kept = rows.drop(*payloads).schema
     record = F.struct(*fields)
     if "reason" in rows.columns:
         record = F.when(F.isnull("reason"), record)
-    outgoing = rows.select(*kept.names, record.alias("_record")).repartition(delivery.connections, "key")
+    outgoing = rows.select(*kept.names, record.alias("_record"))
+    if set(payloads) & set(fields):
+        outgoing = outgoing.coalesce(delivery.connections)
+    else:
+        outgoing = outgoing.repartition(delivery.connections, "key")
     schema = StructType(list(kept)).add("remote_id", "long").add("error", "string")
     return outgoing.mapInArrow(partial(_send_partition, delivery, model, method), schema)
 

@@ -52,7 +52,7 @@ class LiveTarget(Target):
             fields = ["id", *change.fields]
         else:
             fields = [name for name in models.FIELDS[change.model] if name in rows.columns]
-        receipts = deliver(rows, change.model, method, fields, self._delivery, drop=models.PAYLOAD_FIELDS)
+        receipts = deliver(rows, change.model, method, fields, self._delivery, models.PAYLOAD_FIELDS)
         stored = step.replace(f"receipts/{step.name}", receipts)
         return reject(stored, {REFUSED: "error IS NOT NULL"})
 

@@ -8,6 +8,7 @@ import pytest
 from resettle.errors import MigrationError
 from resettle.plans import catch_up, repair, stages
 from resettle.plans.migration import Migration
+from resettle.settings import Settings
 from resettle.store import TableStore
 from resettle.targets.models import EMPLOYEE
 from tests.odd_rows import odd_tables
@@ -74,6 +75,14 @@ def test_a_merge_inserts_whole_employees(spark, tables, tmp_path):
     assert tuples(TableStore(spark, tmp_path).read(EMPLOYEE), "id", "job_id", "blood_group") == [(1, 40, "AB")]
 
 
+def test_a_merge_reports_the_new_employees_that_break_a_rule(spark, tables, tmp_path):
+    folder = tables(hr_employee=rows_of("id name", (2, None), (3, "Bob"), company_id=1))
+    settings = Settings(rules={"migrate_employees": {"nameless": "name IS NULL"}})
+    assert tuples(catch_up.upsert_employees(spark, folder, tmp_path, settings), "id", "old_id") == [(1, 3)]
+    rejects = TableStore(spark, tmp_path).read("rejects/upsert_employees")
+    assert tuples(rejects) == [("upsert_employees", 2, "nameless")]
+
+
 def test_merging_undoes_a_stage_that_ran_twice(spark, tables, tmp_path):
     folder = tables(hr_employee=rows_of("id work_email gender", (2, "a", "other"), (3, "b", None), company_id=1))
     once = stages.migrate_employees(spark, folder, tmp_path)
