@@ -68,6 +68,21 @@ class TestDatabase:
             extract_in_scope(TableStore(spark, tmp_path), database, "hr_employee", columns.split())
         assert tuples(TableStore(spark, tmp_path).read("hr_employee")) == wanted
 
+    def test_timestamps_do_not_move_with_the_time_zone_of_the_jvm(self, spark, database):
+        moment = datetime(2020, 1, 2, 23, 59, 59, 500000)
+        self.fill(spark, database, "hr_employee", [{"id": 1, "write_date": moment}])
+        zones = spark._jvm.java.util.TimeZone
+        before = zones.getDefault()
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        try:
+            assert tuples(scan_table(spark, database, "hr_employee", ["id", "write_date"])) == [(1, moment)]
+        finally:
+            zones.setDefault(before)
+
+    def test_columns_can_be_read_without_the_key(self, spark, database):
+        self.fill(spark, database, "hr_job", [{"id": key, "name": "Clerk"} for key in range(50)])
+        assert tuples(scan_table(spark, database, "hr_job", ["name"])) == [("Clerk",)] * 50
+
     def test_parts_are_even_however_the_ids_are_spread(self, spark, database):
         ids = [-(2**63), *range(-500, 1500), *range(2**40, 2**40 + 2000), 2**63 - 1]
         self.fill(spark, database, "hr_job", [{"id": key} for key in ids])
