@@ -8,6 +8,8 @@ from resettle.cli import main
 from resettle.config import Config
 from resettle.errors import MigrationError
 from resettle.settings import DEFAULTS
+from resettle.sources.schemas import DATABASE_TABLES
+from resettle.sources.tables import open_source
 from tests.support import rows_of, tuples
 
 EXAMPLE = Path(__file__).parent.parent / "example.toml"
@@ -46,6 +48,17 @@ def test_a_job_can_read_straight_from_the_database(spark, tmp_path, capsys):
     assert "Clerk" in capsys.readouterr().out
 
 
+def test_an_extract_serves_as_a_source(spark, tables, tmp_path, capsys):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    legacy = open_source(spark, tables(hr_job=[{"id": 7, "name": "Clerk"}]))
+    for table in DATABASE_TABLES:
+        legacy.table(table).write.jdbc(url, table)
+    (tmp_path / "settings.toml").write_text(f'[database]\nurl = "{url}"\n')
+    assert run("extract", "--config", tmp_path / "settings.toml", "--output", tmp_path / "copy") == 0
+    assert run("run", "jobs_in_scope", "--source", tmp_path / "copy") == 0
+    assert "Clerk" in capsys.readouterr().out
+
+
 def test_a_jobs_own_parameter_can_be_set(spark, tables, tmp_path):
     folder = tables(emergency_contacts=rows_of("contacts name", (1, "a"), (1, "b")))
     pages = str(tmp_path / "pages")
