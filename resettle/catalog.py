@@ -29,5 +29,8 @@ def jobs(*groups: str) -> dict[str, Job]:
 
 def sql_for(job: Job) -> str | None:
     """What a job returns under the default settings, stated as DuckDB SQL; None where SQL cannot say."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
