@@ -78,7 +78,7 @@ def _suspected_segments(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(F.struct("key", "start", "size", "lead", "copies")).alias("wanted"))
     )
-    fetched = texts.join(wanted, DOCUMENT_KEY).mapInArrow(_fetch, f"{schema}, content binary")
+    fetched = attach(texts, wanted, "inner").mapInArrow(_fetch, f"{schema}, content binary")
     return settle(fetched.selectExpr("*", _DIGEST), "segments")
 
 
