@@ -28,26 +28,26 @@ def chances_above(sums: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    features: SparseRows, n_features: int, ranks: np.ndarray, penalty: float, n_steps: int = 1500
+    features: SparseRows, ranks: np.ndarray, penalties: np.ndarray, n_steps: int = 1000
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds that maximise the likelihood less ``penalty`` times the weights' absolute sum.
+    """The weights and thresholds that maximise the log likelihood, less half each squared weight times its penalty.
 
     ``ranks`` numbers the rows' grades from 0 without gaps. The fit takes accelerated proximal gradient
     steps, each weight at the pace that its feature allows. Thresholds are kept in order by fitting the
     lowest one and the positive gaps between them.
     """
-    n_thresholds = int(ranks.max(initial=0))
+    n_features, n_thresholds = len(penalties), int(ranks.max(initial=0))
     if not n_thresholds:
         return np.zeros(n_features), np.zeros(0)
     mass = 1 + np.bincount(features.rows, np.abs(features.values), features.n_rows)
     curvature = np.bincount(features.columns, np.abs(features.values) * mass[features.rows], n_features)
     paces = 2 / np.append(curvature.clip(min=1e-9), np.full(n_thresholds, n_thresholds * mass.sum()))
-    shrinkage = paces * np.append(np.full(n_features, penalty), np.zeros(n_thresholds))
+    shrinkage = 1 + paces * np.append(penalties, np.zeros(n_thresholds))
 
     current = ahead = np.zeros(n_features + n_thresholds)
     for step in range(n_steps):
         moved = ahead - paces * _gradient(features, ranks, ahead[:n_features], ahead[n_features:])
-        previous, current = current, np.sign(moved) * (np.abs(moved) - shrinkage).clip(min=0)
+        previous, current = current, moved / shrinkage
         ahead = current + step / (step + 3) * (current - previous)
     return current[:n_features], _thresholds(current[n_features:])
 

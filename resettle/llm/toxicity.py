@@ -21,6 +21,9 @@ from resettle.llm.text import Words, alphanumeric, chunks
 # Texts count as this many words longer, lest one word make up most of a very short one.
 _LENGTH_PRIOR = 20
 
+# A word's effect is taken over its texts and this many more of the mean grade.
+_TEXTS_PRIOR = 3
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -38,7 +41,7 @@ def fit_severity(
     grade: str = "toxic",
     max_rows: int = 20_000,
     max_words: int = 2_000,
-    penalty: float = 0.05,
+    penalty: float = 3e-6,
 ) -> SeverityModel:
     """Learn severity from the documents that ``labels`` grades, by ``doc_id``: 0 is harmless, more is worse.
 
@@ -53,7 +56,9 @@ def fit_severity(
         max_rows: At most this many labelled texts, chosen by their hash, are learnt from.
         max_words: At most this many words become features: those that go most with the grade. Together
             with ``max_rows`` it bounds what is gathered for the fit.
-        penalty: How strongly weights are drawn to zero.
+        penalty: How strongly a weight is drawn to zero if its word's texts lie a whole grade from the
+            mean. Words of less effect are drawn much harder, so a rare insult keeps its weight while
+            words that merely happen to stand near insults get none.
     """
     graded = labels.select("doc_id", F.col(grade).cast("double").alias("grade")).dropna()
     texts = keyed(docs).join(graded.groupBy("doc_id").agg(F.max("grade").alias("grade")), "doc_id")
@@ -62,7 +67,7 @@ def fit_severity(
     sample = attach(docs.select("doc_id", "text"), F.broadcast(chosen), "inner")
     sample = settle(sample.select("text", "grade").distinct(), "graded-texts")
 
-    words = _telling_words(sample, chosen.agg(F.avg("grade")).first()[0] or 0.0, max_words)
+    words, effects = _telling_words(sample, chosen.agg(F.avg("grade")).first()[0] or 0.0, max_words)
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KeySet(words)
@@ -77,9 +82,8 @@ def fit_severity(
     (columns, sizes), (values, _) = from_lists(matrix["columns"]), from_lists(matrix["values"])
     grades, ranks = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
     features = SparseRows(len(matrix), owners_of(sizes), columns.to_numpy(), values.to_numpy())
-    weights, thresholds = fit_ordinal(features, len(words), ranks, penalty)
-    used = weights != 0
-    return SeverityModel(words[used], weights[used], grades if len(grades) else np.zeros(1), thresholds)
+    weights, thresholds = fit_ordinal(features, ranks, penalty / effects.clip(min=1e-6) ** 4)
+    return SeverityModel(words, weights, grades if len(grades) else np.zeros(1), thresholds)
 
 
 def grade_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -109,8 +113,8 @@ def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return grade_documents(docs.select("text", F.struct("*").alias(row)), model).where("NOT toxic").select(f"{row}.*")
 
 
-def _telling_words(sample: DataFrame, mean_grade: float, max_words: int) -> np.ndarray:
-    """The sorted hashes of the words whose texts differ most surely from the mean grade."""
+def _telling_words(sample: DataFrame, mean_grade: float, max_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the words whose texts differ most surely from the mean grade, and by how much."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,9 +130,11 @@ def _telling_words(sample: DataFrame, mean_grade: float, max_words: int) -> np.n
 
     tallies = sample.mapInArrow(tally, "word long, grade_count long, grade_sum double")
     totals = tallies.groupBy("word").agg(F.sum("grade_count").alias("n"), F.sum("grade_sum").alias("total"))
-    deviation = F.abs(F.col("total") - F.col("n") * mean_grade) / F.sqrt("n")
-    best = totals.where("n > 1").orderBy(deviation.desc(), "word").limit(max_words)
-    return np.sort(best.toArrow()["word"].to_numpy().view(np.uint64))
+    excess = F.abs(F.col("total") - F.col("n") * mean_grade)
+    best = totals.where("n > 1").orderBy((excess / F.sqrt("n")).desc(), "word").limit(max_words)
+    found = best.select("word", (excess / (F.col("n") + _TEXTS_PRIOR)).alias("effect")).toArrow()
+    words = found["word"].to_numpy().view(np.uint64)
+    return np.sort(words), found["effect"].to_numpy()[np.argsort(words)]
 
 
 def _with_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:

@@ -17,7 +17,7 @@ def test_the_fit_recovers_the_model_that_made_the_grades():
     rows, columns = np.nonzero(rng.random((3000, 4)) < 0.4)
     features, weights, thresholds = SparseRows(3000, rows, columns, np.ones(len(rows))), [2, -1, 0, 3], [0.5, 2, 3]
     above = chances_above(features.times(np.array(weights)), np.array(thresholds))
-    fitted = fit_ordinal(features, 4, (rng.random((3000, 1)) < above).sum(axis=1), penalty=0.05)
+    fitted = fit_ordinal(features, (rng.random((3000, 1)) < above).sum(axis=1), np.full(4, 0.05))
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.25)
 
 
