@@ -1,6 +1,8 @@
 """Small bookkeeping files on whatever file system Spark is set up to reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,14 @@ class Folder:
         if not self._fs.exists(self._path):
             self._fs.mkdirs(self._path)
             self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Create a subfolder under a new name, which is given, and remove it when the block ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        subfolder = self._new_path(self._path, name)
+        self._fs.mkdirs(subfolder)
+        try:
+            yield name
+        finally:
+            self._fs.delete(subfolder, True)

@@ -3,8 +3,9 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from resettle.runtime import fits_broadcast, task_count
@@ -17,19 +18,45 @@ _MIN_HITS = 10
 _TINY = 0.1
 
 
+class KeyProfile:
+    """The hot values of several keys of one frame. They are all found in one pass, once any is needed."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str], exact: bool = False):
+        self._rows, self._keys, self._exact = rows, [list(columns) for columns in keys], exact
+
+    def hot(self, columns: list[str]) -> dict[int, float]:
+        """The hash of each value that would fill over half a task, with the number of tasks it would fill.
+
+        Shares add up to one, so there are fewer than two such values per task.
+        """
+        return {value: tasks for key, value, tasks in self._loads if self._keys[key] == columns}
+
+    @cached_property
+    def _loads(self) -> list[Row]:
+        if not self._exact and fits_broadcast(self._rows, _TINY):
+            return []
+        hashes = self._rows.select(F.array(*(F.xxhash64(*columns) for columns in self._keys)).alias("hashes"))
+        seen = hashes if self._exact else hashes.sample(_SAMPLE_FRACTION, seed=0)
+        counts = seen.select(F.posexplode("hashes").alias("key", "value")).groupBy("key", "value").count()
+        n_rows = counts.select(F.sum("count") / len(self._keys)).scalar()
+        tasks = F.col("count") * task_count(self._rows.sparkSession) / n_rows
+        loads = counts.where(F.col("count") >= _MIN_HITS).select("key", "value", tasks.alias("tasks"))
+        return loads.where("tasks > 0.5").collect()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeyProfile | None = None,
     heavy: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, which has at most one row per key.
+    """Join ``rows`` to ``table``, which has one row per key or just a few.
 
     A table within the broadcast threshold is joined as it is, for Spark then leaves ``rows`` in place.
     Beyond it, each key that would crowd a task, null included, is salted in proportion to its share,
-    and only that key's one ``table`` row is repeated. Adaptive skew handling cannot be relied on for
+    and only that key's ``table`` rows are repeated. Adaptive skew handling cannot be relied on for
     this: it skips joins against an aggregate, which a crosswalk is, and it goes by the size of a join's
     input, while a file shared by many attachments swells the output.
 
@@ -39,15 +66,15 @@ def lookup(
         on: Key columns, under the same names and types on both sides.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         keys_like: A frame with the key distribution of ``rows`` that is cheaper to scan, such as
-            ``rows`` before earlier joins.
+            ``rows`` before earlier joins; or a profile of one, which several lookups can share.
         heavy: The table's rows are so large that a few hundred matches are much work. Keys are then
             counted exactly, however few the rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     profile = rows if keys_like is None else keys_like
-    if fits_broadcast(table) or (not heavy and fits_broadcast(profile, _TINY)):
-        return rows.join(table, keys, how)
-    hot = _hot_keys(profile if heavy else profile.select(*keys).sample(_SAMPLE_FRACTION, seed=0), keys)
+    if not isinstance(profile, KeyProfile):
+        profile = KeyProfile(profile, keys, exact=heavy)
+    hot = {} if fits_broadcast(table) else profile.hot(keys)
     if not hot:
         return rows.join(table, keys, how)
 
@@ -60,19 +87,6 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, float]:
-    """The hash of each key that would fill over half a task, with the number of tasks it would fill.
-
-    Shares add up to one, so there are fewer than two such keys per task.
-    """
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    total = counts.select(F.sum("count")).scalar()
-    loads = counts.where(F.col("count") >= _MIN_HITS).select(
-        "key", (F.col("count") * task_count(rows.sparkSession) / total).alias("tasks")
-    )
-    return dict(loads.where("tasks > 0.5").collect())
-
-
 def _salt_count(keys: list[str], hot: dict[int, float]) -> Column:
     """Into how many pieces a row's key is cut: enough that each is at most a sixteenth of a task."""
     by_count = defaultdict(list)

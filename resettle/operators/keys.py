@@ -7,7 +7,7 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resettle.operators.joins import lookup
+from resettle.operators.joins import KeyProfile, lookup
 from resettle.operators.rules import reject
 from resettle.operators.shaping import map_fields
 
@@ -45,11 +45,12 @@ def remap(rows: DataFrame, *links: Link, within: Sequence[str] = ()) -> DataFram
     joined, rules = rows, {}
     values = {name: f"`{name}`" for name in rows.columns}
     misses = [values.pop("n_unmapped", "0")]
+    profile = KeyProfile(rows, *([*within, link.column] for link in links))
     for link in links:
         found = f"_new_{link.column}"
         crosswalk = map_fields(link.crosswalk, within, **{link.column: "old_id", found: "new_id"})
         how = "inner" if link.on_miss is OnMiss.DROP else "left"
-        joined = lookup(joined, crosswalk, [*within, link.column], how, keys_like=rows)
+        joined = lookup(joined, crosswalk, [*within, link.column], how, keys_like=profile)
         values[link.column] = f"coalesce({found}, {link.column})" if link.on_miss is OnMiss.KEEP else found
         if link.on_miss is OnMiss.REJECT:
             rules[link.reason] = f"{rules.get(link.reason, 'false')} OR {link.column} IS NULL"

@@ -1,10 +1,14 @@
-"""What the jobs need from the Spark session: shared scratch space and size estimates."""
+"""What the jobs need from the Spark session: shared scratch space, size estimates and threads."""
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,6 +18,7 @@ from resettle.errors import MigrationError
 from resettle.folders import Folder
 
 _RUN_ID = uuid.uuid4().hex
+_SCRATCH_SUBFOLDER = ContextVar("scratch_subfolder", default="")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +35,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own folder on shared storage, which lasts until Spark exits."""
-    run_folder = f"{shared_folder(spark)}/resettle-{_RUN_ID}"
-    Folder(spark, run_folder).create_until_exit()
-    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_run_folder(spark)}/{_SCRATCH_SUBFOLDER.get()}{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in a block as soon as it ends."""
+    with Folder(spark, _run_folder(spark)).temporary_subfolder() as name:
+        outside = _SCRATCH_SUBFOLDER.set(f"{name}/")
+        try:
+            yield
+        finally:
+            _SCRATCH_SUBFOLDER.reset(outside)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    path = f"{shared_folder(spark)}/resettle-{_RUN_ID}"
+    Folder(spark, path).create_until_exit()
+    return path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -76,3 +96,12 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly, ahead of work whose cost Spark cannot tell from their size."""
     spark = rows.sparkSession
     return rows.repartition(spark.sparkContext.defaultParallelism if fits_broadcast(rows) else task_count(spark))
+
+
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], object]]) -> list[Future]:
+    """Run independent jobs at the same time, so that each fills the cores that the others leave idle.
+
+    Returns once all have ended, whether or not some have failed.
+    """
+    with ThreadPoolExecutor(8) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]

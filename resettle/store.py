@@ -27,15 +27,19 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": 100,
 }
 
+# This many parts of a log are folded into one.
+FOLD_EVERY = 8
+
 
 @dataclass(frozen=True)
 class Part:
-    """What one write added to a table, in the subfolder ``<table>/<version>``."""
+    """What one write added to a table, in the subfolder ``<table>/<version>``, and how often it was folded."""
 
     table: str
     version: str
     file_format: str
     schema: str
+    level: int = 0
 
 
 class TableStore:
@@ -86,7 +90,7 @@ class TableStore:
         return step in self._facts
 
     def facts(self, step: str) -> dict[str, Any]:
-        """What the last finished step of this name noted; nothing if there was none."""
+        """What the last finished step of this name noted; nothing if there was none or it was undone."""
         return self._facts.get(step, {})
 
     def last_fact(self, name: str) -> Any:
@@ -98,19 +102,21 @@ class TableStore:
         """A block whose writes take effect together when it ends, and not at all if it raises."""
         step = Step(self, name)
         yield step
-        self._commit(step)
+        step.commit()
 
     def note(self, name: str) -> None:
         """Record a step that writes nothing."""
-        self._commit(Step(self, name))
+        Step(self, name).commit()
 
     def _commit(self, step: "Step") -> None:
-        entry = {"step": step.name, "facts": step.facts, "retired": step.retired, "added": [*map(asdict, step.added)]}
+        entry = {"step": step.name, "facts": step.facts, "undone": step.undone, "retired": step.retired}
+        entry["added"] = [asdict(part) for part in step.added]
         self._journal.publish_text(f"{self._n_entries + 1:08d}.json", json.dumps(entry, indent=1))
         self._take_in(entry)
 
     def _take_in(self, entry: dict[str, Any]) -> None:
         self._n_entries += 1
+        self._facts |= {name: {} for name in entry.get("undone", ())}
         self._facts[entry["step"]] = entry["facts"]
         self._last_facts |= entry["facts"]
         for version in entry["retired"]:
@@ -119,12 +125,13 @@ class TableStore:
 
 
 class Step:
-    """The writes of one step. ``facts`` goes into the journal with them."""
+    """The writes of one step. ``facts`` goes into the journal with them, and voids those of the steps in ``undone``."""
 
     def __init__(self, store: TableStore, name: str):
         self._store = store
         self.name = name
         self.facts: dict[str, Any] = {}
+        self.undone: list[str] = []
         self.retired: list[str] = []
         self.added: list[Part] = []
 
@@ -137,25 +144,31 @@ class Step:
         self.retire(table)
         return self._write(table, rows, file_format, **options)
 
-    def upsert(self, table: str, rows: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge rows into a table that has one row per key, rewriting only the parts that hold their keys.
+    def append_to_log(self, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append to a table that grows by many small writes, and return the rows as stored.
 
-        ``combine`` reduces stored and new rows to one per key.
+        Whenever enough parts have been folded equally often, ``fold`` turns them into one. So the number
+        of parts, and how often a row is rewritten, grow only with the logarithm of the number of writes.
         """
-        if parts := self._store.parts(table):
-            stored = self._store.read_parts(parts).selectExpr(*keys, "split_part(_metadata.file_path, '/', -2) version")
-            matches = stored.join(rows.select(*keys).distinct(), keys, "left_semi")
-            if hit := {row.version for row in matches.select("version").distinct().collect()}:
-                rows = rows.unionByName(self._store.read_parts([part for part in parts if part.version in hit]))
-                self.retired += sorted(hit)
-        self.append(table, combine(rows))
+        stored = self.append(table, rows)
+        while True:
+            level = self.added[-1].level
+            peers = [part for part in self._store.parts(table) if part.level == level]
+            if len(peers) + 1 < FOLD_EVERY:
+                return stored
+            self.retired += [part.version for part in peers]
+            self._write(table, fold(self._store.read_parts([*peers, self.added.pop()])), "parquet", level + 1)
+
+    def commit(self) -> None:
+        """Let the writes take effect."""
+        self._store._commit(self)
 
     def retire(self, table: str) -> None:
         """Stop listing what earlier steps wrote to a table. The files stay where they are."""
         self.retired += [part.version for part in self._store.parts(table)]
 
-    def _write(self, table: str, rows: DataFrame, file_format: str, **options: Any) -> DataFrame:
-        part = Part(table, uuid.uuid4().hex[:16], file_format, rows.schema.toDDL())
+    def _write(self, table: str, rows: DataFrame, file_format: str, level: int = 0, **options: Any) -> DataFrame:
+        part = Part(table, uuid.uuid4().hex[:16], file_format, rows.schema.toDDL(), level)
         rows.write.options(**_PARQUET_OPTIONS).save(self._store.path(part), file_format, **options)
         self.added.append(part)
         return self._store.read_parts([part])

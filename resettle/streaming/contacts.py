@@ -14,6 +14,7 @@ from resettle.store import Step, TableStore
 from resettle.streaming.runner import UNTIL_CAUGHT_UP, Pace, cached, run_stream
 
 RELEASED, OUT_OF_SCOPE, WAITING = "released", "out_of_scope", "waiting"
+_HELD = "contacts/held"
 
 
 def stream_waiting_contacts(
@@ -25,9 +26,10 @@ def stream_waiting_contacts(
 ) -> DataFrame:
     """Hold each named contact until its employee has been seen. Returns all so far with their ``status``.
 
-    Contacts end up in ``contacts/released`` or ``contacts/out_of_scope``, and stay in ``contacts/waiting``
-    until then. Those tables are the job's state. A stream-to-stream join without a watermark would keep
-    every contact for ever, and all of one employee's in a single task.
+    Contacts end up in ``contacts/released`` or ``contacts/out_of_scope``. Those that have to wait are
+    appended to ``contacts/held``, which sheds the ones that have left whenever its parts are folded. So a
+    batch writes only the rows that it brings or releases. A stream-to-stream join without a watermark
+    would keep every contact for ever, and all of one employee's in a single task.
     """
     legacy, store = open_source(spark, source), TableStore(spark, output_dir)
     named = legacy.stream("emergency_contacts", pace.files_per_batch).where(in_scope("emergency_contacts", settings))
@@ -37,28 +39,38 @@ def stream_waiting_contacts(
         F.col("id").alias("old_emp_id"), verdict.alias("status")
     )
 
+    def seen() -> DataFrame:
+        return store.read("employees_seen", employees.schema)
+
+    def still_waiting(held: DataFrame) -> DataFrame:
+        return lookup(held, seen().select("old_emp_id"), "old_emp_id", "left_anti")
+
     def write(batch: DataFrame, step: Step) -> None:
-        # Of the earlier employees, only those that the batch names matter: nobody is waiting for the others.
-        named_ids = batch.select("old_emp_id").distinct()
-        earlier = store.read("employees_seen", employees.schema).join(named_ids, "old_emp_id", "left_semi")
-        # An employee who is sent again must not multiply their contacts, so only the first sighting counts.
-        arrived = batch.where("status IS NOT NULL").groupBy("old_emp_id").agg(F.max("status").alias("status"))
-        held = store.read(f"contacts/{WAITING}", contacts.schema)
-        with cached(earlier):
-            new = step.append("employees_seen", arrived.join(earlier, "old_emp_id", "left_anti"))
-            pending = held.union(batch.where("status IS NULL").select(*contacts.columns))
-            _sort_out(step, lookup(pending, earlier.union(new), "old_emp_id"))
+        with cached(batch):
+            # Folded parts are sorted by employee, so this range lets Parquet skip most of what was stored.
+            in_reach = F.col("old_emp_id").between(*batch.agg(F.min("old_emp_id"), F.max("old_emp_id")).first())
+            earlier = seen().where(in_reach).join(batch.select("old_emp_id").distinct(), "old_emp_id", "left_semi")
+            # An employee who is sent again must not multiply their contacts, so only the first sighting counts.
+            arrived = batch.where("status IS NOT NULL").groupBy("old_emp_id").agg(F.max("status").alias("status"))
+            new = step.append_to_log("employees_seen", arrived.join(earlier, "old_emp_id", "left_anti"), _by_employee)
+
+            freed = lookup(store.read(_HELD, contacts.schema).where(in_reach), new, "old_emp_id", "inner")
+            brought = lookup(batch.where("status IS NULL").drop("status"), earlier.union(new), "old_emp_id")
+            with cached(judged := freed.unionByName(brought)):
+                for status in (RELEASED, OUT_OF_SCOPE):
+                    step.append(f"contacts/{status}", judged.where(F.col("status") == status).drop("status"))
+                waiting = judged.where("status IS NULL").drop("status")
+                step.append_to_log(_HELD, waiting, lambda held: _by_employee(still_waiting(held)))
 
     run_stream(contacts.unionByName(employees, allowMissingColumns=True), store, "stream_waiting_contacts", write, pace)
-    released, out_of_scope, waiting = (
+    released, out_of_scope = (
         set_constants(store.read(f"contacts/{status}", contacts.schema), status=status)
-        for status in (RELEASED, OUT_OF_SCOPE, WAITING)
+        for status in (RELEASED, OUT_OF_SCOPE)
     )
+    waiting = set_constants(still_waiting(store.read(_HELD, contacts.schema)), status=WAITING)
     return released.union(out_of_scope).union(waiting)
 
 
-def _sort_out(step: Step, judged: DataFrame) -> None:
-    with cached(judged):
-        for status in (RELEASED, OUT_OF_SCOPE):
-            step.append(f"contacts/{status}", judged.where(F.col("status") == status).drop("status"))
-        step.replace(f"contacts/{WAITING}", judged.where("status IS NULL").drop("status"))
+def _by_employee(rows: DataFrame) -> DataFrame:
+    # The other columns let one employee's rows be shared between tasks.
+    return rows.orderBy("old_emp_id", F.xxhash64(*rows.columns))

@@ -16,8 +16,9 @@ def stream_crosswalk(
     """Keep the table ``live_crosswalk`` current, and return it.
 
     For each model and legacy id it has the lowest new id, when that record was created, and the number
-    of copies, which shows at once if a stage is running twice. Each batch is merged into the table
-    itself. A streaming aggregate would hold a second copy of every entry in executor memory.
+    of copies, which shows at once if a stage is running twice. A batch writes only its own entries. They
+    are merged with earlier ones for the same key on reading, and for good whenever the table's parts are
+    folded. So a batch's cost follows its size, and no executor holds the keys as state.
     """
     store = TableStore(spark, output_dir)
     created = open_source(spark, source).stream(EXPORT, pace.files_per_batch).where("old_id IS NOT NULL")
@@ -32,10 +33,10 @@ def stream_crosswalk(
         )
 
     def write(batch: DataFrame, step: Step) -> None:
-        step.upsert("live_crosswalk", batch, keys, combine)
+        step.append_to_log("live_crosswalk", combine(batch), combine)
 
     run_stream(entries, store, "stream_crosswalk", write, pace)
-    return store.read("live_crosswalk", if_absent=entries.schema)
+    return combine(store.read("live_crosswalk", if_absent=entries.schema))
 
 
 def stream_load_progress(

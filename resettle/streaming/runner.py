@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from resettle.runtime import short_lived_scratch
 from resettle.store import Step, TableStore
 
 
@@ -45,7 +46,7 @@ def run_stream(
             # Spark saves a batch's aggregation state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.step(f"{name}/{batch_id}") as step:
+        with short_lived_scratch(store.spark), store.step(f"{name}/{batch_id}") as step:
             write(batch, step)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

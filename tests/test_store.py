@@ -1,11 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from resettle.errors import MigrationError
-from resettle.runtime import materialize, shared_folder
-from resettle.store import TableStore
+from resettle.runtime import materialize, shared_folder, short_lived_scratch
+from resettle.store import FOLD_EVERY, TableStore
 from tests.support import tuples
 
 
@@ -61,6 +62,22 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_short_lived_scratch_tables_go_when_their_block_ends(spark):
+    lasting = materialize(spark.range(1), "lasting")
+    with short_lived_scratch(spark):
+        path = Path(urlsplit(materialize(spark.range(1), "brief").inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.exists() and lasting.count() == 1
+
+
+def test_a_log_is_folded_without_losing_rows(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    for n in range(FOLD_EVERY + 1):
+        with store.step(f"write {n}") as step:
+            step.append_to_log("log", spark.range(n, n + 1, 1, 1), lambda rows: rows.selectExpr("sum(id) AS id"))
+    assert tuples(TableStore(spark, tmp_path).read("log")) == [(FOLD_EVERY,), (sum(range(FOLD_EVERY)),)]
+
+
 def session_like(master, settings):
     folders = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)

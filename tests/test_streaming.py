@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, and across stops at the worst moments."""
 
+import json
 import os
 import random
 import time
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from resettle.catalog import sql_for
 from resettle.errors import SchemaError
-from resettle.store import TableStore
+from resettle.store import FOLD_EVERY, TableStore
 from resettle.streaming.contacts import stream_waiting_contacts
 from resettle.streaming.contracts import stream_contract_attachments, stream_contracts
 from resettle.streaming.progress import stream_crosswalk, stream_load_progress
@@ -119,19 +120,21 @@ def test_a_paced_stream_takes_in_new_files_until_it_is_stopped(spark, tables, tm
     assert tuples(job.result(), "new_id", "n_copies") == [(1, 2)]
 
 
-def test_a_late_copy_replaces_its_entry_and_rewrites_only_the_part_that_held_it(spark, tables, tmp_path):
+@pytest.mark.parametrize("job", [stream_crosswalk, stream_waiting_contacts])
+def test_a_batch_writes_no_more_than_it_brings_unless_parts_are_folded(spark, tables, tmp_path, job):
     folder = tables()
-
-    def create(key, old_id):
-        arrive(folder, "target_records", [{"model": "hr.job", "id": key, "old_id": old_id}])
-        stream_crosswalk(spark, folder, tmp_path)
-        return TableStore(spark, tmp_path).paths("live_crosswalk")
-
-    create(50, old_id=5)
-    first, second = create(60, old_id=6)
-    parts = create(40, old_id=5)
-    assert first not in parts and second in parts
-    assert tuples(spark.read.parquet(*parts), "old_id", "new_id", "n_copies") == [(5, 40, 2), (6, 60, 1)]
+    for n in range(20):
+        # Each batch has a lower copy of one key, and contacts of the next batch's employees or of unknown ones.
+        keys = range(10 * n, 10 * n + 10)
+        arrive(folder, "target_records", [{"model": "hr.job", "id": -k, "old_id": k % 10 and k} for k in keys])
+        arrive(folder, "hr_employee", [{"id": k, "company_id": 1} for k in keys])
+        arrive(folder, "emergency_contacts", [{"contacts": k + (10 if k % 2 else 1000), "name": "Kin"} for k in keys])
+    assert_matches_sql(job(spark, folder, tmp_path, pace=Pace(files_per_batch=1)), folder, sql_for(job))
+
+    steps = [json.loads(entry.read_text())["added"] for entry in sorted(tmp_path.glob("journal/0*.json"))]
+    written = [sum(len(pq.read_table(tmp_path / part["table"] / part["version"])) for part in parts) for parts in steps]
+    level = {n_rows for n, n_rows in enumerate(written[1:], 2) if n % FOLD_EVERY}
+    assert len(written) == 20 and level == {10 if job is stream_crosswalk else 25}
 
 
 def test_a_contact_waits_across_restarts_and_is_released_once(spark, tables, tmp_path):
