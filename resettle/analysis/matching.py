@@ -1,11 +1,12 @@
 """Recognising legacy employees among the records that were typed into the target by hand.
 
-1. Name, email and phone are reduced to their letters and digits. A value that no legacy employee has
-   is replaced by those legacy values that are one typing error away.
-2. Legacy employees are indexed by every combination of the three values, and a target record probes
-   every combination of its own. Employees that a probe cannot tell apart answer as one, through their
-   lowest id, while any who agree in a further field answer a narrower probe. So a switchboard number
-   shared by millions yields one candidate, not millions of pairs.
+1. Name, email and phone are reduced to their letters and digits. Two values are one typing error apart
+   if deleting at most one character from each leaves the same *form*.
+2. Legacy employees are indexed by every combination of the three values, also with a form in place of
+   one of them, and a target record probes every combination of its own. Employees that a probe cannot
+   tell apart answer as one, through their lowest id, while any who agree in a further field answer a
+   narrower probe. So neither a switchboard number shared by millions nor a block of consecutive numbers
+   yields more than one candidate per probe, and the work grows with the length of the values alone.
 3. A logistic regression learns from the records already linked what each kind of agreement is worth,
    and the same records choose the score below which no match is better than the best one.
 """
@@ -13,7 +14,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resettle.operators.joins import lookup
@@ -33,20 +34,28 @@ MIN_SCORE = 0.01
 # What people type when they have nothing to enter, reduced to letters and digits.
 _STAND_INS = ("na", "null", "none", "0")
 
-# In a value shorter than this, one wrong character makes a different value rather than a typing error.
-_MIN_MISTYPED_LENGTH = 5
+# An error in a value shorter than this says less, so the model gives it a weight of its own.
+_SHORT = 5
 
 # The key of a missing value. In a probe, null stands for any value.
 _MISSING = "0L"
 
 # The ways in which two values can compare, closest first, with their log odds before any learning.
 # Plainly different values have the weight 0.
-_AGREEMENTS = {"identical": 4.0, "equivalent": 3.5, "mistyped": 3.0, "both_missing": 1.5, "one_missing": 0.5}
+_AGREEMENTS = {
+    "identical": 4.0,
+    "equivalent": 3.5,
+    "mistyped": 3.0,
+    "mistyped_short": 2.0,
+    "both_missing": 1.5,
+    "one_missing": 0.5,
+}
 
 # The features as SQL, with their weights before any learning.
 _PRIOR = {
     "1": -4.0,
     "crowding": -1.0,
+    "int(outdone)": 0.0,
     **{f"int({field} = '{level}')": weight for field in FIELDS for level, weight in _AGREEMENTS.items()},
 }
 
@@ -113,47 +122,60 @@ def _profiles(rows: DataFrame) -> DataFrame:
     return rows.withColumns(split).withColumns(plain).selectExpr(*others, *map(profile, FIELDS))
 
 
-def _corrections(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """``(key, near)``: each typed value that no employee has, with the known values one error away.
+def _shared_forms(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """``(key, form)``: the forms by which a typed value meets a different known one, for both of them.
 
-    Two values are that close if deleting at most one character from each makes them equal. The alphabet
-    limits how many values can share such a remainder, however large the tables are.
+    A form's hash is the exclusive or of its letters' hashes, each at its place. So all forms of a value
+    come from two running totals, and no value is ever copied.
     """
 
-    def values(profiles: DataFrame) -> DataFrame:
+    def values(profiles: DataFrame, is_typed: bool) -> DataFrame:
         fields = profiles.unpivot([], list(FIELDS), "field", "value").select("field", "value.plain", "value.key")
-        return fields.where(f"key <> {_MISSING}").distinct()
-
-    def remainders(distinct: DataFrame, name: str) -> DataFrame:
-        cuts = distinct.selectExpr("*", "explode(sequence(0, length(plain))) AS cut")
-        return cuts.selectExpr(f"key AS {name}", "xxhash64(field, overlay(plain, '', cut + 1, 1)) AS remainder")
+        return fields.where(f"key <> {_MISSING}").withColumns({"typed": F.lit(is_typed), "known": F.lit(not is_typed)})
+
+    both = values(typed, True).union(values(known, False)).groupBy("field", "plain", "key")
+    # Deleting the null that ends each value leaves it whole.
+    letters = (
+        both.agg(F.expr("bool_or(typed) AS typed"), F.expr("bool_or(known) AS known"))
+        .selectExpr("*", "xxhash64(plain) AS value")
+        .selectExpr("* EXCEPT (plain)", "posexplode(array_append(split(plain, ''), NULL)) AS (place, letter)")
+    )
+    here, moved = (F.expr(f"if(letter IS NULL, 0L, xxhash64(place - {shift}, letter))") for shift in (0, 1))
+    value = Window.partitionBy("key", "value").orderBy("place")
+    before = F.bit_xor(here.bitwiseXOR(moved)).over(value.rowsBetween(Window.unboundedPreceding, 0)).bitwiseXOR(here)
+    all_moved = F.bit_xor(moved).over(value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    forms = letters.select("key", "typed", "known", F.xxhash64("field", before.bitwiseXOR(all_moved)).alias("form"))
 
-    long_enough = values(typed).where(F.length("plain") >= _MIN_MISTYPED_LENGTH)
-    unknown = long_enough.join(values(known).select("key").distinct(), "key", "left_anti")
-    near = remainders(unknown, "key").join(remainders(values(known), "known_key"), "remainder")
-    return near.groupBy("key").agg(F.expr("collect_set(known_key) AS near"))
+    # The alphabet and a form's length limit how many values have it, however large the tables are.
+    same = Window.partitionBy("form")
+    meets = F.bool_or("typed").over(same) & F.bool_or("known").over(same)
+    differs = F.min("key").over(same) != F.max("key").over(same)
+    return forms.withColumn("shared", meets & differs).where("shared").select("key", "form").distinct()
 
 
 def _candidates(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """``(id, matched_id, n_alike)``: each employee that answers a probe, and for how many it stands."""
-    corrections = materialize(_corrections(typed, known), "corrections")
-    keys = [f"{field}.key AS {field}" for field in FIELDS]
-    probes, index = typed.selectExpr("id", *keys), known.selectExpr("id", *keys)
-    asked = probes
-    for field in FIELDS:
-        near = corrections.selectExpr(f"key AS {field}", f"near AS near_{field}")
-        probes = lookup(probes, near, field, keys_like=asked)
-    for field in FIELDS:
-        choices = f"array_union(array(NULL, {_MISSING}), coalesce(near_{field}, array({field})))"
-        probes = probes.withColumn(field, F.expr(f"explode({choices})"))
-        index = index.withColumn(field, F.expr(f"explode(array(NULL, {field}))"))
-
-    names_a_value = " OR ".join(f"{field} <> {_MISSING}" for field in FIELDS)
-    cell = f"xxhash64({', '.join(f'coalesce({field}, 1L)' for field in FIELDS)}) AS cell"
-    probes, index = (rows.where(names_a_value).selectExpr("id", cell) for rows in (probes, index))
-    cells = index.groupBy("cell").agg(F.expr("min(id) AS matched_id"), F.expr("count(*) AS n"))
-    answers = lookup(probes, cells, "cell", "inner")
-    return answers.groupBy("id", "matched_id").agg(F.expr("min(n) AS n_alike"))
+    """``(id, matched_id, n_alike, outdone)``: each employee that answers a probe, and for how many it stands.
+
+    It is outdone if it shares no value with the record exactly, while another employee does.
+    """
+    forms = materialize(_shared_forms(typed, known), "forms")
+
+    def cells(profiles: DataFrame, *wider: str) -> DataFrame:
+        """Each row under its values or one of their forms, and with any value swapped for one of ``wider``."""
+        exact = profiles.selectExpr("id", *(f"{field}.key AS {field}" for field in FIELDS))
+        each_key = exact.selectExpr("*", f"explode(array({', '.join(FIELDS)})) AS key")
+        rows = exact.unionByName(lookup(each_key, forms, "key", "inner"), allowMissingColumns=True)
+        for field in FIELDS:
+            choices = f"if(key = {field}, array(form), array_distinct(array({field}, {', '.join(wider)})))"
+            rows = rows.withColumn(field, F.expr(f"explode({choices})"))
+        names_a_value = " OR ".join(f"{field} <> {_MISSING}" for field in FIELDS)
+        cell = f"xxhash64({', '.join(f'coalesce({field}, 1L)' for field in FIELDS)}) AS cell"
+        return rows.where(names_a_value).selectExpr("id", cell, "form IS NULL AS exact")
+
+    index = cells(known, "NULL").groupBy("cell").agg(F.expr("min(id) AS matched_id"), F.expr("count(*) AS n"))
+    answers = lookup(cells(typed, "NULL", _MISSING), index, "cell", "inner")
+    found = answers.groupBy("id", "matched_id").agg(F.expr("min(n) AS n_alike"), F.expr("bool_or(exact) AS exact"))
+    return found.selectExpr("* EXCEPT (exact)", "NOT exact AND bool_or(exact) OVER (PARTITION BY id) AS outdone")
 
 
 def _compare(candidates: DataFrame, typed: DataFrame, known: DataFrame) -> DataFrame:
@@ -166,14 +188,15 @@ def _compare(candidates: DataFrame, typed: DataFrame, known: DataFrame) -> DataF
             WHEN {mine}.key = {_MISSING} OR {theirs}.key = {_MISSING} THEN 'one_missing'
             WHEN {mine}.text = {theirs}.text THEN 'identical'
             WHEN {mine}.key = {theirs}.key THEN 'equivalent'
-            WHEN levenshtein({mine}.plain, {theirs}.plain, 2) >= 0 THEN 'mistyped'
-            ELSE 'different'
+            WHEN levenshtein({mine}.plain, {theirs}.plain, 2) < 0 THEN 'different'
+            WHEN length({mine}.plain) < {_SHORT} THEN 'mistyped_short'
+            ELSE 'mistyped'
         END AS {field}"""
 
     others = known.selectExpr("id AS matched_id", "struct(*) AS other")
     pairs = lookup(candidates.join(typed, "id"), others, "matched_id", "inner")
     crowding = "int(ceil(log2(n_alike))) AS crowding"
-    return pairs.selectExpr("id", "old_id", "matched_id", crowding, *map(agreement, FIELDS))
+    return pairs.selectExpr("id", "old_id", "matched_id", crowding, "outdone", *map(agreement, FIELDS))
 
 
 def _learn(examples: DataFrame) -> MatchModel:
