@@ -4,16 +4,20 @@ The logarithm of a wage is modelled as the sum of an overall level, an effect of
 line over the start date for each pay structure. The effects are fitted in turn, each by one grouped
 aggregation of what the other leaves unexplained, and stay in tables, since there may be as many jobs as
 contracts. Rows far from the fit get almost no weight, so the mistakes do not bend the model that is to
-expose them.
+expose them. Where pay follows a plain scale, nothing beats each job's median wage, so that is used unless
+the model does clearly better on a part of the training rows that neither has seen.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.operators.joins import lookup
-from resettle.runtime import materialize
+from resettle.operators.numbering import number_rows
+from resettle.runtime import materialize, side_by_side
 from resettle.sources.tables import SourceLike, open_source
 
 SUSPECT_FACTOR = 10
@@ -24,12 +28,15 @@ HOLD_OUT_EVERY = 5
 # A row's weight: 1 on the fit, about a half at a factor of 2.6, and below 1% at a factor of 100.
 _WEIGHT = "pow(1 + pow((log_wage - predicted) / 1.5, 2), -2)"
 
-# As how many rows of no effect the prior counts, which draws rare jobs and structures to the middle.
+# As how many rows of no effect the prior counts, which draws rare structures to the middle.
 _PRIOR_ROWS = 0.25
 
 # The same for a slope, in squared years.
 _PRIOR_SPREAD = 50.0
 
+# The model's trial error must be below this share of the job medians', so that chance does not favour it.
+_CLEAR_WIN = 0.85
+
 
 @dataclass(frozen=True)
 class WageModel:
@@ -77,14 +84,39 @@ def flag_wage_outliers(spark: SparkSession, source: SourceLike) -> DataFrame:
         "id", "wage", f"id % {HOLD_OUT_EVERY} = 0 AS held_out", "job_id", "structure_type_id", "date_start"
     )
     model = fit_wages(rows.where("NOT held_out"))
-    expected = model.predict(rows).selectExpr("id", "wage", "held_out", "exp(predicted) AS expected_wage")
+    # Rounding undoes the detour through logarithms, so that a median comes out as the wage that it is.
+    wage = "greatest(round(exp(predicted), 6), 1E-6) AS expected_wage"
+    expected = model.predict(rows).selectExpr("id", "wage", "held_out", wage)
     return expected.withColumn(
         "suspect", F.expr(f"wage > expected_wage * {SUSPECT_FACTOR} OR wage < expected_wage / {SUSPECT_FACTOR}")
     )
 
 
-def fit_wages(contracts: DataFrame, sweeps: int = 1) -> WageModel:
-    """Fit the model to contracts with a positive wage. Without any, it expects a wage of 1."""
+def fit_wages(contracts: DataFrame) -> WageModel:
+    """Fit the better of the two models to contracts with a positive wage. Without any, it expects a wage of 1."""
+    is_trial = F.xxhash64("id") % 4 == 0
+
+    def trial_error(fit: Callable[[DataFrame], WageModel]) -> float:
+        predicted = fit(contracts.where(~is_trial)).predict(contracts.where(is_trial))
+        return predicted.selectExpr("round(percentile_approx(abs(ln(wage) - predicted), 0.5), 9)").first()[0] or 0.0
+
+    trials = side_by_side(contracts.sparkSession, (partial(trial_error, fit) for fit in (_fit_effects, _fit_medians)))
+    by_effects, by_medians = (trial.result() for trial in trials)
+    return _fit_effects(contracts) if by_effects < _CLEAR_WIN * by_medians else _fit_medians(contracts)
+
+
+def _fit_medians(contracts: DataFrame) -> WageModel:
+    """The exact median wage of each job, and of all contracts for an unknown job. No task sorts a whole job."""
+    wages = contracts.selectExpr("explode(array_distinct(array(job_id, NULL))) AS job_id", "double(wage) AS wage")
+    ranked = number_rows(wages, ["job_id", "wage"])
+    ends = ranked.groupBy("job_id").agg(F.expr("min(position) + max(position) AS ends"))
+    middles = ranked.join(ends.selectExpr("explode(array(ends DIV 2, (ends + 1) DIV 2)) AS position"), "position")
+    medians = materialize(middles.groupBy("job_id").agg(F.expr("ln(avg(wage)) AS median")), "job-medians")
+    level = medians.where("job_id IS NULL").agg(F.max("median")).first()[0] or 0.0
+    return WageModel(level, 0, 0, 0, medians.selectExpr("struct(job_id) AS job", f"median - ({level}D) AS effect"))
+
+
+def _fit_effects(contracts: DataFrame) -> WageModel:
     rows = contracts.selectExpr("job_id", "structure_type_id", "date_start", "ln(wage) AS log_wage")
     years = (f"coalesce({summary}(unix_date(date_start) / 365.25D), 0)" for summary in ("min", "avg", "max"))
     level, *span = rows.selectExpr("round(percentile_approx(log_wage, 0.5), 1)", *years).first()
@@ -96,16 +128,21 @@ def fit_wages(contracts: DataFrame, sweeps: int = 1) -> WageModel:
         F.expr(f"if(count(*) > 2, percentile_approx(log_wage, 0.5) - ({level}D), 0) AS effect")
     )
     model = WageModel(level, *span, jobs=materialize(medians, "job-medians"))
-    for _ in range(sweeps):
-        model = replace(model, structures=materialize(_fit_structures(model.predict(rows)), "structure-effects"))
-        model = replace(model, jobs=materialize(_fit_jobs(model.predict(rows)), "job-effects"))
-    return model
+    model = replace(model, structures=materialize(_fit_structures(model.predict(rows)), "structure-effects"))
+    return replace(model, jobs=_fit_jobs(model.predict(rows)))
 
 
 def _fit_jobs(fitted: DataFrame) -> DataFrame:
-    """Per job, the weighted mean of what the other terms leave."""
+    """Per job, the weighted mean of what the other terms leave, drawn to the middle.
+
+    How far depends on the variance within jobs against that between them: not at all if a job fixes the wage.
+    """
     rows = fitted.selectExpr("job", f"{_WEIGHT} AS w", "log_wage - predicted + job_term AS rest")
-    return rows.groupBy("job").agg(F.expr(f"sum(w * rest) / (sum(w) + {_PRIOR_ROWS}D) AS effect"))
+    sums = ("count(*) AS n", "sum(w) AS w", "sum(w * rest) AS y", "sum(w * rest * rest) AS yy")
+    jobs = materialize(rows.groupBy("job").agg(*map(F.expr, sums)), "job-sums")
+    within, between = "try_divide(sum(yy - y * y / w), sum(w - w / n))", "try_divide(sum(y * y / w), sum(w))"
+    prior = jobs.selectExpr(f"abs(coalesce(try_divide({within}, {between}), {_PRIOR_ROWS}D))").first()[0]
+    return jobs.select("job", (F.col("y") / (F.col("w") + prior)).alias("effect"))
 
 
 def _fit_structures(fitted: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from statistics import median
 import pyarrow.parquet as pq
 import pytest
 
+from resettle.analysis import matching
 from resettle.analysis.matching import match_hand_entered_employees
 from resettle.analysis.wages import flag_wage_outliers
 from resettle.audits.sizing import approx_file_size_quantiles, approx_hot_owners, approx_key_counts
@@ -82,8 +83,8 @@ class TestWages:
             terms = {"job_id": job, "structure_type_id": structure, "date_start": date(year, 1, 1)}
             yield {"id": n, "wage": Decimal(f"{wage:.2f}"), **terms}
 
-    def test_held_out_wages_are_predicted_far_better_than_by_the_job_median(self, spark, data_dir):
-        folder = str(data_dir / "sf0.01")
+    def held_out_errors(self, spark, folder):
+        """The median error of the job's median wage, and that of the model."""
         contracts = {row["id"]: row for row in read(folder, "hr_contract") if (row["wage"] or 0) > 0}
         by_job = defaultdict(list)
         for row in contracts.values():
@@ -92,7 +93,21 @@ class TestWages:
         held_out = flag_wage_outliers(spark, folder).where("held_out").collect()
         guesses = [median(by_job.get(contracts[row.id]["job_id"], by_job[None])) for row in held_out]
         plain_error = median(abs(log(float(row.wage) / guess)) for row, guess in zip(held_out, guesses))
-        assert median(abs(log(float(row.wage) / row.expected_wage)) for row in held_out) < plain_error / 2
+        return plain_error, median(abs(log(float(row.wage) / row.expected_wage)) for row in held_out)
+
+    def test_held_out_wages_are_predicted_far_better_than_by_the_job_median(self, spark, data_dir):
+        plain_error, error = self.held_out_errors(spark, str(data_dir / "sf0.01"))
+        assert error < min(plain_error / 2, 0.14)
+
+    @pytest.mark.parametrize(("n_jobs", "noise"), [(600, 0), (600, 0.02), (2000, 0.02)])
+    def test_on_a_plain_pay_scale_it_is_no_worse_than_the_job_median(self, spark, tables, n_jobs, noise):
+        draw = random.Random(1)
+        scale = [3000 * draw.lognormvariate(0, 0.8) for _ in range(n_jobs)]
+        jobs = enumerate(draw.choices(range(n_jobs), k=3000))
+        wages = [(n, job, Decimal(f"{scale[job] * draw.lognormvariate(0, noise):.2f}")) for n, job in jobs]
+        folder = tables(hr_contract=rows_of("id job_id wage", *wages, structure_type_id=1))
+        plain_error, error = self.held_out_errors(spark, folder)
+        assert error <= plain_error
 
     def test_unit_mistakes_are_flagged_and_do_not_bend_the_fit(self, spark, tables):
         flagged = flag_wage_outliers(spark, tables(hr_contract=list(self.contracts())))
@@ -150,3 +165,27 @@ class TestMatching:
         )
         answers = tuples(match_hand_entered_employees(spark, folder), "id", "matched_id")
         assert answers == [(1, 2), (2, 1), (3, 3), (4, None), (5, 1)]
+
+    def test_short_values_and_typos_that_are_someone_elses_value(self, spark, tables):
+        # These people and their numbers are made up for the test.
+        people = [(1, "Lee", "700"), (2, "Omar", None), (3, "Lee", "555001"), (4, "Kim", "555002")]
+        typed = [(1, "Omer", None), (2, "Lee", "555002")]
+        folder = tables(
+            hr_employee=rows_of("id name work_phone", *people),
+            target_records=rows_of("id name phone", *typed, model="hr.employee"),
+        )
+        assert tuples(match_hand_entered_employees(spark, folder), "id", "matched_id") == [(1, 2), (2, 3)]
+
+    def test_a_pasted_note_as_a_name(self, spark, tables):
+        note = "".join(random.Random(0).choices("abcdefgh", k=10_000))
+        folder = tables(
+            hr_employee=rows_of("id name", (1, note[::-1]), (2, note)),
+            target_records=[{"id": 1, "name": note[:4000] + note[4001:], "model": "hr.employee"}],
+        )
+        assert tuples(match_hand_entered_employees(spark, folder), "matched_id") == [(2,)]
+
+    def test_consecutive_phone_numbers_give_at_most_one_candidate_per_digit(self, spark):
+        people = spark.range(10_000).selectExpr("id", "'' AS name", "'' AS work_email", "lpad(id, 4, '0') AS work_phone")
+        candidates = matching._candidates(*[matching._profiles(people)] * 2)
+        assert candidates.where("id = matched_id").count() == 10_000
+        assert candidates.groupBy("id").count().where("count > 5").isEmpty()
