@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from resettle.flows.workforce import ROOTS_FIRST, department_fields, employee_fields, unmapped_id_policy
 from resettle.functions.predicates import above_seed, is_shared
+from resettle.operators.joins import lookup
 from resettle.operators.keys import Link, remap
 from resettle.operators.numbering import number_within
 from resettle.operators.shaping import conform
-from resettle.runtime import materialize
+from resettle.runtime import materialize, task_count
 from resettle.settings import DEFAULTS, Settings
 from resettle.sources.tables import SourceLike, open_source
 from resettle.store import TableStore
@@ -27,14 +28,15 @@ def migrate_every_company(
     one of them may hold most of the rows. Jobs are not loaded, so ``job_id`` keeps its legacy value.
     """
     legacy = open_source(spark, source)
-    # One id per output folder.
-    companies = F.lit([row.id for row in legacy.table("res_company").select("id").collect()]).cast("array<bigint>")
-    known = F.array_contains(companies, F.col("company_id"))
-
-    own = legacy.table("hr_department").where(known & above_seed(settings.built_in_departments))
-    shared = legacy.table("hr_department").where(is_shared()).withColumn("company_id", F.explode(companies))
-    departments = _numbered(department_fields(own.union(shared)), settings.built_in_departments)
-    hired = legacy.table("hr_employee").where(known & above_seed(settings.built_in_employees))
+    companies = legacy.table("res_company").selectExpr("id AS company_id")
+
+    def owned(table: str, last_built_in: int) -> DataFrame:
+        return lookup(legacy.table(table).where(above_seed(last_built_in)), companies, "company_id", "left_semi")
+
+    own = owned("hr_department", settings.built_in_departments)
+    shared = _copy_for_each(legacy.table("hr_department").where(is_shared()).drop("company_id"), companies)
+    departments = _numbered(department_fields(own.unionByName(shared)), settings.built_in_departments)
+    hired = owned("hr_employee", settings.built_in_employees)
     staff = employee_fields(hired, settings)
     employees = _numbered(staff.select("company_id", *ROOTS_FIRST, *_EMPLOYEE_LINKS), settings.built_in_employees)
 
@@ -56,6 +58,13 @@ def migrate_every_company(
     return store.read(EMPLOYEE).select("company_id", "old_id", "id", *_EMPLOYEE_LINKS)
 
 
+def _copy_for_each(shared: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every company's copy of the shared rows. Each task makes the copies of one slice of them."""
+    n_slices = task_count(shared.sparkSession)
+    takers = companies.selectExpr("*", f"explode(sequence(0L, {n_slices - 1})) AS slice")
+    return shared.selectExpr("*", f"pmod(xxhash64(id), {n_slices}) AS slice").join(takers, "slice").drop("slice")
+
+
 def _numbered(rows: DataFrame, last_built_in: int) -> DataFrame:
     """Stored, because the result is both the rows to link and the crosswalk for several links."""
     return materialize(number_within(rows, ["company_id"], ROOTS_FIRST, "id", start=last_built_in + 1), "company-ids")
