@@ -26,16 +26,17 @@ def hour_start(moment: Column) -> Column:
 
 
 def round_to_int(amount: Column, source_type: DataType) -> Column:
-    """The nearest 32-bit integer, or null if the amount is NaN, infinite or too large.
+    """The nearest 32-bit integer, or null if the amount is NaN, infinite, too large or text that spells none.
 
     Halves go the way they do in a database cast: away from zero for decimals, to even for floats.
+    True is 1 and false is 0.
     """
     if isinstance(source_type, DecimalType):
         rounded = F.round(amount)
     elif isinstance(source_type, FractionalType):
         rounded = F.rint(amount)
     else:
-        rounded = amount.cast("bigint")
+        rounded = amount.try_cast("bigint")
     return F.when(rounded.between(INT_MIN, INT_MAX), rounded.cast("int"))
 
 

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 _SEGMENT = r"(?!\.\.?(?:/|\z))[\w.-]{1,200}"
 
 
-def is_safe_name(name: Column) -> Column:
-    """Whether ``name`` is a plain ``folder/file`` that cannot climb out of the store's root."""
+def is_plain_name(name: Column) -> Column:
+    """Whether ``name`` has the form that the legacy system gives its files: ``folder/file`` in plain ASCII."""
     return F.coalesce(name.rlike(rf"\A{_SEGMENT}/{_SEGMENT}\z"), F.lit(False))
 
 
+def stays_inside(name: Column) -> Column:
+    """Whether ``name`` is a relative path, of any depth and in any script, that cannot climb out of the root."""
+    return F.coalesce(~name.rlike(r"\A(/|\z)|(\A|/)\.\.(/|\z)|\x00"), F.lit(False))
+
+
 def blob_path(root: str, name: Column) -> Column:
-    """Where the file called ``name`` lies under ``root``; null if the name is null or unsafe."""
-    return F.when(is_safe_name(name), F.concat(F.lit(root.rstrip("/") + "/"), name))
+    """Where the file called ``name`` lies under ``root``; null if the name is null or might lead out of it."""
+    return F.when(stays_inside(name), F.concat(F.lit(root.rstrip("/") + "/"), name))

@@ -12,7 +12,7 @@ from resettle.flows.files import (
     lookup_first_photo,
 )
 from resettle.functions.encoding import base64_flat, base64_lines
-from resettle.functions.paths import blob_path, is_safe_name
+from resettle.functions.paths import blob_path, stays_inside
 from resettle.functions.predicates import has_payload, of_tenant
 from resettle.operators.rules import reject, reject_log
 from resettle.operators.shaping import first_per_key
@@ -35,7 +35,7 @@ def unusable_attachments(spark: SparkSession, source: SourceLike) -> DataFrame:
     rules = {
         "no_owner": "res_id IS NULL",
         "no_path": "store_fname IS NULL",
-        "unsafe_path": ~is_safe_name(F.col("store_fname")),
+        "unsafe_path": ~stays_inside(F.col("store_fname")),
     }
     attachments = attachments_in_a_flow(spark, source).withColumnRenamed("id", "source_key")
     return reject_log(reject(attachments, rules), "attachments")

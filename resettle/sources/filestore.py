@@ -4,11 +4,13 @@ Both forms add columns to rows that have a ``store_fname``. Jobs settle all meta
 content last, so that bytes from a folder are never shuffled and bytes from a table are shuffled once.
 """
 
+import errno
 import os
+import stat
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,10 +21,10 @@ from pyspark.sql.types import StructType
 
 from resettle.errors import MigrationError
 from resettle.folders import Folder
-from resettle.functions.paths import blob_path, is_safe_name
+from resettle.functions.paths import blob_path, is_plain_name
 from resettle.operators.joins import lookup
 from resettle.operators.rules import first_match
-from resettle.runtime import fits_broadcast, materialize, spread
+from resettle.runtime import fits_broadcast, local_rows, materialize, materialize_counting, spread
 
 # A task hands file content back to Spark whenever it holds this much.
 _CHUNK_BYTES = 32 << 20
@@ -30,14 +32,21 @@ _CHUNK_BYTES = 32 << 20
 # A remote store is slow to answer rather than to send, so a task has this many requests under way.
 _PARALLEL_OPENS = 16
 
+# The errors for a name that no file can have.
+_NO_SUCH_FILE = (errno.ENOTDIR, errno.ENAMETOOLONG, errno.ELOOP)
+
 
 class _File(NamedTuple):
     size: int | None = None
     content: bytes | None = None
+    unreadable: bool = False
 
 
 class FileStore(ABC):
-    """Files by name. An empty file is there; a null name, or a file that cannot be read, is not."""
+    """Files by name. An empty file is there; a null name, or a file that may not be read, is not.
+
+    The methods that add columns also add the flag ``unreadable``, which tells the last case from the others.
+    """
 
     @abstractmethod
     def with_content(self, rows: DataFrame) -> DataFrame:
@@ -69,19 +78,22 @@ class PackedFiles(FileStore):
         elif fits_broadcast(wanted):
             # Files that nobody asks for are dropped before the shuffle.
             table = table.join(wanted, "store_fname", "left_semi")
-        return lookup(rows, table, "store_fname", heavy=True)
+        return self._lookup(rows, table, heavy=True)
 
     def with_size(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._table.selectExpr("store_fname", "bigint(length(content)) AS n_bytes"), "store_fname")
+        return self._lookup(rows, self._table.selectExpr("store_fname", "bigint(length(content)) AS n_bytes"))
 
     def with_presence(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         names = self._table.selectExpr("store_fname", "true AS file_found")
-        found = lookup(rows, names, "store_fname", keys_like=keys_like)
-        return found.withColumn("file_found", F.isnotnull("file_found"))
+        return self._lookup(rows, names, keys_like).withColumn("file_found", F.isnotnull("file_found"))
 
     def read_all(self) -> DataFrame:
         return self._table
 
+    @staticmethod
+    def _lookup(rows: DataFrame, files: DataFrame, keys_like: DataFrame | None = None, heavy: bool = False) -> DataFrame:
+        return lookup(rows, files, "store_fname", "left", keys_like, heavy).withColumn("unreadable", F.lit(False))
+
 
 class FolderFiles(FileStore):
     """Files under a root that every executor can reach. Tasks open just the files that their rows name.
@@ -110,15 +122,22 @@ class FolderFiles(FileStore):
         return self.with_size(rows).withColumn("file_found", F.isnotnull("n_bytes")).drop("n_bytes")
 
     def read_all(self) -> DataFrame:
-        entries = self._filesystem.get_file_info(fs.FileSelector(self._root))
-        subfolders = [(entry.base_name,) for entry in entries if entry.type == fs.FileType.Directory]
-        names = self._spark.createDataFrame(subfolders, "subfolder string").mapInArrow(
-            partial(_list_files, self._filesystem, self._root), "store_fname string"
-        )
+        # Tasks list one level of folders at a time, so the store may be of any depth and width.
+        list_entries, schema = partial(_list_entries, self._filesystem, self._root), "name string, is_folder boolean"
+        folders, levels = local_rows(self._spark, [("",)], "name string"), []
+        while True:
+            entries = spread(folders).mapInArrow(list_entries, schema)
+            entries, counts = materialize_counting(entries, "file-names", folders="is_folder")
+            levels.append(entries.where("NOT is_folder"))
+            if not counts["folders"]:
+                break
+            folders = entries.where("is_folder").selectExpr("concat(name, '/') AS name")
+        names = reduce(DataFrame.union, levels).selectExpr("name AS store_fname")
         return self.with_content(names).where("content IS NOT NULL")
 
     def _open(self, rows: DataFrame, read: bool) -> DataFrame:
-        schema = StructType(list(rows.schema)).add("n_bytes", "long").add("content", "binary")
+        rows = rows.drop("unreadable")
+        schema = StructType([*rows.schema, *StructType.fromDDL("n_bytes long, content binary, unreadable boolean")])
         located = spread(rows).withColumn("_path", blob_path(self._root, F.col("store_fname")))
         return located.mapInArrow(partial(_open_files, self._filesystem, self._root, read), schema)
 
@@ -126,22 +145,31 @@ class FolderFiles(FileStore):
 def scan_filestore(attachments: DataFrame, files: FileStore) -> DataFrame:
     """Read each file that an attachment names, once: ``(store_fname, status, n_bytes, content)``.
 
-    ``status`` is ``read``, ``empty``, ``missing``, or ``unsafe`` for a name that might lead out of the
-    store. Such a name is never opened.
+    ``status`` is ``read``, ``empty``, ``missing``, or ``unsafe`` for a name of another form than the
+    legacy system gives its files. This job never opens such a name.
     """
-    names = attachments.select("store_fname").where("store_fname IS NOT NULL").distinct()
-    safe = is_safe_name(F.col("store_fname"))
-    read = files.with_content(names).withColumn("content", F.when(safe, F.col("content")))
+    names = attachments.selectExpr("store_fname AS name").where("name IS NOT NULL").distinct()
+    safe = is_plain_name(F.col("name"))
+    read = files.with_content(names.withColumn("store_fname", F.when(safe, F.col("name"))))
     status = first_match({"unsafe": ~safe, "missing": "content IS NULL", "empty": "length(content) = 0"}, "read")
-    return read.select("store_fname", status.alias("status"), F.expr("bigint(length(content)) AS n_bytes"), "content")
+    return read.withColumn("status", status).selectExpr(
+        "name AS store_fname", "status", "bigint(length(content)) AS n_bytes", "content"
+    )
 
 
-def _list_files(filesystem: fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_entries(filesystem: fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each folder. A link to a folder is not followed, as it may lead out or in circles."""
+    is_local = isinstance(filesystem, fs.LocalFileSystem)
     for batch in batches:
-        for subfolder in batch["subfolder"].to_pylist():
-            entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{subfolder}"))
-            names = pa.array([f"{subfolder}/{entry.base_name}" for entry in entries if entry.is_file], pa.string())
-            yield from pa.table({"store_fname": names}).to_batches(max_chunksize=100_000)
+        for folder in batch["name"].to_pylist():
+            entries = [
+                entry
+                for entry in filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
+                if entry.is_file or (entry.type == fs.FileType.Directory and not (is_local and os.path.islink(entry.path)))
+            ]
+            names = pa.array([folder + entry.base_name for entry in entries], pa.string())
+            is_folder = pa.array([not entry.is_file for entry in entries], pa.bool_())
+            yield from pa.table({"name": names, "is_folder": is_folder}).to_batches(max_chunksize=100_000)
 
 
 def _open_files(
@@ -164,6 +192,7 @@ def _open_files(
                         rows.slice(0, len(files))
                         .append_column("n_bytes", pa.array([file.size for file in files], pa.int64()))
                         .append_column("content", pa.array([file.content for file in files], pa.binary()))
+                        .append_column("unreadable", pa.array([file.unreadable for file in files], pa.bool_()))
                     )
                     rows, files, held = rows.slice(len(files)), [], 0
 
@@ -172,12 +201,16 @@ def _open_file(filesystem: fs.FileSystem, root: str, read: bool, path: str | Non
     """Faults that may pass are raised, so that Spark tries the task again instead of losing a file."""
     if path is None:
         return _File()
-    if isinstance(filesystem, fs.LocalFileSystem):
-        path = os.path.realpath(path)
-        if not path.startswith(os.path.join(root, "")) or not os.path.isfile(path):
-            return _File()
     try:
+        if isinstance(filesystem, fs.LocalFileSystem):
+            path = os.path.realpath(path)
+            if not path.startswith(os.path.join(root, "")) or not stat.S_ISREG(os.stat(path).st_mode):
+                return _File()
         with filesystem.open_input_file(path) as file:
             return _File(file.size(), file.read() if read else None)
-    except (FileNotFoundError, PermissionError):
-        return _File()
+    except PermissionError:
+        return _File(unreadable=True)
+    except OSError as error:
+        if isinstance(error, FileNotFoundError) or error.errno in _NO_SUCH_FILE:
+            return _File()
+        raise

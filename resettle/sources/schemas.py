@@ -144,7 +144,13 @@ _READABLE_AS = {
     "string": ("char", "varchar"),
     "timestamp_ntz": ("timestamp",),
 }
-_AMOUNT_TYPES = ("decimal", "double", "float", "tinyint", "smallint", "int", "bigint")
+
+# The columns that the flows convert themselves, with the types that they can convert.
+_AMOUNT_TYPES = ("decimal", "double", "float", "tinyint", "smallint", "int", "bigint", "boolean", "string")
+_CONVERTED = {
+    "place_of_birth": (*_AMOUNT_TYPES, "date", "timestamp_ntz"),
+    **dict.fromkeys(("wage", "site_lunch_allowance", "transportation", "second_shift"), _AMOUNT_TYPES),
+}
 
 
 def declared(table: str, names: Iterable[str] | None = None) -> Columns:
@@ -162,7 +168,7 @@ def check_schema(found: DataFrame, table: str, columns: Columns) -> Columns:
     """The types in which to read ``columns`` from ``found``. Raises if one is absent or of a wrong type.
 
     Spark would read an absent column as all nulls, and the migration would blank it without a word.
-    Amounts keep whichever number type they have, because the type decides how their halves round.
+    Columns that the flows convert keep their type, because it decides how: for instance how halves round.
     """
     kinds = {name.lower(): kind for name, kind in found.dtypes}
     usable, problems = {}, []
@@ -172,7 +178,7 @@ def check_schema(found: DataFrame, table: str, columns: Columns) -> Columns:
             problems.append(f"{name} is absent")
         elif kind in (wanted, "void") or _family(kind) in _READABLE_AS.get(wanted, ()):
             usable[name] = wanted
-        elif _family(wanted) in ("decimal", "double") and _family(kind) in _AMOUNT_TYPES:
+        elif _family(kind) in _CONVERTED.get(name, ()):
             usable[name] = kind
         else:
             problems.append(f"{name} is {kind}, not {wanted}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from resettle.functions.conversions import date_to_text, hour_start, round_to_int, to_json_text
 from resettle.functions.encoding import base64_flat, base64_lines, base64_lines_length
-from resettle.functions.paths import blob_path, is_safe_name
+from resettle.functions.paths import blob_path, is_plain_name
 from resettle.functions.predicates import is_active, owned_or_shared
 from tests.support import session_settings, tuples
 
@@ -62,12 +62,18 @@ def test_json_keeps_null_fields(spark):
     assert json.loads(text) == [{"a": '"\n', "b": None}]
 
 
-def test_only_plain_two_part_names_are_safe(spark):
+def test_only_two_part_ascii_names_are_plain(spark):
     safe = ["ab/cdef", "_a/.b", "a/...", "..a/b-c", f"a/{'x' * 200}"]
     unsafe = [None, "", "a", "/a/b", "a/b/c", "../a", "a/..", "./a", "a/.", "a//b"]
     unsafe += ["a/b\n", "a/é", "a\\b/c", f"a/{'x' * 201}"]
-    assert evaluate(spark, is_safe_name, "string", safe + unsafe) == [True] * len(safe) + [False] * len(unsafe)
-    assert evaluate(spark, lambda name: blob_path("/store/", name), "string", ["a/b", "../b"]) == ["/store/a/b", None]
+    assert evaluate(spark, is_plain_name, "string", safe + unsafe) == [True] * len(safe) + [False] * len(unsafe)
+
+
+def test_any_name_that_stays_inside_the_root_has_a_path(spark):
+    inside = ["a/b", "top", "a/b/c", "a/with space", "é/..x", "x" * 201]
+    outside = [None, "", "/a/b", "..", "../b", "a/../../b", "a/..", "a\0b"]
+    paths = evaluate(spark, lambda name: blob_path("/store/", name), "string", inside + outside)
+    assert paths == [f"/store/{name}" for name in inside] + [None] * len(outside)
 
 
 def test_shared_departments_are_in_scope_even_if_built_in(spark):
