@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resettle.flows.files import is_contract_file, is_document_file, is_photo, lookup_first_photo
+from resettle.flows.files import is_contract_file, is_document_file, is_photo
 from resettle.operators.joins import lookup
 from resettle.operators.rules import first_match
 from resettle.plans.migration import Migration
 from resettle.settings import DEFAULTS, Settings
 from resettle.sources.scope import in_scope
 from resettle.sources.tables import Source, SourceLike, open_source
-from resettle.targets.models import ATTACHMENT, CONTRACT, DOCUMENT, EMPLOYEE
+from resettle.targets.models import ATTACHMENT, CONTRACT, DOCUMENT, EMPLOYEE, PHOTO
 
 
 def audit_filestore(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -81,15 +81,14 @@ def verify_migrated_files(spark: SparkSession, source: SourceLike, target_dir: s
     migration = Migration.under_way(spark, source, target_dir)
     attachments = migration.source.table("ir_attachment")
 
-    def digests(model: str, field: str, *keep: str) -> DataFrame:
-        stored = migration.target.read(model).where(F.isnotnull(field))
-        return stored.selectExpr(f"'{model}' AS model", "id", *keep, f"sha1(unbase64({field})) AS digest")
+    def digests(model: str, records: DataFrame, field: str) -> DataFrame:
+        stored = records.where(F.isnotnull(field))
+        return stored.selectExpr(f"'{model}' AS model", "id", "attachment_id", f"sha1(unbase64({field})) AS digest")
 
-    photos = lookup_first_photo(migration.target.read(EMPLOYEE), attachments).drop("store_fname")
     payloads = (
-        digests(DOCUMENT, "document", "attachment_id")
-        .union(digests(ATTACHMENT, "datas", "attachment_id"))
-        .unionByName(digests(EMPLOYEE, "image_1920").join(photos, "id"))
+        digests(DOCUMENT, migration.target.read(DOCUMENT), "document")
+        .union(digests(ATTACHMENT, migration.target.read(ATTACHMENT), "datas"))
+        .union(digests(EMPLOYEE, migration.target.photos().withColumnRenamed("source_key", "attachment_id"), PHOTO))
     )
     names = attachments.selectExpr("id AS attachment_id", "store_fname")
     originals = migration.source.files().read_all().selectExpr("store_fname", "sha1(content) AS original")

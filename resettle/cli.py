@@ -18,6 +18,7 @@ from resettle.sources.dump import load_dump
 from resettle.sources.schemas import TABLES
 from resettle.sources.tables import open_source
 from resettle.store import TableStore
+from resettle.targets.clients import REHEARSAL
 from resettle.targets.readback import read_back
 
 
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--count-by", action="append", metavar="COLUMN", help="give counts instead of the result's rows")
     run.add_argument("--save", help="new folder for the job's result as Parquet; without it, some rows are shown")
     run.add_argument("--config", help="settings file")
+    run.add_argument("--rehearse", action="store_true", help="go through a delivery without sending anything")
 
     extract = command("extract", _extract)
     extract.add_argument("--config", required=True, help="settings file with a [database] section")
@@ -123,8 +125,14 @@ def _job_arguments(job: catalog.Job, options: argparse.Namespace, config: Config
             raise MigrationError(f"--set {name}: {error}") from error
     if "settings" in parameters:
         arguments["settings"] = config.settings(parameters["settings"].default)
-    if "delivery" in parameters and config.application:
+    if options.rehearse:
+        if "delivery" not in parameters:
+            raise MigrationError(f"{options.job} takes no --rehearse")
+        arguments["delivery"] = REHEARSAL
+    elif "delivery" in parameters and config.application:
         arguments["delivery"] = config.target_delivery()
+    elif "delivery" in parameters and parameters["delivery"].default is REHEARSAL:
+        raise MigrationError("give a settings file with an [application] section, or --rehearse to send nothing")
     if "pace" in parameters:
         arguments["pace"] = config.pace()
     return arguments

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resettle.flows.reasons import EMPLOYEE_UNMAPPED, EMPTY_FILE, FILE_MISSING, OWNER_UNMAPPED
+from resettle.flows.reasons import EMPLOYEE_UNMAPPED, EMPTY_FILE, FILE_MISSING, FILE_UNREADABLE, OWNER_UNMAPPED
 from resettle.functions.encoding import base64_flat, base64_lines
 from resettle.functions.predicates import attached_to, has_payload, of_tenant
 from resettle.operators.joins import lookup
@@ -20,13 +20,15 @@ from resettle.sources.filestore import FileStore
 from resettle.sources.scope import scoped
 from resettle.sources.tables import Source
 from resettle.targets.changes import Create, Update
-from resettle.targets.models import ATTACHMENT, CONTRACT, DOCUMENT, EMPLOYEE
+from resettle.targets.models import ATTACHMENT, CONTRACT, DOCUMENT, EMPLOYEE, PHOTO
 from resettle.targets.tables import Target
 
+_NO_FILE = {FILE_UNREADABLE: "unreadable", FILE_MISSING: "NOT file_found"}
+
 
 def is_photo() -> Column:
     """Attachments that are an employee's full-size photo."""
-    return attached_to(EMPLOYEE, "image_1920")
+    return attached_to(EMPLOYEE, PHOTO)
 
 
 def is_document_file() -> Column:
@@ -45,11 +47,11 @@ def photos(source: Source, target: Target, settings: Settings) -> Update:
 
     def add_payload(rows: DataFrame) -> DataFrame:
         content = F.col("content")
-        judged = reject(files.with_content(rows), {FILE_MISSING: content.isNull(), EMPTY_FILE: ~has_payload(content)})
-        return judged.withColumn("image_1920", base64_flat(content)).drop("content")
+        faults = {FILE_UNREADABLE: "unreadable", FILE_MISSING: content.isNull(), EMPTY_FILE: ~has_payload(content)}
+        return reject(_with_content(rows, files), faults).withColumn(PHOTO, base64_flat(content)).drop("content")
 
     patch = lookup_first_photo(target.read(EMPLOYEE), source.table("ir_attachment"), "inner")
-    return Update(EMPLOYEE, patch.withColumnRenamed("attachment_id", "source_key"), ["image_1920"], add_payload)
+    return Update(EMPLOYEE, patch.withColumnRenamed("attachment_id", "source_key"), [PHOTO], add_payload)
 
 
 def documents(source: Source, target: Target, settings: Settings) -> Create:
@@ -60,7 +62,7 @@ def documents(source: Source, target: Target, settings: Settings) -> Create:
     attached = join_document_files(attachments, source.table("employee_document"), owners)
     rows = attached.selectExpr("*", "attachment_id AS source_key")
     found = files.with_presence(rows, keys_like=attachments.where(is_document_file()))
-    judged = reject(found, {EMPLOYEE_UNMAPPED: "employee_id IS NULL", FILE_MISSING: "NOT file_found"})
+    judged = reject(found, {EMPLOYEE_UNMAPPED: "employee_id IS NULL", **_NO_FILE})
     add_payload = partial(_with_payload, files=files, name="document", encoded=base64_flat(F.col("content")))
     return Create(DOCUMENT, judged, ["emp_id", "attachment_id"], add_payload=add_payload)
 
@@ -105,7 +107,7 @@ def judge_contract_files(attachments: DataFrame, owners: DataFrame, files: FileS
     """The files of :func:`contract_owners` with their ``reason``. A missing file outranks a missing contract."""
     rows = join_contract_files(attachments, owners).selectExpr("*", "attachment_id AS source_key")
     found = files.with_presence(rows, keys_like=attachments.where(is_contract_file()))
-    return reject(found, {FILE_MISSING: "NOT file_found", OWNER_UNMAPPED: "res_id IS NULL"})
+    return reject(found, {**_NO_FILE, OWNER_UNMAPPED: "res_id IS NULL"})
 
 
 def with_contract_payload(rows: DataFrame, files: FileStore) -> DataFrame:
@@ -116,4 +118,9 @@ def with_contract_payload(rows: DataFrame, files: FileStore) -> DataFrame:
 def _with_payload(rows: DataFrame, files: FileStore, name: str, encoded: Column) -> DataFrame:
     vanished = F.raise_error(F.concat(F.lit("file vanished during the load: "), "store_fname"))
     payload = F.when(F.expr("content IS NULL AND reason IS NULL"), vanished).otherwise(encoded)
-    return files.with_content(rows).withColumns({name: payload, "file_size": F.length("content")}).drop("content")
+    return _with_content(rows, files).withColumns({name: payload, "file_size": F.length("content")}).drop("content")
+
+
+def _with_content(rows: DataFrame, files: FileStore) -> DataFrame:
+    """Fetch the files of just those rows that are still to be written."""
+    return files.with_content(rows.withColumn("store_fname", F.expr("if(reason IS NULL, store_fname, NULL)")))

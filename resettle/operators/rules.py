@@ -48,3 +48,10 @@ def take_until_failure(rows: DataFrame, fatal: Collection[str], position: str =
     if stop is None:
         return rows
     return rows.withColumn("reason", F.when(F.col(position) > stop, NOT_TRIED).otherwise(F.col("reason")))
+
+
+def all_or_nothing(rows: DataFrame, fatal: Collection[str]) -> DataFrame:
+    """If any row has a ``fatal`` reason, mark all rows without a reason as not tried."""
+    if not fatal or rows.where(F.col("reason").isin(*fatal)).isEmpty():
+        return rows
+    return rows.fillna(NOT_TRIED, ["reason"])

@@ -1,6 +1,6 @@
 """Updating chosen fields of a table's rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +8,14 @@ from pyspark.sql import functions as F
 from resettle.operators.rules import with_reason
 
 
-def update_by_key(
-    table: DataFrame,
-    patch: DataFrame,
-    fields: Sequence[str],
-    notes: Sequence[str] = (),
-    complete: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def update_by_key(table: DataFrame, patch: DataFrame, fields: Sequence[str], notes: Sequence[str] = ()) -> DataFrame:
     """Overwrite ``fields``, nulls included, on the rows whose ``id`` is in ``patch``. Nothing is inserted.
 
     A patch row with a ``reason`` is refused and leaves its row as it was. The result has one more
     column, ``last_patch``: that reason and the patch's ``notes`` columns, or null without a patch.
-
-    ``complete`` may add columns to the patch after it has been paired with the table, which keeps
-    heavy values such as file content out of that shuffle.
     """
     marked = with_reason(patch).withColumn("_patched", F.lit(True))
     paired = table.selectExpr("id", "struct(*) AS _stored").join(marked, "id", "left")
-    if complete is not None:
-        paired = complete(paired)
     values = (
         f"if(_patched AND reason IS NULL, `{name}`, _stored.`{name}`)" if name in fields else f"_stored.`{name}`"
         for name in table.columns

@@ -1,6 +1,7 @@
 """Bringing a partly loaded target up to date. Each of these jobs can be run again without harm."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +11,75 @@ from resettle.operators.joins import lookup
 from resettle.operators.keys import fetch_source_fields
 from resettle.operators.numbering import number_rows
 from resettle.operators.rules import Rules, accepted, first_match, reject
-from resettle.operators.shaping import set_constants
-from resettle.plans.migration import Migration
-from resettle.settings import DEFAULTS, LENIENT, Settings
+from resettle.operators.shaping import set_constants, stacked
+from resettle.plans.migration import Migration, stages_affected_by
+from resettle.settings import DEFAULTS, LENIENT, QUARANTINING, Settings
 from resettle.sources.scope import scoped
 from resettle.sources.tables import SourceLike
-from resettle.targets.changes import Update
+from resettle.targets.changes import Create, Update
+from resettle.targets.delivery import Delivery
+from resettle.targets.gaps import filling_gaps
 from resettle.targets.ledger import account_for
-from resettle.targets.models import EMPLOYEE
+from resettle.targets.live import LiveTarget
+from resettle.targets.models import DEPARTMENT, EMPLOYEE
 from resettle.targets.tables import as_new_records, now
 
 # The employee fields that a merge keeps equal to the legacy ones.
 MERGED_FIELDS = ("name", "work_email", "work_phone", "active")
 
+# How a catch-up lists what each stage creates: its kind, legacy id, employee or contract, and name.
+_ADDITIONS = {
+    "migrate_employees": ("'employee'", "old_id", "id", "name"),
+    "migrate_emergency_contacts": ("'contact'", "NULL", "contact_id", "name"),
+    "migrate_employee_references": ("'referee'", "NULL", "employee_id", "name"),
+    "migrate_employee_documents": ("'document'", "attachment_id", "employee_id", "name"),
+    "migrate_contracts": ("'contract'", "old_id", "employee_id", "name"),
+    "migrate_contract_attachments": ("'contract_file'", "attachment_id", "res_id", "name"),
+}
+
+
+def catch_up_late_employees(
+    spark: SparkSession,
+    source: SourceLike,
+    target_dir: str | None = None,
+    settings: Settings = QUARANTINING,
+    delivery: Delivery | None = None,
+) -> DataFrame:
+    """Add the employees that a finished migration lacks, with all that hangs on them or points at them.
+
+    Use it once refused employees have been mended in the source. Earlier records keep their ids and
+    values, except that empty links are filled. With a ``delivery``, the target is a running application.
+
+    Returns a row per addition: its kind as ``item``, its legacy id as ``source_id``, the new id of its
+    employee as ``target_id`` (for a contract's file, of the contract), and its ``name``. A filled link is
+    listed under its column, with the legacy id of the record that holds it and the id that it now names.
+    """
+    migration = Migration.under_way(spark, source, target_dir, settings)
+    if delivery:
+        migration = replace(migration, target=LiveTarget(migration.target.store, migration.target.export, delivery))
+    target = migration.target
+    departments, employees = target.read(DEPARTMENT), target.read(EMPLOYEE)
+
+    def lacking(stage: str) -> Create | Update:
+        change = migration.remaining_change(stage)
+        return filling_gaps(change, target) if isinstance(change, Update) else change
+
+    outcomes = migration.apply_in_order(stages_affected_by([EMPLOYEE]), lacking)
+    additions = [
+        *(outcomes[stage].records.selectExpr(*columns) for stage, columns in _ADDITIONS.items()),
+        accepted(outcomes["migrate_employee_photos"].ledger).selectExpr("'photo'", "source_key", "id", "NULL"),
+        _filled_links(departments, target.read(DEPARTMENT), "parent_id", "manager_id"),
+        _filled_links(employees, target.read(EMPLOYEE), "parent_id", "coach_id"),
+    ]
+    return reduce(DataFrame.union, additions).toDF("item", "source_id", "target_id", "name")
+
+
+def _filled_links(before: DataFrame, after: DataFrame, *links: str) -> DataFrame:
+    paired = after.join(before.select("id", F.struct(*links).alias("was")), "id", "left")
+    values = [(f"'{link}'", link, f"was.{link}") for link in links]
+    each = paired.select("old_id", stacked(values, "item", "new", "old"))
+    return each.where("old IS NULL AND new IS NOT NULL").selectExpr("item", "old_id", "new", "NULL")
+
 
 def resume_employee_load(
     spark: SparkSession, source: SourceLike, target_dir: str | None = None, settings: Settings = DEFAULTS

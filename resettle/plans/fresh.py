@@ -1,20 +1,24 @@
 """Parts of the migration into a fresh target, each with a view of the finished records."""
 
+from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resettle.errors import LoadStoppedError
 from resettle.flows.reasons import NAME_REQUIRED
 from resettle.operators.rules import NOT_TRIED, first_match
 from resettle.operators.shaping import conform, set_constants
-from resettle.plans.migration import Migration
+from resettle.plans.migration import STAGES, Migration
+from resettle.runtime import local_rows
 from resettle.settings import DEFAULTS, LENIENT, Settings
 from resettle.sources.tables import SourceLike
 from resettle.targets.models import ATTACHMENT, CONTRACT, DEPARTMENT, EMPLOYEE, LEGACY_TABLES
 from resettle.targets.tables import Target
 
+SETUP = ("migrate_company", "migrate_company_partner", "migrate_jobs", "migrate_departments")
 WORKFORCE = ("migrate_jobs", "migrate_departments", "migrate_employees")
 
 
@@ -25,7 +29,7 @@ def migrate_workforce_fresh(
     migration = Migration.fresh(spark, source, target_dir, settings)
     migration.run([*WORKFORCE, "relink_departments", "relink_employees"])
     links = ["parent_id", "manager_id", "coach_id", "department_id", "job_id"]
-    return _migrated(migration.target, [DEPARTMENT, EMPLOYEE], links)
+    return _migrated(migration.target, [DEPARTMENT, EMPLOYEE], dict.fromkeys(links, "bigint"))
 
 
 def migrate_contracts_fresh(
@@ -52,7 +56,7 @@ def restart_migration(
     """
     migration = Migration.fresh(spark, source, target_dir, settings)
     migration.run([*WORKFORCE, "migrate_contracts"])
-    return _migrated(migration.target, list(LEGACY_TABLES), [])
+    return _migrated(migration.target, list(LEGACY_TABLES), {})
 
 
 def migrate_employees_until_failure(
@@ -71,7 +75,50 @@ def migrate_employees_until_failure(
     return ledger.select("old_id", "position", status.alias("status"), "id")
 
 
-def _migrated(target: Target, models: list[str], links: list[str]) -> DataFrame:
-    columns = {"model": "string"} | dict.fromkeys(["old_id", "id", *links], "bigint")
+def stop_on_refused_setup(
+    spark: SparkSession, source: SourceLike, target_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the migration, but end it before any employee is loaded if the partner, a job or a department is refused.
+
+    Unless the settings have other rules, these and the company are refused for having no name. A stage
+    with such a row writes none. Returns each stage's ``status``: ``done``, ``failed``, ``not_tried``, or
+    ``passed_over`` for a refused company, which stops nothing. With it come the rows written, the rows
+    refused, and the lowest legacy id of those.
+    """
+    rules = dict.fromkeys(SETUP, NAME_REQUIRED) | dict(settings.rules)
+    migration = Migration.fresh(spark, source, target_dir, replace(settings, rules=rules, on_error="stop"))
+    with suppress(LoadStoppedError):
+        migration.run_and_report()
+
+    target, rows = migration.target, []
+    for stage in STAGES:
+        if not (tally := target.tally(stage)):
+            rows.append((stage, NOT_TRIED, 0, 0, None))
+            continue
+        n_refused, first_refused_id = 0, None
+        if broken := tally.left_out.keys() & rules.get(stage, {}):
+            refused = target.store.read(f"rejects/{stage}").where(F.col("reason").isin(*broken))
+            n_refused, first_refused_id = refused.agg(F.count("*"), F.min("source_key")).first()
+        status = "passed_over" if n_refused and not tally.written else "done"
+        n_written = tally.written + tally.already_loaded
+        rows.append((stage, status if target.is_complete(stage) else "failed", n_written, n_refused, first_refused_id))
+    return local_rows(spark, rows, "flow string, status string, n_written long, n_refused long, first_refused_id long")
+
+
+def load_retyped_source(
+    spark: SparkSession, source: SourceLike, target_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load the workforce and its contracts, and return the fields whose type differs between legacy databases.
+
+    These are the place of birth, which becomes text, and the four amounts, which become integers.
+    """
+    migration = Migration.fresh(spark, source, target_dir, settings)
+    migration.run([*WORKFORCE, "migrate_contracts"])
+    amounts = dict.fromkeys(["transportation", "second_shift", "site_lunch_allowance", "wage"], "int")
+    return _migrated(migration.target, [EMPLOYEE, CONTRACT], {"place_of_birth": "string", **amounts}).drop("id")
+
+
+def _migrated(target: Target, models: list[str], fields: dict[str, str]) -> DataFrame:
+    columns = {"model": "string", "old_id": "bigint", "id": "bigint", **fields}
     tables = (conform(set_constants(target.read(model), model=model), columns) for model in models)
     return reduce(DataFrame.union, tables).where("old_id IS NOT NULL")

@@ -1,53 +1,69 @@
 """The migration as a whole: its stages in order, restart, and the report."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
+from enum import Enum, auto
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from resettle.errors import LoadStoppedError, MigrationError
 from resettle.flows import children, company, contracts, files, workforce
 from resettle.flows.reasons import FILE_MISSING
-from resettle.operators.keys import build_crosswalk
-from resettle.operators.rules import reject, with_reason
+from resettle.operators.rules import reject
 from resettle.runtime import local_rows
 from resettle.settings import DEFAULTS, QUARANTINING, Settings
 from resettle.sources.database import DatabaseSource, snapshot
 from resettle.sources.tables import Source, SourceLike, open_source
 from resettle.store import TableStore
+from resettle.targets import models
 from resettle.targets.changes import Create, Outcome, Update
 from resettle.targets.clients import REHEARSAL
 from resettle.targets.delivery import Delivery
-from resettle.targets.ledger import ALREADY_LOADED, Tally
+from resettle.targets.gaps import without_loaded
+from resettle.targets.ledger import Tally
 from resettle.targets.live import LiveTarget
-from resettle.targets.models import EXPORT, LEGACY_TABLES
+from resettle.targets.models import EXPORT
 from resettle.targets.tables import Target, built_in_records
 
 
+class OnRefusal(Enum):
+    """What a refused row does to its stage, unless the settings set all such rows aside."""
+
+    SET_ASIDE = auto()
+    STOP_AT_ROW = auto()
+    STOP_STAGE = auto()
+
+
 @dataclass(frozen=True)
 class Stage:
-    """A flow, the stages whose records it looks up, and whether a refused row can stop it."""
+    """A flow, the model that it changes, and the stages whose records it looks up."""
 
     flow: Callable[[Source, Target, Settings], Create | Update]
+    model: str
     needs: Sequence[str] = ()
-    can_stop: bool = False
+    on_refusal: OnRefusal = OnRefusal.SET_ASIDE
 
 
+_STAFF = ("migrate_employees",)
+
 STAGES = {
-    "migrate_company": Stage(company.company),
-    "migrate_company_partner": Stage(company.company_partner),
-    "migrate_jobs": Stage(workforce.jobs),
-    "migrate_departments": Stage(workforce.departments),
-    "migrate_employees": Stage(workforce.employees, ["migrate_jobs", "migrate_departments"], can_stop=True),
-    "relink_departments": Stage(workforce.department_links, ["migrate_employees"]),
-    "relink_employees": Stage(workforce.employee_links, ["migrate_employees"]),
-    "migrate_emergency_contacts": Stage(children.emergency_contacts, ["migrate_employees"]),
-    "migrate_employee_references": Stage(children.referees, ["migrate_employees"]),
-    "migrate_employee_photos": Stage(files.photos, ["migrate_employees"]),
-    "migrate_employee_documents": Stage(files.documents, ["migrate_employees"]),
-    "migrate_contracts": Stage(contracts.contracts, ["migrate_employees"], can_stop=True),
-    "migrate_contract_attachments": Stage(files.contract_files, ["migrate_contracts"]),
+    "migrate_company": Stage(company.company, models.COMPANY),
+    "migrate_company_partner": Stage(company.company_partner, models.PARTNER, on_refusal=OnRefusal.STOP_STAGE),
+    "migrate_jobs": Stage(workforce.jobs, models.JOB, on_refusal=OnRefusal.STOP_STAGE),
+    "migrate_departments": Stage(workforce.departments, models.DEPARTMENT, on_refusal=OnRefusal.STOP_STAGE),
+    "migrate_employees": Stage(
+        workforce.employees, models.EMPLOYEE, ("migrate_jobs", "migrate_departments"), OnRefusal.STOP_AT_ROW
+    ),
+    "relink_departments": Stage(workforce.department_links, models.DEPARTMENT, _STAFF),
+    "relink_employees": Stage(workforce.employee_links, models.EMPLOYEE, _STAFF),
+    "migrate_emergency_contacts": Stage(children.emergency_contacts, models.EMERGENCY_CONTACT, _STAFF),
+    "migrate_employee_references": Stage(children.referees, models.REFEREE, _STAFF),
+    "migrate_employee_photos": Stage(files.photos, models.EMPLOYEE, _STAFF),
+    "migrate_employee_documents": Stage(files.documents, models.DOCUMENT, _STAFF),
+    "migrate_contracts": Stage(contracts.contracts, models.CONTRACT, _STAFF, OnRefusal.STOP_AT_ROW),
+    "migrate_contract_attachments": Stage(files.contract_files, models.ATTACHMENT, ("migrate_contracts",)),
 }
 
 _STARTED_FRESH = "started_fresh"
@@ -100,26 +116,19 @@ class Migration:
         rules = self.settings.rules.get(stage, {})
         if rules:
             change = replace(change, rows=reject(change.rows, rules))
-        if STAGES[stage].can_stop and self.settings.on_error == "stop":
-            change = replace(change, fatal=(*rules, *self.target.refusals))
-        return change
+        return replace(change, fatal=self._fatal(stage), whole=STAGES[stage].on_refusal is OnRefusal.STOP_STAGE)
 
     def remaining_change(self, stage: str) -> Create | Update:
-        """The same, less the rows whose ``old_id`` the target holds already. ``loaded_id`` is their id there."""
+        """The same, less the records that the target holds already."""
         change = self.change(stage)
-        if isinstance(change, Update) or change.model not in LEGACY_TABLES:
-            return change
-        loaded = build_crosswalk(self.target.read(change.model)).withColumnRenamed("new_id", "loaded_id")
-        rows = with_reason(change.rows).join(loaded, "old_id", "left")
-        reason = F.when(F.isnotnull("loaded_id"), ALREADY_LOADED).otherwise(F.col("reason"))
-        return replace(change, rows=rows.withColumn("reason", reason))
+        return without_loaded(change, self.target) if isinstance(change, Create) else change
 
     def apply(self, stage: str) -> Outcome:
         """Run one stage as if for the first time. If it creates records and has run before, it makes copies."""
         return self.target.apply(stage, self.change(stage))
 
     def resume(self, stage: str) -> Outcome:
-        """Run one stage without creating any job, department, employee or contract a second time."""
+        """Run one stage without creating any record a second time."""
         return self.target.apply(stage, self.remaining_change(stage))
 
     def run(self, stages: Iterable[str] = tuple(STAGES)) -> None:
@@ -131,18 +140,28 @@ class Migration:
         target, wanted = self.target, _known(stages)
         target.check_destination()
         fresh = target.store.finished(_STARTED_FRESH) and EXPORT not in target.store.tables()
-        for name, stage in STAGES.items():
-            if name not in wanted or target.is_complete(name):
-                continue
+
+        def change(name: str) -> Create | Update:
             # Run too early, a stage would leave out all its rows and still count as complete.
-            if fresh and (missing := [needed for needed in stage.needs if not target.is_complete(needed)]):
+            if fresh and (missing := [needed for needed in STAGES[name].needs if not target.is_complete(needed)]):
                 raise MigrationError(f"{name} cannot run before {' and '.join(missing)}")
-            if fresh and not target.store.finished(name):
-                self.apply(name)
-            else:
-                self.resume(name)
-            if not target.is_complete(name):
-                raise LoadStoppedError(f"{name} stopped at a refused row; see rejects/{name} in {target.store.root}")
+            return self.change(name) if fresh and not target.store.finished(name) else self.remaining_change(name)
+
+        self.apply_in_order([name for name in STAGES if name in wanted and not target.is_complete(name)], change)
+
+    def apply_in_order(self, stages: Sequence[str], change: Callable[[str], Create | Update]) -> dict[str, Outcome]:
+        """Apply each stage's ``change`` as if one after the other, and raise if one of them stops.
+
+        Stages that do not wait for each other are in fact written side by side.
+        """
+        target, outcomes = self.target, {}
+        for wave in self._waves(stages):
+            share = sum(STAGES[name].needs == _STAFF for name in wave) > 1
+            with target.sharing_crosswalk(models.EMPLOYEE) if share else nullcontext():
+                outcomes |= target.apply_together({name: partial(change, name) for name in wave})
+            if not target.is_complete(last := wave[-1]):
+                raise LoadStoppedError(f"{last} stopped at a refused row; see rejects/{last} in {target.store.root}")
+        return outcomes
 
     def measures(self) -> DataFrame:
         """``(flow, measure, n)``: for each stage that has run, its rows written and left out, by reason."""
@@ -170,6 +189,23 @@ class Migration:
             raise
         return self._store_report()
 
+    def _fatal(self, stage: str) -> tuple[str, ...]:
+        """The reasons by which a row stops the migration in this stage."""
+        if STAGES[stage].on_refusal is OnRefusal.SET_ASIDE or self.settings.on_error != "stop":
+            return ()
+        return (*self.settings.rules.get(stage, {}), *self.target.refusals)
+
+    def _waves(self, stages: Sequence[str]) -> Iterator[list[str]]:
+        """Runs of stages of which none needs another's records, and only the last can stop the migration."""
+        wave: list[str] = []
+        for name in stages:
+            if wave and (not self.target.defers_changes or self._fatal(wave[-1]) or set(wave) & set(STAGES[name].needs)):
+                yield wave
+                wave = []
+            wave.append(name)
+        if wave:
+            yield wave
+
     def _store_report(self) -> DataFrame:
         with self.target.store.step("report") as step:
             return step.replace("report", self.report().coalesce(1))
@@ -178,6 +214,15 @@ class Migration:
         return [(stage, tally) for stage in STAGES if (tally := self.target.tally(stage))]
 
 
+def stages_affected_by(changed: Iterable[str]) -> list[str]:
+    """The stages that write any of these models, and all that build on those."""
+    changed, affected = set(changed), []
+    for name, stage in STAGES.items():
+        if stage.model in changed or set(affected) & set(stage.needs):
+            affected.append(name)
+    return affected
+
+
 def _known(stages: Iterable[str]) -> set[str]:
     names = set(stages)
     if unknown := names - STAGES.keys():

@@ -1,18 +1,17 @@
-"""Reading back the target's keys, and cleaning up after loads that went wrong.
+"""Reading back the target's keys, and cleaning up after loads that went wrong."""
 
-These jobs work on the records of the exported models. Contacts, referees and files are not touched.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.errors import MigrationError
 from resettle.functions.predicates import is_active
 from resettle.operators.joins import lookup
-from resettle.plans.migration import Migration
+from resettle.plans.migration import Migration, stages_affected_by
 from resettle.runtime import materialize
 from resettle.sources.tables import SourceLike
-from resettle.targets.models import DEPARTMENT, EMPLOYEE, JOB
+from resettle.store import Step
+from resettle.targets.models import DEPARTMENT, EMPLOYEE, JOB, OWNERS, PHOTOS
+from resettle.targets.tables import Target
 
 # When the repeated load began. A trial run rolls back to here unless it is told otherwise.
 SECOND_LOAD_START = "2024-03-18 00:00:00"
@@ -75,6 +74,7 @@ def merge_rerun_duplicates(spark: SparkSession, source: SourceLike, target_dir:
     )
     with target.step("merge_rerun_duplicates") as step:
         removed = step.append("merged_records", marked.where("survivor_id <> id").select("model", "id", "survivor_id"))
+        _forget(target, step, removed, "merged")
         cleaned = target.replace_records(step, _redirect_links(survivors, removed))
     return cleaned.select("model", "id", "old_id", "n_removed", *_HIERARCHY_LINKS)
 
@@ -84,8 +84,11 @@ def roll_back_load(
 ) -> DataFrame:
     """Remove the migrated records created at or after ``since``, and return the remaining records.
 
-    Links to a removed record are cleared and counted in ``n_cleared``. Records entered by hand always
-    stay. The removed ones are kept in full in the table ``rolled_back_records``.
+    Their contacts, referees, photos and files go with them, as do any others created since. Links to a
+    removed record are cleared, and ``n_cleared`` counts those to a parent, coach or manager. Records
+    entered by hand always stay. What is removed is kept in full, in ``rolled_back_records`` and under
+    ``rolled_back/``, and its ids are never given out again. The stages that had written it count as
+    incomplete, so the next run of the migration loads it anew.
     """
     if target_dir and not since:
         raise MigrationError("to change a target, give the time to roll back to as 'since'")
@@ -97,15 +100,42 @@ def roll_back_load(
         removed = step.append("rolled_back_records", records.where(undone))
         gone = removed.selectExpr("model", "id", "bigint(NULL) AS survivor_id")
         remaining = target.replace_records(step, _redirect_links(records.where(~undone), gone))
+        changed = _forget(target, step, removed, "rolled_back") | _roll_back_owned(target, step, removed, start)
+        step.undone += [stage for stage in stages_affected_by(changed) if target.store.finished(stage)]
+        if step.undone:
+            step.retire("report")
     return remaining.selectExpr("model", "id", "old_id", *_HIERARCHY_LINKS, "n_redirected AS n_cleared")
 
 
+def _forget(target: Target, step: Step, removed: DataFrame, archive: str) -> set[str]:
+    """Put the ids of removed records out of use, take their photos away, and return their models."""
+    highest_ids = dict(removed.groupBy("model").max("id").collect())
+    for model, highest in highest_ids.items():
+        target.reserve_ids(step, model, highest)
+    if PHOTOS in target.store.tables():
+        target.remove(step, PHOTOS, removed.where(F.col("model") == EMPLOYEE).select("id"), archive)
+    return set(highest_ids)
+
+
+def _roll_back_owned(target: Target, step: Step, removed: DataFrame, start: Column) -> set[str]:
+    """Remove the dependent records whose owner is removed or that were created since, and return their models."""
+    changed = set()
+    for model in OWNERS.keys() & target.store.tables():
+        link, owner = OWNERS[model]
+        owners = removed.where(F.col("model") == owner).selectExpr(f"id AS {link}", "true AS orphaned")
+        marked = lookup(target.read(model).select("id", link, "create_date"), owners, link)
+        undone = marked.where(F.col("orphaned") | (F.col("create_date") >= start)).select("id")
+        if not target.remove(step, model, undone, "rolled_back").isEmpty():
+            changed.add(model)
+    return changed
+
+
 def _links_of(records: DataFrame) -> list[str]:
     return [link for link in _LINKED_MODELS if link in records.columns]
 
 
 def _redirect_links(records: DataFrame, removed: DataFrame) -> DataFrame:
-    """Turn links to a ``removed`` record to its ``survivor_id``, and count them in ``n_redirected``."""
+    """Turn links to a ``removed`` record to its ``survivor_id``, and count the hierarchy's in ``n_redirected``."""
     links, joined = _links_of(records), records
     for link in links:
         moves = removed.selectExpr("model", f"id AS {link}", f"struct(survivor_id) AS moved_{link}")
@@ -118,5 +148,5 @@ def _redirect_links(records: DataFrame, removed: DataFrame) -> DataFrame:
             f"if(moved_{name} IS NULL, {name}, moved_{name}.survivor_id) AS {name}" if name in links else name
             for name in records.columns
         ),
-        " + ".join(f"int(moved_{link} IS NOT NULL)" for link in links) + " AS n_redirected",
+        " + ".join(f"int(moved_{link} IS NOT NULL)" for link in _HIERARCHY_LINKS) + " AS n_redirected",
     )

@@ -52,7 +52,7 @@ def migrate_employees(
 ) -> DataFrame:
     """Create the company's employees, with department and job in new ids. Returns the new records."""
     outcome = Migration.under_way(spark, source, target_dir, settings).apply("migrate_employees")
-    return outcome.records.selectExpr("id", *models.FIELDS[models.EMPLOYEE]).drop("image_1920")
+    return outcome.records.selectExpr("id", *(name for name in models.FIELDS[models.EMPLOYEE] if name != models.PHOTO))
 
 
 def relink_departments(
@@ -95,13 +95,11 @@ def migrate_employee_photos(
     Returns every target employee with its ``outcome``: ``set``, ``no_photo``, ``file_missing`` or
     ``empty_file``. Only the first of these changes the record.
     """
-    outcome = Migration.under_way(spark, source, target_dir, settings).apply("migrate_employee_photos")
-    return outcome.records.selectExpr(
-        "id",
-        "last_patch.source_key AS attachment_id",
-        "if(last_patch IS NULL, 'no_photo', coalesce(last_patch.reason, 'set')) AS outcome",
-        "if(last_patch IS NOT NULL AND last_patch.reason IS NULL, image_1920, NULL) AS image_1920",
-    )
+    migration = Migration.under_way(spark, source, target_dir, settings)
+    tried = migration.apply("migrate_employee_photos").records
+    others = migration.target.read(models.EMPLOYEE).join(tried, "id", "left_anti")
+    shown = tried.selectExpr("id", "source_key AS attachment_id", "coalesce(reason, 'set') AS outcome", models.PHOTO)
+    return shown.union(others.selectExpr("id", "NULL", "'no_photo'", "NULL"))
 
 
 def migrate_employee_documents(

@@ -26,8 +26,8 @@ class Settings:
             or is stored as null with a warning.
         rules: Per stage name, the conditions under which the target refuses a row, by reason. They
             see the row under the target's field names.
-        on_error: Whether a refused employee or contract stops the migration, or is set aside. Refused
-            rows of any other kind are always set aside.
+        on_error: Whether a refused partner, job, department, employee or contract stops the migration,
+            or is set aside. Refused rows of any other kind are always set aside.
     """
 
     company_id: int = 1

@@ -21,6 +21,7 @@ class Create:
     Attributes:
         order_by: The order in which they get their ids.
         fatal: The reasons at whose first occurrence the load stops.
+        whole: Whether such a reason keeps even the earlier rows from being written.
         details: Those fields of ``rows``, by ``old_id``, that need no lookup. They are joined in once the
             ids are settled, so that only narrow rows go through the lookups and the sort.
         add_payload: Adds file content. It is called last, once nothing more has to be shuffled.
@@ -30,6 +31,7 @@ class Create:
     rows: DataFrame
     order_by: Sequence[str]
     fatal: Collection[str] = ()
+    whole: bool = False
     details: DataFrame | None = None
     add_payload: Callable[[DataFrame], DataFrame] | None = None
 
@@ -51,6 +53,8 @@ class Update:
     Attributes:
         add_payload: Adds file content, and may give reasons.
         unmatched: Rejected rows for which the target has no record.
+        fatal: The reasons that leave the change incomplete.
+        whole: Whether such a reason keeps the other rows from being written.
     """
 
     model: str
@@ -58,6 +62,8 @@ class Update:
     fields: Sequence[str]
     add_payload: Callable[[DataFrame], DataFrame] | None = None
     unmatched: DataFrame | None = None
+    fatal: Collection[str] = ()
+    whole: bool = False
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,7 @@ class Outcome:
     """A change that has been applied.
 
     Attributes:
-        records: The records created; or, after an update, the whole table with ``last_patch``.
+        records: The records created or the photos tried; or, after an update, the whole table with ``last_patch``.
         ledger: Every row of the change, without details or file content, with its final ``reason``.
     """
 

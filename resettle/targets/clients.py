@@ -2,14 +2,14 @@
 
 import hashlib
 import xmlrpc.client
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from http.client import HTTPConnection
 from typing import Any
 from urllib.parse import urlsplit
 
-from resettle.targets import models
 from resettle.targets.delivery import Delivery, Record
+from resettle.targets.models import EMPLOYEE, EXPORTED_MODELS
 
 
 class RefusedError(Exception):
@@ -71,19 +71,31 @@ class XmlRpcClient:
             ids.update(zip(new, self._write(model, "create", [[{**records[key], key_field: key} for key in new]])))
         return [ids[key] for key in records]
 
-    def update(self, model: str, records: Mapping[str, Record]) -> Sequence[int]:
+    def update(self, model: str, records: Mapping[str, Record]) -> Sequence[int | Exception]:
+        answers = []
         for record in records.values():
-            values = {name: value for name, value in record.items() if name != "id"}
-            self._write(model, "write", [[record["id"]], values])
-        return [record["id"] for record in records.values()]
-
-    def last_id(self, model: str) -> int:
-        return next((record["id"] for record in self._search(model, [], ["id"], order="id desc", limit=1)), 0)
-
-    def read(self, model: str, fields: Sequence[str], ids: range) -> Sequence[Record]:
-        found = self._search(model, [["id", ">=", ids.start], ["id", "<", ids.stop]], fields)
+            try:
+                self._write(model, "write", [[record["id"]], {name: record[name] for name in record if name != "id"}])
+                answers.append(record["id"])
+            except RefusedError as refusal:
+                answers.append(refusal)
+        return answers
+
+    def models(self) -> Mapping[str, Collection[str]]:
+        return {model: list(self._call(model, "fields_get", [], attributes=["type"])) for model in EXPORTED_MODELS}
+
+    def id_span(self, model: str, ids: range | None = None) -> range:
+        ends = [self._search(model, self._within(ids), ["id"], order=order, limit=1) for order in ("id", "id desc")]
+        return range(ends[0][0]["id"], ends[1][0]["id"] + 1) if all(ends) else range(0)
+
+    def read(self, model: str, fields: Sequence[str], ids: range, limit: int) -> Sequence[Record]:
+        found = self._search(model, self._within(ids), fields, order="id", limit=limit)
         return [{name: self._plain(name, value) for name, value in record.items()} for record in found]
 
+    @staticmethod
+    def _within(ids: range | None) -> list:
+        return [] if ids is None else [["id", ">=", ids.start], ["id", "<=", ids.stop - 1]]
+
     @staticmethod
     def _plain(name: str, value: Any) -> Any:
         """The application sends false for an empty field, and a link as its id and label."""
@@ -131,16 +143,19 @@ class RehearsalClient:
         self._validate(model, records)
         return [record["id"] for record in records.values()]
 
-    def last_id(self, model: str) -> int:
-        return 0
+    def models(self) -> Mapping[str, Collection[str]]:
+        return {}
+
+    def id_span(self, model: str, ids: range | None = None) -> range:
+        return range(0)
 
-    def read(self, model: str, fields: Sequence[str], ids: range) -> Sequence[Record]:
+    def read(self, model: str, fields: Sequence[str], ids: range, limit: int) -> Sequence[Record]:
         return []
 
     @staticmethod
     def _validate(model: str, records: Mapping[str, Record]) -> None:
         names = (record["name"] or "" for record in records.values() if "name" in record)
-        if model == models.EMPLOYEE and not all(name.strip(" ") for name in names):
+        if model == EMPLOYEE and not all(name.strip(" ") for name in names):
             raise RefusedError("an employee needs a name")
 
     @staticmethod

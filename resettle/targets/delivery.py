@@ -1,6 +1,6 @@
 """Sending records to an outside application from many tasks at once."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Literal, Protocol
@@ -20,23 +20,27 @@ class Client(Protocol):
 
     The two writing methods take records by key and return their remote ids in the same order.
     ``refusal`` is the error that they raise when the application turns down a call because of what is in
-    it. Any other error fails the task, which Spark then runs again. So a record may be sent twice,
-    always under the same key, and ``create`` must not store it twice.
+    it. A method that writes its records one by one returns that error in place of the id instead. Any
+    other error fails the task, which Spark then runs again. So a record may be sent twice, always under
+    the same key, and ``create`` must not store it twice.
     """
 
     refusal: type[Exception]
 
-    def create(self, model: str, records: Mapping[str, Record]) -> Sequence[int]:
+    def create(self, model: str, records: Mapping[str, Record]) -> Sequence[int | Exception]:
         """Store new records."""
 
-    def update(self, model: str, records: Mapping[str, Record]) -> Sequence[int]:
+    def update(self, model: str, records: Mapping[str, Record]) -> Sequence[int | Exception]:
         """Change the records whose remote ids are in the field ``id``."""
 
-    def last_id(self, model: str) -> int:
-        """The highest id of a model's records; 0 if it has none."""
+    def models(self) -> Mapping[str, Collection[str]]:
+        """The models whose records can be read back, with their fields."""
 
-    def read(self, model: str, fields: Sequence[str], ids: range) -> Sequence[Record]:
-        """``id`` and ``fields`` of the records in a range of ids, archived ones included."""
+    def id_span(self, model: str, ids: range | None = None) -> range:
+        """From the lowest to the highest id of a model's records, or of those within a range."""
+
+    def read(self, model: str, fields: Sequence[str], ids: range, limit: int) -> Sequence[Record]:
+        """``id`` and ``fields`` of the first records in a range, by id and archived or not; at most ``limit``."""
 
 
 @dataclass(frozen=True)
@@ -69,8 +73,8 @@ def deliver(
     """Send ``fields`` of each row under its unique ``key``, and add ``remote_id`` or ``error``.
 
     Rows that have a ``reason`` pass through unsent. A refused call is halved until the bad records stand
-    alone, so the good ones still arrive. Fields named in ``payloads`` hold files: they are not shuffled
-    on the way out and do not come back.
+    alone, so the good ones still arrive. Fields named in ``payloads`` hold files, and do not come back.
+    Rows are shuffled to the few senders, so that the joins and encoding before them run at full width.
 
     Sending happens whenever the result is computed. Write it once, and read what was written.
     """
@@ -78,11 +82,7 @@ def deliver(
     record = F.struct(*fields)
     if "reason" in rows.columns:
         record = F.when(F.isnull("reason"), record)
-    outgoing = rows.select(*kept.names, record.alias("_record"))
-    if set(payloads) & set(fields):
-        outgoing = outgoing.coalesce(delivery.connections)
-    else:
-        outgoing = outgoing.repartition(delivery.connections, "key")
+    outgoing = rows.select(*kept.names, record.alias("_record")).repartition(delivery.connections, "key")
     schema = StructType(list(kept)).add("remote_id", "long").add("error", "string")
     return outgoing.mapInArrow(partial(_send_partition, delivery, model, method), schema)
 
@@ -122,10 +122,12 @@ def _cut_into_calls(records: Iterable[tuple[str, Record | None]], delivery: Deli
 def _send_halving(client: Client, method: str, model: str, call: Call) -> dict[str, Receipt]:
     records = dict(call)
     try:
-        ids = getattr(client, method)(model, records)
+        answers = getattr(client, method)(model, records)
     except client.refusal as refusal:
-        if len(call) == 1:
-            return dict.fromkeys(records, (None, str(refusal) or "refused"))
-        half = len(call) // 2
-        return _send_halving(client, method, model, call[:half]) | _send_halving(client, method, model, call[half:])
-    return {key: (remote_id, None) for key, remote_id in zip(records, ids, strict=True)}
+        if half := len(call) // 2:
+            return _send_halving(client, method, model, call[:half]) | _send_halving(client, method, model, call[half:])
+        answers = [refusal]
+    return {
+        key: (None, str(answer) or "refused") if isinstance(answer, Exception) else (answer, None)
+        for key, answer in zip(records, answers, strict=True)
+    }

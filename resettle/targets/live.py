@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from resettle.functions.conversions import to_json_text
 from resettle.operators.numbering import number_within
-from resettle.operators.rules import accepted, reject
+from resettle.operators.rules import accepted, reject, with_reason
 from resettle.store import Step, TableStore
 from resettle.targets import models
 from resettle.targets.changes import Create, Outcome, Update
@@ -42,12 +42,11 @@ class LiveTarget(Target):
     def _update(self, step: Step, change: Update) -> Outcome:
         rows = change.rows.withColumn("key", F.concat_ws("/", F.lit(change.model), "id"))
         answered = self._send(step, change, "update", rows)
-        mirrored = [name for name in change.fields if name not in models.PAYLOAD_FIELDS]
-        return super()._update(step, replace(change, rows=answered, fields=mirrored, add_payload=None))
+        return super()._update(step, replace(change, rows=answered, add_payload=None))
 
     def _send(self, step: Step, change: Create | Update, method: str, rows: DataFrame) -> DataFrame:
         if change.add_payload:
-            rows = change.add_payload(rows)
+            rows = change.add_payload(with_reason(rows))
         if isinstance(change, Update):
             fields = ["id", *change.fields]
         else:
@@ -64,5 +63,6 @@ def _with_keys(rows: DataFrame, change: Create) -> DataFrame:
         if legacy_id in rows.columns:
             return rows.withColumn("key", F.concat_ws("/", model, legacy_id))
     digests = rows.withColumn("key", F.sha2(to_json_text(F.struct(*change.order_by)), 256))
-    copies = number_within(digests, ["key"], [], "_copy")
+    # Copies that an earlier attempt loaded come first, and so keep the keys that they were sent under.
+    copies = number_within(digests, ["key"], [F.isnull("reason")], "_copy")
     return copies.withColumn("key", F.concat_ws("/", model, "key", "_copy")).drop("_copy")

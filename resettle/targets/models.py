@@ -18,6 +18,18 @@ ATTACHMENT = "ir.attachment"
 # The models whose records other records point at, with the legacy table that their ``old_id`` refers to.
 LEGACY_TABLES = {JOB: "hr_job", DEPARTMENT: "hr_department", EMPLOYEE: "hr_employee", CONTRACT: "hr_contract"}
 
+# The models whose records cannot exist without an owner: the link to it, and its model.
+OWNERS = {
+    EMERGENCY_CONTACT: ("contact_id", EMPLOYEE),
+    REFEREE: ("employee_id", EMPLOYEE),
+    DOCUMENT: ("employee_id", EMPLOYEE),
+    ATTACHMENT: ("res_id", CONTRACT),
+}
+
+# An employee's photo, and the table that holds this one field by id, so that other updates need not move it.
+PHOTO = "image_1920"
+PHOTOS = f"{EMPLOYEE}.{PHOTO}"
+
 # The table that holds an export of the target's records, and the models that it covers.
 EXPORT = "target_records"
 EXPORTED_MODELS = (COMPANY, PARTNER, *LEGACY_TABLES)
@@ -45,7 +57,7 @@ FIELDS: Mapping[str, Columns] = {
     PARTNER: _like("res_partner", "id"),
     JOB: {"old_id": "bigint", **_like("hr_job", "id"), "active": "boolean"},
     DEPARTMENT: {"old_id": "bigint", **_like("hr_department", "id")},
-    EMPLOYEE: {"old_id": "bigint", **_like("hr_employee", "id", "write_date"), "image_1920": "string"},
+    EMPLOYEE: {"old_id": "bigint", **_like("hr_employee", "id", "write_date"), PHOTO: "string"},
     CONTRACT: {"old_id": "bigint", **_like("hr_contract", "id"), "contract_approver": "bigint"},
     EMERGENCY_CONTACT: {"contact_id": "bigint", **_like("emergency_contacts", "contacts")},
     REFEREE: {"employee_id": "bigint", **_like("employee_references", "empl_id")},
@@ -54,7 +66,7 @@ FIELDS: Mapping[str, Columns] = {
 }
 
 # The fields that hold encoded files.
-PAYLOAD_FIELDS = ("image_1920", "document", "datas")
+PAYLOAD_FIELDS = (PHOTO, "document", "datas")
 
 _RECORD_COLUMNS = {name: kind for name, kind in TABLES["target_records"].items() if name != "model"}
 _FILE_COLUMNS = {"attachment_id": "bigint", "file_size": "bigint"}
@@ -66,6 +78,7 @@ EXPORTED_EMPLOYEE_FIELDS = {"email": "work_email", "phone": "work_phone"}
 def stored_columns(model: str) -> Columns:
     """The columns of a model's table: its id and fields, and whatever else is known about its records."""
     columns = {"id": "bigint", **FIELDS[model]}
+    columns.pop(PHOTO, None)
     if model in (DOCUMENT, ATTACHMENT):
         columns |= _FILE_COLUMNS
     if model in EXPORTED_MODELS:

@@ -1,6 +1,6 @@
 """Reading a running application's records, so that jobs can join against them."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -8,45 +8,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from resettle.operators.shaping import conform, set_constants
+from resettle.operators.shaping import conform
+from resettle.runtime import local_rows, materialize_counting
 from resettle.sources.schemas import TABLES, ddl
 from resettle.store import TableStore
 from resettle.targets.delivery import Client, Delivery, Record
 from resettle.targets.live import LiveTarget
-from resettle.targets.models import EMPLOYEE, EXPORT, EXPORTED_EMPLOYEE_FIELDS, EXPORTED_MODELS, FIELDS
+from resettle.targets.models import EMPLOYEE, EXPORT, EXPORTED_EMPLOYEE_FIELDS
+
+# A task reads this many pages of a range of ids, and hands back what is left in that many pieces.
+_PAGES_PER_RANGE = 4
+_PIECES = 16
 
 
 def read_back(store: TableStore, delivery: Delivery) -> DataFrame:
-    """Store and return the application's export: keys, names and links of its records as they are now.
+    """Store and return the application's export: keys, names and links of all its records, archived or not.
 
-    The id range of each model is cut into pages, which tasks fetch side by side. The export takes the
-    place of whatever ``store`` knew about those models.
+    Tasks page through ranges of ids side by side. A range first shrinks to the ids that exist, and is cut
+    up for the next round if it proves long. So the calls follow the number of records, however the ids
+    are spread. Only once every page has arrived does the export take the place of what ``store`` knew.
     """
-    client = delivery.connect()
-    pages = (
-        set_constants(store.spark.range(1, client.last_id(model) + 1, delivery.max_records), model=model)
-        for model in EXPORTED_MODELS
-    )
-    as_sent = StructType.fromDDL(ddl({**TABLES[EXPORT], "create_date": "string"}))
-    fetch = partial(_fetch_pages, delivery, to_arrow_schema(as_sent))
-    records = reduce(DataFrame.union, pages).repartition(delivery.connections).mapInArrow(fetch, as_sent)
-    target = LiveTarget(store, conform(records, TABLES[EXPORT]), delivery)
+    spark = store.spark
+    fields = {model: _export_fields(model, own) for model, own in delivery.connect().models().items()}
+    # A row is a record or, if it has ``last``, the range from ``id`` to there that is still to be read.
+    as_sent = StructType.fromDDL(ddl({**TABLES[EXPORT], "create_date": "string", "last": "bigint"}))
+    fetch = partial(_fetch_ranges, delivery, fields, to_arrow_schema(as_sent))
+
+    ranges, rounds = local_rows(spark, [(model, None, None) for model in fields], "model string, id long, last long"), []
+    while True:
+        fetched = ranges.repartition(delivery.connections).mapInArrow(fetch, as_sent)
+        fetched, counts = materialize_counting(fetched, "pages", ranges="last IS NOT NULL")
+        rounds.append(fetched.where("last IS NULL"))
+        if not counts["ranges"]:
+            break
+        ranges = fetched.where("last IS NOT NULL").select("model", "id", "last")
+
+    target = LiveTarget(store, conform(reduce(DataFrame.union, rounds), TABLES[EXPORT]), delivery)
     with target.step("read_back") as step:
         return target.replace_records(step, target.export)
 
 
-def _fetch_pages(delivery: Delivery, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _export_fields(model: str, own: Collection[str]) -> dict[str, str]:
+    """The field of the model behind each column of the export that it can fill."""
+    fields = {column: column for column in TABLES[EXPORT] if column in own and column not in ("id", "model")}
+    renamed = EXPORTED_EMPLOYEE_FIELDS if model == EMPLOYEE else {}
+    return fields | {column: field for column, field in renamed.items() if field in own}
+
+
+def _fetch_ranges(
+    delivery: Delivery, fields: Mapping[str, Mapping[str, str]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     client = None
     for batch in batches:
-        for page in batch.to_pylist():
-            client = client or delivery.connect()
-            ids = range(page["id"], page["id"] + delivery.max_records)
-            yield pa.RecordBatch.from_pylist(_fetch_page(client, page["model"], ids), schema)
+        for wanted in batch.to_pylist():
+            client, model = client or delivery.connect(), wanted["model"]
+            ids = client.id_span(model, None if wanted["last"] is None else range(wanted["id"], wanted["last"] + 1))
+            for rows in _fetch_range(client, model, fields[model], ids, delivery.max_records):
+                yield pa.RecordBatch.from_pylist([row | {"model": model} for row in rows], schema)
 
 
-def _fetch_page(client: Client, model: str, ids: range) -> list[Record]:
-    renamed = EXPORTED_EMPLOYEE_FIELDS if model == EMPLOYEE else {}
-    fields = {column: renamed.get(column, column) for column in TABLES[EXPORT]}
-    wanted = [field for field in fields.values() if field in FIELDS[model]]
-    records = client.read(model, [*wanted, "create_date"], ids)
-    return [{column: record.get(field) for column, field in fields.items()} | {"model": model} for record in records]
+def _fetch_range(client: Client, model: str, fields: Mapping[str, str], ids: range, limit: int) -> Iterator[list[Record]]:
+    """Some pages of records, and then the pieces of what is left. A short page need not be the last."""
+    for _ in range(_PAGES_PER_RANGE):
+        page = client.read(model, list(fields.values()), ids, limit) if ids else []
+        if not page:
+            return
+        yield [{"id": record["id"]} | {column: record[field] for column, field in fields.items()} for record in page]
+        ids = range(page[-1]["id"] + 1, ids.stop)
+    if ids:
+        width = -((ids.start - ids.stop) // _PIECES)
+        yield [{"id": start, "last": min(start + width, ids.stop) - 1} for start in range(ids.start, ids.stop, width)]

@@ -1,25 +1,26 @@
 """A target kept as one table per model, which hands out ids itself."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.errors import MigrationError
 from resettle.functions.predicates import is_active
+from resettle.operators.joins import lookup
 from resettle.operators.keys import build_crosswalk
 from resettle.operators.numbering import number_rows
-from resettle.operators.rules import accepted, take_until_failure, with_reason
+from resettle.operators.rules import accepted, all_or_nothing, take_until_failure, with_reason
 from resettle.operators.shaping import conform, set_constants
 from resettle.operators.updates import update_by_key
-from resettle.runtime import local_rows
+from resettle.runtime import local_rows, materialize, side_by_side
 from resettle.settings import Settings
-from resettle.sources.schemas import TABLES
+from resettle.sources.schemas import TABLES, ddl
 from resettle.store import Step, TableStore
 from resettle.targets import models
 from resettle.targets.changes import Create, Outcome, Update
@@ -27,6 +28,9 @@ from resettle.targets.ledger import NOTES, Tally, account_for
 
 log = logging.getLogger(__name__)
 
+# Each photo that was tried, with its attachment. Those with a reason have no image.
+_PHOTO_COLUMNS = {"id": "bigint", "source_key": "bigint", "reason": "string", models.PHOTO: "string"}
+
 
 class Target:
     """The target's records: an export of what it held at the start, and the tables written since."""
@@ -36,12 +40,16 @@ class Target:
     # The reasons that the target itself may give a row.
     refusals: tuple[str, ...] = ()
 
+    # Whether a change has no effect until its step is committed, so that it may be started early.
+    defers_changes = True
+
     def __init__(self, store: TableStore, export: DataFrame):
         self.store = store
         self.export = export
+        self._crosswalks: dict[str, DataFrame] = {}
 
     def read(self, model: str) -> DataFrame:
-        """All records of a model, archived or not."""
+        """All records of a model, archived or not. Employees come without their :meth:`photos`."""
         columns = models.stored_columns(model)
         if model in self.store.tables():
             return conform(self.store.read(model), columns)
@@ -50,14 +58,31 @@ class Target:
             exported = exported.withColumnsRenamed(models.EXPORTED_EMPLOYEE_FIELDS)
         return conform(exported, columns)
 
+    def photos(self) -> DataFrame:
+        """The ``id`` of each employee who was given a photo, its attachment as ``source_key``, and the image."""
+        return accepted(self.store.read(models.PHOTOS, ddl(_PHOTO_COLUMNS)))
+
     def crosswalk(self, model: str) -> DataFrame:
         """``(old_id, new_id)`` for a model. Lookups find archived records, except archived jobs."""
+        if model in self._crosswalks:
+            return self._crosswalks[model]
         records = self.read(model)
         return build_crosswalk(records.where(is_active()) if model == models.JOB else records)
 
+    @contextmanager
+    def sharing_crosswalk(self, model: str) -> Iterator[None]:
+        """Compute a model's crosswalk just once for a block that creates none of its records."""
+        self._crosswalks[model] = materialize(self.crosswalk(model), "crosswalk")
+        try:
+            yield
+        finally:
+            del self._crosswalks[model]
+
     def last_id(self, model: str) -> int:
-        """The highest id that a model has given out; 0 if it has no records."""
-        return self.read(model).agg(F.max("id")).first()[0] or 0
+        """The highest id that a model has given out, even to a record since removed; 0 if there is none."""
+        has_records = model in models.EXPORTED_MODELS or model in self.store.tables()
+        present = self.read(model).agg(F.max("id")).first()[0] if has_records else None
+        return max({present, self.store.last_fact(f"highest_id/{model}")} - {None}, default=0)
 
     def records(self) -> DataFrame:
         """The present records of all exported models as one table with a ``model`` column."""
@@ -86,14 +111,12 @@ class Target:
 
     def apply(self, flow: str, change: Create | Update) -> Outcome:
         """Carry out a change as one step: its table, its rejects and its counts are stored together."""
-        with self.step(flow) as step:
-            outcome = self._create(step, change) if isinstance(change, Create) else self._update(step, change)
-            tally = account_for(step, outcome.ledger)
-            stopped = isinstance(change, Create) and any(reason in tally.left_out for reason in change.fatal)
-            step.facts.update(tally=asdict(tally), complete=not stopped)
-        level = logging.WARNING if stopped or tally.warnings else logging.INFO
-        log.log(level, "%s is %s: %s", flow, "incomplete" if stopped else "complete", tally.measures())
-        return outcome
+        return self._commit(*self._prepare(flow, lambda: change))
+
+    def apply_together(self, changes: Mapping[str, Callable[[], Create | Update]]) -> dict[str, Outcome]:
+        """Build and write independent changes side by side. They take effect in order, up to the first that fails."""
+        prepared = side_by_side(self.store.spark, (partial(self._prepare, *named) for named in changes.items()))
+        return {flow: self._commit(*future.result()) for flow, future in zip(changes, prepared)}
 
     def check_destination(self) -> None:
         """Raise if the folder was used for another destination, whose ids and finished stages mean nothing here."""
@@ -103,10 +126,9 @@ class Target:
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
         """A step of the store that changes records."""
-        self.check_destination()
-        with self.store.step(name) as step:
-            step.facts["destination"] = self.destination
-            yield step
+        step = self._begin(name)
+        yield step
+        step.commit()
 
     def replace_records(self, step: Step, records: DataFrame) -> DataFrame:
         """Store a new version of :meth:`records`, in place of the separate tables of its models."""
@@ -114,33 +136,83 @@ class Target:
             step.retire(model)
         return step.replace(models.EXPORT, records)
 
+    def remove(self, step: Step, table: str, keys: DataFrame, archive: str) -> DataFrame:
+        """Move the records or photos that match the one distinct column of ``keys`` to ``<archive>/<table>``.
+
+        Returns them as stored there.
+        """
+        rows = self.photos() if table == models.PHOTOS else self.read(table)
+        removed = step.append(f"{archive}/{table}", lookup(rows, keys, keys.columns, "left_semi"))
+        if (highest := removed.agg(F.max("id")).first()[0]) is not None:
+            self.reserve_ids(step, table, highest)
+            step.replace(table, lookup(rows, keys, keys.columns, "left_anti").select(*rows.columns))
+        return removed
+
+    def reserve_ids(self, step: Step, model: str, highest: int) -> None:
+        """Note that records up to this id are being removed, so that no later record gets the id of one."""
+        fact = f"highest_id/{model}"
+        step.facts[fact] = max({highest, self.store.last_fact(fact)} - {None})
+
+    def _begin(self, name: str) -> Step:
+        self.check_destination()
+        step = Step(self.store, name)
+        step.facts["destination"] = self.destination
+        return step
+
+    def _prepare(self, flow: str, build: Callable[[], Create | Update]) -> tuple[Step, Outcome]:
+        step, change = self._begin(flow), build()
+        if change.whole:
+            change = replace(change, rows=all_or_nothing(change.rows, set(change.fatal) - set(self.refusals)))
+        outcome = self._create(step, change) if isinstance(change, Create) else self._update(step, change)
+        tally = account_for(step, outcome.ledger)
+        step.facts.update(tally=asdict(tally), complete=tally.left_out.keys().isdisjoint(change.fatal))
+        return step, outcome
+
+    def _commit(self, step: Step, outcome: Outcome) -> Outcome:
+        step.commit()
+        tally, complete = self.tally(step.name), self.is_complete(step.name)
+        level = logging.INFO if complete and not tally.warnings else logging.WARNING
+        log.log(level, "%s is %s: %s", step.name, "complete" if complete else "incomplete", tally.measures())
+        return outcome
+
     def _create(self, step: Step, change: Create) -> Outcome:
         new_id = F.expr(f"if(reason IS NULL, position + {self.last_id(change.model)}, NULL)")
         ledger = self._line_up(change.narrow_rows(), change).withColumn("id", new_id)
         return Outcome(self._insert(step, change.model, change.completed(accepted(ledger))), ledger)
 
     def _update(self, step: Step, change: Update) -> Outcome:
+        if list(change.fields) == [models.PHOTO]:
+            return self._set_photos(step, change)
         notes = [name for name in NOTES if name in change.rows.columns]
-        updated = update_by_key(self.read(change.model), change.rows, change.fields, notes, change.add_payload)
+        updated = update_by_key(self.read(change.model), change.rows, change.fields, notes)
         records = step.replace(change.model, updated)
         ledger = records.where("last_patch IS NOT NULL").select("last_patch.*")
         if change.unmatched is not None:
             ledger = ledger.unionByName(change.unmatched, allowMissingColumns=True)
         return Outcome(records, ledger)
 
+    def _set_photos(self, step: Step, change: Update) -> Outcome:
+        rows = with_reason(change.rows)
+        rows = conform(change.add_payload(rows) if change.add_payload else rows, _PHOTO_COLUMNS)
+        image = F.when(F.isnull("reason"), F.col(models.PHOTO))
+        tried = step.append(models.PHOTOS, rows.withColumn(models.PHOTO, image))
+        if models.PHOTOS in self.store.tables() and not self.photos().join(accepted(tried), "id", "left_semi").isEmpty():
+            step.replace(models.PHOTOS, self.photos().join(accepted(tried), "id", "left_anti"))
+        return Outcome(tried, tried.drop(models.PHOTO))
+
     def _line_up(self, rows: DataFrame, change: Create) -> DataFrame:
         """Give each row its ``position`` in the load. Rows that are merely left out come last."""
         left_out = F.isnotnull("reason") & ~F.col("reason").isin(*change.fatal)
         numbered = number_rows(with_reason(rows), [left_out, *change.order_by])
-        return take_until_failure(numbered, change.fatal) if change.fatal else numbered
+        return take_until_failure(numbered, change.fatal) if change.fatal and not change.whole else numbered
 
     def _insert(self, step: Step, model: str, rows: DataFrame) -> DataFrame:
         """Add rows to a model's table and return them as stored. The first write takes the export along."""
-        moment = now()
-        created = as_new_records(rows, model, moment)
-        if model in self.store.tables() or model not in models.EXPORTED_MODELS:
-            return step.append(model, created)
-        return step.append(model, self.read(model).union(created)).where(F.col("create_date") == moment)
+        parts = [as_new_records(rows, model, now())]
+        if model in models.EXPORTED_MODELS and model not in self.store.tables():
+            parts.append(self.read(model))
+        writes = side_by_side(self.store.spark, (partial(step.append, model, part) for part in parts))
+        return [write.result() for write in writes][0]
 
     def _exported(self) -> DataFrame:
         if models.EXPORT not in self.store.tables():

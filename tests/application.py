@@ -9,16 +9,17 @@ from functools import partial
 
 from resettle.targets.clients import XmlRpcClient, XmlRpcLogin
 from resettle.targets.delivery import Delivery
+from resettle.targets.models import FIELDS
 
 # These credentials are made up for the tests.
 LOGIN = XmlRpcLogin("http://application.invalid", "test", "tester", "not-a-password")
 
 BUILT_IN = {"res.company": [1], "res.partner": [1], "hr.department": [1, 2], "hr.employee": [1]}
-COMPARISONS = {"in": lambda value, values: value in values, ">=": operator.ge, "<": operator.lt}
+COMPARISONS = {"in": lambda value, values: value in values, ">=": operator.ge, "<=": operator.le}
 
 
 class Application(xmlrpc.client.Transport):
-    """Hands out ids in steps of three, and refuses whole calls that hold a nameless employee."""
+    """Hands out ids in steps of three, and refuses whole calls that hold a nameless employee or the name "Bad"."""
 
     def __init__(self, path):
         super().__init__()
@@ -26,6 +27,7 @@ class Application(xmlrpc.client.Transport):
         with self._transaction() as database:
             database.execute("CREATE TABLE records (model, id, fields, PRIMARY KEY (model, id))")
             database.execute("CREATE TABLE calls (size)")
+            database.execute("CREATE TABLE writes (model, id)")
             for model, ids in BUILT_IN.items():
                 database.executemany("INSERT INTO records VALUES (?, ?, '{}')", [(model, key) for key in ids])
 
@@ -40,6 +42,10 @@ class Application(xmlrpc.client.Transport):
         with self._transaction() as database:
             return [size for (size,) in database.execute("SELECT size FROM calls")]
 
+    def writes(self):
+        with self._transaction() as database:
+            return sorted(database.execute("SELECT model, id FROM writes"))
+
     def request(self, host, handler, request_body, verbose=False):
         arguments, name = xmlrpc.client.loads(request_body)
         if name == "authenticate":
@@ -62,6 +68,8 @@ class Application(xmlrpc.client.Transport):
     def _create(self, database, model, records):
         if model == "hr.employee" and not all((record["name"] or "").strip(" ") for record in records):
             raise xmlrpc.client.Fault(1, "The name is required")
+        if any(record.get("name") == "Bad" for record in records):
+            raise xmlrpc.client.Fault(1, "The name is not allowed")
         [(last,)] = database.execute("SELECT coalesce(max(id), 0) FROM records WHERE model = ?", [model])
         rows = [(model, last + 3 * n, json.dumps(record)) for n, record in enumerate(records, 1)]
         database.executemany("INSERT INTO records VALUES (?, ?, ?)", rows)
@@ -69,11 +77,17 @@ class Application(xmlrpc.client.Transport):
         return [key for _, key, _ in rows]
 
     def _write(self, database, model, ids, values):
+        if values.get("name") == "Bad":
+            raise xmlrpc.client.Fault(1, "The name is not allowed")
+        database.execute("INSERT INTO writes VALUES (?, ?)", [model, *ids])
         where, key = "WHERE model = ? AND id = ?", [model, *ids]
         [(fields,)] = database.execute(f"SELECT fields FROM records {where}", key)
         database.execute(f"UPDATE records SET fields = ? {where}", [json.dumps(json.loads(fields) | values), *key])
         return True
 
+    def _fields_get(self, database, model, attributes):
+        return dict.fromkeys([*FIELDS[model], "id", "create_date"], {})
+
     def _search_read(self, database, model, conditions, fields, context, order="id", limit=None):
         def as_sent(name, value):
             is_link = name.endswith("_id") and name != "old_id"

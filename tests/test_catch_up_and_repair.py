@@ -104,6 +104,6 @@ def test_a_roll_back_keeps_what_it_removes_and_clears_every_kind_of_link(spark,
     folder = tables(hr_employee=[{"id": 2, "company_id": 1, "job_id": 4}], target_records=[late_job])
     assert stages.migrate_employees(spark, folder, tmp_path).first().job_id == 40
     remaining = repair.roll_back_load(spark, folder, tmp_path, since="9000-01-01")
-    assert tuples(remaining, "model", "n_cleared") == [(EMPLOYEE, 1)]
+    assert tuples(remaining, "model", "n_cleared") == [(EMPLOYEE, 0)]
     assert records(spark, folder, tmp_path).first().job_id is None
     assert tuples(TableStore(spark, tmp_path).read("rolled_back_records"), *late_job) == [tuple(late_job.values())]

@@ -84,6 +84,9 @@ def test_a_wrong_source_folder_is_named(tmp_path, capsys):
         (["audit_filestore", "--set", "speed=9"], "no number or text called speed"),
         (["plan_upload_batches", "--set", "batch_size=large"], "--set batch_size"),
         (["migrate_company", "--config", "nowhere.toml"], "cannot read nowhere.toml"),
+        (["migrate_to_live_target"], "or --rehearse"),
+        (["migrate_jobs", "--rehearse"], "takes no --rehearse"),
+        (["withdraw_employees"], "say which employees"),
         (["migrate_company"], "no legacy company with id 1"),
     ],
 )

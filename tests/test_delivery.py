@@ -19,7 +19,7 @@ from resettle.sources.schemas import DATABASE_TABLES
 from resettle.sources.tables import open_source
 from resettle.store import TableStore
 from resettle.targets.clients import XmlRpcClient
-from resettle.targets.delivery import Delivery
+from resettle.targets.delivery import Delivery, deliver
 from resettle.targets.models import (
     ATTACHMENT,
     COMPANY,
@@ -34,7 +34,7 @@ from resettle.targets.models import (
 from resettle.targets.readback import read_back
 from tests.application import LOGIN, Application
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, rows_of, tuples, unpack_files
+from tests.support import assert_matches_sql, physical_plan, rows_of, tuples, unpack_files
 
 BAD_NAMES = {10: None, 11: "", 700: "   "}
 
@@ -116,6 +116,39 @@ def test_a_refusal_can_stop_the_run_until_the_record_is_mended(spark, tables, ap
     assert ann["coach_id"] == bob["id"]
 
 
+def test_no_employee_is_sent_after_a_refused_department(spark, tables, application, tmp_path):
+    folder = tables(
+        hr_department=rows_of("id name", (5, "Bad"), (6, "Good")),
+        hr_employee=[{"id": 2, "name": "Ann", "company_id": 1, "department_id": 5}],
+    )
+    with pytest.raises(LoadStoppedError, match="migrate_departments"):
+        migrate_to_live_target(spark, folder, tmp_path / "target", DEFAULTS, WORKFORCE, application.delivery())
+    assert len(application.records(EMPLOYEE)) == 1
+
+
+def test_a_refused_update_makes_no_other_one_go_twice(spark, application):
+    ids = application.delivery().connect().create(JOB, {f"job {n}": {"name": "Old"} for n in range(6)})
+    rows = [(str(key), key, "Bad" if key == ids[3] else "New") for key in ids]
+    patch = spark.createDataFrame(rows, "key string, id long, name string")
+    receipts = tuples(deliver(patch, JOB, "update", ["id", "name"], application.delivery(connections=1)), "id", "error")
+    assert [key for key, error in receipts if error] == [ids[3]]
+    assert application.writes() == [(JOB, key) for key in ids if key != ids[3]]
+
+
+def test_few_senders_do_not_narrow_the_work_on_files(spark, application):
+    rows = spark.range(9).selectExpr("string(id) AS key", "base64(string(id)) AS datas")
+    plan = physical_plan(deliver(rows, ATTACHMENT, "create", ["datas"], application.delivery(), ["datas"]), "simple")
+    assert "Coalesce" not in plan and plan.index("Exchange") < plan.lower().index("base64")
+
+
+def test_reading_back_finds_every_record_once_in_many_rounds(spark, application, tmp_path):
+    records = {f"job {n}": {"old_id": n, "name": "" if n else None, "active": n % 2 == 0} for n in range(150)}
+    ids = application.delivery().connect().create(JOB, records)
+    export = read_back(TableStore(spark, tmp_path / "target"), application.delivery(max_records=2))
+    found = tuples(export.where(f"model = '{JOB}'"), "id", "old_id", "name", "active")
+    assert found == [(key, *record.values()) for key, record in zip(ids, records.values())]
+
+
 @pytest.mark.parametrize(("scheme", "kind"), [("http", HTTPConnection), ("HTTPS", HTTPSConnection)])
 def test_connections_have_a_timeout_and_follow_the_scheme(scheme, kind):
     login = replace(LOGIN, url=f"{scheme}://application.invalid", timeout=5)

@@ -11,11 +11,11 @@ from resettle.catalog import sql_for
 from resettle.errors import LoadStoppedError, MigrationError, SchemaError
 from resettle.flows.reasons import NAME_REQUIRED
 from resettle.plans.companies import migrate_every_company
-from resettle.plans.fresh import WORKFORCE, migrate_employees_until_failure, restart_migration
+from resettle.plans.fresh import WORKFORCE, migrate_employees_until_failure, restart_migration, stop_on_refused_setup
 from resettle.plans.migration import Migration, migrate_all, migration_report
 from resettle.settings import Settings
 from resettle.store import TableStore
-from resettle.targets.models import DEPARTMENT, EMPLOYEE, FIELDS
+from resettle.targets.models import DEPARTMENT, EMPLOYEE, FIELDS, JOB
 from tests.support import assert_matches_sql, bag, rows_of, tuples, unpack_files
 
 
@@ -134,6 +134,27 @@ class TestRefusedEmployees:
         assert self.loaded(spark, tmp_path) == [(2, "A"), (3, "B"), (4, "D")]
 
 
+def test_a_refused_department_voids_its_stage_and_ends_the_run(spark, tables, tmp_path):
+    folder = tables(
+        res_company=[{"id": 1, "name": " "}],
+        res_partner=[{"id": 1, "name": "Firm"}],
+        hr_job=rows_of("id name company_id", (1, "Clerk", 1), (2, None, 2)),
+        hr_department=rows_of("id name", (5, "Sales"), (7, ""), (6, None)),
+        hr_employee=[{"id": 2, "company_id": 1}],
+    )
+    outcome = list(map(tuple, stop_on_refused_setup(spark, folder, tmp_path).collect()))
+    assert outcome[:4] == [
+        ("migrate_company", "passed_over", 0, 1, 1),
+        ("migrate_company_partner", "done", 1, 0, None),
+        ("migrate_jobs", "done", 1, 0, None),
+        ("migrate_departments", "failed", 0, 2, 6),
+    ]
+    assert [row[1:] for row in outcome[4:]] == [("not_tried", 0, 0, None)] * 9
+    target = Migration.under_way(spark, folder, tmp_path).target
+    assert tuples(target.records().where("old_id IS NOT NULL"), "model", "old_id") == [(JOB, 1)]
+    assert not target.is_complete("migrate_departments") and not (tmp_path / EMPLOYEE).exists()
+
+
 def test_without_companies_nobody_is_migrated(spark, tables):
     folder = tables(hr_department=[{"id": 5}], hr_employee=[{"id": 8, "company_id": 1}])
     assert migrate_every_company(spark, folder).isEmpty()

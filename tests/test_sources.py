@@ -1,5 +1,6 @@
 import random
 import uuid
+from contextlib import nullcontext
 from datetime import date, datetime
 from itertools import count, product
 
@@ -8,8 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
 
-from resettle.errors import MigrationError, SchemaError
-from resettle.plans.stages import migrate_contracts
+from resettle.audits.files import audit_filestore
+from resettle.errors import MigrationError, SchemaError, UnfitAmountError
+from resettle.exports.payloads import export_payloads
+from resettle.plans import stages
+from resettle.previews.fields import birthplaces
 from resettle.sources.database import Database, extract_in_scope, scan_table
 from resettle.sources.dump import load_dump
 from resettle.sources.filestore import FolderFiles, PackedFiles, scan_filestore
@@ -47,7 +51,23 @@ class TestDeclaredSchemas:
         folder = tables(target_records=[{"model": "hr.employee", "id": 5, "old_id": 2}])
         contracts = arrow_table("hr_contract", [{"id": 1, "company_id": 1, "employee_id": 2}])
         pq.write_table(contracts.drop_columns("wage").append_column("wage", [[2.5]]), f"{folder}/hr_contract.parquet")
-        assert migrate_contracts(spark, folder).first().wage == 2
+        assert stages.migrate_contracts(spark, folder).first().wage == 2
+
+    @pytest.mark.parametrize("allowance", ["-12", "2147483648", "plenty"])
+    def test_flags_and_integer_texts_serve_as_amounts(self, spark, tables, allowance):
+        folder = tables(target_records=[{"model": "hr.employee", "id": 5, "old_id": 2}])
+        contracts = arrow_table("hr_contract", [{"id": 1, "company_id": 1, "employee_id": 2}])
+        amounts = {"transportation": True, "second_shift": False, "site_lunch_allowance": allowance}
+        for name, value in amounts.items():
+            contracts = contracts.drop_columns(name).append_column(name, [[value]])
+        pq.write_table(contracts, f"{folder}/hr_contract.parquet")
+        with nullcontext() if allowance == "-12" else pytest.raises(UnfitAmountError):
+            assert tuples(stages.migrate_contracts(spark, folder), *amounts) == [(1, 0, -12)]
+
+    def test_a_place_of_birth_of_another_type_becomes_text(self, spark, tables):
+        folder, employees = tables(), arrow_table("hr_employee", [{"id": 2}]).drop_columns("place_of_birth")
+        pq.write_table(employees.append_column("place_of_birth", [[date(1990, 2, 3)]]), f"{folder}/hr_employee.parquet")
+        assert tuples(birthplaces(spark, folder)) == [(2, "1990-02-03")]
 
 
 class TestDatabase:
@@ -185,6 +205,46 @@ class TestFileStore:
             assert bag(getattr(folder, method)(rows).toArrow()) == bag(getattr(packed, method)(rows).toArrow())
         assert bag(folder.read_all().toArrow()) == bag(packed.read_all().toArrow())
 
+    @pytest.mark.parametrize(
+        "job",
+        [
+            stages.migrate_employee_photos,
+            stages.migrate_employee_documents,
+            stages.migrate_contract_attachments,
+            export_payloads,
+            audit_filestore,
+        ],
+    )
+    def test_names_of_any_shape_are_read_from_a_folder_as_from_a_table(self, spark, tables, tmp_path, job):
+        names = dict(enumerate(["ab/ok", "ab/cd/deep", "top", "ab/with space", "é/ü"], 2))
+        kinds = [("hr.employee", "image_1920"), ("employee.document", "name"), ("hr.contract", None)]
+        attachments = [(n, *kind, *named) for n, (kind, named) in enumerate(product(kinds, names.items()))]
+        folder = tables(
+            hr_employee=[{"id": n, "company_id": 1} for n in names],
+            hr_contract=[{"id": n, "company_id": 1} for n in names],
+            employee_document=[{"id": n, "emp_id": n} for n in names],
+            ir_attachment=rows_of("id res_model res_field res_id store_fname", *attachments),
+            filestore=[{"store_fname": name, "content": name.encode()} for name in names.values()],
+            target_records=[{"model": m, "id": n, "old_id": n} for m in ("hr.employee", "hr.contract") for n in names],
+        )
+        root = unpack_files(folder, tmp_path / "files")
+        (tmp_path / "files" / "ab" / "way out").symlink_to(tmp_path)
+        from_folder = tuples(job(spark, open_source(spark, folder, root)))
+        assert len(from_folder) == len(names) and from_folder == tuples(job(spark, folder))
+
+    def test_a_file_that_may_not_be_read_is_not_called_missing(self, spark, tables, tmp_path):
+        class Forbidding:
+            def open_input_file(self, path):
+                raise PermissionError(path)
+
+        attachment = {"id": 1, "res_model": "hr.contract", "res_id": 2, "store_fname": "ab/locked"}
+        source = open_source(spark, tables(hr_contract=[{"id": 2, "company_id": 1}], ir_attachment=[attachment]))
+        files = FolderFiles(spark, str(tmp_path))
+        files._filesystem, source.files = Forbidding(), lambda: files
+        stages.migrate_contract_attachments(spark, source, tmp_path / "target")
+        rejects = TableStore(spark, tmp_path / "target").read("rejects/migrate_contract_attachments")
+        assert tuples(rejects, "reason") == [("file_unreadable",)]
+
     @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
     def test_the_copies_of_a_shared_file_are_made_by_many_tasks(self, spark, settings):
         files = PackedFiles(spark.range(900).selectExpr("string(id) AS store_fname", "binary('x') AS content"))

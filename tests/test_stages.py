@@ -89,8 +89,11 @@ def test_only_the_first_photo_is_tried_and_other_fields_stay(spark, tables, tmp_
     outcomes = tuples(stages.migrate_employee_photos(spark, folder, tmp_path), "id", "outcome")
     assert outcomes == [(12, "file_missing"), (13, "empty_file"), (14, "set"), (15, "no_photo")]
     target = stored(spark, folder, tmp_path)
-    assert tuples(target.read(EMPLOYEE), "image_1920", "work_email") == [(None, "kept")] * 3 + [("aGVsbG8=", "kept")]
+    assert tuples(target.read(EMPLOYEE), "work_email") == [("kept",)] * 4
+    assert tuples(target.photos(), "id", "image_1920") == [(14, "aGVsbG8=")]
     assert tuples(target.rejects(), "source_key", "reason") == [(1, "file_missing"), (3, "empty_file")]
+    stages.migrate_employee_photos(spark, folder, tmp_path)
+    assert tuples(stored(spark, folder, tmp_path).photos(), "id", "image_1920") == [(14, "aGVsbG8=")]
 
 
 @pytest.fixture
