@@ -1,13 +1,14 @@
 """What the operators do with a table of documents: key it, cut it into blocks, and join findings back to it."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resettle.runtime import materialize, materialize_counting
+from resettle.runtime import materialize, materialize_counting, short_lived_scratch
 
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 BLOCK_BYTES = 8 << 20
@@ -77,6 +78,14 @@ def settle_counting(rows: DataFrame, label: str, condition: str = "true") -> tup
     return stored, counts["n"]
 
 
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block whose scratch tables are removed when it ends. The function given settles a result that outlasts it."""
+    outside = copy_context()
+    with short_lived_scratch(spark):
+        yield lambda result: outside.run(settle, result, label)
+
+
 @contextmanager
 def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each write in this block, rather than at some later garbage collection."""

@@ -1,8 +1,9 @@
 """Finding documents with the same text, through an extendible-hash index that can outlast the run."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from resettle.llm.corpus import DOCUMENT_KEY, keyed, retain
+from resettle.llm.corpus import DOCUMENT_KEY, keyed, retain, workspace
 from resettle.llm.hash_index import HashIndex
 from resettle.llm.text import fold_case, or_empty
 
@@ -25,5 +26,7 @@ def group_exact_copies(docs: DataFrame, index: HashIndex | None = None) -> DataF
 
 def drop_exact_copies(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
     """The rows of ``docs``, with all their columns as they are, that ``group_exact_copies`` keeps; one of any tie."""
-    kept = group_exact_copies(docs, index).where("kept")
-    return retain(docs, kept.groupBy("text_sha256", "doc_id").min("text_hash").toDF("text_sha256", *DOCUMENT_KEY))
+    with workspace(docs.sparkSession, "kept-documents") as keep:
+        winners = group_exact_copies(docs, index).where("kept").groupBy("text_sha256", "doc_id")
+        kept = keep(winners.agg(F.min("text_hash").alias("text_hash")).select(*DOCUMENT_KEY))
+    return retain(docs, kept)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resettle.llm.corpus import BLOCK_BYTES, DOCUMENT_KEY, keyed, retain, settle, settle_counting
+from resettle.llm.corpus import BLOCK_BYTES, DOCUMENT_KEY, keyed, retain, settle, settle_counting, workspace
 from resettle.llm.incidence import incidence_rows, overlaps
 from resettle.operators.components import connected_components
 from resettle.operators.joins import lookup
@@ -75,7 +75,9 @@ def group_near_copies(
 
 def drop_near_copies(docs: DataFrame, n_words: int = 5, percent: int = 75) -> DataFrame:
     """One row of ``docs``, with all its columns as they are, for each group that ``group_near_copies`` finds."""
-    return retain(docs, group_near_copies(docs, n_words, percent).where("kept"))
+    with workspace(docs.sparkSession, "kept-documents") as keep:
+        kept = keep(group_near_copies(docs, n_words, percent).where("kept").select(*DOCUMENT_KEY))
+    return retain(docs, kept)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from resettle.llm.arrays import as_lists, from_lists, offsets_of
 from resettle.llm.bloom import RepeatFilter, address
-from resettle.llm.corpus import DOCUMENT_KEY, attach, keyed, settle, settle_counting, spare_name
+from resettle.llm.corpus import DOCUMENT_KEY, attach, keyed, settle, settle_counting, spare_name, workspace
 from resettle.llm.text import byte_strings, chunks, or_empty
 from resettle.operators.joins import lookup
 
@@ -45,15 +45,10 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, broadcast_bytes:
         broadcast_bytes: Up to this size the twice-seen filter is sent to every executor. Beyond it, the
             lines' hashes are joined to the filter instead.
     """
-    texts = keyed(docs, "text").where("doc_id IS NOT NULL")
-    twice, sizes = _twice_seen(texts, min_length)
-    probe = _probe_in_place if 8 * sizes.sum() <= broadcast_bytes else _probe_by_join
-    suspects = settle(probe(texts, twice, sizes, min_length), "suspected-lines")
-
-    holders = suspects.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    later = lookup(suspects, holders.where("first_id < last_id"), "key", "inner").where("doc_id > first_id")
     dropped, lines = spare_name(docs, "dropped"), spare_name(docs, "lines")
-    drops = later.groupBy(*DOCUMENT_KEY).agg(F.flatten(F.collect_set("lines")).alias(dropped))
+    with workspace(docs.sparkSession, "dropped-lines") as keep:
+        later = _later_occurrences(keyed(docs, "text").where("doc_id IS NOT NULL"), min_length, broadcast_bytes)
+        drops = keep(later.groupBy(*DOCUMENT_KEY).agg(F.flatten(F.collect_set("lines")).alias(dropped)))
 
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     rejoined = F.array_join(F.transform(kept, lambda number: F.col(lines)[number]), "\n")
@@ -62,10 +57,19 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, broadcast_bytes:
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
-    marked = attach(docs, settle(drops, "dropped-lines")).withColumn(lines, F.split(or_empty("text"), "\n"))
+    marked = attach(docs, drops).withColumn(lines, F.split(or_empty("text"), "\n"))
     return marked.withColumns(results).drop(dropped, lines)
 
 
+def _later_occurrences(texts: DataFrame, min_length: int, broadcast_bytes: int) -> DataFrame:
+    """The ``lines`` of each document that have a key which a document with a smaller id holds too."""
+    twice, sizes = _twice_seen(texts, min_length)
+    probe = _probe_in_place if 8 * sizes.sum() <= broadcast_bytes else _probe_by_join
+    suspects = settle(probe(texts, twice, sizes, min_length), "suspected-lines")
+    holders = suspects.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return lookup(suspects, holders.where("first_id < last_id"), "key", "inner").where("doc_id > first_id")
+
+
 def _line_keys(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Each document's distinct keys that are long enough, with their line numbers; and the keys' hashes."""
     for batch in batches:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resettle.llm.arrays import offsets_of, slices_within
-from resettle.llm.corpus import DOCUMENT_KEY, attach, keyed, settle, settle_counting, spare_name
+from resettle.llm.corpus import DOCUMENT_KEY, attach, keyed, settle, settle_counting, spare_name, workspace
 from resettle.llm.segments import Segmenter
 from resettle.llm.text import byte_strings, or_empty, raw_bytes
 from resettle.operators.joins import lookup
@@ -43,12 +43,12 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, task_segments
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    segmenter = Segmenter(length)
-    segments = _suspected_segments(keyed(docs, "text"), segmenter)
-    found = lookup(segments, _repeats(segments, segmenter, segmenter.span, task_segments), "digest", "inner")
-    periodic = (F.col("copies") - 1) * (F.col("size") - length + 1)
-    spans, cut = spare_name(docs, "spans"), spare_name(docs, "cut")
-    by_document = _gather_spans(found.withColumn("stretch", periodic), DOCUMENT_KEY).withColumnRenamed("spans", spans)
+    segmenter, spans, cut = Segmenter(length), spare_name(docs, "spans"), spare_name(docs, "cut")
+    with workspace(docs.sparkSession, "repeated-spans") as keep:
+        segments = _suspected_segments(keyed(docs, "text"), segmenter)
+        found = lookup(segments, _repeats(segments, segmenter, segmenter.span, task_segments), "digest", "inner")
+        periodic = (F.col("copies") - 1) * (F.col("size") - length + 1)
+        by_document = keep(_gather_spans(found.withColumn("stretch", periodic), DOCUMENT_KEY))
 
     cut_out = F.arrow_udf(_cut_out, f"spans {_SPANS}, rest binary")
     untouched = F.isnull(spans)
@@ -56,7 +56,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, task_segments
         "removed_spans": F.col(cut)["spans"],
         "kept_bytes": F.when(untouched, or_empty("text").cast("binary")).otherwise(F.col(cut)["rest"]),
     }
-    marked = attach(docs, settle(by_document, "repeated-spans"))
+    marked = attach(docs, by_document.withColumnRenamed("spans", spans))
     marked = marked.withColumn(cut, cut_out(F.when(~untouched, F.col("text")), F.sort_array(spans)))
     return marked.withColumns(results).drop(spans, cut)
 

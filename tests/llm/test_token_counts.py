@@ -12,7 +12,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, records
 TEXTS = [
     *ODD_TEXTS,
     "It's <|endoftext|> x<|endoftext|>y <|ENDOFTEXT|> <s> they 're",
-    "é e ́ a b\x1cc\x85d 12345 ... ΟΔΟΣ Σ",
+    "e\u0301 e \u0301 a\xa0b\u2028b\x1cc\x85d 12345 ... ΟΔΟΣ Σ",
     "two  words",
     " two\r\nwords\n",
     prose(1, 5000),
