@@ -206,9 +206,8 @@ class _Searcher:
             is_hit[ragged_range(starts, windows.sizes[numbers])] = True
             n_windows = len(windows.starts)
             texts, numbers = np.divmod(np.unique(words.text_of(starts) * n_windows + numbers), n_windows)
-            first, n_holders = windows.item_offsets[numbers], windows.item_offsets[numbers + 1]
-            n_holders = n_holders - first
-            holders = windows.items[ragged_range(first, n_holders)]
+            n_holders = windows.item_offsets[numbers + 1] - windows.item_offsets[numbers]
+            holders = windows.items[ragged_range(windows.item_offsets[numbers], n_holders)]
             pairs = np.union1d(pairs, np.repeat(texts, n_holders) * n_items + holders)
 
         hit = np.flatnonzero(is_hit)

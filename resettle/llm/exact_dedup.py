@@ -21,7 +21,9 @@ def group_exact_copies(docs: DataFrame, index: HashIndex | None = None) -> DataF
     """
     index = index or HashIndex(docs.sparkSession)
     found = index.insert(keyed(docs, fold_case(or_empty("text")).alias("content")))
-    return found.selectExpr(*DOCUMENT_KEY, "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest AS text_sha256")
+    return found.selectExpr(
+        *DOCUMENT_KEY, "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest AS text_sha256"
+    )
 
 
 def drop_exact_copies(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:

@@ -99,7 +99,7 @@ class HashIndex:
             self.directory = Directory(saved["slots"], {int(key): tuple(at) for key, at in saved["stored"].items()})
 
     def entries(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The entries of some buckets, or of all: ``content``, its SHA-256 ``digest``, ``keep_id`` and ``group_size``."""
+        """The entries of some buckets, or of all: ``content``, its ``digest``, ``keep_id`` and ``group_size``."""
         by_write: dict[str, list[int]] = {}
         for bucket, (write, _) in self.directory.stored.items():
             if buckets is None or bucket in buckets:

@@ -143,8 +143,8 @@ class _Product:
 
         # If a shingle is the rarest that two rows share, they share at most those from it on. That is
         # enough only for a partner of at most the size ``reach``, and for none beyond the prefix.
-        n_prefix = f"size(columns) - ({self.percent} * size + 99) DIV 100 + 1"
-        prefixes = self.rows.selectExpr("node", "size", "size(columns) AS n", f"slice(columns, 1, {n_prefix}) AS prefix")
+        prefix = f"slice(columns, 1, size(columns) - ({self.percent} * size + 99) DIV 100 + 1)"
+        prefixes = self.rows.selectExpr("node", "size", "size(columns) AS n", f"{prefix} AS prefix")
         entries = (
             settle(prefixes.join(members, "node"), "prefixes")
             .selectExpr("*", "posexplode(prefix) AS (rank, column)")

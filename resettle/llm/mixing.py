@@ -71,7 +71,8 @@ def plan_curriculum(
     n_stretches = len(every[0]) - 1
 
     size = F.regexp_count(or_empty("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    sized = keyed(docs, "source", size.alias("size")).groupBy(*DOCUMENT_KEY, "size").agg(F.min("source").alias("source"))
+    rows = keyed(docs, "source", size.alias("size"))
+    sized = rows.groupBy(*DOCUMENT_KEY, "size").agg(F.min("source").alias("source"))
     shuffled = [F.col("source"), F.xxhash64(F.lit(seed), *DOCUMENT_KEY), *DOCUMENT_KEY]
     lined_up = settle(total_before(sized, shuffled, "size", "before").withColumn("key", F.struct("source")), "lined-up")
 
@@ -121,7 +122,8 @@ def _moment_of(area: Column, n_stretches: int) -> Column:
         start, end = F.col("schedule")[at], F.col("schedule")[at + 1]
         # The root of a quadratic, in the form that also holds for a level stretch.
         root = F.sqrt(F.greatest(start * start + 2 * (end - start) * area * n_stretches, F.lit(0.0)))
-        passed.append(F.when(area <= 0, 0.0).when(area >= whole, 1.0).otherwise(2 * area * n_stretches / (start + root)))
+        part_way = 2 * area * n_stretches / (start + root)
+        passed.append(F.when(area <= 0, 0.0).when(area >= whole, 1.0).otherwise(part_way))
         area = area - whole
     return sum(passed) / n_stretches
 

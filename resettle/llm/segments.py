@@ -49,16 +49,16 @@ class Segmenter:
         # The texts were anchored end to end. Of each run, only the windows within its anchor's text are real.
         rows = np.searchsorted(offsets, anchors, "right") - 1
         starts, ends = np.maximum(starts, offsets[rows]), np.minimum(ends, offsets[rows + 1])
-        rows, starts, ends, anchors, keys = np.stack((rows, starts, ends, anchors, keys))[:, ends - starts >= self.length]
+        real = ends - starts >= self.length
+        rows, starts, ends, anchors, keys = (column[real] for column in (rows, starts, ends, anchors, keys))
 
         is_new, view = np.ones(len(rows), bool), memoryview(data)
         for at in np.flatnonzero((keys[1:] == keys[:-1]) & (rows[1:] == rows[:-1])):
             is_new[at + 1] = view[starts[at] : ends[at]].tobytes() != view[starts[at + 1] : ends[at + 1]].tobytes()
         new = np.flatnonzero(is_new)
         columns = {"key": keys, "start": starts - offsets[rows], "size": ends - starts, "lead": anchors - starts}
-        return rows[new], {name: column[new] for name, column in columns.items()} | {
-            "copies": np.diff(new, append=len(rows))
-        }
+        copies = np.diff(new, append=len(rows))
+        return rows[new], {name: column[new] for name, column in columns.items()} | {"copies": copies}
 
     def _anchor_runs(self, data: np.ndarray) -> Iterator[np.ndarray]:
         """The start, end, anchor position and anchor hash of each run of windows with one anchor."""

@@ -142,7 +142,7 @@ def _pieces(segments: DataFrame, length: int, span: int) -> DataFrame:
 
 
 def _gather_spans(found: DataFrame, owner: list[str]) -> DataFrame:
-    """Move each part's ``spans`` to its ``start`` in its owner, lengthen them by ``stretch``, and list them by owner."""
+    """List the parts' ``spans`` by owner, each moved to its part's ``start`` and lengthened by its ``stretch``."""
     moved = "transform(spans, span -> struct(span.start + start AS start, span.end + start + stretch AS end))"
     return found.groupBy(*owner).agg(F.flatten(F.collect_list(F.expr(moved))).alias("spans"))
 

@@ -112,13 +112,17 @@ class _TokenizerFile:
         """A function from UTF-8 texts to their numbers of tokens."""
         if not self.is_json:
             pieces = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: [len(pieces.encode(text.decode(errors="replace"))) for text in texts]
+            return lambda texts: [len(pieces.encode(_decoded(text))) for text in texts]
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if self.is_wordwise:
             return _WordCounter(tokenizer)
-        return lambda texts: [len(tokenizer.encode(t.decode(errors="replace"), add_special_tokens=False)) for t in texts]
+        return lambda texts: [len(tokenizer.encode(_decoded(text), add_special_tokens=False)) for text in texts]
+
+
+def _decoded(text: bytes) -> str:
+    return text.decode(errors="replace")
 
 
 def _is_wordwise(config: dict) -> bool:
@@ -149,8 +153,7 @@ class _WordCounter:
             self._known.clear()
         split = [text.split() for text in texts]
         if new := list(set().union(*split).difference(self._known)):
-            words = [word.decode(errors="replace") for word in new]
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            encoded = self._tokenizer.encode(list(map(_decoded, new)), is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
             self._known.update(zip(new, counts.tolist()))
         return [sum(map(self._known.__getitem__, words)) for words in split]

@@ -34,7 +34,8 @@ def brute_force(rows, items):
 def test_every_occurrence_of_a_window_is_found(spark, block_bytes):
     rng, counting = random.Random(4), " ".join(f"n{n}" for n in range(30))
     items = [(n, " ".join(rng.choices("ab", k=rng.randint(8, 14)))) for n in range(100, 125)]
-    items += [(2, counting), (10, counting), (10, "Solo"), (None, "two words"), (3, None), (4, "?!"), *[(5, "x y z")] * 2]
+    items += [(2, counting), (10, counting), (10, "Solo"), (None, "two words")]
+    items += [(3, None), (4, "?!"), *[(5, "x y z")] * 2]
     texts = [
         *(" ".join(rng.choices("ab", k=rng.randrange(60))) for _ in range(60)),
         *ODD_TEXTS,

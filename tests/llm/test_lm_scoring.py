@@ -55,8 +55,10 @@ def test_scores_equal_those_of_sequential_models(spark, depth, block_bytes):
         text = dict(rows)[row["doc_id"]]
         seen = [counts[token] for token in [*folded(text).split(), None]]
         assert row["held_out"] == (not (row["doc_id"] or 0) % 3)
-        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(seen), sum(map(bool, seen)), counts.total())
-        assert row["base_score"] == pytest.approx(sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen))
+        assert (row["n_tokens"], row["n_known"]) == (len(seen), sum(map(bool, seen)))
+        assert row["train_tokens"] == counts.total()
+        base_score = sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen)
+        assert row["base_score"] == pytest.approx(base_score)
         assert row["score"] == pytest.approx(tree.score(text))
 
 

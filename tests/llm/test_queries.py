@@ -31,7 +31,8 @@ def test_the_pipeline_mixes_only_what_all_stages_keep(spark, tmp_path):
     others = {200: clean[0].replace("w", "W"), 201: edited(clean[1], 0, 1), 202: f"{prose(202, 50)} {prose(-5000, 12)}"}
     rows = [*(clean | rude | others).items(), *enumerate(ODD_TEXTS[:4], 300), (2, clean[2]), (None, prose(400, 20_000))]
     labels = [{"doc_id": n, "toxic": int(n in rude)} for n in [*clean, *rude] if n % 4]
-    docs = [{"doc_id": n, "text": text, "source": "web" if n else None} | dict(zip(CLASHING, CLASHING)) for n, text in rows]
+    extra = {name: name for name in CLASHING}
+    docs = [{"doc_id": n, "text": text, "source": "web" if n else None} | extra for n, text in rows]
     tables = {"documents": docs, "labels": labels, "benchmark": [{"item_id": 1, "text": prose(-5000, 12)}]}
     for name, table in tables.items():
         pq.write_table(pa.Table.from_pylist(table), tmp_path / f"{name}.parquet")
