@@ -199,7 +199,8 @@ class Migration:
         """Runs of stages of which none needs another's records, and only the last can stop the migration."""
         wave: list[str] = []
         for name in stages:
-            if wave and (not self.target.defers_changes or self._fatal(wave[-1]) or set(wave) & set(STAGES[name].needs)):
+            must_wait = not self.target.defers_changes or set(wave) & set(STAGES[name].needs)
+            if wave and (must_wait or self._fatal(wave[-1])):
                 yield wave
                 wave = []
             wave.append(name)

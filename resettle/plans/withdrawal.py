@@ -60,11 +60,11 @@ class _Withdrawal:
         return self._remove(model, self._ids.toDF(link)).select(link, F.lit(kind))
 
     def contracts(self) -> DataFrame:
-        contracts = self._remove(models.CONTRACT, self._ids.toDF("employee_id")).selectExpr("id AS res_id", "employee_id")
-        files = lookup(self._remove(models.ATTACHMENT, contracts.select("res_id")).select("res_id"), contracts, "res_id")
-        return contracts.selectExpr("employee_id", "'n_contracts'").union(
-            files.selectExpr("employee_id", "'n_contract_files'")
-        )
+        removed = self._remove(models.CONTRACT, self._ids.toDF("employee_id"))
+        owners = removed.selectExpr("id AS res_id", "employee_id")
+        files = lookup(self._remove(models.ATTACHMENT, owners.select("res_id")).select("res_id"), owners, "res_id")
+        of_files = files.selectExpr("employee_id", "'n_contract_files'")
+        return removed.selectExpr("employee_id", "'n_contracts'").union(of_files)
 
     def employees(self) -> DataFrame:
         self._remove(models.PHOTOS, self._ids)
@@ -82,7 +82,8 @@ class _Withdrawal:
     def _unlink(self, model: str, records: DataFrame, *links: str) -> DataFrame:
         marked, profile = records, KeyProfile(records, *([link] for link in links))
         for link in links:
-            marked = lookup(marked, self._ids.selectExpr(f"id AS {link}", f"id AS gone_{link}"), link, keys_like=profile)
+            withdrawn = self._ids.selectExpr(f"id AS {link}", f"id AS gone_{link}")
+            marked = lookup(marked, withdrawn, link, keys_like=profile)
         cleared = {link: F.expr(f"if(gone_{link} IS NULL, {link}, NULL)") for link in links}
         self._step.replace(model, marked.withColumns(cleared).select(*records.columns))
         gone = F.array_compact(F.array(*(f"gone_{link}" for link in links)))

@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -85,14 +85,14 @@ class PackedFiles(FileStore):
 
     def with_presence(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         names = self._table.selectExpr("store_fname", "true AS file_found")
-        return self._lookup(rows, names, keys_like).withColumn("file_found", F.isnotnull("file_found"))
+        return self._lookup(rows, names, keys_like=keys_like).withColumn("file_found", F.isnotnull("file_found"))
 
     def read_all(self) -> DataFrame:
         return self._table
 
     @staticmethod
-    def _lookup(rows: DataFrame, files: DataFrame, keys_like: DataFrame | None = None, heavy: bool = False) -> DataFrame:
-        return lookup(rows, files, "store_fname", "left", keys_like, heavy).withColumn("unreadable", F.lit(False))
+    def _lookup(rows: DataFrame, files: DataFrame, **hints: Any) -> DataFrame:
+        return lookup(rows, files, "store_fname", **hints).withColumn("unreadable", F.lit(False))
 
 
 class FolderFiles(FileStore):
@@ -159,14 +159,14 @@ def scan_filestore(attachments: DataFrame, files: FileStore) -> DataFrame:
 
 def _list_entries(filesystem: fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What lies directly in each folder. A link to a folder is not followed, as it may lead out or in circles."""
-    is_local = isinstance(filesystem, fs.LocalFileSystem)
+
+    def is_listed(entry: fs.FileInfo) -> bool:
+        is_link = isinstance(filesystem, fs.LocalFileSystem) and os.path.islink(entry.path)
+        return entry.is_file or (entry.type == fs.FileType.Directory and not is_link)
+
     for batch in batches:
         for folder in batch["name"].to_pylist():
-            entries = [
-                entry
-                for entry in filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
-                if entry.is_file or (entry.type == fs.FileType.Directory and not (is_local and os.path.islink(entry.path)))
-            ]
+            entries = list(filter(is_listed, filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))))
             names = pa.array([folder + entry.base_name for entry in entries], pa.string())
             is_folder = pa.array([not entry.is_file for entry in entries], pa.bool_())
             yield from pa.table({"name": names, "is_folder": is_folder}).to_batches(max_chunksize=100_000)

@@ -34,7 +34,8 @@ def read_back(store: TableStore, delivery: Delivery) -> DataFrame:
     as_sent = StructType.fromDDL(ddl({**TABLES[EXPORT], "create_date": "string", "last": "bigint"}))
     fetch = partial(_fetch_ranges, delivery, fields, to_arrow_schema(as_sent))
 
-    ranges, rounds = local_rows(spark, [(model, None, None) for model in fields], "model string, id long, last long"), []
+    ranges = local_rows(spark, [(model, None, None) for model in fields], "model string, id long, last long")
+    rounds = []
     while True:
         fetched = ranges.repartition(delivery.connections).mapInArrow(fetch, as_sent)
         fetched, counts = materialize_counting(fetched, "pages", ranges="last IS NOT NULL")
@@ -67,7 +68,9 @@ def _fetch_ranges(
                 yield pa.RecordBatch.from_pylist([row | {"model": model} for row in rows], schema)
 
 
-def _fetch_range(client: Client, model: str, fields: Mapping[str, str], ids: range, limit: int) -> Iterator[list[Record]]:
+def _fetch_range(
+    client: Client, model: str, fields: Mapping[str, str], ids: range, limit: int
+) -> Iterator[list[Record]]:
     """Some pages of records, and then the pieces of what is left. A short page need not be the last."""
     for _ in range(_PAGES_PER_RANGE):
         page = client.read(model, list(fields.values()), ids, limit) if ids else []

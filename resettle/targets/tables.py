@@ -196,8 +196,9 @@ class Target:
         rows = conform(change.add_payload(rows) if change.add_payload else rows, _PHOTO_COLUMNS)
         image = F.when(F.isnull("reason"), F.col(models.PHOTO))
         tried = step.append(models.PHOTOS, rows.withColumn(models.PHOTO, image))
-        if models.PHOTOS in self.store.tables() and not self.photos().join(accepted(tried), "id", "left_semi").isEmpty():
-            step.replace(models.PHOTOS, self.photos().join(accepted(tried), "id", "left_anti"))
+        new = accepted(tried).select("id")
+        if models.PHOTOS in self.store.tables() and not self.photos().join(new, "id", "left_semi").isEmpty():
+            step.replace(models.PHOTOS, self.photos().join(new, "id", "left_anti"))
         return Outcome(tried, tried.drop(models.PHOTO))
 
     def _line_up(self, rows: DataFrame, change: Create) -> DataFrame:

@@ -74,7 +74,8 @@ def test_a_late_employee_is_caught_up_and_can_be_rolled_back_and_loaded_again(sp
     written = dict(tuples(migrate_all(spark, folder, tmp_path), "flow", "n_written"))
     target, both = Migration.under_way(spark, folder, tmp_path).target, [("of 2", 2), ("of 3", 3)]
     assert belongings(target) == dict.fromkeys(models.OWNERS, both) | {models.EMERGENCY_CONTACT: [*both, both[1]]}
-    assert tuples(target.read(models.EMPLOYEE), "id", "old_id", "coach_id") == [(1, None, None), (2, 2, 4), (4, 3, None)]
+    employees = tuples(target.read(models.EMPLOYEE), "id", "old_id", "coach_id")
+    assert employees == [(1, None, None), (2, 2, 4), (4, 3, None)]
     assert tuples(target.read(models.DOCUMENT), "id") == tuples(target.read(models.CONTRACT), "id") == [(1,), (3,)]
     counted = ["employees", "emergency_contacts", "employee_documents", "contracts", "contract_attachments"]
     assert [written[f"migrate_{name}"] for name in counted] == [2, 3, 2, 2, 2]

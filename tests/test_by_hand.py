@@ -46,7 +46,8 @@ def test_a_kept_id_dangles_or_hits_a_native_or_a_migrated_record(spark, tables):
 
 def test_rounding_totals_leave_out_null_and_unfit_amounts(spark, tables):
     wages = [Decimal("2.5"), Decimal(4), Decimal("2147483647.5"), None]
-    folder = tables(hr_contract=rows_of("id wage transportation", *zip(range(4), wages, [2.5, 3.5, float("nan"), 1e10])))
+    fares = [2.5, 3.5, float("nan"), 1e10]
+    folder = tables(hr_contract=rows_of("id wage transportation", *zip(range(4), wages, fares)))
     assert tuples(audit_amount_rounding(spark, folder)) == [
         (None, "second_shift", 4, 0, 0, 0, 0.0, 0),
         (None, "site_lunch_allowance", 4, 0, 0, 0, 0.0, 0),

@@ -185,7 +185,7 @@ class TestMatching:
         assert tuples(match_hand_entered_employees(spark, folder), "matched_id") == [(2,)]
 
     def test_consecutive_phone_numbers_give_at_most_one_candidate_per_digit(self, spark):
-        people = spark.range(10_000).selectExpr("id", "'' AS name", "'' AS work_email", "lpad(id, 4, '0') AS work_phone")
+        people = spark.range(10_000).selectExpr("id", "''", "''", "lpad(id, 4, '0')").toDF("id", *matching.FIELDS)
         candidates = matching._candidates(*[matching._profiles(people)] * 2)
         assert candidates.where("id = matched_id").count() == 10_000
         assert candidates.groupBy("id").count().where("count > 5").isEmpty()
