@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from resettle.llm.corpus import BLOCK_BYTES, DOCUMENT_KEY, keyed, retain, settle, settle_counting, workspace
@@ -50,10 +50,7 @@ def group_near_copies(
         tile_rows: About how many rows make one side of a tile. It never changes the result.
         block_bytes: How much text a task holds at once. It never changes the result.
     """
-    if n_words < 1 or not 1 <= percent <= 100:
-        raise ValueError("n_words must be at least 1, and percent from 1 to 100")
-    matrix = incidence_rows(keyed(docs, "text"), n_words, percent, block_bytes)
-    matrix = settle(matrix.withColumn("node", F.monotonically_increasing_id()), "incidence")
+    matrix = _matrix(docs, n_words, percent, block_bytes)
     product = _Product(matrix.where("anchor IS NOT NULL").drop(*DOCUMENT_KEY), percent, tile_rows)
 
     labels = product.diagonal()
@@ -80,6 +77,31 @@ def drop_near_copies(docs: DataFrame, n_words: int = 5, percent: int = 75) -> Da
     return retain(docs, kept)
 
 
+def count_links(docs: DataFrame, n_words: int = 5, percent: int = 75, tile_rows: int = 256) -> DataFrame:
+    """For each row of ``docs``: the document key and ``n_links``, the number of other rows that it is linked to.
+
+    Links and odd rows are as in ``group_near_copies``. No pair is listed, and equal sets are multiplied
+    once. But unlike grouping, counting needs every tile among the different sets of a group.
+    """
+    same_set = F.when(F.size("columns") == F.col("size"), F.sha2(F.to_json("columns"), 256))
+    matrix = _matrix(docs, n_words, percent, BLOCK_BYTES)
+    rows = matrix.select(*DOCUMENT_KEY, "node", "anchor", F.coalesce(same_set, F.expr("string(node)")).alias("set"))
+    by_set = rows.where("anchor IS NOT NULL").groupBy("set")
+    sets = settle(by_set.agg(F.min("node").alias("node"), F.count("*").alias("copies")), "distinct-sets")
+    distinct = settle(matrix.join(sets, "node").drop(*DOCUMENT_KEY, "set"), "distinct-rows")
+    counted = sets.join(_Product(distinct, percent, tile_rows).linked_copies(), "node", "left")
+    links = counted.selectExpr("set", "coalesce(n_linked, 0) + copies - 1 AS n_links")
+    return lookup(rows, links, "set").selectExpr(*DOCUMENT_KEY, "coalesce(n_links, 0) AS n_links")
+
+
+def _matrix(docs: DataFrame, n_words: int, percent: int, block_bytes: int) -> DataFrame:
+    """The stored rows of the incidence matrix, each with a ``node`` number of its own."""
+    if n_words < 1 or not 1 <= percent <= 100:
+        raise ValueError("n_words must be at least 1, and percent from 1 to 100")
+    rows = incidence_rows(keyed(docs, "text"), n_words, percent, block_bytes)
+    return settle(rows.withColumn("node", F.monotonically_increasing_id()), "incidence")
+
+
 @dataclass(frozen=True)
 class _Product:
     """The tiles of the product of ``rows``, which are ``(node, size, anchor, columns)``, with themselves."""
@@ -116,19 +138,28 @@ class _Product:
 
     def off_diagonal(self, labels: DataFrame) -> DataFrame:
         """Pairs ``(a, b)`` of labels, enough to connect all that are linked."""
+        percent = self.percent
+        return self._tiles(labels).applyInArrow(lambda tile: _link_tile(tile, percent), "a long, b long")
+
+    def linked_copies(self) -> DataFrame:
+        """``(node, n_linked)``: the sum of the column ``copies`` over the other rows that a row is linked to."""
+        percent = self.percent
+        apart = self.rows.selectExpr("node", "anchor", "node AS label", "true AS was_split", "false AS is_copy")
+        sums = self._tiles(apart).applyInArrow(lambda tile: _count_tile(tile, percent), "node long, n long")
+        return sums.groupBy("node").agg(F.sum("n").alias("n_linked"))
+
+    def _tiles(self, labels: DataFrame) -> GroupedData:
+        """Rows by tile. Two linked rows with different labels face each other in exactly one."""
         wanted = settle(self._partner_families(labels), "partner-families")
         sides = settle(wanted.groupBy("family", "other").agg(self._n_slices()), "tile-sides")
         facing = sides.selectExpr("other AS family", "family AS other", "n_slices AS n_facing")
         placed = lookup(wanted, sides.join(facing, ["family", "other"]), ["family", "other"], "inner")
-        placed = placed.join(self.rows.select("node", "columns"), "node")
+        placed = placed.join(self.rows.drop("size", "anchor"), "node")
         placed = placed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_facing") - 1)))
         own = F.xxhash64("family", "other", _slice_of(F.col("n_slices")))
         opposite = F.xxhash64("other", "family", "facing")
-        tiles = placed.select(
-            F.least(own, opposite).alias("left"), F.greatest(own, opposite).alias("right"), "label", "size", "columns"
-        )
-        percent = self.percent
-        return tiles.groupBy("left", "right").applyInArrow(lambda tile: _link_tile(tile, percent), "a long, b long")
+        names = {"side": own, "left": F.least(own, opposite), "right": F.greatest(own, opposite)}
+        return placed.withColumns(names).groupBy("left", "right")
 
     def _partner_families(self, labels: DataFrame) -> DataFrame:
         """Each row with its ``family`` and each ``other`` family in which it may have a link to a new label.
@@ -211,3 +242,11 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     _, firsts = np.unique(labels, return_index=True)
     changed = firsts[joined[firsts] != labels[firsts]]
     return pa.table({"a": labels[changed], "b": joined[changed]})
+
+
+def _count_tile(tile: pa.Table, percent: int) -> pa.Table:
+    linked, sides = _links(tile, percent)[0], tile["side"].to_numpy()
+    np.fill_diagonal(linked, False)
+    if tile["left"][0] != tile["right"][0]:
+        linked &= sides[:, None] != sides
+    return pa.table({"node": tile["node"], "n": linked @ tile["copies"].to_numpy()})

@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from resettle.llm.incidence import overlaps
-from resettle.llm.jaccard import drop_near_copies, group_near_copies
+from resettle.llm.jaccard import count_links, drop_near_copies, group_near_copies
 from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, edited, folded, prose, records
 
 
@@ -18,15 +19,18 @@ def test_the_product_counts_shared_columns():
     assert (product[apart] == (matrix @ matrix.T)[apart]).all()
 
 
-def brute_force(rows, n_words, percent):
+def all_links(rows, n_words, percent):
+    """Each row's set, and all linked pairs of row numbers."""
     split = [tuple(folded(text).split()) for _, text in rows]
     sets = [{words[at : at + n_words] for at in range(max(1, len(words) - n_words + 1))} - {()} for words in split]
-    groups = list(range(len(rows)))
-    for a, one in enumerate(sets):
-        for b, other in enumerate(sets[:a]):
-            shared = len(one & other)
-            if shared and 100 * shared >= percent * (len(one) + len(other) - shared):
-                groups = [groups[a] if group == groups[b] else group for group in groups]
+    shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(rows)), 2))
+    return sets, [(a, b) for a, b, n in shared if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
+
+
+def brute_force(rows, n_words, percent):
+    (sets, links), groups = all_links(rows, n_words, percent), list(range(len(rows)))
+    for a, b in links:
+        groups = [groups[a] if group == groups[b] else group for group in groups]
     for (doc_id, _), own, group in zip(rows, sets, groups):
         ids = [row[0] for row, other in zip(rows, groups) if other == group]
         yield doc_id, len(own), min(set(ids) - {None}, default=None), len(ids)
@@ -61,6 +65,15 @@ def test_sets_that_all_overlap(spark):
     assert_like_brute_force(spark, rows, n_words=1, percent=65, tile_rows=16)
 
 
+def test_links_are_counted_without_listing_them(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.sample("abcdefghij", rng.randint(2, 8))) for _ in range(120)]
+    rows = [*enumerate([*texts, *texts[:1] * 30, *ODD_TEXTS * 2]), (None, texts[1]), (2, texts[2])]
+    degrees = Counter(row for link in all_links(rows, 1, 65)[1] for row in link)
+    found = count_links(documents(spark, rows), 1, 65, tile_rows=16).select("doc_id", "n_links").collect()
+    assert Counter(map(tuple, found)) == Counter((doc_id, degrees[n]) for n, (doc_id, _) in enumerate(rows))
+
+
 def test_the_first_of_each_group_stays(spark):
     text = prose(1, 100)
     docs = documents(spark, [(3, text), *[(2, edited(text, 1, 1))] * 2, (None, text), (4, None), (5, None)])
