@@ -104,12 +104,7 @@ class HashIndex:
         for bucket, (write, _) in self.directory.stored.items():
             if buckets is None or bucket in buckets:
                 by_write.setdefault(write, []).append(bucket)
-        parts = [
-            self._spark.read.schema(_ENTRIES)
-            .parquet(f"{self._root}/buckets/{write}")
-            .where(f"bucket IN ({', '.join(map(str, current))})")
-            for write, current in by_write.items()
-        ]
+        parts = [self._read(write).where(f"bucket IN ({', '.join(map(str, own))})") for write, own in by_write.items()]
         return reduce(DataFrame.unionByName, parts) if parts else local_rows(self._spark, [], _ENTRIES)
 
     def insert(self, rows: DataFrame) -> DataFrame:
@@ -136,9 +131,12 @@ class HashIndex:
         directory.stored |= {bucket: (write, load) for bucket, load in loads.items()}
         self._publish(directory)
 
-        found = self.entries(loads).select("digest", "keep_id", "group_size")
+        found = self._read(write).select("digest", "keep_id", "group_size")
         return lookup(keys.drop("hash", "size"), found, "digest")
 
+    def _read(self, write: str) -> DataFrame:
+        return self._spark.read.schema(_ENTRIES).parquet(f"{self._root}/buckets/{write}")
+
     def _plan(self, texts: DataFrame) -> tuple[Directory, set[int], dict[int, int]]:
         """The directory with room for these texts, the old buckets that they fall in, and the new ones' loads."""
         arriving = dict(self._with_bucket(texts, self.directory).groupBy("bucket").sum("size").collect())
