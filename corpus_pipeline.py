@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from resettle.llm.corpus import settle
@@ -55,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in filters:
         docs = settle(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the documents in training order")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
