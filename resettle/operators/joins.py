@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from resettle.runtime import fits_broadcast, task_count
+from resettle.runtime import broadcast_bytes, fits_broadcast, task_count
 
 # Hot keys are spotted in a sample. That only steers how rows are spread; every row is still joined.
 _SAMPLE_FRACTION = 0.01
@@ -17,6 +17,9 @@ _MIN_HITS = 10
 # Rows within this share of the broadcast threshold are less than one task's work, however skewed.
 _TINY = 0.1
 
+# What a block of a Bloom filter takes as a row of a broadcast table.
+_BYTES_PER_BLOCK = 32
+
 
 class KeyProfile:
     """The hot values of several keys of one frame. They are all found in one pass, once any is needed."""
@@ -87,6 +90,23 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, where they are read, rows of ``table`` whose key is not among ``wanted``. Some may remain.
+
+    Keys that are too many to broadcast are folded into a Bloom filter of 64-bit blocks. It has only as
+    many blocks as fit the broadcast threshold, so the more keys it holds, the fewer rows it drops.
+    """
+    keys, n_blocks = wanted.select(key), broadcast_bytes(table.sparkSession) // _BYTES_PER_BLOCK
+    if fits_broadcast(keys):
+        return table.join(keys, key, "left_semi")
+    if n_blocks < 1:
+        return table
+    block = F.pmod(F.xxhash64(key), F.lit(n_blocks))
+    mask = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}) & 63)" for shift in (0, 6, 12))
+    blocks = keys.groupBy(block.alias("_block")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    return table.join(F.broadcast(blocks), (block == F.col("_block")) & F.expr(f"({mask}) & ~_bits = 0"), "left_semi")
+
+
 def _salt_count(keys: list[str], hot: dict[int, float]) -> Column:
     """Into how many pieces a row's key is cut: enough that each is at most a sixteenth of a task."""
     by_count = defaultdict(list)

@@ -81,10 +81,15 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
     """Whether Spark's size estimate for ``rows`` is within that share of the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold * share
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= broadcast_bytes(rows.sparkSession) * share
 
 
 def task_count(spark: SparkSession) -> int:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from resettle.errors import MigrationError
 from resettle.folders import Folder
 from resettle.functions.paths import blob_path, is_plain_name
-from resettle.operators.joins import lookup
+from resettle.operators.joins import lookup, prefilter
 from resettle.operators.rules import first_match
 from resettle.runtime import fits_broadcast, local_rows, materialize, materialize_counting, spread
 
@@ -72,13 +72,9 @@ class PackedFiles(FileStore):
         self._table = table
 
     def with_content(self, rows: DataFrame) -> DataFrame:
-        table, wanted = self._table, rows.select("store_fname")
-        if fits_broadcast(table):
-            rows = spread(rows)
-        elif fits_broadcast(wanted):
-            # Files that nobody asks for are dropped before the shuffle.
-            table = table.join(wanted, "store_fname", "left_semi")
-        return self._lookup(rows, table, heavy=True)
+        if fits_broadcast(self._table):
+            return self._lookup(spread(rows), self._table)
+        return self._lookup(rows, prefilter(self._table, rows, "store_fname"), heavy=True)
 
     def with_size(self, rows: DataFrame) -> DataFrame:
         return self._lookup(rows, self._table.selectExpr("store_fname", "bigint(length(content)) AS n_bytes"))

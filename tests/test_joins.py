@@ -1,10 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from resettle.operators.joins import lookup
+from resettle.operators.joins import lookup, prefilter
 from resettle.operators.keys import Link, OnMiss, build_crosswalk, relink, remap
 from resettle.operators.updates import update_by_key
-from tests.support import bag, largest_share, physical_plan, tuples
+from tests.support import bag, largest_share, physical_plan, session_settings, tuples
 
 
 @pytest.fixture
@@ -86,3 +86,10 @@ def test_an_update_writes_nulls_keeps_other_fields_and_never_inserts(spark):
         (2, "old", "kept", ("no",)),
         (3, "old", "kept", None),
     ]
+
+
+def test_keys_too_many_to_broadcast_still_weed_out_most_other_rows(spark):
+    names = spark.range(20_000).selectExpr("id", "sha1(string(id)) AS name")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        remaining = {row.id for row in prefilter(names, names.where("id % 10 = 0"), "name").collect()}
+    assert remaining >= set(range(0, 20_000, 10)) and len(remaining) < 2500
