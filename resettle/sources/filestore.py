@@ -115,7 +115,8 @@ class FolderFiles(FileStore):
         return materialize(self._open(rows, read=False).drop("content"), "file-sizes")
 
     def with_presence(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-        return self.with_size(rows).withColumn("file_found", F.isnotnull("n_bytes")).drop("n_bytes")
+        sized = self.with_size(rows).withColumnRenamed("n_bytes", "file_found")
+        return sized.withColumn("file_found", F.isnotnull("file_found"))
 
     def read_all(self) -> DataFrame:
         # Tasks list one level of folders at a time, so the store may be of any depth and width.
