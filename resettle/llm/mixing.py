@@ -47,8 +47,8 @@ def plan_curriculum(
 
     Sources share the budget by weight. None gives more than ``max_epochs`` times its size, and what it
     cannot give is shared among the others. Each goes through its documents in a seeded random order, again
-    and again, and takes them whole, so it misses its target by at most half a document. Neither the
-    order nor the partitioning of the input matters, and there may be any number of sources.
+    and again. It takes them whole, and ends with the one that best fills what is left of its target. Neither
+    the order nor the partitioning of the input matters, and there may be any number of sources.
 
     A null or wordless text has size 0 and is never drawn, and a text of any length is counted whole. Null
     is a source of its own. Rows with the same id, null included, and the same text are one document, of
@@ -83,14 +83,13 @@ def plan_curriculum(
     sources = sources.withColumn("schedule", F.coalesce(*named, schedule))
     sources = _with_targets(sources.withColumn("weight", sum(_areas(n_stretches))), budget, max_epochs)
 
-    documents = lookup(lined_up, sources, "key")
-    middle = F.expr("epoch * source_size + before - source_start + size / 2")
-    draws = documents.where("size > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    draws = draws.where(middle < F.col("target")).withColumn("due", middle / F.col("target") * F.col("weight"))
+    documents = settle(lookup(lined_up, sources, "key"), "targets")
+    due = (F.col("start") + F.col("size") / 2) / F.col("target") * F.col("weight")
+    draws = _draws(documents.where("size > 0"), max_epochs).withColumn("due", due)
     timed = draws.select(*DOCUMENT_KEY, "epoch", "size", _moment_of(F.col("due"), n_stretches).alias("progress"))
     return Curriculum(
         documents.select(*DOCUMENT_KEY, "source", "size", "source_size", "target"),
-        total_before(timed, ["progress", *DOCUMENT_KEY, "epoch"], "size", "position"),
+        total_before(settle(timed, "draws"), ["progress", *DOCUMENT_KEY, "epoch"], "size", "position"),
     )
 
 
@@ -105,6 +104,21 @@ def in_training_order(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     return ordered.sortWithinPartitions("position").select(*kept, "epoch", "progress", "position")
 
 
+def _draws(documents: DataFrame, max_epochs: int) -> DataFrame:
+    """Each use of a document, with its ``epoch`` and its ``start`` among the words that its source supplies."""
+    uses = documents.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+    start = F.expr("epoch * source_size + before - source_start AS start")
+    uses = uses.where("epoch * source_size < target").select(
+        "key", *DOCUMENT_KEY, "epoch", "size", start, "target", "weight", "schedule"
+    )
+    spare = uses.where("start + size > target")
+    ends = spare.groupBy("key").agg(F.min("start").alias("filled"))
+    misfit = F.struct(F.abs(F.col("filled") + F.col("size") - F.col("target")), "start")
+    helpful = lookup(spare, ends, "key").where("filled + size / 2 < target")
+    last = helpful.groupBy("key").agg(F.min_by(F.struct(*helpful.columns), misfit).alias("best")).select("best.*")
+    return uses.where("start + size <= target").unionByName(last.drop("start").withColumnRenamed("filled", "start"))
+
+
 def _literal(schedule: Schedule) -> Column:
     return F.array(*(F.lit(float(weight)) for weight in schedule))
 

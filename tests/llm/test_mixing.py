@@ -36,6 +36,14 @@ def test_each_part_of_training_follows_the_schedules(spark):
     assert all(abs(row["progress"] - row["position"] / 800) < 0.01 for row in draws)
 
 
+def test_the_last_document_is_chosen_to_fit_the_target(spark):
+    docs = documents(spark, [(n, "word " * (1 + n // 3 % 50), f"s{n % 3}") for n in range(3000)], SOURCED)
+    taken = Counter()
+    for row in records(plan_curriculum(docs, budget=0.2).draws):
+        taken[row["doc_id"] % 3] += row["size"]
+    assert taken == {0: 7650, 1: 2550, 2: 5100}
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "word " * 100_000]
     rows = [*((n, text, "s") for n, text in enumerate(texts)), (4, "one", "t"), (None, "has no id", "s")]
