@@ -130,7 +130,7 @@ class FolderFiles(FileStore):
                 break
             folders = entries.where("is_folder").selectExpr("concat(name, '/') AS name")
         names = reduce(DataFrame.union, levels).selectExpr("name AS store_fname")
-        return self.with_content(names).where("content IS NOT NULL")
+        return self.with_content(names).where("content IS NOT NULL").drop("unreadable")
 
     def _open(self, rows: DataFrame, read: bool) -> DataFrame:
         rows = rows.drop("unreadable")
