@@ -5,10 +5,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from resettle.runtime import materialize, materialize_counting, short_lived_scratch
+from resettle.runtime import materialize, materialize_counting, short_lived_scratch, task_count
 
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 BLOCK_BYTES = 8 << 20
@@ -65,6 +65,17 @@ def in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     return texts.withColumn("block", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(n_blocks))), n_blocks
 
 
+def in_turn(rows: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Deal groups that are numbered from 0 to the tasks in turn. Hashing would give some tasks many and others none."""
+    n_tasks = max(1, min(n_groups, task_count(rows.sparkSession)))
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(n_tasks, number)
+
+
+def by_number(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """The groups of ``in_turn``. Two uses of the result in one query share its shuffle."""
+    return in_turn(rows, number, n_groups).groupBy(number)
+
+
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` into a scratch table on shared storage, and free the shuffle files that led to it."""
     with freeing_shuffle_files(rows.sparkSession):
