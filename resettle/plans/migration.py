@@ -1,5 +1,6 @@
 """The migration as a whole: its stages in order, restart, and the report."""
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
@@ -27,6 +28,8 @@ from resettle.targets.live import LiveTarget
 from resettle.targets.models import EXPORT
 from resettle.targets.tables import Target, built_in_records
 
+log = logging.getLogger(__name__)
+
 
 class OnRefusal(Enum):
     """What a refused row does to its stage, unless the settings set all such rows aside."""
@@ -269,6 +272,8 @@ def migrate_to_live_target(
     those that it has are not created again.
     Without a ``delivery`` the run is a rehearsal that sends nothing over the network.
     """
+    if delivery is REHEARSAL:
+        log.warning("this is a rehearsal: the report counts records that are not sent anywhere")
     migration = Migration.fresh(spark, source, target_dir, settings)
     legacy, mirror = migration.source, migration.target
     if isinstance(legacy, DatabaseSource):

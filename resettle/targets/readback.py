@@ -25,7 +25,7 @@ def read_back(store: TableStore, delivery: Delivery) -> DataFrame:
     """Store and return the application's export: keys, names and links of all its records, archived or not.
 
     Tasks page through ranges of ids side by side. A range first shrinks to the ids that exist, and is cut
-    up for the next round if it proves long. So the calls follow the number of records, however the ids
+    up for the next pass if it proves long. So the calls follow the number of records, however the ids
     are spread. Only once every page has arrived does the export take the place of what ``store`` knew.
     """
     spark = store.spark
@@ -35,16 +35,16 @@ def read_back(store: TableStore, delivery: Delivery) -> DataFrame:
     fetch = partial(_fetch_ranges, delivery, fields, to_arrow_schema(as_sent))
 
     ranges = local_rows(spark, [(model, None, None) for model in fields], "model string, id long, last long")
-    rounds = []
+    passes = []
     while True:
         fetched = ranges.repartition(delivery.connections).mapInArrow(fetch, as_sent)
         fetched, counts = materialize_counting(fetched, "pages", ranges="last IS NOT NULL")
-        rounds.append(fetched.where("last IS NULL"))
+        passes.append(fetched.where("last IS NULL"))
         if not counts["ranges"]:
             break
         ranges = fetched.where("last IS NOT NULL").select("model", "id", "last")
 
-    target = LiveTarget(store, conform(reduce(DataFrame.union, rounds), TABLES[EXPORT]), delivery)
+    target = LiveTarget(store, conform(reduce(DataFrame.union, passes), TABLES[EXPORT]), delivery)
     with target.step("read_back") as step:
         return target.replace_records(step, target.export)
 

@@ -141,7 +141,7 @@ def test_few_senders_do_not_narrow_the_work_on_files(spark, application):
     assert "Coalesce" not in plan and plan.index("Exchange") < plan.lower().index("base64")
 
 
-def test_reading_back_finds_every_record_once_in_many_rounds(spark, application, tmp_path):
+def test_reading_back_finds_every_record_once_in_many_passes(spark, application, tmp_path):
     records = {f"job {n}": {"old_id": n, "name": "" if n else None, "active": n % 2 == 0} for n in range(150)}
     ids = application.delivery().connect().create(JOB, records)
     export = read_back(TableStore(spark, tmp_path / "target"), application.delivery(max_records=2))
