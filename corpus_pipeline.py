@@ -1,6 +1,7 @@
 """From raw documents to a training order: drop toxic texts, copies and benchmark leaks, then mix the sources.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
+All stages read texts of any length whole, pass other columns through as they are, and give no rows for no rows.
 """
 
 import argparse
@@ -17,27 +18,43 @@ from resettle.llm.toxicity import drop_toxic, fit_severity
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the folder's labelled documents finds harmless."""
+    """The documents that a model of the folder's labelled documents finds harmless.
+
+    Each row is graded by its text alone, null counting as empty. Without labels, all stay.
+    """
     return drop_toxic(docs, fit_severity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each text, the document with the largest id."""
+    """Of each text, the document with the largest id.
+
+    Null and empty texts are one text. Any id beats a null one, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
+    """Of each group of near copies, the document with the smallest id.
+
+    Null and wordless texts are copies of nothing. Any id beats a null one, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no window of the folder's benchmark."""
+    """The documents that hold no window of the folder's benchmark.
+
+    Each row is searched by its text alone, so null and empty texts always stay. Without items, all do.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix uses it."""
+    """The documents in training order, each as often as the mix uses it.
+
+    Texts without words are never used, null is a source of its own, and repeated rows are one document.
+    ``epoch``, ``progress`` and ``position`` are added, in place of any columns of those names.
+    """
     return in_training_order(docs, plan_curriculum(docs))
 
 
