@@ -17,6 +17,11 @@ _MIN_HITS = 10
 # Rows within this share of the broadcast threshold are less than one task's work, however skewed.
 _TINY = 0.1
 
+# A heavy row's size is not known without reading it. So it is taken to be this many times the mean,
+# except that a task can always make that many copies of it.
+_HEAVY = 32
+_HEAVY_ROWS = 128
+
 # What a block of a Bloom filter takes as a row of a broadcast table.
 _BYTES_PER_BLOCK = 32
 
@@ -24,25 +29,28 @@ _BYTES_PER_BLOCK = 32
 class KeyProfile:
     """The hot values of several keys of one frame. They are all found in one pass, once any is needed."""
 
-    def __init__(self, rows: DataFrame, *keys: Sequence[str], exact: bool = False):
-        self._rows, self._keys, self._exact = rows, [list(columns) for columns in keys], exact
+    def __init__(self, rows: DataFrame, *keys: Sequence[str], heavy: bool = False):
+        self._rows, self._keys, self._heavy = rows, [list(columns) for columns in keys], heavy
 
     def hot(self, columns: list[str]) -> dict[int, float]:
         """The hash of each value that would fill over half a task, with the number of tasks it would fill.
 
-        Shares add up to one, so there are fewer than two such values per task.
+        Shares add up to one, so there are fewer than two such values per task, or ``_HEAVY`` times that.
         """
         return {value: tasks for key, value, tasks in self._loads if self._keys[key] == columns}
 
     @cached_property
     def _loads(self) -> list[Row]:
-        if not self._exact and fits_broadcast(self._rows, _TINY):
+        if not self._heavy and fits_broadcast(self._rows, _TINY):
             return []
         hashes = self._rows.select(F.array(*(F.xxhash64(*columns) for columns in self._keys)).alias("hashes"))
-        seen = hashes if self._exact else hashes.sample(_SAMPLE_FRACTION, seed=0)
+        seen = hashes if self._heavy else hashes.sample(_SAMPLE_FRACTION, seed=0)
         counts = seen.select(F.posexplode("hashes").alias("key", "value")).groupBy("key", "value").count()
         n_rows = counts.select(F.sum("count") / len(self._keys)).scalar()
         tasks = F.col("count") * task_count(self._rows.sparkSession) / n_rows
+        if self._heavy:
+            if_large = F.least(tasks * _HEAVY, F.col("count") / _HEAVY_ROWS, F.lit(task_count(self._rows.sparkSession)))
+            tasks = F.greatest(tasks, if_large)
         loads = counts.where(F.col("count") >= _MIN_HITS).select("key", "value", tasks.alias("tasks"))
         return loads.where("tasks > 0.5").collect()
 
@@ -71,12 +79,12 @@ def lookup(
         keys_like: A frame with the key distribution of ``rows`` that is cheaper to scan, such as
             ``rows`` before earlier joins; or a profile of one, which several lookups can share.
         heavy: The table's rows are so large that a few hundred matches are much work. Keys are then
-            counted exactly, however few the rows.
+            counted exactly, however few the rows, and even those with a modest share are spread.
     """
     keys = [on] if isinstance(on, str) else list(on)
     profile = rows if keys_like is None else keys_like
     if not isinstance(profile, KeyProfile):
-        profile = KeyProfile(profile, keys, exact=heavy)
+        profile = KeyProfile(profile, keys, heavy=heavy)
     hot = {} if fits_broadcast(table) else profile.hot(keys)
     if not hot:
         return rows.join(table, keys, how)

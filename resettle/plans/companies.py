@@ -1,7 +1,6 @@
 """Migrating all companies at once, each into a target of its own."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from resettle.flows.workforce import ROOTS_FIRST, department_fields, employee_fields, unmapped_id_policy
 from resettle.functions.predicates import above_seed, is_shared

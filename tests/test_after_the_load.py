@@ -2,8 +2,6 @@
 
 from datetime import UTC, datetime
 
-import pytest
-
 from resettle.flows.reasons import NAME_REQUIRED
 from resettle.plans.catch_up import catch_up_late_employees, resume_employee_load
 from resettle.plans.migration import Migration, migrate_all, migrate_to_live_target

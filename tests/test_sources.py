@@ -252,6 +252,12 @@ class TestFileStore:
         with session_settings(spark, settings):
             assert largest_share(files.with_content(rows)) < 0.2
 
+    def test_a_file_with_a_modest_share_is_spread_too_as_it_may_be_large(self, spark, as_if_large):
+        files = PackedFiles(spark.range(20_000).selectExpr("string(id) AS store_fname", "binary('x') AS content"))
+        rows = spark.range(20_000).selectExpr("id", "string(if(id % 100 = 0, 0, id)) AS store_fname")
+        tasks = files.with_content(rows).selectExpr("store_fname", "spark_partition_id() AS task")
+        assert tasks.where("store_fname = '0'").distinct().count() > 4
+
     def test_a_wrong_root_is_an_error_rather_than_all_files_missing(self, spark, tmp_path):
         with pytest.raises(MigrationError, match="does not exist"):
             FolderFiles(spark, str(tmp_path / "nowhere"))
