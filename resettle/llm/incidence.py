@@ -6,10 +6,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from resettle.llm.arrays import as_lists, from_lists, offsets_of, owners_of, ragged_range
-from resettle.llm.corpus import DOCUMENT_KEY, in_blocks
+from resettle.llm.corpus import DOCUMENT_KEY, by_number, in_blocks
 from resettle.llm.text import Words, chunks, shingle_hashes
 
-_TALLIES = "block long, shard long, keys array<int>, counts array<int>"
+_TALLIES = "block int, shard int, keys array<int>, counts array<int>"
 _ROWS = "doc_id long, text_hash long, size long, anchor long, columns array<long>"
 
 # A column with more entries than this is multiplied densely, in panels of that many columns.
@@ -29,7 +29,7 @@ def incidence_rows(texts: DataFrame, n_words: int, percent: int, block_bytes: in
     seem more frequent than they are, which changes the order of the columns but no result.
     """
     dealt, n_shards = in_blocks(texts, block_bytes)
-    blocks = dealt.groupBy("block")
+    blocks = by_number(dealt, "block", n_shards)
 
     def short_names(hashes: np.ndarray) -> np.ndarray:
         return ((((hashes >> 32) * np.uint64(n_shards)) >> 32 << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
@@ -39,12 +39,13 @@ def incidence_rows(texts: DataFrame, n_words: int, percent: int, block_bytes: in
         firsts = np.flatnonzero(np.diff(names >> 32, prepend=-1))
         sizes = np.diff(firsts, append=len(names))
         lists = {"keys": as_lists(names.astype(np.int32), sizes), "counts": as_lists(counts.astype(np.int32), sizes)}
-        return pa.table({"block": pa.repeat(rows["block"][0], len(firsts)), "shard": names[firsts] >> 32} | lists)
+        shards = (names[firsts] >> 32).astype(np.int32)
+        return pa.table({"block": pa.repeat(rows["block"][0], len(shards)), "shard": shards} | lists)
 
     def build(rows: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, sizes = _shingle_sets(rows["text"], n_words)
         keys, n_keys = from_lists(answers["keys"])
-        recurring = np.repeat(answers["shard"].to_numpy() << 32, n_keys) | keys.to_numpy().view(np.uint32)
+        recurring = np.repeat(answers["shard"].to_numpy().astype(np.int64) << 32, n_keys) | keys.to_numpy().view(np.uint32)
         found = pc.index_in(short_names(hashes), pa.array(recurring)).fill_null(-1).to_numpy()
         at = np.flatnonzero(found >= 0)
         n_shared = np.diff(np.searchsorted(at, offsets_of(sizes)))
@@ -61,8 +62,8 @@ def incidence_rows(texts: DataFrame, n_words: int, percent: int, block_bytes: in
         built = {"size": sizes, "anchor": pa.array(anchors, mask=~may_link), "columns": as_lists(columns, n_columns)}
         return pa.table({name: rows[name] for name in DOCUMENT_KEY} | built)
 
-    answers = blocks.applyInArrow(tally, _TALLIES).groupBy("shard").applyInArrow(_recurring, _TALLIES)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(build, _ROWS)
+    answers = by_number(blocks.applyInArrow(tally, _TALLIES), "shard", n_shards).applyInArrow(_recurring, _TALLIES)
+    return blocks.cogroup(by_number(answers, "block", n_shards)).applyInArrow(build, _ROWS)
 
 
 def overlaps(columns: pa.ChunkedArray) -> np.ndarray:
