@@ -5,8 +5,8 @@ documents share. Only tiles of that product that can hold a new link are compute
 number of rows:
 
 1. Rows with the same anchor are likely to be similar, and form the tiles on the diagonal. Where they fill
-   several tiles, one row of each linked set goes on to a further round. So a group of a billion copies
-   is joined up in four rounds, without ever forming its pairs.
+   several tiles, one row of each linked set goes on to a further pass. So a group of a billion copies
+   is joined up in a few passes, without ever forming its pairs.
 2. Two linked rows share one of their rarest shingles, and its rank in each limits how large the other can
    be. Rows that are not yet connected and pass these bounds meet in the tiles off the diagonal.
 
@@ -116,25 +116,23 @@ class _Product:
         ``was_split`` tells that the anchor's rows filled several tiles, and ``is_copy`` that another row
         with the same label and the same set has no such mark.
         """
-        percent, rounds, rows, n_before = self.percent, [], self.rows, None
+        percent, passes, rows, n_before = self.percent, [], self.rows, None
         schema = "node long, anchor long, label long, was_split boolean, is_copy boolean"
         goes_on = "was_split AND node = label"
         while True:
-            large = settle(rows.groupBy("anchor").agg(self._n_slices()).where("n_slices > 1"), "large-anchors")
-            sliced = lookup(rows, large, "anchor").withColumn("slice", _slice_of(F.coalesce("n_slices", F.lit(1))))
-            tiles = sliced.groupBy("anchor", "slice").applyInArrow(lambda tile: _label_tile(tile, percent), schema)
+            tiles = self._diagonal_tiles(rows).applyInArrow(lambda tile: _label_tile(tile, percent), schema)
             labels, n_left = settle_counting(tiles, "tile-labels", goes_on)
-            rounds.append(labels)
+            passes.append(labels)
             if not n_left or (n_before is not None and 2 * n_left > n_before):
                 break
             rows = settle(rows.join(labels.where(goes_on), "node", "left_semi"), "representatives")
             n_before = n_left
 
-        labels = rounds.pop()
-        for earlier in reversed(rounds):
+        labels = passes.pop()
+        for earlier in reversed(passes):
             later = labels.selectExpr("node AS label", "label AS merged")
             labels = lookup(earlier, later, "label").withColumn("label", F.coalesce("merged", "label")).drop("merged")
-        return settle(labels, "labels") if rounds else labels
+        return settle(labels, "labels") if passes else labels
 
     def off_diagonal(self, labels: DataFrame) -> DataFrame:
         """Pairs ``(a, b)`` of labels, enough to connect all that are linked."""
@@ -148,6 +146,14 @@ class _Product:
         sums = self._tiles(apart).applyInArrow(lambda tile: _count_tile(tile, percent), "node long, n long")
         return sums.groupBy("node").agg(F.sum("n").alias("n_linked"))
 
+    def _diagonal_tiles(self, rows: DataFrame) -> GroupedData:
+        """Rows by tile. An anchor with many rows is cut into slices, and those with few share a tile."""
+        large = settle(rows.groupBy("anchor").agg(self._n_slices()).where("n_slices > 1"), "large-anchors")
+        n_shared = rows.agg(self._n_slices()).first()[0] or 1
+        sliced = F.when(F.isnotnull("n_slices"), F.xxhash64("anchor", _slice_of(F.col("n_slices"))))
+        tile = sliced.otherwise(F.pmod(F.xxhash64("anchor"), F.lit(n_shared)))
+        return lookup(rows, large, "anchor").withColumn("tile", tile).groupBy("tile")
+
     def _tiles(self, labels: DataFrame) -> GroupedData:
         """Rows by tile. Two linked rows with different labels face each other in exactly one."""
         wanted = settle(self._partner_families(labels), "partner-families")
