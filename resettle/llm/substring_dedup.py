@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resettle.llm.arrays import offsets_of, slices_within
-from resettle.llm.corpus import DOCUMENT_KEY, attach, keyed, settle, settle_counting, spare_name, workspace
+from resettle.llm.corpus import DOCUMENT_KEY, attach, by_number, keyed, settle, settle_counting, spare_name, workspace
 from resettle.llm.segments import Segmenter
 from resettle.llm.text import byte_strings, or_empty, raw_bytes
 from resettle.operators.joins import lookup
@@ -116,9 +116,9 @@ def _repeats(segments: DataFrame, segmenter: Segmenter, span: int, task_segments
         distinct = lookup(distinct, crowded, "key", "left_anti")
 
     n_arrays = max(1, math.ceil(n_distinct / task_segments))
-    arrays = distinct.withColumn("array", F.pmod(F.xxhash64("key"), F.lit(n_arrays))).groupBy("array")
+    arrays = by_number(distinct.withColumn("array", F.pmod(F.xxhash64("key"), F.lit(n_arrays))), "array", n_arrays)
     searched = arrays.applyInArrow(lambda table: segmenter.search(table), f"digest binary, spans {_SPANS}")
-    return settle(found.unionByName(searched), "repeats")
+    return found.unionByName(settle(searched, "repeats"))
 
 
 def _pieces(segments: DataFrame, length: int, span: int) -> DataFrame:
