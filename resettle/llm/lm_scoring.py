@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from resettle.llm.arrays import as_lists, from_lists, offsets_of
 from resettle.llm.context_tree import grams_of, predict
-from resettle.llm.corpus import BLOCK_BYTES, in_blocks, keyed, settle
+from resettle.llm.corpus import BLOCK_BYTES, by_number, in_blocks, keyed, settle
 from resettle.llm.text import Words, chunks
 
-_LISTS = "block long, shard long, words array<string>, word_n array<long>, grams array<long>, gram_n array<long>"
-_ANSWERS = "block long, shard long, word_n array<long>, log10_p array<double>, n_words long, n_distinct long"
+_LISTS = "block int, shard int, words array<string>, word_n array<long>, grams array<long>, gram_n array<long>"
+_ANSWERS = "block int, shard int, word_n array<long>, log10_p array<double>, n_words long, n_distinct long"
 _SUMS = (
     "doc_id long, text_hash long, trains boolean, "
     "n_words long, n_known long, log10_n double, n_grams long, score double"
@@ -56,15 +56,15 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 3, block_byt
         raise ValueError("depth must be from 2 to 6")
     texts = keyed(docs, "text", F.coalesce(training, F.lit(False)).alias("trains"))
     dealt, n_shards = in_blocks(texts, block_bytes)
-    blocks = dealt.groupBy("block")
+    blocks = by_number(dealt, "block", n_shards)
     lists = settle(blocks.applyInArrow(lambda rows: _Block(rows, depth, n_shards).lists(), _LISTS), "block-lists")
 
     grams = lists.selectExpr("inline(arrays_zip(grams, gram_n)) AS (gram, n)")
     model = predict(grams.groupBy("gram").agg(F.sum("n").alias("n")), depth)
-    owned = model.withColumn("shard", F.col("gram") % _PRIME % n_shards).groupBy("shard")
-    asked = lists.drop("gram_n").groupBy("shard")
+    owned = by_number(model.withColumn("shard", F.col("gram") % _PRIME % n_shards), "shard", n_shards)
+    asked = by_number(lists.drop("gram_n"), "shard", n_shards)
     answers = settle(asked.cogroup(owned).applyInArrow(_answer, _ANSWERS), "block-answers")
-    sums = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    sums = blocks.cogroup(by_number(answers, "block", n_shards)).applyInArrow(
         lambda rows, answered: _Block(rows, depth, n_shards).sums(answered), _SUMS
     )
 
@@ -138,7 +138,7 @@ class _Block:
         return pa.table(
             {
                 "block": pa.repeat(self._rows["block"][0], len(shards)),
-                "shard": shards,
+                "shard": shards.astype(np.int32),
                 "words": as_lists(self._words.distinct.take(self._word_order).cast(pa.string()), n_words),
                 "word_n": as_lists(self._words.counts(trains)[self._word_order], n_words),
                 "grams": as_lists(self._grams.distinct.take(self._gram_order).cast(pa.int64()), n_grams),
