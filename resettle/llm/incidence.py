@@ -10,7 +10,7 @@ from resettle.llm.corpus import DOCUMENT_KEY, by_number, in_blocks
 from resettle.llm.text import Words, chunks, shingle_hashes
 
 _TALLIES = "block int, shard int, keys array<int>, counts array<int>"
-_ROWS = "doc_id long, text_hash long, size long, anchor long, columns array<long>"
+_ROWS = "doc_id long, text_hash long, size long, anchor long, columns array<long>, typicality double"
 
 # A column with more entries than this is multiplied densely, in panels of that many columns.
 _SPARSE_ENTRIES = 4
@@ -21,8 +21,9 @@ def incidence_rows(texts: DataFrame, n_words: int, percent: int, block_bytes: in
     """For each keyed text, the ``size`` of its set of shingles, and what a join at that similarity needs of it.
 
     ``columns`` lists the hashes of its shingles that some other text may have too, rarest first. ``anchor``
-    is the lowest hash among the most frequent of them, so similar texts mostly have the same one. A text
-    with too few such shingles to reach the similarity has a null anchor and no columns.
+    is the lowest hash among the most frequent of them, so similar texts mostly have the same one, and
+    ``typicality`` is the mean logarithm of its shingles' frequencies. A text with too few such shingles to
+    reach the similarity has a null anchor and no columns.
 
     Frequencies cover all texts. Each block of texts tallies its shingles for the shards that own them,
     and hears back only of those that occur again. Within a shard, 32 bits name a shingle. Two that clash
@@ -45,7 +46,8 @@ def incidence_rows(texts: DataFrame, n_words: int, percent: int, block_bytes: in
     def build(rows: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, sizes = _shingle_sets(rows["text"], n_words)
         keys, n_keys = from_lists(answers["keys"])
-        recurring = np.repeat(answers["shard"].to_numpy().astype(np.int64) << 32, n_keys) | keys.to_numpy().view(np.uint32)
+        shards = answers["shard"].to_numpy().astype(np.int64)
+        recurring = np.repeat(shards << 32, n_keys) | keys.to_numpy().view(np.uint32)
         found = pc.index_in(short_names(hashes), pa.array(recurring)).fill_null(-1).to_numpy()
         at = np.flatnonzero(found >= 0)
         n_shared = np.diff(np.searchsorted(at, offsets_of(sizes)))
@@ -60,7 +62,8 @@ def incidence_rows(texts: DataFrame, n_words: int, percent: int, block_bytes: in
         for row, end in zip(np.flatnonzero(may_link), np.cumsum(n_columns[may_link])):
             anchors[row] = columns[end - n_needed[row] : end].min()
         built = {"size": sizes, "anchor": pa.array(anchors, mask=~may_link), "columns": as_lists(columns, n_columns)}
-        return pa.table({name: rows[name] for name in DOCUMENT_KEY} | built)
+        typicality = np.bincount(owners_of(n_columns), np.log(frequencies), len(rows)) / sizes.clip(min=1)
+        return pa.table({name: rows[name] for name in DOCUMENT_KEY} | built | {"typicality": typicality})
 
     answers = by_number(blocks.applyInArrow(tally, _TALLIES), "shard", n_shards).applyInArrow(_recurring, _TALLIES)
     return blocks.cogroup(by_number(answers, "block", n_shards)).applyInArrow(build, _ROWS)

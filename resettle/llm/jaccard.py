@@ -5,12 +5,13 @@ documents share. Only tiles of that product that can hold a new link are compute
 number of rows:
 
 1. Rows with the same anchor are likely to be similar, and form the tiles on the diagonal. Where they fill
-   several tiles, one row of each linked set goes on to a further pass. So a group of a billion copies
-   is joined up in a few passes, without ever forming its pairs.
+   several tiles, the most typical row joins each as a hub, and one row of each linked set goes on to a
+   further pass. So a group of a billion copies is joined up in a few passes, without forming its pairs.
 2. Two linked rows share one of their rarest shingles, and its rank in each limits how large the other can
    be. Rows that are not yet connected and pass these bounds meet in the tiles off the diagonal.
 
-The anchor only decides in which step a link is found. Shingles are compared by 64-bit hashes.
+The anchor only decides in which step a link is found. Shingles are compared by 64-bit hashes. Work is
+quadratic only in a group whose members all just miss each other, as no bound can then spare a comparison.
 """
 
 from dataclasses import dataclass
@@ -41,7 +42,8 @@ def group_near_copies(
 
     A null or wordless text has no shingles and no links, and a text of any length is read whole. Each row
     takes part whether its id is null, reused or its own. A null id counts as the largest, ties go by the
-    hash of the text, and the twins of a repeated row are marked alike. No rows give no rows.
+    hash of the text, and the twins of a repeated row are marked alike. Other columns are ignored, and no
+    rows give no rows.
 
     Args:
         docs: The documents.
@@ -73,7 +75,7 @@ def group_near_copies(
 def drop_near_copies(docs: DataFrame, n_words: int = 5, percent: int = 75) -> DataFrame:
     """One row of ``docs``, with all its columns as they are, for each group that ``group_near_copies`` finds."""
     with workspace(docs.sparkSession, "kept-documents") as keep:
-        kept = keep(group_near_copies(docs, n_words, percent).where("kept").select(*DOCUMENT_KEY))
+        kept = keep(group_near_copies(docs, n_words, percent).where("kept").select(*DOCUMENT_KEY).distinct())
     return retain(docs, kept)
 
 
@@ -104,7 +106,7 @@ def _matrix(docs: DataFrame, n_words: int, percent: int, block_bytes: int) -> Da
 
 @dataclass(frozen=True)
 class _Product:
-    """The tiles of the product of ``rows``, which are ``(node, size, anchor, columns)``, with themselves."""
+    """The tiles of the product of ``rows``, which are numbered rows of the incidence matrix, with themselves."""
 
     rows: DataFrame
     percent: int
@@ -148,11 +150,16 @@ class _Product:
 
     def _diagonal_tiles(self, rows: DataFrame) -> GroupedData:
         """Rows by tile. An anchor with many rows is cut into slices, and those with few share a tile."""
-        large = settle(rows.groupBy("anchor").agg(self._n_slices()).where("n_slices > 1"), "large-anchors")
         n_shared = rows.agg(self._n_slices()).first()[0] or 1
-        sliced = F.when(F.isnotnull("n_slices"), F.xxhash64("anchor", _slice_of(F.col("n_slices"))))
-        tile = sliced.otherwise(F.pmod(F.xxhash64("anchor"), F.lit(n_shared)))
-        return lookup(rows, large, "anchor").withColumn("tile", tile).groupBy("tile")
+        anchors = rows.groupBy("anchor").agg(self._n_slices(), _most_typical())
+        large, n_large = settle_counting(anchors.where("n_slices > 1"), "large-anchors")
+        own_place = {"slice": _slice_of(F.col("n_slices")), "is_hub": F.lit(False)}
+        placed = lookup(rows, large.drop("node"), "anchor").withColumns(own_place)
+        if n_large:
+            placed = placed.unionByName(_hubs(rows, large))
+        shared = F.pmod(F.xxhash64("anchor"), F.lit(n_shared))
+        tile = F.when(F.isnull("n_slices"), shared).otherwise(F.xxhash64("anchor", "slice"))
+        return placed.withColumn("tile", tile).groupBy("tile")
 
     def _tiles(self, labels: DataFrame) -> GroupedData:
         """Rows by tile. Two linked rows with different labels face each other in exactly one."""
@@ -206,6 +213,21 @@ class _Product:
         return F.least(F.ceil(load / self.tile_rows), F.count("*")).alias("n_slices")
 
 
+def _hubs(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """For each slice of a large anchor, a copy of the most typical row that has that shingle.
+
+    Variants of one text may all be linked to it, and none to another.
+    """
+    typical = settle(rows.join(large, "node", "left_semi").drop("anchor"), "typical-rows")
+    best = typical.withColumn("anchor", F.explode("columns")).groupBy("anchor").agg(_most_typical())
+    slices = large.drop("node").join(best, "anchor").selectExpr("*", "explode(sequence(0L, n_slices - 1)) AS slice")
+    return lookup(slices, typical, "node", "inner").withColumn("is_hub", F.lit(True))
+
+
+def _most_typical() -> Column:
+    return F.max(F.struct("typicality", "node"))["node"].alias("node")
+
+
 def _slice_of(n_slices: Column) -> Column:
     return F.pmod(F.xxhash64("node", n_slices), n_slices)
 
@@ -218,10 +240,10 @@ def _links(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return 100 * shared >= percent * union, shared == union
 
 
-def _leaders(linked: np.ndarray) -> np.ndarray:
-    """For each row, the one with the most links among those that it is connected to."""
+def _leaders(linked: np.ndarray, is_hub: np.ndarray | bool = False) -> np.ndarray:
+    """For each row, a hub that it is connected to, or else the connected row with the most links."""
     leaders = np.full(len(linked), -1)
-    for leader in np.argsort(-linked.sum(axis=1), kind="stable"):
+    for leader in np.argsort(-linked.sum(axis=1) - is_hub * len(linked), kind="stable"):
         reached = [leader] if leaders[leader] < 0 else []
         while len(reached):
             leaders[reached] = leader
@@ -230,16 +252,16 @@ def _leaders(linked: np.ndarray) -> np.ndarray:
 
 
 def _label_tile(tile: pa.Table, percent: int) -> pa.Table:
-    linked, equal = _links(tile, percent)
+    (linked, equal), is_hub = _links(tile, percent), tile["is_hub"].to_numpy()
     return pa.table(
         {
             "node": tile["node"],
             "anchor": tile["anchor"],
-            "label": tile["node"].take(_leaders(linked)),
+            "label": tile["node"].take(_leaders(linked, is_hub)),
             "was_split": tile["n_slices"].is_valid(),
-            "is_copy": equal.argmax(axis=1) < np.arange(len(tile)),
+            "is_copy": (equal & ~is_hub).argmax(axis=1) < np.arange(len(tile)),
         }
-    )
+    ).filter(~is_hub)
 
 
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from resettle.llm import jaccard
 from resettle.llm.incidence import overlaps
 from resettle.llm.jaccard import count_links, drop_near_copies, group_near_copies
 from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, edited, folded, prose, records
@@ -65,6 +66,14 @@ def test_sets_that_all_overlap(spark):
     assert_like_brute_force(spark, rows, n_words=1, percent=65, tile_rows=16)
 
 
+def test_variants_that_are_linked_only_to_their_original_need_no_tiles_with_each_other(spark):
+    original = prose(1, 120)
+    rows = list(enumerate([original, *(edited(original, n, 3) for n in range(300))]))
+    matrix = jaccard._matrix(documents(spark, rows), 5, 75, 1 << 20)
+    labels = Counter(row["label"] for row in records(jaccard._Product(matrix, 75, tile_rows=8).diagonal()))
+    assert max(labels.values()) > 280
+
+
 def test_links_are_counted_without_listing_them(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.sample("abcdefghij", rng.randint(2, 8))) for _ in range(120)]
