@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.folders import Folder
-from resettle.llm.corpus import freeing_shuffle_files, settle, settle_counting
+from resettle.llm.corpus import freeing_shuffle_files, in_turn, settle, settle_counting
 from resettle.operators.joins import lookup
 from resettle.runtime import local_rows, scratch_path
 
@@ -123,7 +123,8 @@ class HashIndex:
         new = hashed.selectExpr("hash", "content", "doc_id AS keep_id", "1L AS group_size")
         arriving = self._with_bucket(self._thin_out(new, texts).unionByName(stored), directory)
         # Each bucket's owner chains the rows of a hash, and merges those whose bytes are the same.
-        entries = _merge(arriving.repartition("bucket"), "bucket", "hash", "content").withColumns(described)
+        owned = in_turn(arriving, "owner", len(set(directory.slots)))
+        entries = _merge(owned, "owner", "bucket", "hash", "content").drop("owner").withColumns(described)
         write = uuid.uuid4().hex[:16]
         with freeing_shuffle_files(self._spark):
             chained = entries.sortWithinPartitions("bucket", "hash")
@@ -168,7 +169,10 @@ class HashIndex:
         return marked.where("hot IS NULL").drop("hot").unionByName(merged)
 
     def _with_bucket(self, rows: DataFrame, directory: Directory) -> DataFrame:
-        slots = local_rows(self._spark, list(enumerate(directory.slots)), "slot long, bucket long")
+        """Add each row's ``bucket``, and as ``owner`` that bucket's place among all."""
+        owners = {bucket: place for place, bucket in enumerate(dict.fromkeys(directory.slots))}
+        listed = [(slot, bucket, owners[bucket]) for slot, bucket in enumerate(directory.slots)]
+        slots = local_rows(self._spark, listed, "slot long, bucket long, owner int")
         return rows.withColumn("slot", _prefix(directory.depth)).join(F.broadcast(slots), "slot", "left").drop("slot")
 
     def _publish(self, directory: Directory) -> None:
