@@ -32,13 +32,17 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return docs.join(findings.select(F.struct("*").alias(spare)), same, how).withColumns(added).drop(spare)
 
 
-def retain(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each document key listed. Both steps work on the same shuffle of the texts."""
-    spare = spare_name(docs, "key")
+def retain(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """As an inner ``attach`` of at most one finding per document, but with just one row of any that is repeated.
+
+    Repeats are thinned out before the texts are shuffled, and the join works on that same shuffle.
+    """
     own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    listed = keys.select(F.struct(*DOCUMENT_KEY).alias(spare)).distinct()
-    kept = docs.select(own_key.alias(spare), F.struct("*").alias("row")).join(listed, spare)
-    return kept.dropDuplicates([spare]).select("row.*")
+    rows = docs.select(own_key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    joined = rows.join(findings.select(F.struct(*DOCUMENT_KEY).alias("key"), F.struct("*").alias("finding")), "key")
+    added = [name for name in findings.columns if name not in DOCUMENT_KEY]
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    return joined.select(*kept, *(F.col("finding")[name].alias(name) for name in added))
 
 
 def with_fields(docs: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
@@ -58,11 +62,19 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Give keyed texts a ``block`` number, so that each block holds about that many bytes; and count the blocks.
 
-    Blocks go by the document key, which spreads a large source or a large group of copies evenly.
+    Blocks go by the document key, which spreads a large source or a large group of copies evenly. From
+    about a terabyte on they grow with the square root of the corpus, so that a task which gets one entry
+    from every block still holds no more than a block.
     """
-    total = texts.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    n_blocks = max(1, math.ceil(total / block_bytes))
-    return texts.withColumn("block", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(n_blocks))), n_blocks
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    keys = texts.groupBy(*DOCUMENT_KEY).agg(F.sum(size).alias("total"), F.max(size).alias("one"))
+    total, in_repeats = (n or 0 for n in keys.selectExpr("sum(total)", "max(total - one)").first())
+    n_blocks = max(1, min(math.ceil(total / block_bytes), math.isqrt(total // _ROW_BYTES)))
+    if in_repeats <= block_bytes:
+        return texts.withColumn("block", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(n_blocks))), n_blocks
+    # One row is repeated often enough to overfill its block. Only storing the rows can tell its twins apart for good.
+    by_place = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+    return settle(texts.withColumn("block", by_place), "blocks"), n_blocks
 
 
 def in_turn(rows: DataFrame, number: str, n_groups: int) -> DataFrame:

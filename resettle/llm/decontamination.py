@@ -42,7 +42,8 @@ def find_contamination(
 
     Null and empty texts have no words, and texts of any length are searched whole. Each row is judged by
     its text alone, so null and repeated ids do not matter. Rows of the benchmark that share an id are one
-    item, and one without an id marks words but is not listed. An empty benchmark hits nothing.
+    item, and one without an id marks words but is not listed. An empty benchmark hits nothing. Other
+    columns pass through unless they are named like a result, and no rows give no rows.
 
     Args:
         docs: The documents.

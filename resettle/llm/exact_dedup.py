@@ -17,7 +17,7 @@ def group_exact_copies(docs: DataFrame, index: HashIndex | None = None) -> DataF
 
     A null text is empty, and a text of any length is compared whole. Every row counts in its group's
     size. A row without an id is kept only if its group has no id at all, and rows that tie for the
-    largest id are all marked as kept. No rows give no rows.
+    largest id are all marked as kept. Other columns are ignored, and no rows give no rows.
     """
     index = index or HashIndex(docs.sparkSession)
     found = index.insert(keyed(docs, fold_case(or_empty("text")).alias("content")))

@@ -37,7 +37,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, broadcast_bytes:
 
     A null or empty text is one empty line and stays as it is, and a text of any length is read whole.
     Rows that share an id count as one document, so a repeated row takes nothing from its twin. A row
-    without an id neither loses lines nor makes others lose them. No rows give no rows.
+    without an id neither loses lines nor makes others lose them. Other columns pass through unless they
+    are named like a result, and no rows give no rows.
 
     Args:
         docs: The documents.

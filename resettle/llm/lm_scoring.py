@@ -44,7 +44,7 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 3, block_byt
 
     A null text is empty and has just its end, and a text of any length is scored whole. Each row counts,
     whether its id is null or repeated. A row for which ``training`` is null is held out. Without training
-    rows each byte takes eight bits and the base score is 0. No rows give no rows.
+    rows each byte takes eight bits and the base score is 0. Other columns are ignored, and no rows give no rows.
 
     Args:
         docs: The documents.

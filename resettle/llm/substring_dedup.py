@@ -34,7 +34,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, task_segments
     which is why the rest is given as bytes.
 
     A null text is empty, and a text of any length is read whole. Each row counts as a document whether
-    its id is null, reused or its own, so a repeated row is a copy like any other. No rows give no rows.
+    its id is null, reused or its own, so a repeated row is a copy like any other. Other columns pass
+    through unless they are named like a result, and no rows give no rows.
 
     Args:
         docs: The documents.
@@ -144,7 +145,7 @@ def _pieces(segments: DataFrame, length: int, span: int) -> DataFrame:
 def _gather_spans(found: DataFrame, owner: list[str]) -> DataFrame:
     """List the parts' ``spans`` by owner, each moved to its part's ``start`` and lengthened by its ``stretch``."""
     moved = "transform(spans, span -> struct(span.start + start AS start, span.end + start + stretch AS end))"
-    return found.groupBy(*owner).agg(F.flatten(F.collect_list(F.expr(moved))).alias("spans"))
+    return found.groupBy(*owner).agg(F.flatten(F.collect_set(F.expr(moved))).alias("spans"))
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -90,7 +90,8 @@ def grade_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """``docs`` with ``severity`` (the expected grade), ``grade`` (the median one) and ``toxic`` (that is above 0).
 
     Each row is graded by its whole text alone, so null and repeated ids do not matter. A null text is
-    graded like an empty one, by the thresholds only. At even odds the lower grade is given. No rows give no rows.
+    graded like an empty one, by the thresholds only. At even odds the lower grade is given. Other columns
+    pass through unless they are named like a result, and no rows give no rows.
     """
 
     @F.arrow_udf("severity double, grade double, toxic boolean")

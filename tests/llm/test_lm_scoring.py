@@ -43,7 +43,7 @@ class SequentialTree:
 @pytest.mark.parametrize(("depth", "block_bytes"), [(3, 500), (5, 1 << 20)])
 def test_scores_equal_those_of_sequential_models(spark, depth, block_bytes):
     texts = [*(prose(seed, 8, vocabulary=12) for seed in range(14)), *ODD_TEXTS, "abcabd" * 40]
-    rows = [*enumerate(texts), (1, texts[1]), (None, "w3 unheard of")]
+    rows = [*enumerate(texts), *[(1, texts[1])] * 9, (None, "w3 unheard of")]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 3]
     tree, counts = SequentialTree(depth), Counter(token for text in training for token in [*folded(text).split(), None])
     for text in training:

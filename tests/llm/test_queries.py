@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from resettle.catalog import sql_for
 from resettle.llm import queries
-from tests.llm.support import CLASHING, ODD_TEXTS, assert_passed_through, edited, prose, records
+from tests.llm.support import CLASHING, ODD_TEXTS, assert_passed_through, documents, edited, prose, records
 from tests.support import bag
 
 
@@ -41,3 +41,10 @@ def test_the_pipeline_mixes_only_what_all_stages_keep(spark, tmp_path):
     assert {row["doc_id"] for row in stream} == {*range(1, 40), 200, None}
     assert list(stream[0]) == [*docs[0], "epoch", "progress", "position"]
     assert_passed_through(stream)
+
+
+def test_every_stage_takes_empty_tables(spark, tmp_path):
+    schemas = {"documents": "doc_id long, text string, source string", "labels": "doc_id long, toxic int"}
+    for name, schema in (schemas | {"benchmark": "item_id long, text string"}).items():
+        documents(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
