@@ -49,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_folder: str | None
 
     Counts are those of the tokenizer's library, without added special tokens, truncation or padding. A
     null text is empty, and a text of any length is counted whole. Each row gets the count of its text,
-    whether its id is null or repeated. No rows give no rows.
+    whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
 
     Args:
         docs: The documents.
