@@ -12,10 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resettle.llm.corpus import DOCUMENT_KEY, attach, keyed, settle
+from resettle.llm.corpus import DOCUMENT_KEY, in_turn, keyed, retain, settle, spare_name, with_fields
 from resettle.llm.text import or_empty
 from resettle.operators.joins import lookup
 from resettle.operators.numbering import number_rows, total_before
+from resettle.runtime import task_count
 
 Schedule = Sequence[float]
 
@@ -52,7 +53,7 @@ def plan_curriculum(
 
     A null or wordless text has size 0 and is never drawn, and a text of any length is counted whole. Null
     is a source of its own. Rows with the same id, null included, and the same text are one document, of
-    the first of their sources. Ties in time go by id. No rows give an empty plan.
+    the first of their sources. Ties in time go by id. Other columns are ignored, and no rows give an empty plan.
 
     Args:
         docs: The documents.
@@ -94,14 +95,18 @@ def plan_curriculum(
 
 
 def in_training_order(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """A row of ``docs`` for each draw, with its ``epoch``, ``progress`` and ``position``, sorted by position."""
-    draws = curriculum.draws.groupBy(*DOCUMENT_KEY).agg(
-        F.collect_list(F.struct("epoch", "progress", "position")).alias("draws")
-    )
-    drawn = attach(docs.select("doc_id", "text", F.struct("*").alias("row")), draws, "inner")
-    ordered = drawn.select("row", F.inline("draws")).repartitionByRange("position").dropDuplicates(["position"])
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ordered.columns[1:]]
-    return ordered.sortWithinPartitions("position").select(*kept, "epoch", "progress", "position")
+    """A row of ``docs`` for each draw, with its ``epoch``, ``progress`` and ``position``, sorted by position.
+
+    Other columns pass through unless they are named like these three.
+    """
+    added, draws, part = ["epoch", "progress", "position"], spare_name(docs, "draws"), spare_name(docs, "part")
+    by_document = curriculum.draws.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct(*added)).alias(draws))
+    drawn = with_fields(retain(docs, by_document), F.explode(draws), added).drop(draws)
+
+    # Equal ranges of positions hold equally many words, so the texts need not be sampled to find the bounds.
+    n_words, n_ranges = curriculum.draws.agg(F.sum("size")).first()[0] or 0, task_count(docs.sparkSession)
+    ranged = drawn.withColumn(part, F.expr(f"position DIV {n_words // n_ranges + 1}"))
+    return in_turn(ranged, part, n_ranges).drop(part).sortWithinPartitions("position")
 
 
 def _draws(documents: DataFrame, max_epochs: int) -> DataFrame:
