@@ -105,6 +105,15 @@ class Words:
             hashes[long] = scramble(hashes[long] + np.add.reduceat(parts, offsets_of(n_more)[:-1]))
         return hashes
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of over ``size`` bytes, from 1 to 8, and a hash of that many of their first bytes.
+
+        A stem does not hash like the word that is spelt the same.
+        """
+        at = np.flatnonzero(self._edges[1::2] - self._edges[::2] > size)
+        starts = self._edges[2 * at]
+        return at, ~self._hash_eight(starts, starts + size)
+
     def _hash_eight(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         at_every_byte = np.ndarray(max(len(self._data) - 7, 0), "<u8", self._data, strides=1)
         left = (ends - starts).view(np.uint64)

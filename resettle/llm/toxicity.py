@@ -1,8 +1,9 @@
 """Grading how toxic texts are, by ordinal regression on the words that they use.
 
-A feature is the square root of a word's share of its text, so that a stray word in a long text counts
-for little. The model is fitted on a bounded sample of the labelled rows, and then scores any number of
-documents without a shuffle.
+A text's terms are its words and their stems, the first few bytes, by which unseen forms of an insult are
+known too. A feature is the square root of a term's share of its text, so that a stray word in a long text
+counts for little. The model is fitted on a bounded sample of the labelled rows, and then scores any number
+of documents without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -10,26 +11,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resettle.llm.arrays import KeySet, as_lists, from_lists, owners_of
+from resettle.llm.arrays import KeySet, as_lists, from_lists, owners_of, slices_within
 from resettle.llm.corpus import attach, keyed, settle, spare_name, with_fields
 from resettle.llm.ordinal import SparseRows, chances_above, fit_ordinal
 from resettle.llm.text import Words, alphanumeric, chunks
 
+_STEM_BYTES = range(4, 9)
+_TALLY_BYTES = 2 << 20
+
 # Texts count as this many words longer, lest one word make up most of a very short one.
 _LENGTH_PRIOR = 20
 
-# A word's effect is taken over its texts and this many more of the mean grade.
+# A term's effect is taken over its texts and this many more of the mean grade.
 _TEXTS_PRIOR = 3
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Sorted word hashes with their weights, the grades in rising order, and the thresholds between them."""
+    """Sorted term hashes with their weights, the grades in rising order, and the thresholds between them."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
@@ -54,10 +59,10 @@ def fit_severity(
         labels: ``doc_id`` and the grade.
         grade: The numeric column of ``labels`` to learn.
         max_rows: At most this many labelled texts, chosen by their hash, are learnt from.
-        max_words: At most this many words become features: those that go most with the grade. Together
-            with ``max_rows`` it bounds what is gathered for the fit.
-        penalty: How strongly a weight is drawn to zero if its word's texts lie a whole grade from the
-            mean. Words of less effect are drawn much harder, so a rare insult keeps its weight while
+        max_words: At most this many words and stems become features: those that go most with the grade.
+            Together with ``max_rows`` it bounds what is gathered for the fit.
+        penalty: How strongly a weight is drawn to zero if its term's texts lie a whole grade from the
+            mean. Terms of less effect are drawn much harder, so a rare insult keeps its weight while
             words that merely happen to stand near insults get none.
     """
     graded = labels.select("doc_id", F.col(grade).cast("double").alias("grade")).dropna()
@@ -67,12 +72,12 @@ def fit_severity(
     sample = attach(docs.select("doc_id", "text"), F.broadcast(chosen), "inner")
     sample = settle(sample.select("text", "grade").distinct(), "graded-texts")
 
-    words, effects = _telling_words(sample, chosen.agg(F.avg("grade")).first()[0] or 0.0, max_words)
+    terms, effects = _telling_terms(sample, chosen.agg(F.avg("grade")).first()[0] or 0.0, max_words)
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = KeySet(words)
+        known = KeySet(terms)
         for chunk, rows in _with_rows(batches):
-            features = _features(chunk, known, len(words))
+            features = _features(chunk, known, len(terms))
             sizes = np.bincount(features.rows, minlength=len(chunk))
             entries = {"columns": as_lists(features.columns, sizes), "values": as_lists(features.values, sizes)}
             yield pa.record_batch({"order": rows["order"], "grade": rows["grade"]} | entries)
@@ -83,7 +88,7 @@ def fit_severity(
     grades, ranks = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
     features = SparseRows(len(matrix), owners_of(sizes), columns.to_numpy(), values.to_numpy())
     weights, thresholds = fit_ordinal(features, ranks, penalty / effects.clip(min=1e-6) ** 4)
-    return SeverityModel(words, weights, grades if len(grades) else np.zeros(1), thresholds)
+    return SeverityModel(terms, weights, grades if len(grades) else np.zeros(1), thresholds)
 
 
 def grade_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -96,9 +101,9 @@ def grade_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     @F.arrow_udf("severity double, grade double, toxic boolean")
     def graded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = KeySet(model.words)
+        known = KeySet(model.terms)
         for texts in batches:
-            sums = [_features(chunk, known, len(model.words)).times(model.weights) for chunk in chunks(texts)]
+            sums = [_features(chunk, known, len(model.terms)).times(model.weights) for chunk in chunks(texts)]
             above = chances_above(np.concatenate(sums), model.thresholds)
             grades = model.grades[(above > 0.5).sum(axis=1)]
             severities = model.grades[0] + above @ np.diff(model.grades)
@@ -114,28 +119,52 @@ def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return grade_documents(docs.select("text", F.struct("*").alias(row)), model).where("NOT toxic").select(f"{row}.*")
 
 
-def _telling_words(sample: DataFrame, mean_grade: float, max_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the words whose texts differ most surely from the mean grade, and by how much."""
+def _telling_terms(sample: DataFrame, mean_grade: float, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the terms whose texts differ most surely from the mean grade, and by how much.
+
+    A stem counts only if different words have it. One insult says nothing of others that merely start like it.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for chunk, rows in _with_rows([batch]):
-                words = Words(chunk, alphanumeric)
-                uses = pa.table({"word": words.hashes().view(np.int64), "row": owners_of(words.counts)})
-                uses = uses.group_by(["word", "row"], use_threads=False).aggregate([])
-                parts.append(pa.table({"word": uses["word"], "grade": rows["grade"].take(uses["row"].to_numpy())}))
-            by_word = pa.concat_tables(parts).group_by("word", use_threads=False)
-            totals = by_word.aggregate([("grade", "count"), ("grade", "sum")])
-            yield from totals.select(["word", "grade_count", "grade_sum"]).to_batches()
-
-    tallies = sample.mapInArrow(tally, "word long, grade_count long, grade_sum double")
-    totals = tallies.groupBy("word").agg(F.sum("grade_count").alias("n"), F.sum("grade_sum").alias("total"))
+            for rows in slices_within(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _TALLY_BYTES):
+                uses = pa.concat_tables(_uses(chunk, own["grade"]) for chunk, own in _with_rows([batch[rows]]))
+                totals = _merged(uses, ["term"], ("grade", "count"), ("grade", "sum"))
+                yield from totals.select(["term", "least", "greatest", "grade_count", "grade_sum"]).to_batches()
+
+    schema = "term long, least long, greatest long, grade_count long, grade_sum double"
+    tallies = sample.mapInArrow(tally, schema)
+    totals = tallies.groupBy("term").agg(
+        F.sum("grade_count").alias("n"),
+        F.sum("grade_sum").alias("total"),
+        F.expr("min(least) = term OR min(least) < max(greatest) AS usable"),
+    )
     excess = F.abs(F.col("total") - F.col("n") * mean_grade)
-    best = totals.where("n > 1").orderBy((excess / F.sqrt("n")).desc(), "word").limit(max_words)
-    found = best.select("word", (excess / (F.col("n") + _TEXTS_PRIOR)).alias("effect")).toArrow()
-    words = found["word"].to_numpy().view(np.uint64)
-    return np.sort(words), found["effect"].to_numpy()[np.argsort(words)]
+    best = totals.where("n > 1 AND usable").orderBy((excess / F.sqrt("n")).desc(), "term").limit(max_terms)
+    found = best.select("term", (excess / (F.col("n") + _TEXTS_PRIOR)).alias("effect")).toArrow()
+    terms = found["term"].to_numpy().view(np.uint64)
+    return np.sort(terms), found["effect"].to_numpy()[np.argsort(terms)]
+
+
+def _uses(texts: pa.Array, grades: pa.Array) -> pa.Table:
+    """Each text's distinct terms with its grade, and the ``least`` and ``greatest`` hash of each one's words."""
+    words = Words(texts, alphanumeric)
+    at, terms = _terms(words)
+    whole, rows = terms[at].view(np.int64), owners_of(words.counts)[at]
+    uses = pa.table({"term": terms.view(np.int64), "row": rows, "least": whole, "greatest": whole})
+    uses = _merged(uses, ["term", "row"])
+    return uses.append_column("grade", grades.take(uses["row"].to_numpy()))
+
+
+def _merged(uses: pa.Table, same: list[str], *totals: tuple[str, str]) -> pa.Table:
+    groups = uses.group_by(same, use_threads=False).aggregate([("least", "min"), ("greatest", "max"), *totals])
+    return groups.rename_columns([name.removesuffix("_min").removesuffix("_max") for name in groups.column_names])
+
+
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each term's word, and the term's hash. The whole words come first, in order."""
+    numbers, hashes = zip((np.arange(len(words)), words.hashes()), *map(words.stems, _STEM_BYTES))
+    return np.concatenate(numbers), np.concatenate(hashes)
 
 
 def _with_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
@@ -147,7 +176,8 @@ def _with_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa
 
 def _features(texts: pa.Array, known: KeySet, n_known: int) -> SparseRows:
     words = Words(texts, alphanumeric)
-    at, columns = known.find(words.hashes())
-    cells, counts = np.unique(words.text_of(at) * n_known + columns, return_counts=True)
+    numbers, terms = _terms(words)
+    at, columns = known.find(terms)
+    cells, counts = np.unique(words.text_of(numbers[at]) * n_known + columns, return_counts=True)
     rows, columns = np.divmod(cells, n_known)
     return SparseRows(len(texts), rows, columns, np.sqrt(counts / (words.counts[rows] + _LENGTH_PRIOR)))

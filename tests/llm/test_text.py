@@ -21,6 +21,17 @@ def test_words_are_those_of_their_pattern_and_only_equal_ones_hash_alike(texts,
     assert len(set(flat)) == len(set(words.hashes())) == len(set(zip(flat, words.hashes())))
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.text("aaaAb é", max_size=80), st.integers(1, 8))
+def test_only_equal_stems_hash_alike_and_none_like_a_word(text, size):
+    words = Words(strings([text]))
+    expected = {at: word[:size] for at, word in enumerate(folded(text).split()) if len(word) > size}
+    at, hashes = words.stems(size)
+    assert at.tolist() == list(expected)
+    assert len(set(expected.values())) == len(set(hashes)) == len(set(zip(expected.values(), hashes)))
+    assert set(hashes).isdisjoint(words.hashes())
+
+
 def test_only_a_to_z_is_folded(spark):
     texts = [*ODD_TEXTS[1:], "PLAIN Text", "".join(map(chr, range(0x600)))]
     frame = documents(spark, list(enumerate(texts))).select("doc_id", fold_case(F.col("text")))

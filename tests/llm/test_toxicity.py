@@ -40,6 +40,17 @@ def test_unseen_texts_get_their_grade(spark):
     assert kept.columns == renamed.columns and [row["toxic"] for row in records(kept)] == ["key"] * expected.count(0)
 
 
+def test_new_forms_of_an_insult_are_known_by_a_stem_that_several_words_share(spark):
+    endings = ["s", "ed", "ing", "er", "ish"]
+    insults = [f"zounkle{endings[n // 3 % 5]}" if n % 3 == 1 else "blargo" if n % 3 else "" for n in range(150)]
+    rows = [(n, f"{prose(n, 30, vocabulary=20)} {insult}") for n, insult in enumerate(insults)]
+    model = fit_severity(documents(spark, rows), documents(spark, [(n, int(n % 3 > 0)) for n, _ in rows], LABELS))
+
+    expected = {"Zounklehead": True, "blargo": True, "blargolia": False, "": False}
+    unseen = documents(spark, [(n, f"{prose(-n, 30, vocabulary=20)} {word}") for n, word in enumerate(expected)])
+    assert [row["toxic"] for row in records(grade_documents(unseen, model))] == list(expected.values())
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_severity(documents(spark, []), documents(spark, [], LABELS))
     assert records(grade_documents(documents(spark, []), model)) == []
