@@ -2,7 +2,7 @@
 
 Logs often store the whole conversation again after every turn. A rolling hash over the turns gives
 each prefix of each conversation a 128-bit name. A conversation whose own name is also that of a proper
-prefix is such a snapshot, and an anti-join drops it. Only hashes are shuffled until the rest is rendered.
+prefix is such a snapshot, and an anti-join drops it. Texts are shuffled just once, into pages.
 """
 
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from resettle.llm.corpus import settle
 from resettle.llm.text import or_empty
+from resettle.operators.joins import lookup
 from resettle.operators.numbering import number_within
 
 _HALVES = ("high", "low")
@@ -55,14 +56,12 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), page
 
     # Nearly every turn is on its conversation's first page, so this table is usually tiny.
     later = numbered.selectExpr("conv_id", "place", f"position DIV {page_turns} AS page").where("page > 0")
-    paged = logged.join(settle(later, "later-pages"), ["conv_id", "place"], "left").fillna(0, ["page"])
+    paged = lookup(logged, settle(later, "later-pages"), ["conv_id", "place"]).fillna(0, ["page"])
+    # Sets are gathered ahead of the join, so the twins of a repeated row merge before they are shuffled.
+    gathered = paged.groupBy("conv_id", "page").agg(F.collect_set(F.struct("place", "role", "text")).alias("turns"))
     pages = _maximal(numbered).selectExpr("*", f"explode(sequence(0L, (n_turns - 1) DIV {page_turns})) AS page")
-    gathered = (
-        paged.join(pages, ["conv_id", "page"])
-        .groupBy("conv_id", "page", "n_turns", "n_copies")
-        .agg(F.sort_array(F.array_distinct(F.collect_list(F.struct("place", "role", "text")))).alias("turns"))
-    )
-    rendered = gathered.withColumn("turns", F.transform("turns", lambda turn: _render(turn, template)))
+    kept = pages.join(gathered, ["conv_id", "page"])
+    rendered = kept.withColumn("turns", F.transform(F.sort_array("turns"), lambda turn: _render(turn, template)))
     text = F.array_join(F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n"))), "")
     return rendered.withColumns({"text": text, "trained_spans": _trained_spans(F.col("turns"))}).drop("turns")
 

@@ -53,5 +53,13 @@ def test_odd_turns(spark):
     assert trained == [f"{defused}<|im_end|>", "no number 😀<|im_end|>"]
 
 
+def test_a_row_that_fills_a_third_of_a_large_log_counts_once(spark, as_if_large):
+    turn = "if(id % 3 = 0, 150, id % 400)"
+    log = spark.range(0, 60_000, 1, 6).selectExpr("1L AS conv_id", f"{turn} AS turn", "'user' AS role")
+    found = format_chats(log.selectExpr("*", "string(turn) AS text"), page_turns=100)
+    pages = [rendered(*(("user", n) for n in range(first, first + 100))) for first in range(0, 400, 100)]
+    assert sorted(map(tuple, found.select("page", "text").collect())) == list(enumerate(pages))
+
+
 def test_no_rows(spark):
     assert records(format_chats(documents(spark, [], TURNS))) == []
