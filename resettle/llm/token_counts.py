@@ -6,6 +6,7 @@ are joined to it. One document of each missing text is then fetched and encoded,
 
 import hashlib
 import json
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,11 +21,15 @@ from pyspark.sql import functions as F
 from resettle.llm.corpus import DOCUMENT_KEY, attach, freeing_shuffle_files, keyed, settle, settle_counting
 from resettle.llm.text import byte_strings, chunks, or_empty
 from resettle.operators.joins import lookup
+from resettle.runtime import fits_broadcast, task_count
 from resettle.store import TableStore
 
 _CACHE = "tokenizer string, content binary, n_tokens long"
 _REMEMBERED_WORDS = 500_000
 
+# Fewer texts than this are not worth loading the tokenizer in another task.
+_TEXTS_PER_TASK = 1000
+
 # The steps of a tokenizer file under which no token spans or depends on white space.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -83,6 +88,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_folder: str | None
                 yield pa.record_batch({"content": batch["content"], "n_tokens": pa.array(counts, pa.int64())})
 
         texts = attach(docs.select("doc_id", "text"), misses, "inner").select("content", "text")
+        if fits_broadcast(misses):
+            # The join then leaves texts where they lie, and new ones tend to lie together in a few files.
+            texts = texts.repartition(min(task_count(spark), math.ceil(n_misses / _TEXTS_PER_TASK)))
         counted = texts.mapInArrow(encode, "content binary, n_tokens long").distinct()
         with freeing_shuffle_files(spark), store.step("count_tokens") as step:
             step.append("token_counts", counted.select(F.lit(tokenizer.digest).alias("tokenizer"), "*"))
