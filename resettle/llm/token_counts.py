@@ -9,6 +9,7 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,10 @@ from resettle.runtime import fits_broadcast, task_count
 from resettle.store import TableStore
 
 _CACHE = "tokenizer string, content binary, n_tokens long"
-_REMEMBERED_WORDS = 500_000
+
+# This many words take a worker about 100 MB. Longer ones are rare, and are not remembered.
+_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 64
 
 # Fewer texts than this are not worth loading the tokenizer in another task.
 _TEXTS_PER_TASK = 1000
@@ -79,10 +83,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_folder: str | None
     samples = unknown.groupBy("content").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("key")).select("key.*", "content")
     misses, n_misses = settle_counting(samples, "cache-misses")
     if n_misses:
-        shared = spark.sparkContext.broadcast(vars(tokenizer))
+        shared = spark.sparkContext.broadcast({"file": vars(tokenizer)})
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            count = _TokenizerFile(**shared.value).counter()
+            # A worker keeps its copy of a broadcast from task to task, and with it the words that it has counted.
+            if "counter" not in shared.value:
+                shared.value["counter"] = _TokenizerFile(**shared.value["file"]).counter()
+            count = shared.value["counter"]
             for batch in batches:
                 counts = [n for chunk in chunks(batch["text"]) for n in count(list(byte_strings(chunk)))]
                 yield pa.record_batch({"content": batch["content"], "n_tokens": pa.array(counts, pa.int64())})
@@ -158,10 +165,15 @@ class _WordCounter:
 
     def __call__(self, texts: list[bytes]) -> list[int]:
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            # The frequent words are among the first seen.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
         split = [text.split() for text in texts]
         if new := list(set().union(*split).difference(self._known)):
             encoded = self._tokenizer.encode(list(map(_decoded, new)), is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
             self._known.update(zip(new, counts.tolist()))
-        return [sum(map(self._known.__getitem__, words)) for words in split]
+        totals = [sum(map(self._known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > _REMEMBERED_BYTES:
+                del self._known[word]
+        return totals

@@ -5,6 +5,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from resettle.llm import token_counts
 from resettle.llm.token_counts import count_tokens
 from resettle.store import TableStore
 from tests.llm.support import ODD_TEXTS, documents, prose, records
@@ -51,6 +52,12 @@ def test_each_text_is_encoded_once_for_each_tokenizer(spark, tmp_path):
         assert n_cached() == n_before + 12
 
 
+def test_counts_stay_right_when_words_are_forgotten(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_WORDS", 100)
+    rows = [(n, f"{prose(n, 8000, vocabulary=100)} {'long' * 30}") for n in range(12)]
+    assert_counts_like_the_library(spark, rows, "word_bpe_49k.json")
+
+
 def test_no_rows(spark):
     assert records(count_tokens(documents(spark, []), tokenizer_file("word_bpe_49k.json"))) == []
 
