@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.llm.chat import format_chats
+from resettle.llm.collocations import find_collocations, strongest
 from resettle.llm.corpus import DOCUMENT_KEY
 from resettle.llm.decontamination import find_contamination
 from resettle.llm.exact_dedup import group_exact_copies
@@ -17,6 +18,7 @@ from resettle.llm.jaccard import group_near_copies
 from resettle.llm.line_dedup import drop_repeated_lines
 from resettle.llm.lm_scoring import score_documents
 from resettle.llm.mixing import plan_curriculum
+from resettle.llm.packing import cut_into_pieces, place_pieces
 from resettle.llm.substring_dedup import remove_repeated_substrings
 from resettle.llm.text import or_empty
 from resettle.llm.token_counts import count_tokens
@@ -93,8 +95,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
     The tokenizer is ``word_bpe_49k.json`` in ``tokenizer_dir``, by default the folder in ``$TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counts = count_tokens(read_table(spark, folder, "documents"), tokenizer)
+    counts = count_tokens(read_table(spark, folder, "documents"), _tokenizer(tokenizer_dir, "word_bpe_49k.json"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
@@ -105,3 +106,26 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     uses = draws.groupBy(key).agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
     mixed = documents.select(key, "*").join(uses, "key", "left").fillna(0, ["taken"])
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "first_position")
+
+
+def collocations(spark: SparkSession, folder: str, top: int = 2000) -> DataFrame:
+    """Per language, the strongest phrases of two to five words that occur at least 100 times.
+
+    ``a`` is a phrase's count, ``l`` and ``r`` those of its parts, and ``n`` that of all the language's words.
+    """
+    found = find_collocations(read_table(spark, folder, "documents"), F.coalesce("lang", F.lit("und")))
+    counts = "count AS a", "left_count AS l", "right_count AS r", "group_words AS n"
+    return strongest(found, top).selectExpr("group AS lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def sequence_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document, the checksum of its token ids and its place among sequences of 2,048 tokens.
+
+    The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default the folder in ``$TOKENIZER_DIR``.
+    """
+    pieces = cut_into_pieces(read_table(spark, folder, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).drop("text_hash")
+
+
+def _tokenizer(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -68,6 +68,12 @@ def alphanumeric(data: np.ndarray) -> np.ndarray:
     return ((data >= 0x30) & (data <= 0x39)) | ((data >= 0x61) & (data <= 0x7A)) | (data >= 0x80)
 
 
+def byte_class(members: bytes, negated: bool = False) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of which bytes are among ``members``, or which are not."""
+    table = bytes((byte in members) != negated for byte in range(256))
+    return lambda data: np.frombuffer(data.tobytes().translate(table), bool)
+
+
 class Words:
     """The words of some texts, with A-Z lower-cased, numbered through from the first text to the last."""
 
@@ -85,6 +91,12 @@ class Words:
         """The number of the text that each of these words stands in."""
         return np.searchsorted(self.offsets, at, "right") - 1
 
+    def left_before(self, is_stop: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """For each word, how many there are from it up to the next byte that is a stop, or to the end of its text."""
+        after_stops = np.searchsorted(self._edges[::2], np.flatnonzero(is_stop(self._data)))
+        bounds = np.sort(np.concatenate((self.offsets, after_stops)))
+        return np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(self))
+
     def strings(self, at: np.ndarray | None = None) -> pa.Array:
         """The words with these numbers, or all."""
         if not len(self):

@@ -12,16 +12,18 @@ from tests.llm.support import CLASHING, ODD_TEXTS, assert_passed_through, docume
 from tests.support import bag
 
 
-@pytest.mark.parametrize("query", [queries.line_dedup, queries.decontamination, queries.exact_dedup])
+@pytest.mark.parametrize(
+    "query", [queries.line_dedup, queries.decontamination, queries.exact_dedup, queries.collocations]
+)
 def test_query_matches_its_sql(spark, data_dir, query):
-    folder = data_dir / "sf0.001"
+    folder = data_dir / ("sf0.01" if query is queries.collocations else "sf0.001")
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
             database.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
         expected = database.sql(sql_for(query)).to_arrow_table()
     found = query(spark, str(folder)).toArrow()
     assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
-    assert bag(found) == bag(expected)
+    assert len(found) and bag(found) == bag(expected)
 
 
 def test_the_pipeline_mixes_only_what_all_stages_keep(spark, tmp_path):
