@@ -88,7 +88,8 @@ def test_counts_are_exact_however_the_texts_fall_into_blocks(spark, corpus, min_
 def test_a_phrase_that_no_block_sees_twice_is_found(spark):
     rows = [(n, f"own{n} thinly spread. " + "almost there " * (n > 0), "en") for n in range(40)]
     found = count_frequent_phrases(documents(spark, rows, SCHEMA), F.col("lang"), 40, 2, block_bytes=1)
-    assert tuples(found.where("n_words > 0"), "phrase", "count") == [("spread", 40), ("thinly", 40), ("thinly spread", 40)]
+    counts = dict(tuples(found.where("n_words > 0"), "phrase", "count"))
+    assert counts == {"spread": 40, "thinly": 40, "thinly spread": 40}
 
 
 @pytest.mark.parametrize(("covered_percent", "top"), [(100, 10_000), (60, 12)])

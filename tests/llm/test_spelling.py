@@ -16,6 +16,8 @@ from resettle.runtime import local_rows
 from tests.llm.support import ODD_TEXTS, documents, strings
 from tests.support import tuples
 
+SHORT_WORDS = st.text("ab\x00é😀", min_size=1, max_size=6)
+
 
 def one_edit_apart(one, other):
     if one == other or abs(len(one) - len(other)) > 1:
@@ -36,7 +38,8 @@ def by_brute_force(counts, min_length, min_count):
     def root(word):
         return root(forms[word]) if word in forms else word
 
-    return sorted((w, forms.get(w), root(w), counts[w], len(near[w]), counts[forms[w]] if w in forms else None) for w in near)
+    form_counts = {word: counts[form] for word, form in forms.items()}
+    return sorted((w, forms.get(w), root(w), counts[w], len(near[w]), form_counts.get(w)) for w in near)
 
 
 def occurrences(spark, counts):
@@ -44,7 +47,7 @@ def occurrences(spark, counts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.text("ab\x00é😀", min_size=1, max_size=6), min_size=1, max_size=40), min_size=1, max_size=3))
+@given(st.lists(st.sets(SHORT_WORDS, min_size=1, max_size=40), min_size=1, max_size=3))
 def test_the_scan_finds_exactly_the_near_pairs_of_each_block(blocks):
     listed = [(number, word) for number, block in enumerate(blocks) for word in sorted(block)]
     opens = np.diff([number for number, _ in listed], prepend=-1) > 0
