@@ -20,6 +20,11 @@ class Folder:
         """The absolute address, with its scheme."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The same without escapes, as Spark's readers and writers take it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a folder, rather than nothing or a file, at this path."""
         return self._fs.isDirectory(self._path)
@@ -34,6 +39,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def n_bytes(self) -> int:
+        """The size of all files in the folder, at any depth."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def remove(self) -> None:
+        """Remove a folder that this run has made, with all that is in it."""
+        self._fs.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._new_path(self._path, name))

@@ -1,6 +1,6 @@
 """Translating legacy keys into the ids that the target gave the same records."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -79,3 +79,16 @@ def relink(records: DataFrame, source_rows: DataFrame, *links: Link) -> DataFram
     columns = [link.column for link in links]
     translated = remap(source_rows.select("id", *columns), *links)
     return fetch_source_fields(records.select("id", "old_id"), translated, [*columns, "n_unmapped"], "inner")
+
+
+def cut_links(records: DataFrame, gone: Mapping[str, DataFrame]) -> DataFrame:
+    """A patch for the records that link to a removed one. ``gone`` has the removed ids for each link column.
+
+    It has ``id``, all those links with the dead ones cleared, and in ``cut`` the ids that these had named.
+    """
+    marked, profile = records.select("id", *gone), KeyProfile(records, *([link] for link in gone))
+    for link, ids in gone.items():
+        marked = lookup(marked, ids.selectExpr(f"id AS {link}", f"id AS _gone_{link}"), link, keys_like=profile)
+    cleared = (f"if(_gone_{link} IS NULL, {link}, NULL) AS {link}" for link in gone)
+    cut = f"array_compact(array({', '.join(f'_gone_{link}' for link in gone)})) AS cut"
+    return marked.selectExpr("id", *cleared, cut).where("size(cut) > 0")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.errors import MigrationError
-from resettle.operators.joins import KeyProfile, lookup
+from resettle.operators.joins import lookup
+from resettle.operators.keys import cut_links
 from resettle.plans.migration import Migration
 from resettle.runtime import materialize, side_by_side
 from resettle.sources.tables import SourceLike
@@ -25,13 +26,15 @@ def withdraw_employees(
 
     Their contacts, referees, photos, documents and contracts go with them, and so do those contracts'
     files. Other employees' and departments' links to them are cleared. What is removed is kept in full
-    under ``withdrawn/``, and its ids are never given out again. All of it takes effect in one step.
+    under ``withdrawn/``, and its ids are never given out again. All of it takes effect in one step, which
+    writes only what is removed and the links that are cleared, however large the target is.
 
     Returns each withdrawn employee's ``old_id`` and ``id``, and how many records and links went with them.
     """
     if not where:
         raise MigrationError("say which employees to withdraw with a condition as 'where'")
     target = Migration.under_way(spark, source, target_dir).target
+    target.adopt(models.DEPARTMENT, models.EMPLOYEE, models.CONTRACT)
     chosen = materialize(target.read(models.EMPLOYEE).where(where).select("old_id", "id"), "withdrawn")
 
     with target.step("withdraw_employees") as step:
@@ -68,10 +71,9 @@ class _Withdrawal:
 
     def employees(self) -> DataFrame:
         self._remove(models.PHOTOS, self._ids)
-        staff = self._target.read(models.EMPLOYEE)
-        self._target.reserve_ids(self._step, models.EMPLOYEE, self._target.last_id(models.EMPLOYEE))
-        self._step.append(f"{_ARCHIVE}/{models.EMPLOYEE}", staff.join(self._ids, "id", "left_semi"))
-        return self._unlink(models.EMPLOYEE, staff.join(self._ids, "id", "left_anti"), "parent_id", "coach_id")
+        self._remove(models.EMPLOYEE, self._ids)
+        remaining = self._target.read(models.EMPLOYEE).join(self._ids, "id", "left_anti")
+        return self._unlink(models.EMPLOYEE, remaining, "parent_id", "coach_id")
 
     def departments(self) -> DataFrame:
         return self._unlink(models.DEPARTMENT, self._target.read(models.DEPARTMENT), "manager_id")
@@ -80,11 +82,6 @@ class _Withdrawal:
         return self._target.remove(self._step, table, keys, _ARCHIVE)
 
     def _unlink(self, model: str, records: DataFrame, *links: str) -> DataFrame:
-        marked, profile = records, KeyProfile(records, *([link] for link in links))
-        for link in links:
-            withdrawn = self._ids.selectExpr(f"id AS {link}", f"id AS gone_{link}")
-            marked = lookup(marked, withdrawn, link, keys_like=profile)
-        cleared = {link: F.expr(f"if(gone_{link} IS NULL, {link}, NULL)") for link in links}
-        self._step.replace(model, marked.withColumns(cleared).select(*records.columns))
-        gone = F.array_compact(F.array(*(f"gone_{link}" for link in links)))
-        return marked.select(F.explode(gone), F.lit("n_links_cleared"))
+        patch = materialize(cut_links(records, dict.fromkeys(links, self._ids)), "cut-links")
+        self._step.patch(model, patch.drop("cut"))
+        return patch.select(F.explode("cut"), F.lit("n_links_cleared"))

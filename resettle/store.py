@@ -2,26 +2,34 @@
 
 Every write goes to a new subfolder, and counts only once its step has left an entry in ``journal/``.
 So a job that dies leaves the earlier tables whole, a restart can tell what is finished, and nothing
-is ever overwritten or removed. One job at a time may write to a folder.
+is ever overwritten. One job at a time may write to a folder.
+
+Changing a few rows does not rewrite their table. The change is noted under ``patches/`` or
+``deletions/``, and a reader joins it to just those parts of the table whose range of keys it meets.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
+from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from resettle.bucketing import read_bucketed, write_bucketed
 from resettle.errors import MigrationError
 from resettle.folders import Folder
+from resettle.operators import amendments
 from resettle.runtime import local_rows, scratch_path
 
 # Readers hold a whole row group in memory. Rows may carry files of many megabytes, so groups are kept
 # small and their size is checked far more often than Parquet does by default.
-_PARQUET_OPTIONS = {
+PARQUET_OPTIONS = {
     "parquet.block.size": 32 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 100,
@@ -30,16 +38,40 @@ _PARQUET_OPTIONS = {
 # This many parts of a log are folded into one.
 FOLD_EVERY = 8
 
+# A table is rewritten once its amendments reach this share of its rows. So each pays for a few rows at most.
+REWRITE_SHARE = 0.25
+
+_AMENDMENTS = {"deletions": amendments.apply_deletions, "patches": amendments.apply_patches}
+
+# Where each part that this run has made lies, by version.
+OWN_PARTS: dict[str, str] = {}
+
 
 @dataclass(frozen=True)
 class Part:
-    """What one write added to a table, in the subfolder ``<table>/<version>``, and how often it was folded."""
+    """What one write added to a table, in the subfolder ``<table>/<version>``.
+
+    Attributes:
+        level: How often it was folded.
+        keys: The lowest and highest value of its first column, if that is a ``bigint`` and never null.
+        n_buckets: Into how many buckets it is cut by its first column, if any.
+        written: The number of its step, once that is committed.
+    """
 
     table: str
     version: str
     file_format: str
     schema: str
     level: int = 0
+    n_rows: int | None = None
+    keys: Sequence[int] | None = None
+    n_buckets: int | None = None
+    written: int = 0
+
+    def may_hold(self, keys: Sequence[int] | None) -> bool:
+        """Whether any of its keys can lie from the first to the second of ``keys``; or anywhere, without them."""
+        apart = self.keys and keys and (keys[1] < self.keys[0] or self.keys[1] < keys[0])
+        return self.n_rows != 0 and not apart
 
 
 class TableStore:
@@ -48,11 +80,12 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "trial")
+        self.n_steps = 0
         self._journal = Folder(spark, f"{self.root}/journal")
-        self._n_entries = 0
         self._facts: dict[str, dict[str, Any]] = {}
         self._last_facts: dict[str, Any] = {}
         self._parts: dict[str, Part] = {}
+        self._retired: dict[str, int] = {}
         for name in self._journal.names():
             if name.endswith(".json"):
                 self._take_in(json.loads(self._journal.read_text(name)))
@@ -62,28 +95,60 @@ class TableStore:
         return sorted({part.table for part in self._parts.values()})
 
     def parts(self, table: str) -> list[Part]:
-        """What a table is made of now."""
+        """What a table is made of now, apart from its amendments."""
         return [part for part in self._parts.values() if part.table == table]
 
+    def amendments(self, table: str) -> list[Part]:
+        """The patches and deletions that have not been written into a table yet."""
+        return [part for kind in _AMENDMENTS for part in self.parts(f"{kind}/{table}")]
+
     def path(self, part: Part) -> str:
         """Where a part lies."""
         return f"{self.root}/{part.table}/{part.version}"
 
     def paths(self, table: str) -> list[str]:
-        """The folders that make up a table now, for readers that do not use this package."""
+        """The folders that make up a table, for readers that do not use this package. :meth:`compact` it first."""
         return [self.path(part) for part in self.parts(table)]
 
-    def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
-        """A table as the last finished step left it; if none wrote it, no rows in the schema ``if_absent``."""
-        if parts := self.parts(table):
-            return self.read_parts(parts)
-        if if_absent is None:
-            raise MigrationError(f"{self.root} has no table {table}")
-        return local_rows(self.spark, [], if_absent)
+    def read(
+        self, table: str, if_absent: StructType | str | None = None, within: Sequence[int] | None = None
+    ) -> DataFrame:
+        """A table as the last finished step left it; if none wrote it, no rows in the schema ``if_absent``.
 
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """Some parts of one table, in the columns of the last."""
-        return self.spark.read.load([self.path(part) for part in parts], parts[-1].file_format, parts[-1].schema)
+        ``within`` gives the lowest and highest key to read. Parts that lie outside are not even listed.
+        """
+        if not (parts := self.parts(table)):
+            if if_absent is None:
+                raise MigrationError(f"{self.root} has no table {table}")
+            return local_rows(self.spark, [], if_absent)
+        if within is None:
+            return self._read_amended(parts, parts[-1].schema)
+        rows = self._read_amended([part for part in parts if part.may_hold(within)] or parts[-1:], parts[-1].schema)
+        return rows.where(F.col(rows.columns[0]).between(*within))
+
+    def read_parts(self, parts: Sequence[Part], schema: str | None = None) -> DataFrame:
+        """Some parts of one table as they were written, by default in the columns of the last."""
+        schema = schema or parts[-1].schema
+        if len(parts) == 1 and parts[0].n_buckets:
+            key, path = StructType.fromDDL(schema).names[0], Folder(self.spark, self.path(parts[0])).qualified
+            return read_bucketed(self.spark, path, schema, key, parts[0].n_buckets)
+        return self.spark.read.load([self.path(part) for part in parts], parts[-1].file_format, schema)
+
+    def is_worth_rewriting(self, table: str, n_changed: int = 0) -> bool:
+        """Whether a table's amendments, and so many more, cost its readers too much to be kept apart."""
+        n_amended = n_changed + sum(part.n_rows for part in self.amendments(table))
+        return n_amended > REWRITE_SHARE * sum(part.n_rows or 0 for part in self.parts(table))
+
+    def compact(self, table: str) -> None:
+        """Write a table's amendments into it, if it has any. What a reader sees does not change."""
+        if self.amendments(table):
+            with self.step(f"compact/{table}") as step:
+                step.replace(table, self.read(table))
+
+    def reachable(self, n_earlier: int = 0) -> set[str]:
+        """The versions of the parts that make up the tables now, or did before any of the last ``n_earlier`` steps."""
+        recent = {version for version, step in self._retired.items() if step > self.n_steps - n_earlier}
+        return recent | self._parts.keys()
 
     def finished(self, step: str) -> bool:
         """Whether a step of this name has run to its end."""
@@ -97,6 +162,11 @@ class TableStore:
         """The value that any step last noted under this name; None if none has."""
         return self._last_facts.get(name)
 
+    def check_destination(self, destination: str) -> None:
+        """Raise if the folder was used for another destination, whose ids and finished steps mean nothing here."""
+        if (earlier := self.last_fact("destination")) not in (None, destination):
+            raise MigrationError(f"{self.root} holds a migration to {earlier}, not to {destination}")
+
     @contextmanager
     def step(self, name: str) -> Iterator["Step"]:
         """A block whose writes take effect together when it ends, and not at all if it raises."""
@@ -104,45 +174,78 @@ class TableStore:
         yield step
         step.commit()
 
-    def note(self, name: str) -> None:
+    def note(self, name: str, **facts: Any) -> None:
         """Record a step that writes nothing."""
-        Step(self, name).commit()
+        with self.step(name) as step:
+            step.facts |= facts
+
+    def _read_amended(self, parts: Sequence[Part], schema: str) -> DataFrame:
+        pending = self.amendments(parts[0].table)
+
+        def bears_on(amendment: Part, part: Part) -> bool:
+            return amendment.written > part.written and part.may_hold(amendment.keys)
+
+        touched = [part for part in parts if any(bears_on(amendment, part) for amendment in pending)]
+        if not touched:
+            return self.read_parts(parts, schema)
+        stamped = (
+            self.read_parts(list(same_step), schema).withColumn(amendments.WRITTEN, F.lit(written))
+            for written, same_step in groupby(touched, lambda part: part.written)
+        )
+        rows = reduce(DataFrame.union, stamped)
+        for kind, apply in _AMENDMENTS.items():
+            log = self.parts(f"{kind}/{parts[0].table}")
+            if relevant := [amendment for amendment in log if any(map(partial(bears_on, amendment), touched))]:
+                rows = apply(rows, self.read_parts(relevant))
+        rows, untouched = rows.drop(amendments.WRITTEN), [part for part in parts if part not in touched]
+        return rows.union(self.read_parts(untouched, schema)) if untouched else rows
 
     def _commit(self, step: "Step") -> None:
         entry = {"step": step.name, "facts": step.facts, "undone": step.undone, "retired": step.retired}
-        entry["added"] = [asdict(part) for part in step.added]
-        self._journal.publish_text(f"{self._n_entries + 1:08d}.json", json.dumps(entry, indent=1))
+        entry["added"] = [asdict(replace(part, written=self.n_steps + 1)) for part in step.added]
+        self._journal.publish_text(f"{self.n_steps + 1:08d}.json", json.dumps(entry, indent=1))
         self._take_in(entry)
 
     def _take_in(self, entry: dict[str, Any]) -> None:
-        self._n_entries += 1
+        self.n_steps += 1
         self._facts |= {name: {} for name in entry.get("undone", ())}
         self._facts[entry["step"]] = entry["facts"]
         self._last_facts |= entry["facts"]
-        for version in entry["retired"]:
-            self._parts.pop(version, None)
+        self._retired |= {version: self.n_steps for version in entry["retired"] if self._parts.pop(version, None)}
         self._parts |= {part["version"]: Part(**part) for part in entry["added"]}
 
 
 class Step:
-    """The writes of one step. ``facts`` goes into the journal with them, and voids those of the steps in ``undone``."""
+    """The writes of one step. ``facts`` goes into the journal with them, and voids those of the steps in ``undone``.
+
+    A step may patch a table once and delete from it once. Both hold only for rows that earlier steps wrote.
+    """
 
     def __init__(self, store: TableStore, name: str):
-        self._store = store
+        self.store = store
         self.name = name
         self.facts: dict[str, Any] = {}
         self.undone: list[str] = []
         self.retired: list[str] = []
         self.added: list[Part] = []
+        self._amended: set[tuple[str, str]] = set()
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without rewriting it, and return them as stored."""
-        return self._write(table, rows, "parquet")
+        return self._add(self._write(table, rows))
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet", **options: Any) -> DataFrame:
         """Write a new version of a table, and return it as stored. ``options`` go to Spark's writer."""
         self.retire(table)
-        return self._write(table, rows, file_format, **options)
+        return self._add(self._write(table, rows, file_format, **options))
+
+    def replace_bucketed(self, table: str, rows: DataFrame, n_buckets: int) -> None:
+        """Write a new version of a table in buckets, so that joins on its first column do not shuffle it."""
+        self.retire(table)
+        part = replace(self._new_part(table, rows, "parquet"), n_buckets=n_buckets)
+        path = Folder(self.store.spark, self.store.path(part)).qualified
+        write_bucketed(rows, path, rows.columns[0], n_buckets, PARQUET_OPTIONS)
+        self.added.append(part)
 
     def append_to_log(self, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Append to a table that grows by many small writes, and return the rows as stored.
@@ -150,25 +253,65 @@ class Step:
         Whenever enough parts have been folded equally often, ``fold`` turns them into one. So the number
         of parts, and how often a row is rewritten, grow only with the logarithm of the number of writes.
         """
-        stored = self.append(table, rows)
-        while True:
-            level = self.added[-1].level
-            peers = [part for part in self._store.parts(table) if part.level == level]
-            if len(peers) + 1 < FOLD_EVERY:
-                return stored
-            self.retired += [part.version for part in peers]
-            self._write(table, fold(self._store.read_parts([*peers, self.added.pop()])), "parquet", level + 1)
-
-    def commit(self) -> None:
-        """Let the writes take effect."""
-        self._store._commit(self)
+        part = self._write(table, rows)
+        self._add_to_log(part, fold)
+        return self.store.read_parts([part])
+
+    def patch(self, table: str, rows: DataFrame) -> None:
+        """Overwrite fields, nulls included. ``rows`` has the table's first column as a unique key, then the fields."""
+        kinds = self.store.read(table).schema
+        typed = rows.select(*(F.col(name).cast(kinds[name].dataType) for name in rows.columns))
+        patches = amendments.as_patches(typed, self.store.n_steps)
+        if earlier := self.store.parts(f"patches/{table}"):
+            # Parts are read in the columns of the last, which therefore has those of all.
+            patches = patches.unionByName(self.store.read_parts(earlier[-1:]).limit(0), allowMissingColumns=True)
+        self._amend("patches", table, patches, amendments.latest_patches)
+
+    def delete(self, table: str, keys: DataFrame) -> Part:
+        """Delete the rows that equal one of ``keys``, whose columns start with the table's first. Returns the note."""
+        deletions = amendments.as_deletions(keys, self.store.n_steps)
+        return self._amend("deletions", table, deletions, amendments.latest_deletions)
 
     def retire(self, table: str) -> None:
         """Stop listing what earlier steps wrote to a table. The files stay where they are."""
-        self.retired += [part.version for part in self._store.parts(table)]
+        self.retired += [part.version for part in (*self.store.parts(table), *self.store.amendments(table))]
 
-    def _write(self, table: str, rows: DataFrame, file_format: str, level: int = 0, **options: Any) -> DataFrame:
-        part = Part(table, uuid.uuid4().hex[:16], file_format, rows.schema.toDDL(), level)
-        rows.write.options(**_PARQUET_OPTIONS).save(self._store.path(part), file_format, **options)
+    def commit(self) -> None:
+        """Let the writes take effect, and then rewrite any table that has gathered many amendments."""
+        self.store._commit(self)
+        for table in sorted({table for _, table in self._amended}):
+            if self.store.is_worth_rewriting(table):
+                self.store.compact(table)
+
+    def _amend(self, kind: str, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> Part:
+        if (kind, table) in self._amended:
+            raise ValueError(f"{self.name} has written {kind} of {table} already")
+        self._amended.add((kind, table))
+        part = self._write(f"{kind}/{table}", rows)
+        if part.n_rows:
+            self._add_to_log(part, fold)
+        return part
+
+    def _add(self, part: Part) -> DataFrame:
+        self.added.append(part)
+        return self.store.read_parts([part])
+
+    def _add_to_log(self, part: Part, fold: Callable[[DataFrame], DataFrame]) -> None:
+        while len(peers := [p for p in self.store.parts(part.table) if p.level == part.level]) + 1 >= FOLD_EVERY:
+            self.retired += [peer.version for peer in peers]
+            part = replace(self._write(part.table, fold(self.store.read_parts([*peers, part]))), level=part.level + 1)
         self.added.append(part)
-        return self._store.read_parts([part])
+
+    def _new_part(self, table: str, rows: DataFrame, file_format: str) -> Part:
+        part = Part(table, uuid.uuid4().hex[:16], file_format, rows.schema.toNullable().toDDL())
+        OWN_PARTS[part.version] = self.store.path(part)
+        return part
+
+    def _write(self, table: str, rows: DataFrame, file_format: str = "parquet", **options: Any) -> Part:
+        part, seen, (name, kind) = self._new_part(table, rows, file_format), Observation(), rows.dtypes[0]
+        key = f"`{name}`" if kind == "bigint" else "bigint(NULL)"
+        measures = "count(*) AS n_rows", f"if(count({key}) = count(*), min({key}), NULL) AS low", f"max({key}) AS high"
+        writer = rows.observe(seen, *map(F.expr, measures)).write.options(**PARQUET_OPTIONS)
+        writer.save(self.store.path(part), file_format, **options)
+        n_rows, low, high = seen.get.values()
+        return replace(part, n_rows=n_rows, keys=None if low is None else [low, high])

@@ -1,7 +1,7 @@
 """A target kept as one table per model, which hands out ids itself."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
@@ -18,7 +18,7 @@ from resettle.operators.numbering import number_rows
 from resettle.operators.rules import accepted, all_or_nothing, take_until_failure, with_reason
 from resettle.operators.shaping import conform, set_constants
 from resettle.operators.updates import update_by_key
-from resettle.runtime import local_rows, materialize, side_by_side
+from resettle.runtime import local_rows, materialize, materialize_counting, side_by_side
 from resettle.settings import Settings
 from resettle.sources.schemas import TABLES, ddl
 from resettle.store import Step, TableStore
@@ -48,19 +48,22 @@ class Target:
         self.export = export
         self._crosswalks: dict[str, DataFrame] = {}
 
-    def read(self, model: str) -> DataFrame:
-        """All records of a model, archived or not. Employees come without their :meth:`photos`."""
+    def read(self, model: str, within: Sequence[int] | None = None) -> DataFrame:
+        """All records of a model, archived or not, or those ``within`` a lowest and a highest id.
+
+        Employees come without their :meth:`photos`.
+        """
         columns = models.stored_columns(model)
         if model in self.store.tables():
-            return conform(self.store.read(model), columns)
+            return conform(self.store.read(model, within=within), columns)
         exported = self._exported().where(F.col("model") == model)
         if model == models.EMPLOYEE:
             exported = exported.withColumnsRenamed(models.EXPORTED_EMPLOYEE_FIELDS)
-        return conform(exported, columns)
+        return conform(exported.where(F.col("id").between(*within)) if within else exported, columns)
 
-    def photos(self) -> DataFrame:
+    def photos(self, within: Sequence[int] | None = None) -> DataFrame:
         """The ``id`` of each employee who was given a photo, its attachment as ``source_key``, and the image."""
-        return accepted(self.store.read(models.PHOTOS, ddl(_PHOTO_COLUMNS)))
+        return accepted(self.store.read(models.PHOTOS, ddl(_PHOTO_COLUMNS), within))
 
     def crosswalk(self, model: str) -> DataFrame:
         """``(old_id, new_id)`` for a model. Lookups find archived records, except archived jobs."""
@@ -119,9 +122,8 @@ class Target:
         return {flow: self._commit(*future.result()) for flow, future in zip(changes, prepared)}
 
     def check_destination(self) -> None:
-        """Raise if the folder was used for another destination, whose ids and finished stages mean nothing here."""
-        if (earlier := self.store.last_fact("destination")) not in (None, self.destination):
-            raise MigrationError(f"{self.store.root} holds a migration to {earlier}, not to {self.destination}")
+        """Raise if the folder was used for another destination."""
+        self.store.check_destination(self.destination)
 
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
@@ -136,17 +138,39 @@ class Target:
             step.retire(model)
         return step.replace(models.EXPORT, records)
 
+    def insert(self, step: Step, model: str, rows: DataFrame) -> DataFrame:
+        """Add rows that have their ``id``, and return them as stored. The first write takes the export along."""
+        parts = [as_new_records(rows, model, now())]
+        if model in models.EXPORTED_MODELS and model not in self.store.tables():
+            parts.append(self.read(model))
+        writes = side_by_side(self.store.spark, (partial(step.append, model, part) for part in parts))
+        return [write.result() for write in writes][0]
+
+    def add_photos(self, step: Step, rows: DataFrame) -> DataFrame:
+        """Store photos that were tried, and return them. The caller deletes those that they replace."""
+        image = F.when(F.isnull("reason"), F.col(models.PHOTO))
+        return step.append(models.PHOTOS, conform(rows, _PHOTO_COLUMNS).withColumn(models.PHOTO, image))
+
+    def adopt(self, *wanted: str) -> None:
+        """Give those of these models that lie only in the export tables of their own, which can be amended."""
+        if missing := [model for model in wanted if model not in self.store.tables()]:
+            with self.step("adopt") as step:
+                for model in missing:
+                    step.replace(model, self.read(model))
+
     def remove(self, step: Step, table: str, keys: DataFrame, archive: str) -> DataFrame:
         """Move the records or photos that match the one distinct column of ``keys`` to ``<archive>/<table>``.
 
-        Returns them as stored there.
+        The table, which must not lie only in the export, is not rewritten: just their ids are noted.
+        Returns them as stored in the archive.
         """
-        rows = self.photos() if table == models.PHOTOS else self.read(table)
-        removed = step.append(f"{archive}/{table}", lookup(rows, keys, keys.columns, "left_semi"))
-        if (highest := removed.agg(F.max("id")).first()[0]) is not None:
-            self.reserve_ids(step, table, highest)
-            step.replace(table, lookup(rows, keys, keys.columns, "left_anti").select(*rows.columns))
-        return removed
+        read = self.photos if table == models.PHOTOS else partial(self.read, table)
+        deletion = step.delete(table, lookup(read(), keys, keys.columns, "left_semi").select("id"))
+        if not deletion.n_rows:
+            return read().limit(0)
+        self.reserve_ids(step, table, deletion.keys[1])
+        removed = read(deletion.keys).join(self.store.read_parts([deletion]), "id", "left_semi")
+        return step.append(f"{archive}/{table}", removed)
 
     def reserve_ids(self, step: Step, model: str, highest: int) -> None:
         """Note that records up to this id are being removed, so that no later record gets the id of one."""
@@ -178,14 +202,23 @@ class Target:
     def _create(self, step: Step, change: Create) -> Outcome:
         new_id = F.expr(f"if(reason IS NULL, position + {self.last_id(change.model)}, NULL)")
         ledger = self._line_up(change.narrow_rows(), change).withColumn("id", new_id)
-        return Outcome(self._insert(step, change.model, change.completed(accepted(ledger))), ledger)
+        return Outcome(self.insert(step, change.model, change.completed(accepted(ledger))), ledger)
 
     def _update(self, step: Step, change: Update) -> Outcome:
         if list(change.fields) == [models.PHOTO]:
             return self._set_photos(step, change)
         notes = [name for name in NOTES if name in change.rows.columns]
-        updated = update_by_key(self.read(change.model), change.rows, change.fields, notes)
-        records = step.replace(change.model, updated)
+        stored, patch = self.read(change.model), with_reason(change.rows).select("id", *change.fields, "reason", *notes)
+        is_sweeping = change.model not in self.store.tables()
+        if not is_sweeping:
+            patch, counts = materialize_counting(patch, "patch", accepted="reason IS NULL")
+            is_sweeping = self.store.is_worth_rewriting(change.model, counts["accepted"])
+
+        records = update_by_key(stored, patch, change.fields, notes)
+        if is_sweeping:
+            records = step.replace(change.model, records)
+        else:
+            step.patch(change.model, accepted(patch).select("id", *change.fields))
         ledger = records.where("last_patch IS NOT NULL").select("last_patch.*")
         if change.unmatched is not None:
             ledger = ledger.unionByName(change.unmatched, allowMissingColumns=True)
@@ -193,12 +226,9 @@ class Target:
 
     def _set_photos(self, step: Step, change: Update) -> Outcome:
         rows = with_reason(change.rows)
-        rows = conform(change.add_payload(rows) if change.add_payload else rows, _PHOTO_COLUMNS)
-        image = F.when(F.isnull("reason"), F.col(models.PHOTO))
-        tried = step.append(models.PHOTOS, rows.withColumn(models.PHOTO, image))
-        new = accepted(tried).select("id")
-        if models.PHOTOS in self.store.tables() and not self.photos().join(new, "id", "left_semi").isEmpty():
-            step.replace(models.PHOTOS, self.photos().join(new, "id", "left_anti"))
+        tried = self.add_photos(step, change.add_payload(rows) if change.add_payload else rows)
+        if models.PHOTOS in self.store.tables():
+            step.delete(models.PHOTOS, self.photos().join(accepted(tried), "id", "left_semi").select("id"))
         return Outcome(tried, tried.drop(models.PHOTO))
 
     def _line_up(self, rows: DataFrame, change: Create) -> DataFrame:
@@ -207,14 +237,6 @@ class Target:
         numbered = number_rows(with_reason(rows), [left_out, *change.order_by])
         return take_until_failure(numbered, change.fatal) if change.fatal and not change.whole else numbered
 
-    def _insert(self, step: Step, model: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a model's table and return them as stored. The first write takes the export along."""
-        parts = [as_new_records(rows, model, now())]
-        if model in models.EXPORTED_MODELS and model not in self.store.tables():
-            parts.append(self.read(model))
-        writes = side_by_side(self.store.spark, (partial(step.append, model, part) for part in parts))
-        return [write.result() for write in writes][0]
-
     def _exported(self) -> DataFrame:
         if models.EXPORT not in self.store.tables():
             return self.export
