@@ -11,7 +11,7 @@ from resettle.settings import Settings
 from resettle.sources.database import Database
 from resettle.streaming.runner import Pace
 from resettle.targets.clients import XmlRpcLogin
-from resettle.targets.delivery import Delivery
+from resettle.targets.sender import Delivery
 
 Section = dict[str, Any]
 

@@ -18,4 +18,15 @@ class UnfitAmountError(MigrationError):
 
 
 class LoadStoppedError(MigrationError):
-    """A stage stopped at a refused row. The rows before it are stored."""
+    """A stage stopped at a refused row. The rows before it are stored.
+
+    Attributes:
+        flow: The stage.
+        error: The application's words, or the name of the rule that the row broke.
+        source_key: The row's legacy id; None if the stage was refused as a whole.
+    """
+
+    def __init__(self, flow: str, error: str, source_key: int | None, target_dir: str):
+        refused = "as a whole" if source_key is None else f"at row {source_key}"
+        super().__init__(f"{flow} was refused {refused} ({error}); see rejects/{flow} in {target_dir}")
+        self.flow, self.error, self.source_key = flow, error, source_key

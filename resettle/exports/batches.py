@@ -7,8 +7,9 @@ from resettle.sources.scope import scoped
 from resettle.sources.tables import SourceLike, open_source
 from resettle.store import TableStore
 from resettle.targets.clients import REHEARSAL
-from resettle.targets.delivery import Delivery, deliver
+from resettle.targets.delivery import deliver
 from resettle.targets.models import EMPLOYEE
+from resettle.targets.sender import Delivery
 
 
 def deliver_batches(
@@ -20,12 +21,12 @@ def deliver_batches(
 ) -> DataFrame:
     """Send the legacy id and name of the company's employees, and return each one's remote id or error.
 
-    The receipts are stored first, so reading the result sends nothing again. Without a ``delivery``
-    the run is a rehearsal that sends nothing over the network.
+    Receipts are stored chunk by chunk, so reading the result sends nothing again, and a run that died
+    goes on where it was if it is given the same ``output_dir``. Without a ``delivery`` the run is a
+    rehearsal that sends nothing over the network.
     """
     employees = scoped(open_source(spark, source), "hr_employee", settings)
     records = employees.selectExpr("id AS old_id", "name", f"concat('{EMPLOYEE}/', id) AS key")
-    sent = deliver(records, EMPLOYEE, "create", ["old_id", "name"], delivery)
     with TableStore(spark, output_dir).step("deliver_batches") as step:
-        receipts = step.replace("receipts/deliver_batches", sent)
+        receipts = deliver(step, records, EMPLOYEE, "create", ["old_id", "name"], delivery)
     return receipts.selectExpr("old_id", "error IS NULL AS delivered", "remote_id", "error")

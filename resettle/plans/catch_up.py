@@ -17,11 +17,11 @@ from resettle.settings import DEFAULTS, LENIENT, QUARANTINING, Settings
 from resettle.sources.scope import scoped
 from resettle.sources.tables import SourceLike
 from resettle.targets.changes import Create, Update
-from resettle.targets.delivery import Delivery
 from resettle.targets.gaps import filling_gaps
 from resettle.targets.ledger import account_for
 from resettle.targets.live import LiveTarget
 from resettle.targets.models import DEPARTMENT, EMPLOYEE
+from resettle.targets.sender import Delivery
 from resettle.targets.tables import as_new_records, now
 
 # The employee fields that a merge keeps equal to the legacy ones.

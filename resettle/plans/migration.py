@@ -8,11 +8,13 @@ from enum import Enum, auto
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from resettle.errors import LoadStoppedError, MigrationError
 from resettle.flows import children, company, contracts, files, workforce
 from resettle.flows.reasons import FILE_MISSING
 from resettle.operators.rules import reject
+from resettle.operators.shaping import conform
 from resettle.runtime import local_rows
 from resettle.settings import DEFAULTS, QUARANTINING, Settings
 from resettle.sources.database import DatabaseSource, snapshot
@@ -21,11 +23,11 @@ from resettle.store import TableStore
 from resettle.targets import models
 from resettle.targets.changes import Create, Outcome, Update
 from resettle.targets.clients import REHEARSAL
-from resettle.targets.delivery import Delivery
 from resettle.targets.gaps import without_loaded
 from resettle.targets.ledger import Tally
 from resettle.targets.live import LiveTarget
 from resettle.targets.models import EXPORT
+from resettle.targets.sender import Delivery
 from resettle.targets.tables import Target, built_in_records
 
 log = logging.getLogger(__name__)
@@ -163,7 +165,7 @@ class Migration:
             with target.sharing_crosswalk(models.EMPLOYEE) if share else nullcontext():
                 outcomes |= target.apply_together({name: partial(change, name) for name in wave})
             if not target.is_complete(last := wave[-1]):
-                raise LoadStoppedError(f"{last} stopped at a refused row; see rejects/{last} in {target.store.root}")
+                raise self._stop(last, outcomes[last].ledger)
         return outcomes
 
     def measures(self) -> DataFrame:
@@ -198,6 +200,12 @@ class Migration:
             return ()
         return (*self.settings.rules.get(stage, {}), *self.target.refusals)
 
+    def _stop(self, stage: str, ledger: DataFrame) -> LoadStoppedError:
+        rows = conform(ledger, {"source_key": "bigint", "reason": "string", "error": "string"})
+        refused = rows.where(F.col("reason").isin(*self._fatal(stage))).orderBy("source_key").first()
+        key = refused.source_key if STAGES[stage].on_refusal is OnRefusal.STOP_AT_ROW else None
+        return LoadStoppedError(stage, refused.error or refused.reason, key, self.target.store.root)
+
     def _waves(self, stages: Sequence[str]) -> Iterator[list[str]]:
         """Runs of stages of which none needs another's records, and only the last can stop the migration."""
         wave: list[str] = []

@@ -2,14 +2,26 @@
 
 import hashlib
 import xmlrpc.client
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from http.client import HTTPConnection
+from http import HTTPStatus
+from http.client import HTTPConnection, HTTPException
 from typing import Any
 from urllib.parse import urlsplit
 
-from resettle.targets.delivery import Delivery, Record
-from resettle.targets.models import EMPLOYEE, EXPORTED_MODELS
+from resettle.targets.models import ATTACHMENT, CONTRACT, EMPLOYEE, FIELDS
+from resettle.targets.sender import Delivery, Record
+
+# The answers by which a server or its proxy asks to be tried again later.
+_BUSY = (
+    HTTPStatus.TOO_MANY_REQUESTS,
+    HTTPStatus.BAD_GATEWAY,
+    HTTPStatus.SERVICE_UNAVAILABLE,
+    HTTPStatus.GATEWAY_TIMEOUT,
+)
+
+# The fields in which false is a value, and does not stand for an empty one.
+_FLAGS = {name for fields in FIELDS.values() for name, kind in fields.items() if kind == "boolean"}
 
 
 class RefusedError(Exception):
@@ -20,9 +32,9 @@ class RefusedError(Exception):
 class XmlRpcLogin:
     """Where an application's XML-RPC interface is, and who signs in.
 
-    ``key_field`` is a unique text field that must be added to each model that records are created in.
-    It holds the delivery key, by which a record that is sent again is recognised. ``timeout`` is how
-    many seconds to wait for an answer before the task fails.
+    A record that is sent again is recognised by its ``old_id``. Contacts, referees and files have none.
+    If their models have the text field ``key_field``, it holds their delivery key. If not, a call whose
+    answer is lost may create them twice. ``timeout`` is how many seconds to wait for an answer.
     """
 
     url: str
@@ -49,6 +61,21 @@ class XmlRpcLogin:
         return TimedTransport()
 
 
+class _Marshaller(xmlrpc.client.Marshaller):
+    """The standard one refuses integers beyond 32 bits, although its counterpart reads them as ``i8``."""
+
+    def dump_integer(self, value: int, write: Callable[[str], None]) -> None:
+        tag = "int" if xmlrpc.client.MININT <= value <= xmlrpc.client.MAXINT else "i8"
+        write(f"<value><{tag}>{value}</{tag}></value>")
+
+    dispatch = {**xmlrpc.client.Marshaller.dispatch, int: dump_integer}
+
+
+def to_xml(values: tuple) -> str:
+    """Values as XML-RPC parameters. A bare carriage return would arrive as a line feed."""
+    return _Marshaller(allow_none=True).dumps(values).replace("\r", "&#13;")
+
+
 class XmlRpcClient:
     """A signed-in connection to an application that offers ``execute_kw`` on its models."""
 
@@ -57,19 +84,31 @@ class XmlRpcClient:
     def __init__(self, login: XmlRpcLogin, transport: xmlrpc.client.Transport):
         self._login = login
         self._transport = transport
-        self._user_id = self._service("common").authenticate(login.database, login.user, login.password, {})
+        self._known_fields: dict[str, list[str]] = {}
+        self._user_id = None
+        try:
+            self._user_id = self._request("common", "authenticate", login.database, login.user, login.password, {})
+        finally:
+            if not self._user_id:
+                self.close()
         if not self._user_id:
             raise PermissionError(f"{login.url} did not accept the user {login.user}")
-        self._objects = self._service("object")
 
     def create(self, model: str, records: Mapping[str, Record]) -> Sequence[int]:
-        key_field = self._login.key_field
-        stored = self._search(model, [[key_field, "in", list(records)]], [key_field])
-        ids = {record[key_field]: record["id"] for record in stored}
-        new = [key for key in records if key not in ids]
-        if new:
-            ids.update(zip(new, self._write(model, "create", [[{**records[key], key_field: key} for key in new]])))
-        return [ids[key] for key in records]
+        rows = list(records.values())
+        if all(row.get("old_id") is not None for row in rows):
+            known_by = "old_id"
+        elif (known_by := self._login.key_field) in self._fields(model):
+            rows = [{**record, known_by: key} for key, record in records.items()]
+        else:
+            return self._write(model, "create", [rows])
+
+        # Of several copies, the one with the lowest id comes last and stays.
+        stored = self._search(model, [[known_by, "in", [row[known_by] for row in rows]]], [known_by], order="id desc")
+        ids = {record[known_by]: record["id"] for record in stored}
+        if new := [row for row in rows if row[known_by] not in ids]:
+            ids.update(zip((row[known_by] for row in new), self._write(model, "create", [new])))
+        return [ids[row[known_by]] for row in rows]
 
     def update(self, model: str, records: Mapping[str, Record]) -> Sequence[int | Exception]:
         answers = []
@@ -81,30 +120,58 @@ class XmlRpcClient:
                 answers.append(refusal)
         return answers
 
+    def remove(self, model: str, records: Mapping[str, Record]) -> Sequence[int]:
+        ids = [record["id"] for record in records.values()]
+        if present := [record["id"] for record in self._search(model, [["id", "in", ids]], ["id"])]:
+            self._write(model, "unlink", [present])
+        return ids
+
     def models(self) -> Mapping[str, Collection[str]]:
-        return {model: list(self._call(model, "fields_get", [], attributes=["type"])) for model in EXPORTED_MODELS}
+        key_field = self._login.key_field
+        return {model: ["key" if name == key_field else name for name in self._fields(model)] for model in FIELDS}
 
-    def id_span(self, model: str, ids: range | None = None) -> range:
-        ends = [self._search(model, self._within(ids), ["id"], order=order, limit=1) for order in ("id", "id desc")]
+    def id_span(self, model: str, ids: range | None = None, since: str | None = None) -> range:
+        wanted = self._conditions(model, ids, since)
+        ends = [self._search(model, wanted, ["id"], order=order, limit=1) for order in ("id", "id desc")]
         return range(ends[0][0]["id"], ends[1][0]["id"] + 1) if all(ends) else range(0)
 
-    def read(self, model: str, fields: Sequence[str], ids: range, limit: int) -> Sequence[Record]:
-        found = self._search(model, self._within(ids), fields, order="id", limit=limit)
-        return [{name: self._plain(name, value) for name, value in record.items()} for record in found]
+    def read(self, model: str, fields: Sequence[str], ids: range, limit: int, since: str | None = None) -> list[Record]:
+        remote = {name: self._login.key_field if name == "key" else name for name in ("id", *fields)}
+        found = self._search(model, self._conditions(model, ids, since), list(remote.values()), order="id", limit=limit)
+        return [{name: self._plain(name, record[remote[name]]) for name in remote} for record in found]
+
+    def last_change(self, model: str) -> str | None:
+        dated = [*self._conditions(model), ["write_date", "!=", False]]
+        latest = self._search(model, dated, ["write_date"], order="write_date desc", limit=1)
+        return latest[0]["write_date"] if latest else None
+
+    def count(self, model: str) -> int:
+        return self._call(model, "search_count", [self._conditions(model)], context={"active_test": False})
+
+    def close(self) -> None:
+        self._transport.close()
 
     @staticmethod
-    def _within(ids: range | None) -> list:
-        return [] if ids is None else [["id", ">=", ids.start], ["id", "<=", ids.stop - 1]]
+    def _conditions(model: str, ids: range | None = None, since: str | None = None) -> list:
+        """Of all the application's attachments, only those of contracts are a migration's records."""
+        return [
+            *([["res_model", "=", CONTRACT]] if model == ATTACHMENT else []),
+            *([] if ids is None else [["id", ">=", ids.start], ["id", "<=", ids.stop - 1]]),
+            *([["write_date", ">", since]] if since else []),
+        ]
 
     @staticmethod
     def _plain(name: str, value: Any) -> Any:
         """The application sends false for an empty field, and a link as its id and label."""
         if isinstance(value, list):
             return value[0]
-        return None if value is False and name != "active" else value
+        return None if value is False and name not in _FLAGS else value
 
-    def _service(self, name: str) -> xmlrpc.client.ServerProxy:
-        return xmlrpc.client.ServerProxy(f"{self._login.url}/xmlrpc/2/{name}", self._transport, allow_none=True)
+    def _fields(self, model: str) -> list[str]:
+        if model not in self._known_fields:
+            names = self._call(model, "fields_get", [], attributes=["type"])
+            self._known_fields[model] = [name for name in names if name != "key"]
+        return self._known_fields[model]
 
     def _search(self, model: str, conditions: list, fields: Sequence[str], **options: Any) -> list[Record]:
         with_archived = {"active_test": False}
@@ -115,12 +182,22 @@ class XmlRpcClient:
             return self._call(model, method, arguments)
         except xmlrpc.client.Fault as fault:
             raise RefusedError(fault.faultString) from fault
-        except OverflowError as error:
-            raise RefusedError(str(error)) from error
 
     def _call(self, model: str, method: str, arguments: list, **keywords: Any) -> Any:
         session = self._login.database, self._user_id, self._login.password
-        return self._objects.execute_kw(*session, model, method, arguments, keywords)
+        return self._request("object", "execute_kw", *session, model, method, arguments, keywords)
+
+    def _request(self, service: str, method: str, *arguments: Any) -> Any:
+        address = urlsplit(f"{self._login.url}/xmlrpc/2/{service}")
+        body = f"<?xml version='1.0'?><methodCall><methodName>{method}</methodName>{to_xml(arguments)}</methodCall>"
+        try:
+            return self._transport.request(address.netloc, address.path, body.encode())[0]
+        except HTTPException as error:
+            raise ConnectionError(f"the answer from {self._login.url} broke off") from error
+        except xmlrpc.client.ProtocolError as error:
+            if error.errcode in _BUSY:
+                raise ConnectionError(f"{self._login.url} is busy: {error.errcode} {error.errmsg}") from error
+            raise
 
 
 class RehearsalClient:
@@ -143,15 +220,12 @@ class RehearsalClient:
         self._validate(model, records)
         return [record["id"] for record in records.values()]
 
+    def remove(self, model: str, records: Mapping[str, Record]) -> Sequence[int]:
+        return [record["id"] for record in records.values()]
+
     def models(self) -> Mapping[str, Collection[str]]:
         return {}
 
-    def id_span(self, model: str, ids: range | None = None) -> range:
-        return range(0)
-
-    def read(self, model: str, fields: Sequence[str], ids: range, limit: int) -> Sequence[Record]:
-        return []
-
     @staticmethod
     def _validate(model: str, records: Mapping[str, Record]) -> None:
         names = (record["name"] or "" for record in records.values() if "name" in record)

@@ -1,133 +1,177 @@
-"""Sending records to an outside application from many tasks at once."""
-
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import Any, Literal, Protocol
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+"""Sending records to an outside application chunk by chunk, with a lasting receipt for each.
+
+The records that have no receipt yet are encoded at the cluster's full width and laid out in chunks. A
+few tasks then send one chunk, and its receipts are committed to a log before the next is begun. So a
+task that fails repeats only its share of one chunk, and a job that dies repeats at most that chunk.
+"""
+
+import math
+import sys
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-Record = dict[str, Any]
-Call = list[tuple[str, Record]]
-Receipt = tuple[int | None, str | None]
-
-
-class Client(Protocol):
-    """A connection to the application.
-
-    The two writing methods take records by key and return their remote ids in the same order.
-    ``refusal`` is the error that they raise when the application turns down a call because of what is in
-    it. A method that writes its records one by one returns that error in place of the id instead. Any
-    other error fails the task, which Spark then runs again. So a record may be sent twice, always under
-    the same key, and ``create`` must not store it twice.
-    """
-
-    refusal: type[Exception]
-
-    def create(self, model: str, records: Mapping[str, Record]) -> Sequence[int | Exception]:
-        """Store new records."""
 
-    def update(self, model: str, records: Mapping[str, Record]) -> Sequence[int | Exception]:
-        """Change the records whose remote ids are in the field ``id``."""
+from resettle.errors import MigrationError
+from resettle.folders import Folder
+from resettle.functions.conversions import to_json_text
+from resettle.operators.rules import NOT_TRIED, accepted, reject, with_reason
+from resettle.runtime import materialize, scratch_path, short_lived_scratch
+from resettle.store import PARQUET_OPTIONS, Step, TableStore
+from resettle.targets.sender import Delivery, Manner, Sender
 
-    def models(self) -> Mapping[str, Collection[str]]:
-        """The models whose records can be read back, with their fields."""
+_ANSWERS = "key string, remote_id long, error string"
+_LOG = "ticket string, remote_id long, error string, reason string, file_size long, attempt string"
 
-    def id_span(self, model: str, ids: range | None = None) -> range:
-        """From the lowest to the highest id of a model's records, or of those within a range."""
+_TURNS: dict[str, threading.Lock] = {}
 
-    def read(self, model: str, fields: Sequence[str], ids: range, limit: int) -> Sequence[Record]:
-        """``id`` and ``fields`` of the first records in a range, by id and archived or not; at most ``limit``."""
 
-
-@dataclass(frozen=True)
-class Delivery:
-    """How to reach an application, and how hard to press it.
-
-    Attributes:
-        connect: Makes a client. It is called in each task that has something to send.
-        destination: A name for the application, which keeps its ids apart from those of any other.
-        connections: How many tasks send at the same time.
-        max_records: The most records in one call.
-        max_characters: The most text in one call. A single larger record goes alone.
-    """
-
-    connect: Callable[[], Client]
-    destination: str = "an application"
-    connections: int = 8
-    max_records: int = 500
-    max_characters: int = 16 << 20
+@contextmanager
+def connection_budget(spark: SparkSession, delivery: Delivery) -> Iterator[None]:
+    """A turn at using all of a destination's connections. Other threads wait for theirs."""
+    if spark.conf.get("spark.speculation", "false").lower() == "true":
+        raise MigrationError("turn spark.speculation off: second copies of tasks would call the application too")
+    with _TURNS.setdefault(delivery.destination, threading.Lock()):
+        yield
 
 
 def deliver(
+    step: Step,
     rows: DataFrame,
     model: str,
     method: Literal["create", "update"],
     fields: Sequence[str],
     delivery: Delivery,
-    payloads: Sequence[str] = (),
+    manner: Manner = Manner.EACH_ALONE,
+    add_payload: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Send ``fields`` of each row under its unique ``key``, and add ``remote_id`` or ``error``.
-
-    Rows that have a ``reason`` pass through unsent. A refused call is halved until the bad records stand
-    alone, so the good ones still arrive. Fields named in ``payloads`` hold files, and do not come back.
-    Rows are shuffled to the few senders, so that the joins and encoding before them run at full width.
-
-    Sending happens whenever the result is computed. Write it once, and read what was written.
+    """Send ``fields`` of each row under its unique ``key``; store and return the rows with ``remote_id`` or ``error``.
+
+    They go to ``receipts/<step>``. Until that step is committed, the log lies in ``sending/<step>``, and a
+    later call under the same name sends only the records that have not arrived. Rows that have a
+    ``reason`` pass through unsent, and those that a refusal keeps back get the reason ``not_tried``.
+
+    Args:
+        manner: With ``EACH_ALONE``, all good records arrive. With ``IN_ORDER``, one task at a time creates
+            them by ``position``, up to the first that is refused. With ``ALL_OR_NONE``, up to a chunk of
+            records are created in a single call; of more, those that arrived before a refusal are removed.
+        add_payload: Adds the fields that hold files, just to the rows still to be sent. It may also give
+            them a ``reason`` or a ``file_size``.
     """
-    kept = rows.drop(*payloads).schema
-    record = F.struct(*fields)
-    if "reason" in rows.columns:
-        record = F.when(F.isnull("reason"), record)
-    outgoing = rows.select(*kept.names, record.alias("_record")).repartition(delivery.connections, "key")
-    schema = StructType(list(kept)).add("remote_id", "long").add("error", "string")
-    return outgoing.mapInArrow(partial(_send_partition, delivery, model, method), schema)
-
-
-def _send_partition(
-    delivery: Delivery, model: str, method: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    client = None
-    for batch in batches:
-        keys, receipts = batch["key"].to_pylist(), {}
-        for call in _cut_into_calls(zip(keys, batch["_record"].to_pylist()), delivery):
-            client = client or delivery.connect()
-            receipts |= _send_halving(client, method, model, call)
-        answers = [receipts.get(key, (None, None)) for key in keys]
-        yield (
-            batch.drop_columns("_record")
-            .append_column("remote_id", pa.array([remote_id for remote_id, _ in answers], pa.int64()))
-            .append_column("error", pa.array([error for _, error in answers], pa.string()))
+    store, spark = step.store, step.store.spark
+    store.check_destination(delivery.destination)
+    shipment = _Shipment(store, f"sending/{step.name}", Sender(delivery, model, method, manner))
+    shipment.finish_taking_back()
+
+    # A record is created once whatever it holds, but an update with other values is another update.
+    ticket = F.col("key") if method == "create" else F.sha2(to_json_text(F.struct("*")), 256)
+    listed = materialize(with_reason(rows).withColumn("ticket", ticket), "to-deliver")
+    with short_lived_scratch(spark):
+        shipment.send(accepted(listed).join(shipment.receipts(), "ticket", "left_anti"), fields, add_payload)
+
+    receipts = shipment.receipts().withColumnRenamed("reason", "_held_back")
+    answered = listed.join(receipts, "ticket", "left").withColumn("reason", F.coalesce("reason", "_held_back"))
+    judged = reject(answered, {NOT_TRIED: "attempt IS NULL"}).drop("ticket", "attempt", "_held_back")
+    step.retire(shipment.log)
+    return step.replace(f"receipts/{step.name}", judged)
+
+
+class _Shipment:
+    """One attempt at a delivery, and the log that it shares with earlier attempts."""
+
+    def __init__(self, store: TableStore, log: str, sender: Sender):
+        self.log, self._recall = log, f"{log}.recalled"
+        self._store, self._sender, self._delivery = store, sender, sender.delivery
+        self._attempt = uuid.uuid4().hex
+
+    def receipts(self) -> DataFrame:
+        """At most one per ticket. A record that failed in an earlier attempt has none, and is tried again."""
+        return self._standing(self._store.read(self.log, _LOG))
+
+    def send(self, pending: DataFrame, fields: Sequence[str], add_payload: Callable | None) -> None:
+        """Send the rows and log their receipts."""
+        if not (n_pending := pending.count()):
+            return
+        sender, manner, n_tasks = self._sender, self._sender.manner, self._delivery.connections
+        if manner is Manner.IN_ORDER:
+            n_tasks = 1
+        elif manner is Manner.ALL_OR_NONE and n_pending <= self._delivery.chunk_records:
+            one_call = replace(self._delivery, max_records=n_pending, max_characters=sys.maxsize)
+            sender, n_tasks = replace(sender, delivery=one_call), 1
+
+        complete = add_payload(pending) if add_payload else pending
+        outgoing = complete.select(
+            "key",
+            "ticket",
+            "reason",
+            F.col("position" if manner is Manner.IN_ORDER else "key").alias("position"),
+            F.expr(f"bigint({'file_size' if 'file_size' in complete.columns else 'NULL'}) AS file_size"),
+            F.when(F.isnull("reason"), F.struct(*fields)).alias("record"),
         )
-
-
-def _cut_into_calls(records: Iterable[tuple[str, Record | None]], delivery: Delivery) -> Iterator[Call]:
-    call, held = [], 0
-    for key, record in records:
-        if record is None:
-            continue
-        size = sum(len(value) for value in record.values() if isinstance(value, str))
-        if call and (len(call) == delivery.max_records or held + size > delivery.max_characters):
-            yield call
-            call, held = [], 0
-        call.append((key, record))
-        held += size
-    if call:
-        yield call
-
-
-def _send_halving(client: Client, method: str, model: str, call: Call) -> dict[str, Receipt]:
-    records = dict(call)
-    try:
-        answers = getattr(client, method)(model, records)
-    except client.refusal as refusal:
-        if half := len(call) // 2:
-            return _send_halving(client, method, model, call[:half]) | _send_halving(client, method, model, call[half:])
-        answers = [refusal]
-    return {
-        key: (None, str(answer) or "refused") if isinstance(answer, Exception) else (answer, None)
-        for key, answer in zip(records, answers, strict=True)
-    }
+        for chunk in self._chunks(outgoing, n_pending):
+            answered = chunk.drop("record").join(_answers(accepted(chunk), sender, n_tasks), "key", "left")
+            tried = answered.where("remote_id IS NOT NULL OR error IS NOT NULL OR reason IS NOT NULL")
+            columns = "ticket", "remote_id", "error", "reason", "file_size", F.lit(self._attempt).alias("attempt")
+            with self._step() as step:
+                logged = step.append_to_log(self.log, tried.select(*columns), self._standing)
+            if manner is not Manner.EACH_ALONE and not logged.where("error IS NOT NULL").isEmpty():
+                if manner is Manner.ALL_OR_NONE:
+                    self._take_back()
+                return
+
+    def finish_taking_back(self) -> None:
+        """Remove the records that are listed for it, which may be left from an attempt that died."""
+        if self._recall not in self._store.tables():
+            return
+        remover = replace(self._sender, method="remove", manner=Manner.EACH_ALONE)
+        ids = self._store.read(self._recall).selectExpr("string(id) AS key", "id AS position", "struct(id) AS record")
+        for chunk in self._chunks(ids, ids.count()):
+            with connection_budget(self._store.spark, self._delivery):
+                answers = materialize(_answers(chunk, remover, self._delivery.connections), "removals")
+            if stuck := answers.where("error IS NOT NULL").first():
+                raise MigrationError(f"{remover.model} {stuck.key} of a refused load cannot be removed: {stuck.error}")
+        with self._step() as step:
+            step.retire(self._recall)
+
+    def _take_back(self) -> None:
+        # Receipts are voided before their records go, so that no later attempt counts a removed record as arrived.
+        with self._step() as step:
+            step.append(self._recall, self.receipts().where("remote_id IS NOT NULL").selectExpr("remote_id AS id"))
+            step.replace(self.log, self.receipts().where("remote_id IS NULL"))
+        self.finish_taking_back()
+
+    def _chunks(self, rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+        """Store the rows once, a folder per chunk, and give the chunks in turn."""
+        spark, size = self._store.spark, self._delivery.chunk_records
+        if n_rows <= size:
+            numbered = rows.withColumn("chunk", F.lit(0))
+        else:
+            by_key = F.pmod(F.xxhash64("key"), F.lit(math.ceil(n_rows / size)))
+            number = F.expr(f"position DIV {size}") if self._sender.manner is Manner.IN_ORDER else by_key
+            file = F.pmod(F.hash("key"), F.lit(self._delivery.connections))
+            numbered = rows.withColumn("chunk", number).repartition("chunk", file)
+        outbox = scratch_path(spark, "outbox")
+        numbered.write.options(**PARQUET_OPTIONS).parquet(outbox, partitionBy="chunk")
+        folders = (name for name in Folder(spark, outbox).names() if name.startswith("chunk="))
+        for name in sorted(folders, key=lambda name: int(name.removeprefix("chunk="))):
+            yield spark.read.schema(rows.schema).parquet(f"{outbox}/{name}")
+
+    def _standing(self, log: DataFrame) -> DataFrame:
+        return log.where(F.isnotnull("remote_id") | (F.col("attempt") == self._attempt))
+
+    @contextmanager
+    def _step(self) -> Iterator[Step]:
+        with connection_budget(self._store.spark, self._delivery), self._store.step(self.log) as step:
+            step.facts["destination"] = self._delivery.destination
+            yield step
+
+
+def _answers(chunk: DataFrame, sender: Sender, n_tasks: int) -> DataFrame:
+    """Sends whenever it is computed. The sort has a task fetch all its rows before it opens a connection."""
+    dealt = chunk.repartition(n_tasks, "key") if n_tasks > 1 else chunk.repartition(1)
+    return dealt.sortWithinPartitions("position").select("key", "record").mapInArrow(sender.send, _ANSWERS)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from resettle.functions.conversions import to_json_text
 from resettle.operators.numbering import number_within
-from resettle.operators.rules import accepted, reject, with_reason
+from resettle.operators.rules import accepted, reject
 from resettle.store import Step, TableStore
 from resettle.targets import models
 from resettle.targets.changes import Create, Outcome, Update
-from resettle.targets.delivery import Delivery, deliver
+from resettle.targets.delivery import deliver
+from resettle.targets.sender import Delivery, Manner
 from resettle.targets.tables import Target
 
 REFUSED = "refused"
@@ -25,6 +26,7 @@ class LiveTarget(Target):
     """
 
     refusals = (REFUSED,)
+    defers_changes = False
 
     def __init__(self, store: TableStore, export: DataFrame, delivery: Delivery):
         super().__init__(store, export)
@@ -32,28 +34,29 @@ class LiveTarget(Target):
         self._delivery = delivery
 
     def _create(self, step: Step, change: Create) -> Outcome:
-        # Rules can stop the load at their row. The application's refusals are known only once all rows are sent.
-        rows = self._line_up(change.rows, change) if set(change.fatal) - {REFUSED} else change.rows
-        ledger = self._send(step, change, "create", _with_keys(rows, change)).withColumnRenamed("remote_id", "id")
+        manner, rows = Manner.EACH_ALONE, change.rows
+        if change.fatal and change.whole:
+            manner = Manner.ALL_OR_NONE
+        elif change.fatal:
+            manner, rows = Manner.IN_ORDER, self._line_up(rows, change)
+        present = [*rows.columns, *(models.PAYLOAD_FIELDS if change.add_payload else ())]
+        fields = [name for name in models.FIELDS[change.model] if name in present]
+        keyed = _with_keys(rows, change)
+        receipts = deliver(step, keyed, change.model, "create", fields, self._delivery, manner, change.add_payload)
+        ledger = _judged(receipts).withColumnRenamed("remote_id", "id")
         # For a record that it had already, the application answers with the id that the mirror has too.
         created = accepted(ledger).join(self.read(change.model), "id", "left_anti")
-        return Outcome(self._insert(step, change.model, created), ledger)
+        return Outcome(self.insert(step, change.model, created), ledger)
 
     def _update(self, step: Step, change: Update) -> Outcome:
         rows = change.rows.withColumn("key", F.concat_ws("/", F.lit(change.model), "id"))
-        answered = self._send(step, change, "update", rows)
-        return super()._update(step, replace(change, rows=answered, add_payload=None))
+        fields = ["id", *change.fields]
+        receipts = deliver(step, rows, change.model, "update", fields, self._delivery, add_payload=change.add_payload)
+        return super()._update(step, replace(change, rows=_judged(receipts), add_payload=None))
 
-    def _send(self, step: Step, change: Create | Update, method: str, rows: DataFrame) -> DataFrame:
-        if change.add_payload:
-            rows = change.add_payload(with_reason(rows))
-        if isinstance(change, Update):
-            fields = ["id", *change.fields]
-        else:
-            fields = [name for name in models.FIELDS[change.model] if name in rows.columns]
-        receipts = deliver(rows, change.model, method, fields, self._delivery, models.PAYLOAD_FIELDS)
-        stored = step.replace(f"receipts/{step.name}", receipts)
-        return reject(stored, {REFUSED: "error IS NOT NULL"})
+
+def _judged(receipts: DataFrame) -> DataFrame:
+    return reject(receipts, {REFUSED: "error IS NOT NULL"})
 
 
 def _with_keys(rows: DataFrame, change: Create) -> DataFrame:

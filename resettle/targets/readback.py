@@ -1,82 +1,194 @@
-"""Reading a running application's records, so that jobs can join against them."""
+"""Reading a running application's records, so that jobs can join against them.
+
+The first read takes everything, and notes for each model the time up to which it has seen all changes.
+A later one asks only for what was written after that mark, and amends the stored tables with it.
+"""
 
 from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
+from operator import methodcaller
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from resettle.operators.shaping import conform
-from resettle.runtime import local_rows, materialize_counting
+from resettle.operators.shaping import conform, set_constants
+from resettle.runtime import local_rows, materialize, materialize_counting
 from resettle.sources.schemas import TABLES, ddl
-from resettle.store import TableStore
-from resettle.targets.delivery import Client, Delivery, Record
-from resettle.targets.live import LiveTarget
-from resettle.targets.models import EMPLOYEE, EXPORT, EXPORTED_EMPLOYEE_FIELDS
+from resettle.store import Step, TableStore
+from resettle.targets import models
+from resettle.targets.delivery import connection_budget
+from resettle.targets.models import EXPORT, OWNERS
+from resettle.targets.sender import Delivery, Line, Record
 
 # A task reads this many pages of a range of ids, and hands back what is left in that many pieces.
 _PAGES_PER_RANGE = 4
 _PIECES = 16
 
+_STEP = "read_back"
+_KEY = ["id", "model"]
+
+# What is read of contacts, referees and files: all but the content.
+_OWNED_COLUMNS = {
+    model: {name: kind for name, kind in models.FIELDS[model].items() if name not in models.PAYLOAD_FIELDS}
+    | {"create_date": "string", "key": "string"}
+    for model in OWNERS
+}
+
+# A row is a record of any model or, if it has ``last``, the range from ``id`` to there that is still to be read.
+_AS_SENT = reduce(dict.__or__, _OWNED_COLUMNS.values(), {**TABLES[EXPORT], "last": "bigint"})
+
 
-def read_back(store: TableStore, delivery: Delivery) -> DataFrame:
+@dataclass(frozen=True)
+class _Request:
+    """The field of a model behind each column to fill, and the keywords that narrow a read to its changed records."""
+
+    fields: Mapping[str, str]
+    narrowing: Mapping[str, str]
+
+
+def read_back(
+    store: TableStore, delivery: Delivery, whole: bool = False, overlap: timedelta = timedelta(minutes=10)
+) -> DataFrame:
     """Store and return the application's export: keys, names and links of all its records, archived or not.
 
-    Tasks page through ranges of ids side by side. A range first shrinks to the ids that exist, and is cut
-    up for the next pass if it proves long. So the calls follow the number of records, however the ids
-    are spread. Only once every page has arrived does the export take the place of what ``store`` knew.
+    Contacts, referees, documents and contract files go to their own tables, without file content. Nothing
+    that ``store`` knew changes until every page has arrived. Removed records leave no trace to ask for,
+    so a model's ids alone are listed again if the application counts fewer records than are known.
+
+    Args:
+        store: The target's folder.
+        delivery: How to reach the application.
+        whole: Read everything even if there are marks. Models without ``write_date`` are always read whole.
+        overlap: How long a write may take to become visible, plus how far the clocks may differ. Records
+            written this shortly before a read are fetched again by the next.
     """
     spark = store.spark
-    fields = {model: _export_fields(model, own) for model, own in delivery.connect().models().items()}
-    # A row is a record or, if it has ``last``, the range from ``id`` to there that is still to be read.
-    as_sent = StructType.fromDDL(ddl({**TABLES[EXPORT], "create_date": "string", "last": "bigint"}))
-    fetch = partial(_fetch_ranges, delivery, fields, to_arrow_schema(as_sent))
+    store.check_destination(delivery.destination)
+    since = {} if whole else store.facts(_STEP).get("marks", {})
+    with connection_budget(spark, delivery):
+        offered, marks = _survey(delivery, overlap)
+        since = {model: mark for model, mark in since.items() if model in marks}
+        requests = {
+            model: _Request(_wanted_fields(model, own), {"since": since[model]} if model in since else {})
+            for model, own in offered.items()
+        }
+        fetched, n_fetched = _fetch(spark, delivery, requests)
+        outdated = _outdated(store, delivery, fetched, since) if since else None
+
+    with store.step(_STEP) as step:
+        step.facts.update(destination=delivery.destination, marks=marks, n_fetched=n_fetched)
+        for model in models.EXPORTED_MODELS:
+            step.retire(model)
+        in_export = ~F.col("model").isin(*OWNERS)
+        keys = outdated.where(in_export) if since else None
+        _renew(step, EXPORT, conform(fetched.where(in_export), TABLES[EXPORT]), keys)
+        for model in OWNERS.keys() & offered.keys():
+            own = F.col("model") == model
+            ids = outdated.where(own).select("id") if model in since else None
+            _renew(step, model, _as_owned(store, model, fetched.where(own)), ids)
+    return store.read(EXPORT)
+
+
+def _survey(delivery: Delivery, overlap: timedelta) -> tuple[Mapping[str, Collection[str]], dict[str, str]]:
+    """The application's models with their fields, and the mark that a read starting now will have earned for each."""
+    settled = (datetime.now(UTC).replace(tzinfo=None) - overlap).isoformat(" ", "seconds")
+    with Line(delivery) as line:
+        offered = line.ask(methodcaller("models"))
+        dated = (model for model, fields in offered.items() if "write_date" in fields)
+        latest = {model: line.ask(methodcaller("last_change", model)) for model in dated}
+    return offered, {model: min(moment, settled) for model, moment in latest.items() if moment}
+
+
+def _wanted_fields(model: str, own: Collection[str]) -> dict[str, str]:
+    columns = _OWNED_COLUMNS.get(model, TABLES[EXPORT])
+    fields = {column: column for column in columns if column in own and column not in _KEY}
+    renamed = models.EXPORTED_EMPLOYEE_FIELDS if model == models.EMPLOYEE else {}
+    return fields | {column: field for column, field in renamed.items() if field in own}
 
-    ranges = local_rows(spark, [(model, None, None) for model in fields], "model string, id long, last long")
-    passes = []
+
+def _outdated(store: TableStore, delivery: Delivery, fetched: DataFrame, marked: Collection[str]) -> DataFrame:
+    """The keys of the stored records that were fetched anew or that the application no longer has."""
+    owned = (set_constants(store.read(model), model=model) for model in OWNERS if model in marked)
+    stored = reduce(DataFrame.union, (rows.select(*_KEY) for rows in (store.read(EXPORT), *owned)))
+    known = stored.where(F.col("model").isin(*marked)).union(fetched.select(*_KEY)).distinct()
+    n_known = dict(known.groupBy("model").count().collect())
+    with Line(delivery) as line:
+        complete = [model for model in marked if line.ask(methodcaller("count", model)) == n_known.get(model, 0)]
+
+    shrunk = [model for model in marked if model not in complete]
+    present, _ = _fetch(store.spark, delivery, dict.fromkeys(shrunk, _Request({}, {})))
+    gone = stored.where(~F.col("model").isin(complete)).join(present, _KEY, "left_anti")
+    return materialize(gone.union(stored.join(fetched, _KEY, "left_semi")).distinct(), "outdated")
+
+
+def _renew(step: Step, table: str, rows: DataFrame, outdated: DataFrame | None) -> None:
+    """Put rows in the place of the ``outdated`` ones, or of all."""
+    if outdated is None:
+        step.replace(table, rows)
+        return
+    step.delete(table, outdated)
+    if not rows.isEmpty():
+        step.append(table, rows)
+
+
+def _as_owned(store: TableStore, model: str, fetched: DataFrame) -> DataFrame:
+    """Records in the layout of their table. A file's attachment is known from before, or from its delivery key."""
+    columns = models.stored_columns(model)
+    if "attachment_id" in columns:
+        known = store.read(model, ddl(columns)).select("id", "attachment_id", "file_size")
+        from_key = F.expr("try_cast(substring_index(key, '/', -1) AS bigint)")
+        fetched = fetched.join(known, "id", "left").withColumn("attachment_id", F.coalesce("attachment_id", from_key))
+    return conform(fetched, columns)
+
+
+def _fetch(spark: SparkSession, delivery: Delivery, requests: Mapping[str, _Request]) -> tuple[DataFrame, int]:
+    """The requested records and their number.
+
+    Tasks page through ranges of ids side by side. A range first shrinks to the ids that exist, and is cut
+    up for the next pass if it proves long. So the calls follow the number of records, however the ids
+    are spread.
+    """
+    as_sent = StructType.fromDDL(ddl(_AS_SENT))
+    if not requests:
+        return local_rows(spark, [], as_sent), 0
+    fetch = partial(_fetch_ranges, delivery, requests, to_arrow_schema(as_sent))
+    ranges = local_rows(spark, [(model, None, None) for model in requests], "model string, id long, last long")
+    passes, n_records = [], 0
     while True:
         fetched = ranges.repartition(delivery.connections).mapInArrow(fetch, as_sent)
-        fetched, counts = materialize_counting(fetched, "pages", ranges="last IS NOT NULL")
+        fetched, counts = materialize_counting(fetched, "pages", ranges="last IS NOT NULL", records="last IS NULL")
         passes.append(fetched.where("last IS NULL"))
+        n_records += counts["records"]
         if not counts["ranges"]:
-            break
+            return reduce(DataFrame.union, passes), n_records
         ranges = fetched.where("last IS NOT NULL").select("model", "id", "last")
 
-    target = LiveTarget(store, conform(reduce(DataFrame.union, passes), TABLES[EXPORT]), delivery)
-    with target.step("read_back") as step:
-        return target.replace_records(step, target.export)
-
-
-def _export_fields(model: str, own: Collection[str]) -> dict[str, str]:
-    """The field of the model behind each column of the export that it can fill."""
-    fields = {column: column for column in TABLES[EXPORT] if column in own and column not in ("id", "model")}
-    renamed = EXPORTED_EMPLOYEE_FIELDS if model == EMPLOYEE else {}
-    return fields | {column: field for column, field in renamed.items() if field in own}
-
 
 def _fetch_ranges(
-    delivery: Delivery, fields: Mapping[str, Mapping[str, str]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    delivery: Delivery, requests: Mapping[str, _Request], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    client = None
-    for batch in batches:
-        for wanted in batch.to_pylist():
-            client, model = client or delivery.connect(), wanted["model"]
-            ids = client.id_span(model, None if wanted["last"] is None else range(wanted["id"], wanted["last"] + 1))
-            for rows in _fetch_range(client, model, fields[model], ids, delivery.max_records):
+    with Line(delivery) as line:
+        for wanted in (row for batch in batches for row in batch.to_pylist()):
+            model, request = wanted["model"], requests[wanted["model"]]
+            bounds = None if wanted["last"] is None else range(wanted["id"], wanted["last"] + 1)
+            ids = line.ask(methodcaller("id_span", model, bounds, **request.narrowing))
+            for rows in _fetch_range(line, model, request, ids, delivery.max_records):
                 yield pa.RecordBatch.from_pylist([row | {"model": model} for row in rows], schema)
 
 
-def _fetch_range(
-    client: Client, model: str, fields: Mapping[str, str], ids: range, limit: int
-) -> Iterator[list[Record]]:
+def _fetch_range(line: Line, model: str, request: _Request, ids: range, limit: int) -> Iterator[list[Record]]:
     """Some pages of records, and then the pieces of what is left. A short page need not be the last."""
+    fields = {"id": "id", **request.fields}
     for _ in range(_PAGES_PER_RANGE):
-        page = client.read(model, list(fields.values()), ids, limit) if ids else []
+        page = ids and line.ask(methodcaller("read", model, list(fields.values()), ids, limit, **request.narrowing))
         if not page:
             return
-        yield [{"id": record["id"]} | {column: record[field] for column, field in fields.items()} for record in page]
+        yield [{column: record[field] for column, field in fields.items()} for record in page]
         ids = range(page[-1]["id"] + 1, ids.stop)
     if ids:
         width = -((ids.start - ids.stop) // _PIECES)

@@ -5,35 +5,51 @@ import operator
 import sqlite3
 import xmlrpc.client
 from contextlib import closing, contextmanager
+from datetime import datetime, timedelta
 from functools import partial
 
-from resettle.targets.clients import XmlRpcClient, XmlRpcLogin
-from resettle.targets.delivery import Delivery
-from resettle.targets.models import FIELDS
+from resettle.targets.clients import XmlRpcClient, XmlRpcLogin, to_xml
+from resettle.targets.models import FIELDS, OWNERS
+from resettle.targets.sender import Delivery
 
 # These credentials are made up for the tests.
 LOGIN = XmlRpcLogin("http://application.invalid", "test", "tester", "not-a-password")
 
 BUILT_IN = {"res.company": [1], "res.partner": [1], "hr.department": [1, 2], "hr.employee": [1]}
 COMPARISONS = {"in": lambda value, values: value in values, ">=": operator.ge, "<=": operator.le}
+COMPARISONS |= {"=": operator.eq, "!=": operator.ne, ">": operator.gt}
+INSTALLED = datetime(2024, 5, 1, 8)
 
 
 class Application(xmlrpc.client.Transport):
-    """Hands out ids in steps of three, and refuses whole calls that hold a nameless employee or the name "Bad"."""
+    """Hands out ids in steps of three, and refuses whole calls that hold a nameless employee or the name "Bad".
 
-    def __init__(self, path):
+    Only the models in ``keyed`` have a field for the delivery key. Its clock ticks a second with each write.
+    """
+
+    def __init__(self, path, keyed=tuple(OWNERS), ids_above=0):
         super().__init__()
-        self.path = str(path)
+        self.path, self.keyed, self.ids_above = str(path), keyed, ids_above
         with self._transaction() as database:
-            database.execute("CREATE TABLE records (model, id, fields, PRIMARY KEY (model, id))")
+            database.execute("CREATE TABLE records (model, id, fields, written, PRIMARY KEY (model, id))")
             database.execute("CREATE TABLE calls (size)")
             database.execute("CREATE TABLE writes (model, id)")
+            database.execute("CREATE TABLE state AS SELECT 0 AS clock, 0 AS open, 0 AS most_open")
             for model, ids in BUILT_IN.items():
-                database.executemany("INSERT INTO records VALUES (?, ?, '{}')", [(model, key) for key in ids])
+                database.executemany("INSERT INTO records VALUES (?, ?, '{}', 0)", [(model, key) for key in ids])
 
     def delivery(self, **limits):
         return Delivery(partial(XmlRpcClient, LOGIN, self), **{"connections": 2, **limits})
 
+    def connections(self):
+        """How many clients are signed in now, and how many ever were at once."""
+        with self._transaction() as database:
+            return database.execute("SELECT open, most_open FROM state").fetchone()
+
+    def close(self):
+        with self._transaction() as database:
+            database.execute("UPDATE state SET open = open - 1")
+
     def records(self, model):
         with self._transaction() as database:
             return self._records(database, model)
@@ -48,11 +64,13 @@ class Application(xmlrpc.client.Transport):
 
     def request(self, host, handler, request_body, verbose=False):
         arguments, name = xmlrpc.client.loads(request_body)
-        if name == "authenticate":
-            return (arguments[2] == LOGIN.password and 7,)
-        model, method, positional, keywords = arguments[3:]
         with self._transaction() as database:
-            return (getattr(self, f"_{method}")(database, model, *positional, **keywords),)
+            if name == "authenticate":
+                database.execute("UPDATE state SET open = open + 1, most_open = max(most_open, open + 1)")
+                return (arguments[2] == LOGIN.password and 7,)
+            model, method, positional, keywords = arguments[3:]
+            answer = getattr(self, f"_{method}")(database, model, *positional, **keywords)
+        return xmlrpc.client.loads(to_xml((answer,)))[0]
 
     @contextmanager
     def _transaction(self):
@@ -65,14 +83,19 @@ class Application(xmlrpc.client.Transport):
         found = database.execute("SELECT id, fields FROM records WHERE model = ? ORDER BY id", [model])
         return [{**json.loads(fields), "id": key} for key, fields in found]
 
+    def _tick(self, database):
+        return database.execute("UPDATE state SET clock = clock + 1 RETURNING clock").fetchall()[0][0]
+
     def _create(self, database, model, records):
+        if unknown := set().union(*records) - self._fields_get(database, model).keys():
+            raise xmlrpc.client.Fault(1, f"Invalid fields {unknown}")
         if model == "hr.employee" and not all((record["name"] or "").strip(" ") for record in records):
             raise xmlrpc.client.Fault(1, "The name is required")
         if any(record.get("name") == "Bad" for record in records):
             raise xmlrpc.client.Fault(1, "The name is not allowed")
         [(last,)] = database.execute("SELECT coalesce(max(id), 0) FROM records WHERE model = ?", [model])
-        rows = [(model, last + 3 * n, json.dumps(record)) for n, record in enumerate(records, 1)]
-        database.executemany("INSERT INTO records VALUES (?, ?, ?)", rows)
+        rows = [(model, max(last, self.ids_above) + 3 * n, json.dumps(record)) for n, record in enumerate(records, 1)]
+        database.executemany(f"INSERT INTO records VALUES (?, ?, ?, {self._tick(database)})", rows)
         database.execute("INSERT INTO calls VALUES (?)", [len(records)])
         return [key for _, key, _ in rows]
 
@@ -82,22 +105,37 @@ class Application(xmlrpc.client.Transport):
         database.execute("INSERT INTO writes VALUES (?, ?)", [model, *ids])
         where, key = "WHERE model = ? AND id = ?", [model, *ids]
         [(fields,)] = database.execute(f"SELECT fields FROM records {where}", key)
-        database.execute(f"UPDATE records SET fields = ? {where}", [json.dumps(json.loads(fields) | values), *key])
+        changed = [json.dumps(json.loads(fields) | values), self._tick(database)]
+        database.execute(f"UPDATE records SET fields = ?, written = ? {where}", [*changed, *key])
         return True
 
-    def _fields_get(self, database, model, attributes):
-        return dict.fromkeys([*FIELDS[model], "id", "create_date"], {})
+    def _unlink(self, database, model, ids):
+        database.executemany("DELETE FROM records WHERE model = ? AND id = ?", [(model, key) for key in ids])
+        return True
+
+    def _fields_get(self, database, model, attributes=()):
+        key_field = [LOGIN.key_field] * (model in self.keyed)
+        return {name: {} for name in (*FIELDS[model], "id", "create_date", "write_date", *key_field)}
+
+    def _search_count(self, database, model, conditions, context):
+        return len(self._search_read(database, model, conditions, [], context))
 
     def _search_read(self, database, model, conditions, fields, context, order="id", limit=None):
         def as_sent(name, value):
             is_link = name.endswith("_id") and name != "old_id"
             return False if value is None else [value, "a label"] if is_link else value
 
-        found = [
-            {"create_date": "2024-05-01 08:00:00", **record}
+        ticks = database.execute("SELECT id, written FROM records WHERE model = ?", [model])
+        written = {key: str(INSTALLED + timedelta(seconds=tick)) for key, tick in ticks}
+        dated = (
+            {"create_date": str(INSTALLED), "write_date": written[record["id"]], **record}
             for record in self._records(database, model)
+        )
+        found = [
+            record
+            for record in dated
             if all(COMPARISONS[sign](record.get(name), value) for name, sign, value in conditions)
             and (record.get("active", True) or not context.get("active_test", True))
         ]
-        ordered = found[::-1] if order == "id desc" else found
-        return [{name: as_sent(name, record.get(name)) for name in ("id", *fields)} for record in ordered[:limit]]
+        found.sort(key=operator.itemgetter(order.split()[0]), reverse=order.endswith(" desc"))
+        return [{name: as_sent(name, record.get(name)) for name in ("id", *fields)} for record in found[:limit]]

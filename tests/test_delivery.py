@@ -19,7 +19,7 @@ from resettle.sources.schemas import DATABASE_TABLES
 from resettle.sources.tables import open_source
 from resettle.store import TableStore
 from resettle.targets.clients import XmlRpcClient
-from resettle.targets.delivery import Delivery, deliver
+from resettle.targets.delivery import deliver
 from resettle.targets.models import (
     ATTACHMENT,
     COMPANY,
@@ -32,9 +32,10 @@ from resettle.targets.models import (
     JOB,
 )
 from resettle.targets.readback import read_back
+from resettle.targets.sender import Delivery
 from tests.application import LOGIN, Application
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, physical_plan, rows_of, tuples, unpack_files
+from tests.support import assert_matches_sql, rows_of, tuples, unpack_files
 
 BAD_NAMES = {10: None, 11: "", 700: "   "}
 
@@ -84,7 +85,7 @@ def test_an_outage_fails_the_job_instead_of_rejecting_records(spark, staff, tmp_
         raise ConnectionError("no route to the application")
 
     with pytest.raises(Exception, match="no route"):
-        deliver_batches(spark, staff, tmp_path, delivery=Delivery(unreachable))
+        deliver_batches(spark, staff, tmp_path, delivery=Delivery(unreachable, first_wait=0.001))
     assert TableStore(spark, tmp_path).tables() == []
 
 
@@ -123,22 +124,28 @@ def test_no_employee_is_sent_after_a_refused_department(spark, tables, applicati
     )
     with pytest.raises(LoadStoppedError, match="migrate_departments"):
         migrate_to_live_target(spark, folder, tmp_path / "target", DEFAULTS, WORKFORCE, application.delivery())
-    assert len(application.records(EMPLOYEE)) == 1
+    assert len(application.records(EMPLOYEE)) == 1 and len(application.records(DEPARTMENT)) == 2
 
 
 def test_a_refused_update_makes_no_other_one_go_twice(spark, application):
     ids = application.delivery().connect().create(JOB, {f"job {n}": {"name": "Old"} for n in range(6)})
     rows = [(str(key), key, "Bad" if key == ids[3] else "New") for key in ids]
     patch = spark.createDataFrame(rows, "key string, id long, name string")
-    receipts = tuples(deliver(patch, JOB, "update", ["id", "name"], application.delivery(connections=1)), "id", "error")
-    assert [key for key, error in receipts if error] == [ids[3]]
+    with TableStore(spark).step("rename") as step:
+        receipts = deliver(step, patch, JOB, "update", ["id", "name"], application.delivery(connections=1))
+    assert [key for key, error in tuples(receipts, "id", "error") if error] == [ids[3]]
     assert application.writes() == [(JOB, key) for key in ids if key != ids[3]]
 
 
 def test_few_senders_do_not_narrow_the_work_on_files(spark, application):
-    rows = spark.range(9).selectExpr("string(id) AS key", "base64(string(id)) AS datas")
-    plan = physical_plan(deliver(rows, ATTACHMENT, "create", ["datas"], application.delivery(), ["datas"]), "simple")
-    assert "Coalesce" not in plan and plan.index("Exchange") < plan.lower().index("base64")
+    def encode(rows):
+        return rows.repartition(8).selectExpr("*", "string(spark_partition_id()) AS datas")
+
+    rows = spark.range(80).selectExpr("string(id) AS key")
+    with TableStore(spark).step("files") as step:
+        receipts = deliver(step, rows, ATTACHMENT, "create", ["datas"], application.delivery(), add_payload=encode)
+    assert len({record["datas"] for record in application.records(ATTACHMENT)}) == 8
+    assert "datas" not in receipts.columns
 
 
 def test_reading_back_finds_every_record_once_in_many_passes(spark, application, tmp_path):
