@@ -1,10 +1,10 @@
-"""The file store as base64 text, and how to cut its upload into batches."""
+"""The file store in buckets or as base64 text, and how to cut its upload into batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.flows.files import is_contract_file
-from resettle.functions.encoding import base64_flat, base64_lines, base64_lines_length
+from resettle.functions.encoding import LINE_BYTES, base64_flat, base64_lines, base64_lines_length
 from resettle.operators.numbering import total_before
 from resettle.sources.tables import SourceLike, open_source
 from resettle.store import TableStore
@@ -25,6 +25,32 @@ def export_payloads(spark: SparkSession, source: SourceLike, output_dir: str | N
         return step.replace("payloads", encoded)
 
 
+def export_payload_pieces(
+    spark: SparkSession, source: SourceLike, output_dir: str | None = None, lines: int = 1024
+) -> DataFrame:
+    """Store and return both layouts piece by piece, so that no task has to hold a whole file from a folder.
+
+    A piece is a whole number of ``lines`` of 57 bytes, which need no padding and end at a line break. So
+    in either layout a file's pieces, put together by their number, are exactly the text of the whole file.
+    """
+    pieces, content = open_source(spark, source).files().read_pieces(lines * LINE_BYTES), F.col("content")
+    encoded = pieces.withColumns({"flat": base64_flat(content), "mime": base64_lines(content)}).drop("content")
+    with TableStore(spark, output_dir).step("export_payload_pieces") as step:
+        return step.replace("payload_pieces", encoded)
+
+
+def pack_filestore(spark: SparkSession, source: SourceLike, output_dir: str | None = None) -> DataFrame:
+    """Copy the file store into buckets, from which later jobs fetch content without shuffling it.
+
+    Give them ``output_dir`` as their root of files. Returns, for checking the copy, the size and SHA-1 of
+    what each attachment now gets from it; both are null if its file is missing.
+    """
+    legacy = open_source(spark, source)
+    attachments = legacy.table("ir_attachment").selectExpr("id AS attachment_id", "store_fname")
+    fetched = legacy.files().pack_into(TableStore(spark, output_dir), attachments).with_content(attachments)
+    return fetched.selectExpr(*attachments.columns, "bigint(length(content)) AS n_bytes", "sha1(content) AS sha1")
+
+
 def plan_upload_batches(spark: SparkSession, source: SourceLike, batch_size: int = BATCH_CHARACTERS) -> DataFrame:
     """Assign the contract files, in load order, to batches of about ``batch_size`` encoded characters.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LINE_LENGTH = 76
+LINE_BYTES = LINE_LENGTH // 4 * 3
 
 
 def base64_flat(content: Column) -> Column:

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.runtime import broadcast_bytes, fits_broadcast, task_count
@@ -22,8 +22,9 @@ _TINY = 0.1
 _HEAVY = 32
 _HEAVY_ROWS = 128
 
-# What a block of a Bloom filter takes as a row of a broadcast table.
+# What a block of a Bloom filter takes as a row of a broadcast table. With so many keys it lets 4% of the others pass.
 _BYTES_PER_BLOCK = 32
+_KEYS_PER_BLOCK = 8
 
 
 class KeyProfile:
@@ -90,14 +91,25 @@ def lookup(
         return rows.join(table, keys, how)
 
     salts = _salt_count(keys, hot)
-    # Ids spread distinct rows and the input partition spreads exact copies. Neither depends on row
-    # order, so a task that is run again sends each row to the same place.
-    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), salts))
+    salted = rows.withColumn("_salt", F.pmod(salt(rows), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def salt(rows: DataFrame) -> Column:
+    """A number by which rows with the same key can be dealt out.
+
+    Ids spread distinct rows and the input partition spreads exact copies. Neither depends on row order,
+    so a task that is run again sends each row to the same place.
+    """
+    return F.hash(F.spark_partition_id(), *(name for name, kind in rows.dtypes if kind == "bigint"))
+
+
+def prefilter_capacity(spark: SparkSession) -> int:
+    """Up to how many keys :func:`prefilter` drops nearly all other rows."""
+    return broadcast_bytes(spark) // _BYTES_PER_BLOCK * _KEYS_PER_BLOCK
+
+
 def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, where they are read, rows of ``table`` whose key is not among ``wanted``. Some may remain.
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -38,6 +38,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{_SCRATCH_SUBFOLDER.get()}{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A :func:`scratch_path` that outlasts any :func:`short_lived_scratch` block around the call."""
+    return Context().run(scratch_path, spark, label)
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that this thread makes in a block as soon as it ends."""

@@ -1,34 +1,41 @@
-"""The legacy file store, as a folder or packed into a table.
+"""The legacy file store: a folder, a table, or a table in buckets.
 
-Both forms add columns to rows that have a ``store_fname``. Jobs settle all metadata first and ask for
-content last, so that bytes from a folder are never shuffled and bytes from a table are shuffled once.
+All forms add columns to rows that have a ``store_fname``. Jobs settle all metadata first and ask for
+content last, so that bytes from a folder or from buckets are never shuffled.
 """
 
 import errno
 import os
 import stat
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from itertools import islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from resettle.errors import MigrationError
 from resettle.folders import Folder
 from resettle.functions.paths import blob_path, is_plain_name
-from resettle.operators.joins import lookup, prefilter
+from resettle.operators.joins import lookup, prefilter, prefilter_capacity
 from resettle.operators.rules import first_match
-from resettle.runtime import fits_broadcast, local_rows, materialize, materialize_counting, spread
+from resettle.runtime import fits_broadcast, lasting_path, local_rows, materialize, materialize_counting, spread
+from resettle.sources.bucketed import Buckets, pack
+from resettle.store import TableStore
 
 # A task hands file content back to Spark whenever it holds this much.
 _CHUNK_BYTES = 32 << 20
 
+# It does so with the names in a folder whenever it holds this many.
+_CHUNK_NAMES = 10_000
+
 # A remote store is slow to answer rather than to send, so a task has this many requests under way.
 _PARALLEL_OPENS = 16
 
@@ -64,33 +71,80 @@ class FileStore(ABC):
     def read_all(self) -> DataFrame:
         """Every file as ``(store_fname, content)``."""
 
+    @abstractmethod
+    def sizes(self) -> DataFrame:
+        """Every file as ``(store_fname, n_bytes)``."""
+
+    @abstractmethod
+    def read_pieces(self, piece_bytes: int) -> DataFrame:
+        """Every file as ``(store_fname, n_bytes, piece, content)``, in pieces from 0. An empty file has one."""
+
+    def pack_into(self, store: TableStore, uses: DataFrame) -> "BucketedFiles":
+        """Copy all files into buckets, which are balanced for the names in ``uses``."""
+        pack(store, self.read_all(), self.sizes(), uses)
+        return BucketedFiles(store)
+
 
 class PackedFiles(FileStore):
-    """A table ``(store_fname, content)`` with one row per file."""
+    """A table ``(store_fname, content)`` with one row per file.
+
+    Only the files that pass a Bloom filter of the wanted names are shuffled. If there are too many for
+    that, and ``uses`` gives the attachments, the table is put in buckets once, for all flows to share.
+    """
 
-    def __init__(self, table: DataFrame):
-        self._table = table
+    def __init__(self, table: DataFrame, uses: Callable[[], DataFrame] | None = None):
+        self._table, self._uses = table, uses
+        self._bucketed: BucketedFiles | None = None
+        self._packing = threading.Lock()
 
     def with_content(self, rows: DataFrame) -> DataFrame:
+        spark = self._table.sparkSession
         if fits_broadcast(self._table):
             return self._lookup(spread(rows), self._table)
+        with self._packing:
+            if self._uses and not self._bucketed and self._table.count() > prefilter_capacity(spark):
+                self._bucketed = self.pack_into(TableStore(spark, lasting_path(spark, "buckets")), self._uses())
+        if self._bucketed:
+            return self._bucketed.with_content(rows)
         return self._lookup(rows, prefilter(self._table, rows, "store_fname"), heavy=True)
 
     def with_size(self, rows: DataFrame) -> DataFrame:
-        return self._lookup(rows, self._table.selectExpr("store_fname", "bigint(length(content)) AS n_bytes"))
+        return self._lookup(rows, self.sizes())
 
     def with_presence(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         names = self._table.selectExpr("store_fname", "true AS file_found")
         return self._lookup(rows, names, keys_like=keys_like).withColumn("file_found", F.isnotnull("file_found"))
 
     def read_all(self) -> DataFrame:
-        return self._table
+        return self._table.select("store_fname", "content")
+
+    def sizes(self) -> DataFrame:
+        return self._table.selectExpr("store_fname", "bigint(length(content)) AS n_bytes")
+
+    def read_pieces(self, piece_bytes: int) -> DataFrame:
+        files = self.read_all().selectExpr("*", "bigint(length(content)) AS n_bytes")
+        content = f"substring(content, int(piece * {piece_bytes}) + 1, {piece_bytes}) AS content"
+        return files.withColumn("piece", _pieces(piece_bytes)).selectExpr("store_fname", "n_bytes", "piece", content)
 
     @staticmethod
     def _lookup(rows: DataFrame, files: DataFrame, **hints: Any) -> DataFrame:
         return lookup(rows, files, "store_fname", **hints).withColumn("unreadable", F.lit(False))
 
 
+class BucketedFiles(PackedFiles):
+    """What :meth:`FileStore.pack_into` wrote. A bucketed join fetches content without shuffling it."""
+
+    def __init__(self, store: TableStore):
+        self._buckets = Buckets(store)
+        super().__init__(self._buckets.files())
+
+    def with_content(self, rows: DataFrame) -> DataFrame:
+        return self._buckets.with_content(rows).withColumn("unreadable", F.lit(False))
+
+    def sizes(self) -> DataFrame:
+        return self._table.select("store_fname", "n_bytes")
+
+
 class FolderFiles(FileStore):
     """Files under a root that every executor can reach. Tasks open just the files that their rows name.
 
@@ -119,6 +173,19 @@ class FolderFiles(FileStore):
         return sized.withColumn("file_found", F.isnotnull("file_found"))
 
     def read_all(self) -> DataFrame:
+        return self.with_content(self._names()).where("content IS NOT NULL").drop("unreadable")
+
+    def sizes(self) -> DataFrame:
+        return self.with_size(self._names()).where("n_bytes IS NOT NULL").drop("unreadable")
+
+    def read_pieces(self, piece_bytes: int) -> DataFrame:
+        # A task reads a range of several pieces at a time, and the ranges of one file go to many tasks.
+        per_range = max(1, _CHUNK_BYTES // piece_bytes)
+        ranges = spread(self.sizes().withColumn("piece", _pieces(piece_bytes, per_range)))
+        read = partial(_read_ranges, self._filesystem, self._root, piece_bytes, per_range)
+        return ranges.mapInArrow(read, "store_fname string, n_bytes long, piece long, content binary")
+
+    def _names(self) -> DataFrame:
         # Tasks list one level of folders at a time, so the store may be of any depth and width.
         list_entries, schema = partial(_list_entries, self._filesystem, self._root), "name string, is_folder boolean"
         folders, levels = local_rows(self._spark, [("",)], "name string"), []
@@ -129,8 +196,7 @@ class FolderFiles(FileStore):
             if not counts["folders"]:
                 break
             folders = entries.where("is_folder").selectExpr("concat(name, '/') AS name")
-        names = reduce(DataFrame.union, levels).selectExpr("name AS store_fname")
-        return self.with_content(names).where("content IS NOT NULL").drop("unreadable")
+        return reduce(DataFrame.union, levels).selectExpr("name AS store_fname")
 
     def _open(self, rows: DataFrame, read: bool) -> DataFrame:
         rows = rows.drop("unreadable")
@@ -154,19 +220,55 @@ def scan_filestore(attachments: DataFrame, files: FileStore) -> DataFrame:
     )
 
 
+def _pieces(piece_bytes: int, every: int = 1) -> Column:
+    return F.explode(F.expr(f"sequence(0L, greatest(n_bytes - 1, 0) DIV {piece_bytes}, {every})"))
+
+
+def _read_ranges(
+    filesystem: fs.FileSystem, root: str, piece_bytes: int, per_range: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    pieces, held = [], 0
+    for wanted in (row for batch in batches for row in batch.to_pylist()):
+        start = wanted["piece"] * piece_bytes
+        with filesystem.open_input_file(f"{root}/{wanted['store_fname']}") as file:
+            if file.size() != wanted["n_bytes"]:
+                raise OSError(f"{wanted['store_fname']} changed while it was being read")
+            data = file.read_at(min(per_range * piece_bytes, wanted["n_bytes"] - start), start)
+        for number, at in enumerate(range(0, max(len(data), 1), piece_bytes), wanted["piece"]):
+            pieces.append(wanted | {"piece": number, "content": data[at : at + piece_bytes]})
+        held += len(data)
+        if held >= _CHUNK_BYTES // 2 or len(pieces) >= _CHUNK_NAMES:
+            yield pa.RecordBatch.from_pylist(pieces)
+            pieces, held = [], 0
+    if pieces:
+        yield pa.RecordBatch.from_pylist(pieces)
+
+
 def _list_entries(filesystem: fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What lies directly in each folder. A link to a folder is not followed, as it may lead out or in circles."""
-
-    def is_listed(entry: fs.FileInfo) -> bool:
-        is_link = isinstance(filesystem, fs.LocalFileSystem) and os.path.islink(entry.path)
-        return entry.is_file or (entry.type == fs.FileType.Directory and not is_link)
-
-    for batch in batches:
-        for folder in batch["name"].to_pylist():
-            entries = list(filter(is_listed, filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))))
-            names = pa.array([folder + entry.base_name for entry in entries], pa.string())
-            is_folder = pa.array([not entry.is_file for entry in entries], pa.bool_())
-            yield from pa.table({"name": names, "is_folder": is_folder}).to_batches(max_chunksize=100_000)
+    folders = (folder for batch in batches for folder in batch["name"].to_pylist())
+    entries = (
+        {"name": folder + name, "is_folder": is_folder}
+        for folder in folders
+        for name, is_folder in _entries_of(filesystem, f"{root}/{folder}".rstrip("/"))
+    )
+    while some := list(islice(entries, _CHUNK_NAMES)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _entries_of(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """What lies directly in a folder. A link to a folder is not followed, as it may lead out or in circles.
+
+    A mounted folder is read entry by entry. For other file systems, pyarrow offers only whole listings.
+    """
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        listed = filesystem.get_file_info(fs.FileSelector(folder))
+        usable = (entry for entry in listed if entry.type in (fs.FileType.File, fs.FileType.Directory))
+        yield from ((entry.base_name, not entry.is_file) for entry in usable)
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if (is_folder := entry.is_dir(follow_symlinks=False)) or os.path.isfile(entry):
+                yield entry.name, is_folder
 
 
 def _open_files(

@@ -1,7 +1,9 @@
 """Where the legacy tables come from."""
 
 import os
+import threading
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from resettle.errors import MigrationError
 from resettle.folders import Folder
 from resettle.operators.shaping import conform
-from resettle.sources.filestore import FileStore, FolderFiles, PackedFiles
+from resettle.sources.bucketed import SHARED_FILES
+from resettle.sources.filestore import BucketedFiles, FileStore, FolderFiles, PackedFiles
 from resettle.sources.schemas import DATABASE_TABLES, TABLES, check_schema, ddl
 from resettle.store import TableStore
 
@@ -17,13 +20,16 @@ from resettle.store import TableStore
 class Source(ABC):
     """The legacy system: tables checked against their declared schemas, and a file store.
 
-    Files are read from the folder ``files_root`` or, without one, from the table ``filestore``.
+    Files are read from ``files_root``, which is a folder of them or the output of ``pack_filestore``; or,
+    without one, from the table ``filestore``.
     """
 
     def __init__(self, spark: SparkSession, files_root: str | None = None):
         self.spark = spark
         self.files_root = files_root
         self._tables: dict[str, DataFrame] = {}
+        self._files: FileStore | None = None
+        self._opening = threading.Lock()
 
     def table(self, name: str) -> DataFrame:
         """A table with exactly its declared columns."""
@@ -37,9 +43,9 @@ class Source(ABC):
 
     def files(self) -> FileStore:
         """The files that attachments name."""
-        if self.files_root is None:
-            return PackedFiles(self.table("filestore"))
-        return FolderFiles(self.spark, self.files_root)
+        with self._opening:
+            self._files = self._files or self._open_files()
+        return self._files
 
     def check(self) -> None:
         """Raise now, rather than in a late stage, if any table or the file store is unusable."""
@@ -47,6 +53,13 @@ class Source(ABC):
             self.table(name)
         self.files()
 
+    def _open_files(self) -> FileStore:
+        if self.files_root is None:
+            return PackedFiles(self.table("filestore"), partial(self.table, "ir_attachment"))
+        if Folder(self.spark, self.files_root).contains(SHARED_FILES):
+            return BucketedFiles(TableStore(self.spark, self.files_root))
+        return FolderFiles(self.spark, self.files_root)
+
     @abstractmethod
     def _read(self, name: str) -> DataFrame:
         """Open and check one table."""
