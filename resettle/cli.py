@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from resettle import catalog
 from resettle.config import Config
 from resettle.errors import MigrationError
+from resettle.expiry import dead_parts, expire
 from resettle.plans.migration import STAGES
 from resettle.sources.database import DatabaseSource, snapshot
 from resettle.sources.dump import load_dump
+from resettle.sources.refresh import refresh
 from resettle.sources.schemas import TABLES
 from resettle.sources.tables import open_source
 from resettle.store import TableStore
@@ -58,10 +60,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="new folder for the job's result as Parquet; without it, some rows are shown")
     run.add_argument("--config", help="settings file")
     run.add_argument("--rehearse", action="store_true", help="go through a delivery without sending anything")
+    run.add_argument("--expire", action="store_true", help="afterwards, remove what this run wrote and then replaced")
 
     extract = command("extract", _extract)
     extract.add_argument("--config", required=True, help="settings file with a [database] section")
     extract.add_argument("--output", required=True, help="folder for the copy")
+    extract.add_argument("--refresh", action="store_true", help="compare the copy with the database and fetch changes")
 
     dump = command("load-dump", _load_dump)
     dump.add_argument("table", choices=TABLES, metavar="TABLE")
@@ -71,6 +75,13 @@ def _parser() -> argparse.ArgumentParser:
     back = command("read-back", _read_back)
     back.add_argument("--config", required=True, help="settings file with an [application] section")
     back.add_argument("--target", required=True, help="folder of the target's tables")
+    back.add_argument("--whole", action="store_true", help="fetch all records, not just those changed since last time")
+
+    command("compact", _compact).add_argument("folder")
+
+    dead = command("dead-parts", _dead_parts)
+    dead.add_argument("folder")
+    dead.add_argument("--keep", type=int, default=0, metavar="N", help="leave out what the last N steps replaced")
 
     show = command("show", _show)
     show.add_argument("folder")
@@ -104,6 +115,8 @@ def _run(options: argparse.Namespace) -> None:
         result.write.parquet(options.save)
     else:
         _print(result)
+    if options.expire and (folder := options.target or options.output):
+        expire(TableStore(spark, folder))
 
 
 def _job_arguments(job: catalog.Job, options: argparse.Namespace, config: Config) -> dict[str, Any]:
@@ -141,7 +154,8 @@ def _job_arguments(job: catalog.Job, options: argparse.Namespace, config: Config
 def _extract(options: argparse.Namespace) -> None:
     """Copy the legacy database's tables into a folder that can serve as --source."""
     database, spark = Config.load(options.config).legacy_database(), _session()
-    snapshot(DatabaseSource(spark, database), TableStore(spark, options.output))
+    copy = refresh if options.refresh else snapshot
+    copy(DatabaseSource(spark, database), TableStore(spark, options.output))
 
 
 def _load_dump(options: argparse.Namespace) -> None:
@@ -152,7 +166,20 @@ def _load_dump(options: argparse.Namespace) -> None:
 def _read_back(options: argparse.Namespace) -> None:
     """Fetch the keys and links of a running application's records into a target folder."""
     delivery = Config.load(options.config).target_delivery()
-    _print(read_back(TableStore(_session(), options.target), delivery).groupBy("model").count())
+    _print(read_back(TableStore(_session(), options.target), delivery, options.whole).groupBy("model").count())
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Write all patches and deletions into their tables, so that any Parquet reader can read those."""
+    store = TableStore(_session(), options.folder)
+    for table in store.tables():
+        store.compact(table)
+
+
+def _dead_parts(options: argparse.Namespace) -> None:
+    """List the bytes and path of each subfolder that no table needs any more."""
+    for part in dead_parts(TableStore(_session(), options.folder), options.keep):
+        print(part.n_bytes, part.path, sep="\t")
 
 
 def _show(options: argparse.Namespace) -> None:
