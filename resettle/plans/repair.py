@@ -10,21 +10,12 @@ from resettle.plans.migration import Migration, stages_affected_by
 from resettle.runtime import materialize
 from resettle.sources.tables import SourceLike
 from resettle.store import Step
-from resettle.targets.models import DEPARTMENT, EMPLOYEE, JOB, OWNERS, PHOTOS
+from resettle.targets.models import EMPLOYEE, LINKED_MODELS, OWNERS, PHOTOS
 from resettle.targets.tables import Target
 
 # When the repeated load began. A trial run rolls back to here unless it is told otherwise.
 SECOND_LOAD_START = "2024-03-18 00:00:00"
 
-# The model that each link points into. A parent is of the record's own model.
-_LINKED_MODELS = {
-    "parent_id": None,
-    "coach_id": EMPLOYEE,
-    "manager_id": EMPLOYEE,
-    "employee_id": EMPLOYEE,
-    "department_id": DEPARTMENT,
-    "job_id": JOB,
-}
 _HIERARCHY_LINKS = ("parent_id", "coach_id", "manager_id")
 
 
@@ -131,7 +122,7 @@ def _roll_back_owned(target: Target, step: Step, removed: DataFrame, start: Colu
 
 
 def _links_of(records: DataFrame) -> list[str]:
-    return [link for link in _LINKED_MODELS if link in records.columns]
+    return [link for link in LINKED_MODELS if link in records.columns]
 
 
 def _redirect_links(records: DataFrame, removed: DataFrame) -> DataFrame:
@@ -139,7 +130,7 @@ def _redirect_links(records: DataFrame, removed: DataFrame) -> DataFrame:
     links, joined = _links_of(records), records
     for link in links:
         moves = removed.selectExpr("model", f"id AS {link}", f"struct(survivor_id) AS moved_{link}")
-        if model := _LINKED_MODELS[link]:
+        if model := LINKED_MODELS[link]:
             joined = lookup(joined, moves.where(F.col("model") == model).drop("model"), link, keys_like=records)
         else:
             joined = lookup(joined, moves, ["model", link], keys_like=records)

@@ -26,6 +26,16 @@ OWNERS = {
     ATTACHMENT: ("res_id", CONTRACT),
 }
 
+# The model that each link points into. A parent is of the record's own model.
+LINKED_MODELS = {
+    "parent_id": None,
+    "coach_id": EMPLOYEE,
+    "manager_id": EMPLOYEE,
+    "employee_id": EMPLOYEE,
+    "department_id": DEPARTMENT,
+    "job_id": JOB,
+}
+
 # An employee's photo, and the table that holds this one field by id, so that other updates need not move it.
 PHOTO = "image_1920"
 PHOTOS = f"{EMPLOYEE}.{PHOTO}"
@@ -75,6 +85,11 @@ _FILE_COLUMNS = {"attachment_id": "bigint", "file_size": "bigint"}
 EXPORTED_EMPLOYEE_FIELDS = {"email": "work_email", "phone": "work_phone"}
 
 
+def links_of(model: str) -> dict[str, str]:
+    """The links among a model's fields, each with the model that it points into."""
+    return {link: linked or model for link, linked in LINKED_MODELS.items() if link in FIELDS[model]}
+
+
 def stored_columns(model: str) -> Columns:
     """The columns of a model's table: its id and fields, and whatever else is known about its records."""
     columns = {"id": "bigint", **FIELDS[model]}
