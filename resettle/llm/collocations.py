@@ -1,18 +1,15 @@
 """Finding phrases whose words stand together far more often than their parts would by chance."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resettle.llm.corpus import BLOCK_BYTES
+from resettle.llm.corpus import BLOCK_BYTES, settle
 from resettle.llm.phrase_counts import count_frequent_phrases
 from resettle.operators.joins import KeyProfile, lookup
-from resettle.runtime import task_count
+from resettle.operators.numbering import number_within
 
 _PHRASE = ["group", "phrase"]
 
-# The most shortlists that the task which ranks a group has to merge.
-_MAX_SHORTLISTS = 512
-
 
 def find_collocations(
     docs: DataFrame,
@@ -68,14 +65,10 @@ def score_phrases(counts: DataFrame, covered_percent: int = 100) -> DataFrame:
 def strongest(collocations: DataFrame, top: int) -> DataFrame:
     """The first ``top`` of each group with their ``rank``: by score, then by count, then in byte order.
 
-    A group is first thinned out in many shortlists, so that no task sorts all of it.
+    A large group is ranked by many tasks, each sorting a range of it.
     """
     order = F.desc("score"), F.desc("count"), "phrase"
-    shortlist = F.pmod(F.xxhash64("phrase"), F.lit(min(task_count(collocations.sparkSession), _MAX_SHORTLISTS)))
-    for among in Window.partitionBy("group", shortlist), Window.partitionBy("group"):
-        collocations = collocations.withColumn("rank", F.row_number().over(among.orderBy(*order)))
-        collocations = collocations.where(F.col("rank") <= top)
-    return collocations
+    return number_within(settle(collocations, "collocations"), ["group"], order, "rank").where(F.col("rank") <= top)
 
 
 def _covering_counts(counts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@
    block may drop none, since a phrase can be frequent by occurring once in each of many blocks. The task
    that owns a partition merges them into one Misra-Gries summary, and tells each block which of its
    fingerprints survived.
-2. Each block counts the phrases behind those fingerprints by their words, and Spark adds up the counts.
+2. Each block counts the phrases behind those fingerprints by their words, and the owners add up the counts.
 
 Phrases that share a fingerprint only help each other survive, so fingerprints can be short. However
 frequent a phrase or large a group is, a block sends one counter for each. Nothing is broadcast.
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resettle.llm.arrays import GOLDEN, scramble
+from resettle.llm.arrays import GOLDEN, as_lists, scramble
 from resettle.llm.corpus import BLOCK_BYTES, by_number, in_blocks, keyed, settle, workspace
 from resettle.llm.misra_gries import Summary, capacity_for
 from resettle.llm.text import Words, byte_class, chunks, raw_bytes
@@ -30,6 +30,7 @@ _SPACES = b" \t"
 
 _FINGERPRINT_BYTES = 3
 _FINGERPRINT_BITS = 8 * _FINGERPRINT_BYTES
+_EXACT_COUNT = "<u4"
 
 # A summary takes in this many times its capacity at once. Fewer merges leave a smaller error.
 _MERGE_RATIO = 8
@@ -67,11 +68,11 @@ def count_frequent_phrases(
         schema = "block int, partition int, fingerprints binary"
         survivors = settle(partitions.applyInArrow(lambda sent: counter.survivors(sent), schema), "survivors")
 
-        schema = "group string, phrase string, n_words int, count long"
+        schema = "partition int, group string, phrases string, counts binary"
         answered = blocks.cogroup(by_number(survivors, "block", n_blocks))
         exact = answered.applyInArrow(lambda block, answers: counter.by_words(block, answers), schema)
-        totals = exact.groupBy("group", "phrase", "n_words").agg(F.sum("count").alias("count"))
-        return keep(totals.where(F.col("count") >= min_count))
+        schema = "group string, phrase string, n_words int, count long"
+        return keep(by_number(exact, "partition", n_blocks).applyInArrow(lambda sent: counter.frequent(sent), schema))
 
 
 @dataclass(frozen=True)
@@ -109,45 +110,64 @@ class _Counter:
         return sent.select(["block", "partition"]).append_column("fingerprints", answers).filter(np.diff(bounds) > 0)
 
     def by_words(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """The block's count of each phrase that survived together with all its parts. No hash tells them apart."""
-        words, reach, sizes = self._surviving(block, answers)
-        groups = block["group"].combine_chunks().dictionary_encode(null_encoding="encode")
-        vocabulary = words.dictionary_encode()
+        """A block's exact counts, one row per hash partition and group, with a phrase on each line."""
+        counted = pa.concat_tables(self._count_survivors(block, answers))
+        counted = counted.sort_by([("partition", "ascending"), ("text", "ascending")]).combine_chunks()
+        partitions, texts = counted["partition"].to_numpy(), counted["text"].to_numpy()
+        firsts = np.flatnonzero(np.diff(partitions, prepend=-1) | np.diff(texts, prepend=-1))
+        bounds = np.append(firsts, len(counted))
+        columns = {
+            "partition": partitions[firsts].astype(np.int32),
+            "group": block["group"].take(texts[firsts]),
+            "phrases": pc.binary_join(as_lists(counted["phrase"].combine_chunks(), np.diff(bounds)), "\n"),
+            "counts": _as_blobs(counted["count"].to_numpy().astype(_EXACT_COUNT), bounds),
+        }
+        return pa.table(columns)
+
+    def frequent(self, sent: pa.Table) -> pa.Table:
+        """The phrases of one partition whose exact counts add up to the threshold."""
+        lines = pc.split_pattern(sent["phrases"].combine_chunks(), "\n")
+        counts = raw_bytes(sent["counts"].combine_chunks())[0].view(_EXACT_COUNT).astype(np.int64)
+        each = pa.table({"group": sent["group"].take(lines.value_parent_indices()), "phrase": lines.flatten()})
+        totals = each.append_column("n", [counts]).group_by(each.column_names, False).aggregate([("n", "sum")])
+        totals = totals.filter(totals["n_sum"].to_numpy() >= self.min_count)
+        n_words = pc.count_substring_regex(totals["phrase"], "[^ ]+")
+        columns = {"group": totals["group"], "phrase": totals["phrase"], "n_words": n_words, "count": totals["n_sum"]}
+        return pa.table(columns)
+
+    def _count_survivors(self, block: pa.Table, answers: pa.Table) -> Iterator[pa.Table]:
+        """For each length, the phrases that survived with all their parts, under the first text of their group.
+
+        No hash tells phrases apart here. Each is numbered by its last word and the number of the rest.
+        """
+        words, sizes, cells = self._read_whole(block)
+        reach, vocabulary = _reach(cells, answers), words.dictionary_encode()
         word_ids, n_distinct = vocabulary.indices.to_numpy(), len(vocabulary.dictionary)
+        groups = block["group"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
 
-        # Phrases are numbered one length after the other, each by its start's number and its last word.
-        at, ids = np.arange(len(words)), np.repeat(groups.indices.to_numpy(), sizes)
-        names, phrases, tables = groups.dictionary, pa.repeat("", len(groups.dictionary)), []
+        at, ids, texts = np.arange(len(words)), np.repeat(groups, sizes), np.unique(groups, return_index=True)[1]
+        phrases, partitions = pa.repeat("", len(texts)), block["seed"].to_numpy()[texts] % self.n_partitions
         for n_words in range(self.max_words + 1):
             if n_words:
                 goes_on = reach[at] >= n_words
                 at = at[goes_on]
                 pairs = pa.array(ids[goes_on] * np.int64(n_distinct) + word_ids[at + n_words - 1]).dictionary_encode()
-                starts, last = np.divmod(pairs.dictionary.to_numpy(), n_distinct)
-                ids, names, ends = pairs.indices.to_numpy(), names.take(starts), vocabulary.dictionary.take(last)
-                phrases = pc.binary_join_element_wise(phrases.take(starts), ends, " " if n_words > 1 else "")
-            lengths, counts = np.full(len(names), n_words, np.int32), np.bincount(ids, minlength=len(names))
-            tables.append(pa.table({"group": names, "phrase": phrases, "n_words": lengths, "count": counts}))
-        return pa.concat_tables(tables)
-
-    def _surviving(self, block: pa.Table, answers: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """A block's words, the length of the longest surviving phrase that starts at each, and the texts' sizes."""
+                rests, last = np.divmod(pairs.dictionary.to_numpy(), n_distinct)
+                ids, texts, ends = pairs.indices.to_numpy(), texts[rests], vocabulary.dictionary.take(last)
+                phrases = pc.binary_join_element_wise(phrases.take(rests), ends, " " if n_words > 1 else "")
+                partitions = np.empty(len(texts), np.int64)
+                partitions[ids] = cells[n_words - 1][at] >> _FINGERPRINT_BITS
+            counts = np.bincount(ids, minlength=len(texts))
+            yield pa.table({"partition": partitions, "text": texts, "phrase": phrases, "count": counts})
+
+    def _read_whole(self, block: pa.Table) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
+        """A block's words, the sizes of its texts, and for each length the cell at each word, or -1."""
         strings, sizes, found = [], [], []
         for words, seeds in _read(block):
             strings.append(words.strings().cast(pa.string()))
             sizes.append(words.counts)
             found.append([np.where(fits, cells, -1) for cells, fits in self._cells(words, seeds)])
-        fingerprints, bounds = _fingerprints(answers)
-        partitions = np.repeat(answers["partition"].to_numpy().astype(np.int64), np.diff(bounds))
-        wanted = pa.array(partitions << _FINGERPRINT_BITS | fingerprints)
-
-        words = pa.concat_arrays(strings)
-        at, reach = np.arange(len(words)), np.zeros(len(words) + 1, np.int32)
-        for n_words, cells in enumerate(zip(*found), 1):
-            at = at[pc.is_in(np.concatenate(cells)[at], wanted).to_numpy(zero_copy_only=False)]
-            reach[at] = n_words
-            at = at[reach[at + 1] == n_words]
-        return words, reach, np.concatenate(sizes)
+        return pa.concat_arrays(strings), np.concatenate(sizes), [np.concatenate(cells) for cells in zip(*found)]
 
     def _cells(self, words: Words, seeds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length in turn, the cell of the phrase that starts at each word, and whether it fits its piece."""
@@ -172,6 +192,19 @@ def _read(block: pa.Table) -> Iterator[tuple[Words, np.ndarray]]:
         seeds = seeds[len(texts) :]
 
 
+def _reach(cells: list[np.ndarray], answers: pa.Table) -> np.ndarray:
+    """For each word, the length of the longest phrase from there that survived together with all its parts."""
+    fingerprints, bounds = _fingerprints(answers)
+    partitions = np.repeat(answers["partition"].to_numpy().astype(np.int64), np.diff(bounds))
+    wanted = pa.array(partitions << _FINGERPRINT_BITS | fingerprints)
+    at, reach = np.arange(len(cells[0])), np.zeros(len(cells[0]) + 1, np.int32)
+    for n_words, own in enumerate(cells, 1):
+        at = at[pc.is_in(own[at], wanted).to_numpy(zero_copy_only=False)]
+        reach[at] = n_words
+        at = at[reach[at + 1] == n_words]
+    return reach
+
+
 def _low_bytes(cells: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(cells.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :_FINGERPRINT_BYTES])
 
