@@ -77,3 +77,25 @@ class KeySet:
         keys = np.searchsorted(self._keys, hashes[at]).clip(max=len(self._keys) - 1)
         found = self._keys[keys] == hashes[at]
         return at[found], keys[found]
+
+
+class KeyIndex:
+    """Sorted, distinct 64-bit hashes, for lookups of which many hit. Their first bits lead near the right place."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = len(keys).bit_length() + 1
+        self._shift, self._n_keys = np.uint64(64 - bits), len(keys)
+        self._firsts = np.searchsorted(keys >> self._shift, np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)
+        self._keys = np.append(keys, ~np.uint64(0))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the hashes that are keys, and the number of each one's key."""
+        places = self._firsts[(hashes >> self._shift).view(np.int64)].astype(np.int64)
+        met = self._keys[places]
+        behind = np.flatnonzero(met < hashes)
+        while len(behind):
+            places[behind] += 1
+            met[behind] = self._keys[places[behind]]
+            behind = behind[met[behind] < hashes[behind]]
+        at = np.flatnonzero((met == hashes) & (places < self._n_keys))
+        return at, places[at]

@@ -2,12 +2,20 @@
 
 All grades share one weight per feature. The chance that a row lies above a grade is the logistic
 function of the row's weighted sum less that grade's threshold, and the thresholds rise with the grades.
+They are kept in order by fitting the lowest one and the positive gaps between them. The fit needs only
+sums over the rows, so these may lie in any number of blocks.
 """
 
+from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+# How many of its last steps the minimiser remembers, and how often it halves a step that does not pay.
+_MEMORY = 8
+_HALVINGS = 20
+
 
 class SparseRows(NamedTuple):
     """The non-zero entries of a matrix with ``n_rows`` rows."""
@@ -27,43 +35,87 @@ def chances_above(sums: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return _logistic(sums[:, None] - thresholds)
 
 
+def misfit(features: SparseRows, ranks: np.ndarray, weights: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Some rows' negative log likelihood, followed by its slopes in the weights and in the gaps.
+
+    ``ranks`` numbers the rows' grades from 0.
+    """
+    bounds, sums = np.concatenate(([-np.inf], _thresholds(gaps), [np.inf])), features.times(weights)
+    over, under, n_grades = sums - bounds[ranks + 1], bounds[ranks] - sums, len(gaps) + 1
+    too_high, too_low, per_grade = _logistic(over), _logistic(under), np.bincount(ranks, minlength=n_grades)
+    loss = (np.logaddexp(0, over) + np.logaddexp(0, under)).sum() - per_grade @ np.log(-np.expm1(-np.diff(bounds)))
+    by_weight = np.bincount(features.columns, features.values * (too_high - too_low)[features.rows], len(weights))
+
+    # A grade between two thresholds also pushes them apart.
+    apart = per_grade / np.expm1(np.diff(bounds))
+    lowering, raising = (np.bincount(ranks, excess, n_grades) + apart for excess in (too_low, too_high))
+    by_gap = np.cumsum((lowering[1:] - raising[:-1])[::-1])[::-1] * np.append(1, _logistic(gaps[1:]))
+    return np.concatenate(([loss], by_weight, by_gap))
+
+
 def fit_ordinal(
-    features: SparseRows, ranks: np.ndarray, penalties: np.ndarray, n_steps: int = 1000
+    total_misfit: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    per_grade: np.ndarray,
+    squares: np.ndarray,
+    penalties: np.ndarray,
+    tolerance: float = 1e-2,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds that maximise the log likelihood, less half each squared weight times its penalty.
 
-    ``ranks`` numbers the rows' grades from 0 without gaps. The fit takes accelerated proximal gradient
-    steps, each weight at the pace that its feature allows. Thresholds are kept in order by fitting the
-    lowest one and the positive gaps between them.
+    Args:
+        total_misfit: The sum of :func:`misfit` over all rows, for given weights and gaps.
+        per_grade: The number of rows of each grade.
+        squares: The sum of each feature's squared values. It sets the pace of that weight.
+        penalties: How strongly each weight is drawn to zero.
+        tolerance: The fit ends once three steps together gain less than this share.
     """
-    n_features, n_thresholds = len(penalties), int(ranks.max(initial=0))
-    if not n_thresholds:
+    n_features, n_gaps = len(penalties), len(per_grade) - 1
+    if n_gaps < 1:
         return np.zeros(n_features), np.zeros(0)
-    mass = 1 + np.bincount(features.rows, np.abs(features.values), features.n_rows)
-    curvature = np.bincount(features.columns, np.abs(features.values) * mass[features.rows], n_features)
-    paces = 2 / np.append(curvature.clip(min=1e-9), np.full(n_thresholds, n_thresholds * mass.sum()))
-    shrinkage = 1 + paces * np.append(penalties, np.zeros(n_thresholds))
-
-    current = ahead = np.zeros(n_features + n_thresholds)
-    for step in range(n_steps):
-        moved = ahead - paces * _gradient(features, ranks, ahead[:n_features], ahead[n_features:])
-        previous, current = current, moved / shrinkage
-        ahead = current + step / (step + 3) * (current - previous)
-    return current[:n_features], _thresholds(current[n_features:])
-
-
-def _gradient(features: SparseRows, ranks: np.ndarray, weights: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-    """The slope of the negative log likelihood in the weights, followed by that in the gaps."""
-    bounds = np.concatenate(([-np.inf], _thresholds(gaps), [np.inf]))
-    sums = features.times(weights)
-    too_high, too_low = _logistic(sums - bounds[ranks + 1]), _logistic(bounds[ranks] - sums)
-    by_weight = np.bincount(features.columns, features.values * (too_high - too_low)[features.rows], len(weights))
-
-    # A grade between two thresholds also pushes them apart.
-    apart = np.bincount(ranks) / np.expm1(np.diff(bounds))
-    by_threshold = (np.bincount(ranks, too_low) + apart)[1:] - (np.bincount(ranks, too_high) + apart)[:-1]
-    by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, _logistic(gaps[1:]))
-    return np.concatenate((by_weight, by_gap))
+    penalties = np.append(penalties, np.zeros(n_gaps))
+    # Near the optimum few rows are in doubt, so the likelihood curves far less than it could.
+    scales = (np.append(squares, np.full(n_gaps, per_grade.sum())) / 200 + penalties) ** -0.5
+
+    def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+        point = scaled * scales
+        totals, pull = total_misfit(point[:n_features], point[n_features:]), penalties * point
+        return totals[0] + pull @ point / 2, (totals[1:] + pull) * scales
+
+    best = _minimise(objective, np.zeros(len(scales)), tolerance) * scales
+    return best[:n_features], _thresholds(best[n_features:])
+
+
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Limited-memory BFGS (Nocedal, 1980), which needs few evaluations of a positive objective and its slope."""
+    (value, slope), history, values = objective(point), deque(maxlen=_MEMORY), deque([np.inf], maxlen=3)
+    while values[0] - value > tolerance * value and slope.any():
+        values.append(value)
+        step = -_times_inverse_curvature(slope, history) if history else -slope * value / (slope @ slope)
+        for _ in range(_HALVINGS):
+            new_value, new_slope = objective(point + step)
+            if new_value <= value + 1e-4 * slope @ step:
+                break
+            step = step / 2
+        else:
+            break
+        if step @ (change := new_slope - slope) > 0:
+            history.append((step.astype(np.float32), change.astype(np.float32)))
+        point, value, slope = point + step, new_value, new_slope
+    return point
+
+
+def _times_inverse_curvature(vector: np.ndarray, history: deque) -> np.ndarray:
+    shares = []
+    for step, change in reversed(history):
+        shares.append(step @ vector / (step @ change))
+        vector = vector - shares[-1] * change
+    step, change = history[-1]
+    vector = vector * (step @ change) / (change @ change)
+    for (step, change), share in zip(history, reversed(shares)):
+        vector = vector + (share - change @ vector / (step @ change)) * step
+    return vector
 
 
 def _thresholds(gaps: np.ndarray) -> np.ndarray:

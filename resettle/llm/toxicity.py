@@ -1,12 +1,12 @@
 """Grading how toxic texts are, by ordinal regression on the words that they use.
 
 A text's terms are its words and their stems, the first few bytes, by which unseen forms of an insult are
-known too. A feature is the square root of a term's share of its text, so that a stray word in a long text
-counts for little. The model is fitted on a bounded sample of the labelled rows, and then scores any number
-of documents without a shuffle.
+known too. A feature is the square root of a term's share of its text, so that a stray word counts for
+little. The model is fitted on a bounded sample of the labelled rows, whose feature matrix stays with
+the tasks. It then scores any number of documents without a shuffle, long ones also window by window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resettle.llm.arrays import KeySet, as_lists, from_lists, owners_of, slices_within
+from resettle.llm.arrays import KeyIndex, owners_of, ragged_range, slices_within
 from resettle.llm.corpus import attach, keyed, settle, spare_name, with_fields
-from resettle.llm.ordinal import SparseRows, chances_above, fit_ordinal
-from resettle.llm.text import Words, alphanumeric, chunks
+from resettle.llm.ordinal import SparseRows, chances_above, fit_ordinal, misfit
+from resettle.llm.text import Words, alphanumeric, chunks, or_empty
+from resettle.runtime import short_lived_scratch
 
 _STEM_BYTES = range(4, 9)
 _TALLY_BYTES = 2 << 20
@@ -29,6 +30,10 @@ _LENGTH_PRIOR = 20
 # A term's effect is taken over its texts and this many more of the mean grade.
 _TEXTS_PRIOR = 3
 
+# A few rows of the feature matrix, as arrays of these types. At most so many tasks sum over them.
+_MATRIX = {"ranks": "<i4", "rows": "<i4", "columns": "<i4", "values": "<f4"}
+_FIT_TASKS = 4
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -45,72 +50,70 @@ def fit_severity(
     labels: DataFrame,
     grade: str = "toxic",
     max_rows: int = 20_000,
-    max_words: int = 2_000,
+    max_bytes: int = 256 << 20,
     penalty: float = 3e-6,
 ) -> SeverityModel:
     """Learn severity from the documents that ``labels`` grades, by ``doc_id``: 0 is harmless, more is worse.
 
-    There may be any number of grades. A label without id, grade or document is ignored, and of several
-    labels of a document the worst counts. Equal texts count once, under their worst grade. With just one
-    grade the model gives it to every text, and without labels it gives 0.
+    Every term that two of the texts have gets a weight. There may be any number of grades. A label without
+    id, grade or document is ignored, and of several labels of a document the worst counts. Equal texts
+    count once, under their worst grade. With just one grade the model gives it to every text, and without
+    labels it gives 0.
 
     Args:
         docs: The documents.
         labels: ``doc_id`` and the grade.
         grade: The numeric column of ``labels`` to learn.
         max_rows: At most this many labelled texts, chosen by their hash, are learnt from.
-        max_words: At most this many words and stems become features: those that go most with the grade.
-            Together with ``max_rows`` it bounds what is gathered for the fit.
+        max_bytes: No further text is chosen once they hold this much. It bounds the size of the model.
         penalty: How strongly a weight is drawn to zero if its term's texts lie a whole grade from the
             mean. Terms of less effect are drawn much harder, so a rare insult keeps its weight while
-            words that merely happen to stand near insults get none.
+            words that merely happen to stand near insults get next to none.
     """
-    graded = labels.select("doc_id", F.col(grade).cast("double").alias("grade")).dropna()
-    texts = keyed(docs).join(graded.groupBy("doc_id").agg(F.max("grade").alias("grade")), "doc_id")
-    distinct = texts.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
-    chosen = settle(distinct.orderBy("text_hash").limit(max_rows), "chosen-labels")
-    sample = attach(docs.select("doc_id", "text"), F.broadcast(chosen), "inner")
-    sample = settle(sample.select("text", "grade").distinct(), "graded-texts")
-
-    terms, effects = _telling_terms(sample, chosen.agg(F.avg("grade")).first()[0] or 0.0, max_words)
+    with short_lived_scratch(docs.sparkSession):
+        sample = _sample(docs, labels.select("doc_id", F.col(grade).cast("double").alias("grade")), max_rows, max_bytes)
+        grades, per_grade = np.array(sorted(sample.groupBy("grade").count().collect()) or [(0.0, 0)]).T
+        if len(grades) == 1:
+            return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), grades, np.zeros(0))
+        terms, effects = _recurring_terms(sample, np.average(grades, weights=per_grade))
+        matrix = _feature_matrix(sample, terms, grades)
 
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = KeySet(terms)
-        for chunk, rows in _with_rows(batches):
-            features = _features(chunk, known, len(terms))
-            sizes = np.bincount(features.rows, minlength=len(chunk))
-            entries = {"columns": as_lists(features.columns, sizes), "values": as_lists(features.values, sizes)}
-            yield pa.record_batch({"order": rows["order"], "grade": rows["grade"]} | entries)
+        def total_misfit(weights: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+            return _sum_over(matrix, misfit, weights, gaps)
 
-    schema = "order long, grade double, columns array<long>, values array<double>"
-    matrix = sample.withColumn("order", F.xxhash64("text")).mapInArrow(featurize, schema).toArrow().sort_by("order")
-    (columns, sizes), (values, _) = from_lists(matrix["columns"]), from_lists(matrix["values"])
-    grades, ranks = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
-    features = SparseRows(len(matrix), owners_of(sizes), columns.to_numpy(), values.to_numpy())
-    weights, thresholds = fit_ordinal(features, ranks, penalty / effects.clip(min=1e-6) ** 4)
-    return SeverityModel(terms, weights, grades if len(grades) else np.zeros(1), thresholds)
+        squares = _sum_over(matrix, lambda rows, _, n: np.bincount(rows.columns, rows.values**2, n), len(terms))
+        weights, thresholds = fit_ordinal(total_misfit, per_grade, squares, penalty / effects.clip(min=1e-6) ** 4)
+    return SeverityModel(terms, weights, grades, thresholds)
 
 
-def grade_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
+def grade_documents(docs: DataFrame, model: SeverityModel, window_words: int = 256) -> DataFrame:
     """``docs`` with ``severity`` (the expected grade), ``grade`` (the median one) and ``toxic`` (that is above 0).
 
-    Each row is graded by its whole text alone, so null and repeated ids do not matter. A null text is
-    graded like an empty one, by the thresholds only. At even odds the lower grade is given. Other columns
-    pass through unless they are named like a result, and no rows give no rows.
+    A text counts as the worst of its whole and its windows of ``window_words``, which overlap by half, so
+    no amount of clean text hides a toxic passage. ``worst_from`` and ``worst_words`` say which words that is.
+
+    Each row is graded by its text alone, so null and repeated ids do not matter. A null text is graded
+    like an empty one, by the thresholds only. At even odds the lower grade is given, and of equally bad
+    windows the first counts. Other columns pass through unless they are named like a result, and no rows
+    give no rows.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    results = {"severity": "double", "grade": "double", "toxic": "boolean", "worst_from": "long", "worst_words": "long"}
 
-    @F.arrow_udf("severity double, grade double, toxic boolean")
+    @F.arrow_udf(", ".join(map(" ".join, results.items())))
     def graded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = KeySet(model.terms)
+        own = SeverityModel(**shared.value)
+        known = KeyIndex(own.terms)
         for texts in batches:
-            sums = [_features(chunk, known, len(model.terms)).times(model.weights) for chunk in chunks(texts)]
-            above = chances_above(np.concatenate(sums), model.thresholds)
-            grades = model.grades[(above > 0.5).sum(axis=1)]
-            severities = model.grades[0] + above @ np.diff(model.grades)
-            yield pa.StructArray.from_arrays([severities, grades, grades > 0], ["severity", "grade", "toxic"])
+            worst = (_worst_parts(chunk, known, own.weights, window_words) for chunk in chunks(texts))
+            sums, starts, sizes = map(np.concatenate, zip(*worst))
+            above = chances_above(sums, own.thresholds)
+            grades = own.grades[(above > 0.5).sum(axis=1)]
+            severities = own.grades[0] + above @ np.diff(own.grades)
+            yield pa.StructArray.from_arrays([severities, grades, grades > 0, starts, sizes], list(results))
 
     # Marked so that Spark does not grade a row once more for each filter on the results.
-    return with_fields(docs, graded.asNondeterministic()("text"), ["severity", "grade", "toxic"])
+    return with_fields(docs, graded.asNondeterministic()("text"), list(results))
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -119,8 +122,49 @@ def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return grade_documents(docs.select("text", F.struct("*").alias(row)), model).where("NOT toxic").select(f"{row}.*")
 
 
-def _telling_terms(sample: DataFrame, mean_grade: float, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the terms whose texts differ most surely from the mean grade, and by how much.
+def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """``text`` and ``grade`` of the texts to learn from. Only the keys of up to ``max_rows`` are gathered."""
+    worst = labels.dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    texts = keyed(docs, F.octet_length(or_empty("text")).alias("size")).join(worst, "doc_id")
+    distinct = texts.groupBy("text_hash", "size").agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
+    chosen = distinct.orderBy("text_hash").limit(max_rows).toArrow()
+    sizes = chosen["size"].to_numpy()
+    chosen = docs.sparkSession.createDataFrame(chosen.filter(np.cumsum(sizes) - sizes < max_bytes))
+    sample = attach(docs.select("doc_id", "text"), F.broadcast(chosen), "inner")
+    return settle(sample.select("text", "grade").distinct(), "graded-texts")
+
+
+def _feature_matrix(sample: DataFrame, terms: np.ndarray, grades: np.ndarray) -> DataFrame:
+    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KeyIndex(terms)
+        for chunk, rows in _with_rows(batches):
+            words = Words(chunk, alphanumeric)
+            features = _features(words, known, words.offsets[:-1], words.counts)
+            arrays = features._asdict() | {"ranks": np.searchsorted(grades, rows["grade"].to_numpy())}
+            yield pa.record_batch({name: [arrays[name].astype(kind).tobytes()] for name, kind in _MATRIX.items()})
+
+    blocks = sample.mapInArrow(featurize, ", ".join(f"{name} binary" for name in _MATRIX))
+    return settle(blocks, "feature-matrix").coalesce(_FIT_TASKS)
+
+
+def _sum_over(matrix: DataFrame, measure: Callable[..., np.ndarray], *arguments: object) -> np.ndarray:
+    """The sum of ``measure(features, ranks, *arguments)`` over the blocks of a matrix. Each task returns one vector."""
+    shared = matrix.sparkSession.sparkContext.broadcast(arguments)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1)
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            ranks, *entries = (np.frombuffer(block[name], kind) for name, kind in _MATRIX.items())
+            total = total + measure(SparseRows(len(ranks), *entries), ranks, *shared.value)
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+    totals = matrix.mapInArrow(add_up, "total binary").collect()
+    shared.destroy()
+    return sum(np.frombuffer(total) for (total,) in totals)
+
+
+def _recurring_terms(sample: DataFrame, mean_grade: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the terms of more than one text, and how far their texts lie from the mean grade.
 
     A stem counts only if different words have it. One insult says nothing of others that merely start like it.
     """
@@ -139,9 +183,8 @@ def _telling_terms(sample: DataFrame, mean_grade: float, max_terms: int) -> tupl
         F.sum("grade_sum").alias("total"),
         F.expr("min(least) = term OR min(least) < max(greatest) AS usable"),
     )
-    excess = F.abs(F.col("total") - F.col("n") * mean_grade)
-    best = totals.where("n > 1 AND usable").orderBy((excess / F.sqrt("n")).desc(), "term").limit(max_terms)
-    found = best.select("term", (excess / (F.col("n") + _TEXTS_PRIOR)).alias("effect")).toArrow()
+    effect = F.abs(F.col("total") - F.col("n") * float(mean_grade)) / (F.col("n") + _TEXTS_PRIOR)
+    found = totals.where("n > 1 AND usable").select("term", effect.alias("effect")).toArrow()
     terms = found["term"].to_numpy().view(np.uint64)
     return np.sort(terms), found["effect"].to_numpy()[np.argsort(terms)]
 
@@ -174,10 +217,28 @@ def _with_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa
             batch = batch[len(chunk) :]
 
 
-def _features(texts: pa.Array, known: KeySet, n_known: int) -> SparseRows:
-    words = Words(texts, alphanumeric)
+def _features(words: Words, known: KeyIndex, starts: np.ndarray, sizes: np.ndarray) -> SparseRows:
+    """A row for each run of ``sizes`` words from ``starts``."""
     numbers, terms = _terms(words)
     at, columns = known.find(terms)
-    cells, counts = np.unique(words.text_of(numbers[at]) * n_known + columns, return_counts=True)
-    rows, columns = np.divmod(cells, n_known)
-    return SparseRows(len(texts), rows, columns, np.sqrt(counts / (words.counts[rows] + _LENGTH_PRIOR)))
+    by_word = np.sort(numbers[at] << 32 | columns)
+    firsts, ends = np.searchsorted(by_word, np.stack((starts, starts + sizes)) << 32)
+    held = by_word[ragged_range(firsts, ends - firsts)] & 0xFFFFFFFF
+    cells, counts = np.unique(owners_of(ends - firsts) << 32 | held, return_counts=True)
+    rows = cells >> 32
+    return SparseRows(len(starts), rows, cells & 0xFFFFFFFF, np.sqrt(counts / (sizes[rows] + _LENGTH_PRIOR)))
+
+
+def _worst_parts(
+    texts: pa.Array, known: KeyIndex, weights: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text, the highest weighted sum of its whole or a window, and that part's first word and size."""
+    words, stride = Words(texts, alphanumeric), max(window // 2, 1)
+    n_parts = np.where(words.counts > window, 2 - (window - words.counts) // stride, 1)
+    owners, numbers = owners_of(n_parts), ragged_range(np.full(len(texts), -1), n_parts)
+    sizes = np.where(numbers < 0, words.counts[owners], window)
+    starts = (numbers * stride).clip(0, words.counts[owners] - sizes)
+
+    sums = _features(words, known, words.offsets[owners] + starts, sizes).times(weights)
+    worst = np.lexsort((-sums, owners))[numbers < 0]
+    return sums[worst], starts[worst], sizes[worst]

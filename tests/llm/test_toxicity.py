@@ -1,12 +1,18 @@
 """The rude texts here are made up for the tests, with invented words as the insults."""
 
+import math
+import re
+from collections import Counter
+from functools import partial
+
 import numpy as np
 import pytest
 
-from resettle.llm.ordinal import SparseRows, chances_above, fit_ordinal
-from resettle.llm.queries import read_table
-from resettle.llm.toxicity import drop_toxic, fit_severity, grade_documents
-from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, prose, records
+from resettle.llm.ordinal import SparseRows, chances_above, fit_ordinal, misfit
+from resettle.llm.queries import read_table, toxicity
+from resettle.llm.text import Words
+from resettle.llm.toxicity import SeverityModel, drop_toxic, fit_severity, grade_documents
+from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, folded, prose, records, strings
 
 INSULTS = ["", "grok", "grok blarg grok", "zounk blarg grok zounk blarg"]
 LABELS = "doc_id long, toxic int"
@@ -17,7 +23,8 @@ def test_the_fit_recovers_the_model_that_made_the_grades():
     rows, columns = np.nonzero(rng.random((3000, 4)) < 0.4)
     features, weights, thresholds = SparseRows(3000, rows, columns, np.ones(len(rows))), [2, -1, 0, 3], [0.5, 2, 3]
     above = chances_above(features.times(np.array(weights)), np.array(thresholds))
-    fitted = fit_ordinal(features, (rng.random((3000, 1)) < above).sum(axis=1), np.full(4, 0.05))
+    ranks = (rng.random((3000, 1)) < above).sum(axis=1)
+    fitted = fit_ordinal(partial(misfit, features, ranks), np.bincount(ranks), np.bincount(columns), np.full(4, 0.05))
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.25)
 
 
@@ -26,13 +33,14 @@ def test_unseen_texts_get_their_grade(spark):
     odd = [*enumerate(ODD_TEXTS, 1000), (None, rows[0][1]), rows[0], (2000, f"{prose(1, 60_000, vocabulary=20)} grok")]
     labels = [(n, n % 4) for n in range(300)] + [(3, 0), (None, 3), (1000, None), (5000, 3)]
     docs = documents(spark, rows + odd)
-    model = fit_severity(docs, documents(spark, labels, LABELS), max_rows=280, max_words=3)
+    model = fit_severity(docs, documents(spark, labels, LABELS), max_rows=280)
     assert model.grades.tolist() == [0, 1, 2, 3] and all(np.diff(model.thresholds) > 0)
 
     found = records(grade_documents(docs, model))
     expected = [n % 4 for n in range(400)] + [0] * len(odd)
     assert [row["grade"] for row in found] == expected
-    assert [row["severity"] for row in found] == pytest.approx(expected, abs=0.3)
+    as_wholes = records(grade_documents(docs, model, window_words=1 << 20))
+    assert [row["severity"] for row in as_wholes] == pytest.approx(expected, abs=0.3)
     assert_passed_through(found)
 
     renamed = docs.withColumnRenamed("key", "toxic")
@@ -65,3 +73,57 @@ def test_held_out_accuracy_on_the_sample_tables(spark, data_dir):
     counts = {tuple(row[:2]): row[2] for row in held_out.groupBy("labelled", "toxic").count().collect()}
     assert counts.get((True, False), 0) <= 0.05 * counts[True, True]
     assert counts.get((False, True), 0) <= 0.01 * counts[False, False]
+
+
+def test_thousands_of_different_insults_are_all_learnt(spark):
+    def text(n):
+        return f"{prose(n, 20, vocabulary=300)} " + (f"{n % 3000}x" if n // 3000 % 3 == 0 else "")
+
+    docs = documents(spark, [(n, text(n)) for n in range(24_000)])
+    model = fit_severity(docs, documents(spark, [(n, int(n // 3000 % 3 == 0)) for n in range(18_000)], LABELS))
+    flagged = {row["doc_id"] for row in records(grade_documents(docs.where("doc_id >= 18000"), model).where("toxic"))}
+    assert flagged == set(range(18_000, 21_000))
+
+
+def test_the_sample_ends_at_its_bound_in_bytes(spark):
+    rows = [(n, f"own{n // 2} {n} " + "pad " * 20) for n in range(40)]
+    docs, labels = documents(spark, rows), documents(spark, [(n, n % 2) for n, _ in rows], LABELS)
+    assert len(fit_severity(docs, labels, max_bytes=900).terms) <= 6 < len(fit_severity(docs, labels).terms)
+
+
+def test_severity_is_that_of_the_worst_window_counted_by_hand(spark):
+    weights, thresholds, window = {"grok": 30.0, "blarg": 12.0, "w1": -2.0}, [0.0, 3.0], 16
+    hashes = Words(strings(list(weights))).hashes()
+    by_hash = np.array(list(weights.values()))[np.argsort(hashes)]
+    model = SeverityModel(np.sort(hashes), by_hash, np.array([0.0, 1, 4]), np.array(thresholds))
+    texts = [*ODD_TEXTS, *(f"{prose(n, n, 3)} {INSULTS[n % 4]}! {prose(-n, 3 * n, 3)}" for n in range(40))]
+    texts.append(f"{prose(0, 5000, 3)} {INSULTS[2]} {prose(1, 10_000, 3)}")
+
+    found = records(grade_documents(documents(spark, list(enumerate(texts))), model, window))
+    for text, row in zip(texts, found, strict=True):
+        words = [word.decode() for word in re.findall(rb"[0-9a-z\x80-\xff]+", folded(text))]
+        starts = [*range(0, len(words) - window, window // 2), len(words) - window] if len(words) > window else []
+        sums = {}
+        for start, size in (0, len(words)), *((start, window) for start in starts):
+            counts = Counter(words[start : start + size])
+            sums[start, size] = sum(weight * math.sqrt(counts[word] / (size + 20)) for word, weight in weights.items())
+        low, high = (1 / (1 + math.exp(threshold - max(sums.values()))) for threshold in thresholds)
+        assert row["severity"] == pytest.approx(low + 3 * high)
+        assert row["grade"] == (4 if high > 0.5 else low > 0.5)
+        assert sums[row["worst_from"], row["worst_words"]] == pytest.approx(max(sums.values()))
+    assert found[-1]["toxic"] and not found[0]["toxic"]
+
+
+def test_the_query_agrees_with_the_labels_and_padding_hides_nothing(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    graded = toxicity(spark, folder)
+    assert graded.count() == docs.count()
+    wrong = graded.join(labels.selectExpr("doc_id", "toxic = 1 AS labelled"), "doc_id").where("toxic <> labelled")
+    assert wrong.count() <= 0.01 * labels.count()
+
+    clean = " ".join(row["text"] for row in records(docs.join(labels.where("toxic = 0"), "doc_id"))).split()[:10_000]
+    rude = [row["text"] for row in records(docs.join(labels.where("toxic = 1"), "doc_id"))]
+    padded = documents(spark, [(n, " ".join([text, *clean])) for n, text in enumerate(["", *rude])])
+    just_padding, *flags = (row["toxic"] for row in records(grade_documents(padded, fit_severity(docs, labels))))
+    assert not just_padding and sum(flags) >= 0.9 * len(rude)
