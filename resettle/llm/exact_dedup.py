@@ -8,27 +8,32 @@ from resettle.llm.hash_index import HashIndex
 from resettle.llm.text import fold_case, or_empty
 
 
-def group_exact_copies(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
-    """For each row of ``docs``: the document key, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+def group_exact_copies(docs: DataFrame, index: HashIndex | None = None, batch: str | None = None) -> DataFrame:
+    """For each row: the document key, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``seen_before``.
 
     Texts are equal if their bytes are, once A-Z is lower-cased; the digest is of that form. Of equal
-    texts, the row with the largest id is kept. The rows are added to ``index``, if one is given, and
-    their groups then include what earlier runs added.
+    texts, the row with the largest id is kept. The rows are added to ``index``, if one is given. Their
+    groups then include what earlier runs added, and ``seen_before`` marks the texts that those had. Give
+    each run's rows a ``batch`` name, so that repeating the run changes neither the index nor the result.
 
     A null text is empty, and a text of any length is compared whole. Every row counts in its group's
     size. A row without an id is kept only if its group has no id at all, and rows that tie for the
     largest id are all marked as kept. Other columns are ignored, and no rows give no rows.
     """
     index = index or HashIndex(docs.sparkSession)
-    found = index.insert(keyed(docs, fold_case(or_empty("text")).alias("content")))
+    found = index.insert(keyed(docs, fold_case(or_empty("text")).alias("content")), batch)
     return found.selectExpr(
-        *DOCUMENT_KEY, "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest AS text_sha256"
+        *DOCUMENT_KEY, "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest AS text_sha256", "seen_before"
     )
 
 
-def drop_exact_copies(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
-    """The rows of ``docs``, with all their columns as they are, that ``group_exact_copies`` keeps; one of any tie."""
+def drop_exact_copies(docs: DataFrame, index: HashIndex | None = None, batch: str | None = None) -> DataFrame:
+    """The rows of ``docs``, with all their columns as they are, that ``group_exact_copies`` keeps; one of any tie.
+
+    A text that an earlier run added to ``index`` has been let through then, so all its rows go.
+    """
     with workspace(docs.sparkSession, "kept-documents") as keep:
-        winners = group_exact_copies(docs, index).where("kept").groupBy("text_sha256", "doc_id")
-        kept = keep(winners.agg(F.min("text_hash").alias("text_hash")).select(*DOCUMENT_KEY))
+        winners = group_exact_copies(docs, index, batch).where("kept AND NOT seen_before")
+        one_each = winners.groupBy("text_sha256", "doc_id").agg(F.min("text_hash").alias("text_hash"))
+        kept = keep(one_each.select(*DOCUMENT_KEY))
     return retain(docs, kept)

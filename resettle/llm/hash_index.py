@@ -25,7 +25,7 @@ from resettle.runtime import local_rows, scratch_path
 MAX_DEPTH = 20
 # At most this many hashes, the ones with the most bytes in copies, are broadcast as hot.
 _MAX_HOT = 100_000
-_ENTRIES = "hash long, digest string, size long, keep_id long, group_size long, content string, bucket long"
+_ENTRIES = "hash long, digest string, size long, keep_id long, group_size long, since int, content string, bucket long"
 
 
 @dataclass
@@ -92,11 +92,13 @@ class HashIndex:
         names = [name for name in self._versions.names() if name.endswith(".json")]
         self._n_versions = len(names)
         self.directory = Directory()
+        self._batches: dict[str, tuple[int, str]] = {}
         if names:
             saved = json.loads(self._versions.read_text(names[-1]))
             if saved["hash_bits"] != hash_bits:
                 raise ValueError(f"the index in {root} uses {saved['hash_bits']} bits of each hash")
             self.directory = Directory(saved["slots"], {int(key): tuple(at) for key, at in saved["stored"].items()})
+            self._batches = saved.get("batches", {})
 
     def entries(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The entries of some buckets, or of all: ``content``, its ``digest``, ``keep_id`` and ``group_size``."""
@@ -107,20 +109,24 @@ class HashIndex:
         parts = [self._read(write).where(f"bucket IN ({', '.join(map(str, own))})") for write, own in by_write.items()]
         return reduce(DataFrame.unionByName, parts) if parts else local_rows(self._spark, [], _ENTRIES)
 
-    def insert(self, rows: DataFrame) -> DataFrame:
+    def insert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add keyed rows with a non-null ``content``, and return each one's key with its entry after the insert.
 
-        The entry is given as ``digest``, ``keep_id`` and ``group_size``.
+        The entry is given as ``digest``, ``keep_id``, ``group_size`` and ``seen_before``, which tells that an
+        earlier insert had the text. The rows of a ``batch`` whose name is known are not added again, and get
+        the answer that they got then.
         """
         hash_of = F.shiftleft(F.shiftrightunsigned(F.xxhash64("content"), 64 - self._hash_bits), 63 - self._hash_bits)
         described = {"digest": F.sha2("content", 256), "size": (F.octet_length("content") + 1).cast("long")}
         hashed = rows.withColumn("hash", hash_of)
         keys = settle(hashed.withColumns(described).drop("content"), "index-keys")
+        if batch in self._batches:
+            return self._answer(keys, *self._batches[batch])
         texts = settle(keys.groupBy("hash", "digest", "size").count(), "index-texts")
 
-        directory, touched, loads = self._plan(texts)
-        stored = self.entries(touched).select("hash", "content", "keep_id", "group_size")
-        new = hashed.selectExpr("hash", "content", "doc_id AS keep_id", "1L AS group_size")
+        number, (directory, touched, loads) = self._n_versions + 1, self._plan(texts)
+        stored = self.entries(touched).select("hash", "content", "keep_id", "group_size", "since")
+        new = hashed.selectExpr("hash", "content", "doc_id AS keep_id", "1L AS group_size", f"{number} AS since")
         arriving = self._with_bucket(self._thin_out(new, texts).unionByName(stored), directory)
         # Each bucket's owner chains the rows of a hash, and merges those whose bytes are the same.
         owned = in_turn(arriving, "owner", len(set(directory.slots)))
@@ -130,9 +136,11 @@ class HashIndex:
             chained = entries.sortWithinPartitions("bucket", "hash")
             chained.write.partitionBy("bucket").parquet(f"{self._root}/buckets/{write}")
         directory.stored |= {bucket: (write, load) for bucket, load in loads.items()}
-        self._publish(directory)
+        self._publish(directory, self._batches | ({} if batch is None else {batch: (number, write)}))
+        return self._answer(keys, number, write)
 
-        found = self._read(write).select("digest", "keep_id", "group_size")
+    def _answer(self, keys: DataFrame, number: int, write: str) -> DataFrame:
+        found = self._read(write).selectExpr("digest", "keep_id", "group_size", f"since < {number} AS seen_before")
         return lookup(keys.drop("hash", "size"), found, "digest")
 
     def _read(self, write: str) -> DataFrame:
@@ -175,11 +183,11 @@ class HashIndex:
         slots = local_rows(self._spark, listed, "slot long, bucket long, owner int")
         return rows.withColumn("slot", _prefix(directory.depth)).join(F.broadcast(slots), "slot", "left").drop("slot")
 
-    def _publish(self, directory: Directory) -> None:
-        saved = {"hash_bits": self._hash_bits, "slots": directory.slots, "stored": directory.stored}
+    def _publish(self, directory: Directory, batches: dict[str, tuple[int, str]]) -> None:
+        saved = {"hash_bits": self._hash_bits, "slots": directory.slots, "stored": directory.stored, "batches": batches}
         self._versions.publish_text(f"{self._n_versions + 1:08d}.json", json.dumps(saved))
         self._n_versions += 1
-        self.directory = directory
+        self.directory, self._batches = directory, batches
 
 
 def _prefix(n_bits: int) -> Column:
@@ -187,4 +195,5 @@ def _prefix(n_bits: int) -> Column:
 
 
 def _merge(rows: DataFrame, *same: str) -> DataFrame:
-    return rows.groupBy(*same).agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    merged = "max(keep_id) AS keep_id", "sum(group_size) AS group_size", "min(coalesce(since, 0)) AS since"
+    return rows.groupBy(*same).agg(*map(F.expr, merged))

@@ -12,7 +12,8 @@ def brute_force(rows, earlier=()):
     for doc_id, text in rows:
         ids = [other_id for other_id, other in [*earlier, *rows] if folded(other) == folded(text)]
         keep_id = max(set(ids) - {None}, default=None)
-        yield doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(folded(text)).hexdigest()
+        seen_before = any(folded(other) == folded(text) for _, other in earlier)
+        yield doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(folded(text)).hexdigest(), seen_before
 
 
 def grouped(spark, rows, index):
@@ -57,5 +58,13 @@ def test_one_row_of_each_text_stays(spark):
     assert_passed_through(found)
 
 
+def test_a_later_copy_goes_and_a_repeated_batch_changes_nothing(spark, tmp_path):
+    batches = {"monday": [(1, "same text")], "tuesday": [(2, "Same text"), (3, "new"), (4, "new")]}
+    for name, expected in [("monday", [1]), ("tuesday", [4])] * 2:
+        kept = drop_exact_copies(documents(spark, batches[name]), HashIndex(spark, tmp_path), name)
+        assert [row["doc_id"] for row in records(kept)] == expected
+    assert [row["group_size"] for row in records(HashIndex(spark, tmp_path).entries())] == [2, 2]
+
+
 def test_no_rows(spark):
     assert records(drop_exact_copies(documents(spark, []))) == []
