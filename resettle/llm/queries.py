@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from resettle.llm.chat import format_chats
 from resettle.llm.collocations import find_collocations, strongest
-from resettle.llm.corpus import DOCUMENT_KEY
+from resettle.llm.corpus import DOCUMENT_KEY, keyed, settle
 from resettle.llm.decontamination import find_contamination
 from resettle.llm.exact_dedup import group_exact_copies
 from resettle.llm.jaccard import group_near_copies
@@ -19,7 +19,7 @@ from resettle.llm.line_dedup import drop_repeated_lines
 from resettle.llm.lm_scoring import score_documents
 from resettle.llm.mixing import plan_curriculum
 from resettle.llm.packing import cut_into_pieces, place_pieces
-from resettle.llm.substring_dedup import remove_repeated_substrings
+from resettle.llm.substring_dedup import find_repeated_passages, remove_repeated_substrings
 from resettle.llm.text import or_empty
 from resettle.llm.token_counts import count_tokens
 from resettle.llm.toxicity import fit_severity, grade_documents
@@ -37,16 +37,24 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how many bytes lie in repeats of 400 bytes or more, and the digest of what is left."""
+    """Per document, how many bytes lie in repeats of 400 bytes or more, and the digest of what is left.
+
+    What is left is searched once more for passages of over 50 words, which may be fewer bytes than that.
+    ``n_passage_words`` counts their words, and ``has_repeat`` marks the documents with a repeat of either kind.
+    """
     cleaned = remove_repeated_substrings(read_table(spark, folder, "documents"))
     n_bytes = F.octet_length(or_empty("text")).cast("long")
-    return cleaned.select(
-        "doc_id",
+    counts = [
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
-    )
+    ]
+    left = settle(cleaned.select("doc_id", *counts, F.col("kept_bytes").alias("text")), "kept-bytes")
+    own_key = F.struct(*DOCUMENT_KEY).alias("key")
+    passages = find_repeated_passages(left).select(own_key, "n_passage_words")
+    digests = keyed(left, "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+    both = digests.select(own_key, "*").join(passages, "key", "left").drop("key", "text_hash")
+    return both.fillna(0, ["n_passage_words"]).withColumn("has_repeat", F.expr("n_removed + n_passage_words > 0"))
 
 
 def chat_formatting(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +95,7 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the one that stays of those with its text, and how many they are."""
-    return group_exact_copies(read_table(spark, folder, "documents")).drop("text_hash")
+    return group_exact_copies(read_table(spark, folder, "documents")).drop("text_hash", "seen_before")
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, limit: int = 2048) -> DataFrame:

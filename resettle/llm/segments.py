@@ -81,10 +81,12 @@ class Segmenter:
             yield np.stack((base + firsts, base + ends, base + anchors, hashes[anchors].view(np.int64)))
 
     def search(self, segments: pa.Table) -> pa.Table:
-        """``digest`` and ``spans`` of each segment without a copy that shares windows with one of the others."""
-        _, group, sizes = np.unique(segments["key"].to_numpy(), return_inverse=True, return_counts=True)
-        undecided = np.bincount(group, segments["copies"].to_numpy() == 1) > 0
-        segments = segments.filter(((sizes > 1) & undecided)[group])
+        """``digest`` and ``spans`` of each segment that shares windows with another, or with its own copies.
+
+        However many copies a segment has, two of them go into the array.
+        """
+        n_distinct = len(segments)
+        segments = pa.concat_tables([segments, segments.filter(segments["copies"].to_numpy() > 1)])
 
         data, firsts, n_windows = self._lay_out(segments["content"].to_pylist(), segments["lead"].to_numpy())
         is_window = np.zeros(len(data), bool)
@@ -93,7 +95,7 @@ class Segmenter:
 
         starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
         owners = np.searchsorted(firsts, starts, "right") - 1
-        starts, stops, owners = np.stack((starts, stops, owners))[:, segments["copies"].to_numpy()[owners] == 1]
+        starts, stops, owners = np.stack((starts, stops, owners))[:, owners < n_distinct]
         spans = [starts - firsts[owners], stops - firsts[owners] + self.length - 1]
         found, n_spans = np.unique(owners, return_counts=True)
         spans = as_lists(pa.StructArray.from_arrays(spans, ["start", "end"]), n_spans)

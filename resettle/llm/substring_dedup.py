@@ -2,13 +2,15 @@
 
 One suffix array of the corpus would fit no task. So texts are cut into segments whose key depends only
 on the content of their windows (see ``segments``). Keys that occur once are dropped before any text
-moves, identical segments are merged, and each task sorts the suffixes of the segments of a few keys.
-A key with too many different segments is cut into finer keys, down to single windows if need be.
+moves, identical segments are thinned out to two, and each task sorts the suffixes of the segments of a
+few keys. A key with too many different segments is cut into finer keys, down to single windows if need be.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,12 +19,17 @@ from pyspark.sql import functions as F
 from resettle.llm.arrays import offsets_of, slices_within
 from resettle.llm.corpus import DOCUMENT_KEY, attach, by_number, keyed, settle, settle_counting, spare_name, workspace
 from resettle.llm.segments import Segmenter
-from resettle.llm.text import byte_strings, or_empty, raw_bytes
-from resettle.operators.joins import lookup
+from resettle.llm.text import Words, byte_strings, chunks, or_empty, raw_bytes
+from resettle.operators.joins import lookup, prefilter
 
 _SPANS = "array<struct<start: long, end: long>>"
+_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _DIGEST = "unhex(sha2(content, 256)) AS digest"
 _BATCH_BYTES = 4 << 20
+_WORD_BYTES = 4
+
+# Turns texts into the byte strings that are searched.
+_Spelling = Callable[[pa.Array], pa.Array]
 
 
 def remove_repeated_substrings(docs: DataFrame, length: int = 400, task_segments: int = 2048) -> DataFrame:
@@ -44,12 +51,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, task_segments
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    segmenter, spans, cut = Segmenter(length), spare_name(docs, "spans"), spare_name(docs, "cut")
-    with workspace(docs.sparkSession, "repeated-spans") as keep:
-        segments = _suspected_segments(keyed(docs, "text"), segmenter)
-        found = lookup(segments, _repeats(segments, segmenter, segmenter.span, task_segments), "digest", "inner")
-        periodic = (F.col("copies") - 1) * (F.col("size") - length + 1)
-        by_document = keep(_gather_spans(found.withColumn("stretch", periodic), DOCUMENT_KEY))
+    spans, cut = spare_name(docs, "spans"), spare_name(docs, "cut")
+    by_document = _repeated_spans(keyed(docs, "text"), length, task_segments, lambda texts: texts)
 
     cut_out = F.arrow_udf(_cut_out, f"spans {_SPANS}, rest binary")
     untouched = F.isnull(spans)
@@ -62,13 +65,49 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, task_segments
     return marked.withColumns(results).drop(spans, cut)
 
 
-def _suspected_segments(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
+def find_repeated_passages(docs: DataFrame, min_words: int = 51, task_segments: int = 2048) -> DataFrame:
+    """The key of each document that has ``min_words`` words in a row which also stand anywhere else.
+
+    Short words can make such a passage fewer bytes than a repeat that is removed, and its copies may differ
+    in spacing and in the case of A-Z. ``passages`` lists the maximal runs of such words, from ``start`` to
+    just before ``end``, and ``n_passage_words`` counts them. Words are split at ASCII white space, and the
+    suffix arrays compare them by 32-bit hashes. Odd rows are as in ``remove_repeated_substrings``.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    found = _repeated_spans(keyed(docs, "text"), min_words * _WORD_BYTES, task_segments, _as_word_symbols)
+    whole = f"struct((s.start + {_WORD_BYTES - 1}) DIV {_WORD_BYTES} AS start, s.end DIV {_WORD_BYTES} AS end)"
+    in_words = F.expr(f"filter(transform(sort_array(spans), s -> {whole}), s -> s.end - s.start >= {min_words})")
+    joined = F.arrow_udf(lambda spans: pa.array(_joined(spans), _ARROW_SPANS), _SPANS)
+    passages = found.where(F.size(in_words) > 0).select(*DOCUMENT_KEY, joined(in_words).alias("passages"))
+    return passages.selectExpr("*", "aggregate(passages, 0L, (n, s) -> n + s.end - s.start) AS n_passage_words")
+
+
+def _repeated_spans(texts: DataFrame, length: int, task_segments: int, spell: _Spelling) -> DataFrame:
+    """The document key and the ``spans``, unordered and overlapping, of each text that has a repeat as it is spelt."""
+    segmenter = Segmenter(length)
+    with workspace(texts.sparkSession, "repeated-spans") as keep:
+        segments = _suspected_segments(texts, segmenter, spell)
+        found = lookup(segments, _repeats(segments, segmenter, segmenter.span, task_segments), "digest", "inner")
+        periodic = (F.col("copies") - 1) * (F.col("size") - length + 1)
+        return keep(_gather_spans(found.withColumn("stretch", periodic), DOCUMENT_KEY))
+
+
+def _as_word_symbols(texts: pa.Array) -> pa.Array:
+    """Each text, which may be given as bytes, with a short hash in the place of each word."""
+    split = [Words(chunk) for chunk in chunks(texts.cast(pa.large_binary()).view(pa.large_string()))]
+    symbols = np.concatenate([words.hashes().astype(f"<u{_WORD_BYTES}") for words in split])
+    bounds = _WORD_BYTES * offsets_of(np.concatenate([words.counts for words in split]))
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(symbols)])
+
+
+def _suspected_segments(texts: DataFrame, segmenter: Segmenter, spell: _Spelling) -> DataFrame:
     """The segments whose key occurs more than once, with their ``content`` and its ``digest``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_within(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _BATCH_BYTES):
-                rows, columns = segmenter.cut(batch["text"][part])
+                rows, columns = segmenter.cut(spell(batch["text"][part]))
                 yield pa.record_batch({name: batch[name][part].take(rows) for name in DOCUMENT_KEY} | columns)
 
     schema = "doc_id long, text_hash long, key long, start long, size long, lead long, copies long"
@@ -79,13 +118,15 @@ def _suspected_segments(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(F.struct("key", "start", "size", "lead", "copies")).alias("wanted"))
     )
-    fetched = attach(texts, wanted, "inner").mapInArrow(_fetch, f"{schema}, content binary")
+    wanted = settle(wanted, "wanted-segments")
+    suspects = attach(prefilter(texts, wanted, "text_hash"), wanted.hint("merge"), "inner")
+    fetched = suspects.mapInArrow(partial(_fetch, spell), f"{schema}, content binary")
     return settle(fetched.selectExpr("*", _DIGEST), "segments")
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(spell: _Spelling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = raw_bytes(batch["text"])
+        data, offsets = raw_bytes(spell(batch["text"]))
         rows = batch["wanted"].value_parent_indices().to_numpy()
         places = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
         starts, sizes = offsets[rows] + places["start"].to_numpy(), places["size"].to_numpy()
@@ -100,26 +141,20 @@ def _repeats(segments: DataFrame, segmenter: Segmenter, span: int, task_segments
     """``(digest, spans)`` of the segments that hold a repeated window. Each has at most ``span`` windows."""
     merged = segments.groupBy("key", "lead", "size", "content").agg(F.sum("copies").alias("copies"))
     distinct, n_distinct = settle_counting(merged.selectExpr("*", _DIGEST), "distinct-segments")
-    found = distinct.where("copies > 1").selectExpr("digest", "array(struct(0L AS start, size AS end)) AS spans")
-    if span == 1:
-        return found
-
     crowds = distinct.groupBy("key").count().where(F.col("count") > task_segments).select("key")
     crowded, n_crowded = settle_counting(crowds, "crowded-keys")
-    if n_crowded:
+    in_crowds = []
+    if n_crowded and span > 1:
         finer = span // segmenter.width
         pieces = settle(_pieces(lookup(distinct, crowded, "key", "left_semi"), segmenter.length, finer), "pieces")
-        in_pieces = _repeats(pieces, segmenter, finer, task_segments)
-        hit = lookup(pieces.where("copies = 1"), in_pieces, "digest", "inner")
-        found = found.unionByName(
-            _gather_spans(hit.selectExpr("whole AS digest", "start", "spans", "0 AS stretch"), ["digest"])
-        )
+        hit = lookup(pieces, _repeats(pieces, segmenter, finer, task_segments), "digest", "inner")
+        in_crowds = [_gather_spans(hit.selectExpr("whole AS digest", "start", "spans", "0 AS stretch"), ["digest"])]
         distinct = lookup(distinct, crowded, "key", "left_anti")
 
     n_arrays = max(1, math.ceil(n_distinct / task_segments))
     arrays = by_number(distinct.withColumn("array", F.pmod(F.xxhash64("key"), F.lit(n_arrays))), "array", n_arrays)
     searched = arrays.applyInArrow(lambda table: segmenter.search(table), f"digest binary, spans {_SPANS}")
-    return found.unionByName(settle(searched, "repeats"))
+    return reduce(DataFrame.unionByName, in_crowds, settle(searched, "repeats"))
 
 
 def _pieces(segments: DataFrame, length: int, span: int) -> DataFrame:
@@ -148,19 +183,25 @@ def _gather_spans(found: DataFrame, owner: list[str]) -> DataFrame:
     return found.groupBy(*owner).agg(F.flatten(F.collect_set(F.expr(moved))).alias("spans"))
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's sorted spans where they overlap or touch, and take them out of it."""
+def _joined(spans: pa.Array) -> list[list[tuple[int, int]]]:
+    """Each row's sorted spans, merged where they overlap or touch."""
     starts, ends = (field.to_numpy().tolist() for field in spans.flatten().flatten())
-    bounds = offsets_of(spans.value_lengths().fill_null(0).to_numpy()).tolist()
-    results = []
-    for text, first, last in zip(byte_strings(texts), bounds, bounds[1:]):
+    bounds, rows = offsets_of(spans.value_lengths().fill_null(0).to_numpy()).tolist(), []
+    for first, last in zip(bounds, bounds[1:]):
         edges: list[int] = []
         for start, end in zip(starts[first:last], ends[first:last]):
             if edges and start <= edges[-1]:
                 edges[-1] = max(edges[-1], end)
             else:
                 edges += start, end
-        rest = b"".join(text[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(text)]))
-        results.append((list(zip(edges[::2], edges[1::2])), rest))
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    return pa.array(results, pa.struct({"spans": pa.list_(span), "rest": pa.binary()}))
+        rows.append(list(zip(edges[::2], edges[1::2])))
+    return rows
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text's spans joined up, and what is left of it without them."""
+    results = []
+    for text, cuts in zip(byte_strings(texts), _joined(spans)):
+        edges = [0, *(edge for cut in cuts for edge in cut), len(text)]
+        results.append((cuts, b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))))
+    return pa.array(results, pa.struct({"spans": _ARROW_SPANS, "rest": pa.binary()}))

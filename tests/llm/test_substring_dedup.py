@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from resettle.llm.substring_dedup import remove_repeated_substrings
+from resettle.llm.substring_dedup import find_repeated_passages, remove_repeated_substrings
 from resettle.llm.suffix_array import suffix_array
-from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, edited, prose, records
+from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, edited, folded, prose, records
 
 
 @settings(max_examples=300, deadline=None)
@@ -62,5 +62,32 @@ def test_short_repeats_over_a_tiny_alphabet(spark):
     assert_like_brute_force(spark, rows, 14, task_segments=30)
 
 
+def words_in_passages(texts, min_words):
+    """For each text, given as folded bytes, the numbers of its words that lie in a repeated run."""
+    split = [tuple(text.split()) for text in texts]
+    runs = [[words[at : at + min_words] for at in range(len(words) - min_words + 1)] for words in split]
+    counts = Counter(run for own in runs for run in own)
+    return [{at + n for at, run in enumerate(own) if counts[run] > 1 for n in range(min_words)} for own in runs]
+
+
+def test_passages_of_over_fifty_words_are_found_however_few_their_bytes(spark):
+    short, too_few = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [*ODD_TEXTS, short.upper().replace(" ", " \n"), "la " * 500, f"{prose(1, 9000)} {short} {too_few} {short}"]
+    texts += [f"{prose(10 + n, 7 * n)} {short if n % 2 else too_few} {prose(30 + n, 9)}" for n in range(12)]
+    rows = [*enumerate(texts), (None, edited(prose(1, 400), 0, 5))]
+    found = {row["doc_id"]: row for row in records(find_repeated_passages(documents(spark, rows), task_segments=3))}
+    for (doc_id, _), expected in zip(rows, words_in_passages([folded(text) for _, text in rows], 51)):
+        passages = found[doc_id]["passages"] if doc_id in found else []
+        assert [at for span in passages for at in range(span["start"], span["end"])] == sorted(expected)
+        assert not passages or found[doc_id]["n_passage_words"] == len(expected)
+
+
+def test_columns_named_like_a_result_are_replaced(spark):
+    docs = documents(spark, [(1, "text", 5, 6)], "doc_id long, text string, kept_bytes int, Removed_Spans int")
+    (row,) = records(remove_repeated_substrings(docs))
+    assert (row["kept_bytes"], row["removed_spans"]) == (b"text", [])
+
+
 def test_no_rows(spark):
     assert records(remove_repeated_substrings(documents(spark, []))) == []
+    assert records(find_repeated_passages(documents(spark, []))) == []
