@@ -1,6 +1,7 @@
 """What the operators do with a table of documents: key it, cut it into blocks, and join findings back to it."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -17,6 +18,10 @@ BLOCK_BYTES = 8 << 20
 _ROW_BYTES = 64
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, how many blocks need that setting now, and what it was before the first.
+_FREEING: dict[SparkSession, tuple[int, str]] = {}
+_FREEING_LOCK = threading.Lock()
+
 
 def keyed(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """The key of each document, followed by the given columns."""
@@ -111,10 +116,19 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame],
 
 @contextmanager
 def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in this block, rather than at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    """Have Spark drop the shuffle files of each write in this block, rather than at some later garbage collection.
+
+    The setting holds for the whole session, so of blocks in several threads the last to end restores it.
+    """
+    with _FREEING_LOCK:
+        n_blocks, before = _FREEING.get(spark) or (0, spark.conf.get(_FREE_SHUFFLE_FILES))
+        _FREEING[spark] = n_blocks + 1, before
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        with _FREEING_LOCK:
+            if n_left := _FREEING.pop(spark)[0] - 1:
+                _FREEING[spark] = n_left, before
+            else:
+                spark.conf.set(_FREE_SHUFFLE_FILES, before)

@@ -9,13 +9,13 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from importlib import import_module
 from itertools import islice
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,16 +119,16 @@ class _TokenizerFile:
         if path.suffix not in (".json", ".model"):
             raise ValueError(f"{path} is neither a .json nor a .model tokenizer")
         content, is_json = path.read_bytes(), path.suffix == ".json"
-        library = tokenizers if is_json else sentencepiece
+        library = import_module("tokenizers" if is_json else "sentencepiece")
         digest = hashlib.sha256(f"{library.__name__} {library.__version__}\n".encode() + content).hexdigest()
         return cls(content, is_json, is_json and _is_wordwise(json.loads(content)), digest)
 
     def counter(self) -> Callable[[list[bytes]], list[int]]:
         """A function from UTF-8 texts to their numbers of tokens."""
         if not self.is_json:
-            pieces = sentencepiece.SentencePieceProcessor(model_proto=self.content)
+            pieces = import_module("sentencepiece").SentencePieceProcessor(model_proto=self.content)
             return lambda texts: [len(pieces.encode(_decoded(text))) for text in texts]
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
+        tokenizer = import_module("tokenizers").Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if self.is_wordwise:
@@ -159,7 +159,7 @@ def _is_wordwise(config: dict) -> bool:
 class _WordCounter:
     """Counts word by word and remembers the words, which saves most of the encoding."""
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
+    def __init__(self, tokenizer: Any):
         self._tokenizer = tokenizer
         self._known: dict[bytes, int] = {}
 
