@@ -97,6 +97,15 @@ def overlaps(columns: pa.ChunkedArray) -> np.ndarray:
     return product
 
 
+def folded_rows(numbers: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """Rows, given as their column numbers end to end, with all columns laid over ``width`` of them.
+
+    Columns that fall together only add to a product, so that of two folded rows bounds their overlap.
+    """
+    cells = owners_of(sizes) * width + numbers % width
+    return np.bincount(cells, minlength=len(sizes) * width).astype(np.float32).reshape(len(sizes), width)
+
+
 def _shingle_sets(texts: pa.ChunkedArray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of each text, end to end; and how many each text has."""
     all_hashes, all_sizes = [], []

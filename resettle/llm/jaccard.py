@@ -10,10 +10,15 @@ number of rows:
 2. Two linked rows share one of their rarest shingles, and its rank in each limits how large the other can
    be. Rows that are not yet connected and pass these bounds meet in the tiles off the diagonal.
 
-The anchor only decides in which step a link is found. Shingles are compared by 64-bit hashes. Work is
-quadratic only in a group whose members all just miss each other, as no bound can then spare a comparison.
+The anchor only decides in which step a link is found. Shingles are compared by 64-bit hashes.
+
+Texts that are unlinked although all their shingles are common, such as forms filled in from short lists,
+defeat the bounds of step 2, and all their pairs are multiplied. Their tiles grow wide, so that each row is
+sent only a few times, and a cheap product of folded rows picks the few that need the exact one.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +26,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from resettle.llm.arrays import from_lists, offsets_of, slices_within
 from resettle.llm.corpus import BLOCK_BYTES, DOCUMENT_KEY, keyed, retain, settle, settle_counting, workspace
-from resettle.llm.incidence import incidence_rows, overlaps
+from resettle.llm.incidence import folded_rows, incidence_rows, overlaps
 from resettle.operators.components import connected_components
 from resettle.operators.joins import lookup
+from resettle.runtime import task_count
 
 # A side of a tile is also full once its rows average this many shingles.
 _SHINGLES_PER_ROW = 2048
 
+# A side of a wide tile has up to this many shingles, a row counting for at least that many.
+_WIDE_SHINGLES = 2 << 20
+_LEAST_SHINGLES = 64
+
+# A task multiplies strips of this many rows, folded into four columns per shingle but no more than that in all.
+_STRIP_ROWS = 1024
+_FOLDED_COLUMNS = 8192
+
 
 def group_near_copies(
     docs: DataFrame, n_words: int = 5, percent: int = 75, tile_rows: int = 256, block_bytes: int = BLOCK_BYTES
@@ -139,13 +154,18 @@ class _Product:
     def off_diagonal(self, labels: DataFrame) -> DataFrame:
         """Pairs ``(a, b)`` of labels, enough to connect all that are linked."""
         percent = self.percent
-        return self._tiles(labels).applyInArrow(lambda tile: _link_tile(tile, percent), "a long, b long")
+        # More slices would send each row more often, and so many give every task some tiles already.
+        enough = math.ceil(2 * math.sqrt(task_count(labels.sparkSession)))
+        to_fit = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_SHINGLES))) / _WIDE_SHINGLES)
+        tiles = self._tiles(labels, F.least(self._n_slices(), F.greatest(to_fit, F.lit(enough))))
+        return tiles.applyInArrow(lambda tile: _link_wide_tile(tile, percent), "a long, b long")
 
     def linked_copies(self) -> DataFrame:
         """``(node, n_linked)``: the sum of the column ``copies`` over the other rows that a row is linked to."""
         percent = self.percent
         apart = self.rows.selectExpr("node", "anchor", "node AS label", "true AS was_split", "false AS is_copy")
-        sums = self._tiles(apart).applyInArrow(lambda tile: _count_tile(tile, percent), "node long, n long")
+        tiles = self._tiles(apart, self._n_slices())
+        sums = tiles.applyInArrow(lambda tile: _count_tile(tile, percent), "node long, n long")
         return sums.groupBy("node").agg(F.sum("n").alias("n_linked"))
 
     def _diagonal_tiles(self, rows: DataFrame) -> GroupedData:
@@ -161,10 +181,10 @@ class _Product:
         tile = F.when(F.isnull("n_slices"), shared).otherwise(F.xxhash64("anchor", "slice"))
         return placed.withColumn("tile", tile).groupBy("tile")
 
-    def _tiles(self, labels: DataFrame) -> GroupedData:
+    def _tiles(self, labels: DataFrame, n_slices: Column) -> GroupedData:
         """Rows by tile. Two linked rows with different labels face each other in exactly one."""
         wanted = settle(self._partner_families(labels), "partner-families")
-        sides = settle(wanted.groupBy("family", "other").agg(self._n_slices()), "tile-sides")
+        sides = settle(wanted.groupBy("family", "other").agg(n_slices.alias("n_slices")), "tile-sides")
         facing = sides.selectExpr("other AS family", "family AS other", "n_slices AS n_facing")
         placed = lookup(wanted, sides.join(facing, ["family", "other"]), ["family", "other"], "inner")
         placed = placed.join(self.rows.drop("size", "anchor"), "node")
@@ -272,6 +292,36 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": labels[changed], "b": joined[changed]})
 
 
+def _link_wide_tile(tile: pa.Table, percent: int) -> pa.Table:
+    if len(tile) <= _STRIP_ROWS // 4:
+        return _link_tile(tile, percent)
+    tile, none = tile.sort_by("side"), pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    return pa.concat_tables([none, *(_link_tile(tile.take(rows), percent) for rows in _suspects(tile, percent))])
+
+
+def _suspects(tile: pa.Table, percent: int) -> Iterator[np.ndarray]:
+    """For each two strips of a tile that face each other, the rows that folding cannot rule out from a new link."""
+    (values, n_columns), sizes = from_lists(tile["columns"]), tile["size"].to_numpy()
+    labels, sides, encoded = tile["label"].to_numpy(), tile["side"].to_numpy(), values.dictionary_encode()
+    numbers, offsets = encoded.indices.to_numpy(), offsets_of(n_columns)
+    width = min(len(encoded.dictionary), 4 * math.ceil(n_columns.mean()), _FOLDED_COLUMNS)
+    # Two linked rows overlap by the sum of their shares. These are set a little low, to allow for rounding.
+    shares = (sizes * (0.999 * percent / (100 + percent))).astype(np.float32)
+
+    def folded(strip: slice) -> np.ndarray:
+        return folded_rows(numbers[offsets[strip.start] : offsets[strip.stop]], n_columns[strip], width)
+
+    strips = list(slices_within(n_columns.clip(min=_SHINGLES_PER_ROW // 4), _STRIP_ROWS * _SHINGLES_PER_ROW // 4))
+    for number, one in enumerate(strips):
+        facing = [other for other in strips[number:] if sides[0] == sides[-1] or sides[one][0] != sides[other][-1]]
+        own = folded(one) if facing else None
+        for other in facing:
+            may_link = own @ folded(other).T - shares[other] >= shares[one, None]
+            if may_link.any() and (may_link := may_link & (labels[one, None] != labels[other])).any():
+                rows, columns = (np.flatnonzero(may_link.any(axis)) for axis in (1, 0))
+                yield np.union1d(one.start + rows, other.start + columns)
+
+
 def _count_tile(tile: pa.Table, percent: int) -> pa.Table:
     linked, sides = _links(tile, percent)[0], tile["side"].to_numpy()
     np.fill_diagonal(linked, False)

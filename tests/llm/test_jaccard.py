@@ -66,6 +66,15 @@ def test_sets_that_all_overlap(spark):
     assert_like_brute_force(spark, rows, n_words=1, percent=65, tile_rows=16)
 
 
+def test_forms_are_linked_exactly_through_wide_tiles_and_folded_rows(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_STRIP_ROWS", 16)
+    monkeypatch.setattr(jaccard, "_FOLDED_COLUMNS", 50)
+    rng = random.Random(7)
+    rows = [(n, " ".join(f"field{slot} value{rng.randrange(4)}" for slot in range(10))) for n in range(900)]
+    assert 30 < len(all_links(rows, 2, 70)[1]) < 900
+    assert_like_brute_force(spark, rows, n_words=2, percent=70, tile_rows=4)
+
+
 def test_variants_that_are_linked_only_to_their_original_need_no_tiles_with_each_other(spark):
     original = prose(1, 120)
     rows = list(enumerate([original, *(edited(original, n, 3) for n in range(300))]))
