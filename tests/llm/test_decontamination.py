@@ -59,6 +59,12 @@ def test_a_lower_containment_forgives_changed_words(spark):
     assert kept.columns == docs.columns and [row["doc_id"] for row in records(kept)] == [2, 4]
 
 
+def test_columns_named_like_a_result_do_no_harm(spark):
+    docs = documents(spark, [(1, "one two", "x", "y")], "doc_id long, text string, n_words string, hit_words string")
+    (row,) = records(find_contamination(docs, documents(spark, [(7, "two")], "item_id long, text string")))
+    assert (row["n_words"], row["hit_words"]) == (2, [1])
+
+
 def test_empty_tables(spark):
     assert records(find_contamination(documents(spark, []), documents(spark, [(1, "a b")], ITEMS))) == []
     (row,) = records(find_contamination(documents(spark, [(1, "a b")]), documents(spark, [], ITEMS)))

@@ -44,6 +44,12 @@ def test_lines_stay_only_in_their_first_document(spark, broadcast_bytes):
     assert_passed_through(found)
 
 
+def test_columns_named_like_a_result_are_replaced(spark):
+    docs = documents(spark, [(1, "one\ntwo", "x", "y")], "doc_id long, text string, n_lines string, N_Dropped string")
+    (row,) = records(drop_repeated_lines(docs))
+    assert (row["n_lines"], row["n_dropped"]) == (2, 0)
+
+
 def test_no_rows(spark):
     assert records(drop_repeated_lines(documents(spark, []))) == []
 

@@ -44,6 +44,12 @@ def test_the_last_document_is_chosen_to_fit_the_target(spark):
     assert taken == {0: 7650, 1: 2550, 2: 5100}
 
 
+def test_ties_in_time_go_by_id(spark):
+    docs = documents(spark, [(9 - n, "word", f"source {n}") for n in range(6)], SOURCED)
+    draws = sorted(records(plan_curriculum(docs, [(1, 1)], budget=1).draws), key=lambda row: row["position"])
+    assert len({row["progress"] for row in draws}) == 1 and [row["doc_id"] for row in draws] == list(range(4, 10))
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "word " * 100_000]
     rows = [*((n, text, "s") for n, text in enumerate(texts)), (4, "one", "t"), (None, "has no id", "s")]

@@ -120,7 +120,8 @@ def test_a_plan_does_not_grow_with_the_number_of_items():
     assert plan.n_bins <= 1.001 * sum(length * n for length, n in histogram.items()) / 2048
 
 
-def test_documents_can_be_read_back_from_their_sequences(spark, as_if_large):
+def test_documents_can_be_read_back_from_their_sequences(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("resettle.llm.packing._BATCH_BYTES", 400)
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, "one<|endoftext|> two", prose(0, 20_000)]
     texts += [prose(n, n) for n in range(30)]
     rows = [*enumerate(texts), (None, "no id"), *[(900, "repeated")] * 3]

@@ -1,5 +1,7 @@
 """The queries that SQL can state return what it returns, and the pipeline's stages each take effect."""
 
+from collections import Counter
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -50,3 +52,22 @@ def test_every_stage_takes_empty_tables(spark, tmp_path):
     for name, schema in (schemas | {"benchmark": "item_id long, text string"}).items():
         documents(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "staying"),
+    [
+        ("toxicity", [1, 2, 3, 4, 5, 6, 6, None]),
+        ("exact_dedup", [2, 3, 5, 6, None]),
+        ("jaccard_join", [1, 4, 5, 6, None]),
+        ("decontamination", [1, 2, 3, 4, 5, 6, 6, None]),
+    ],
+)
+def test_each_filter_alone_on_odd_rows_without_labels_or_benchmark(spark, tmp_path, stage, staying):
+    texts = [prose(0, 80), prose(0, 80).replace("w", "W"), edited(prose(0, 80), 0, 1), None, "", prose(1, 20_000)]
+    docs = documents(spark, [*enumerate(texts, 1), (6, texts[5]), (None, "no id")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for name, schema in {"labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}.items():
+        documents(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and Counter(row["doc_id"] for row in records(kept)) == Counter(staying)
