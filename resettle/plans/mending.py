@@ -47,7 +47,8 @@ def mend_and_finish_live_load(
     is lacking. Without ``mend``, or if it does not help, the stop is raised; mend the source and call again.
 
     Returns every record of all runs with the application's ``id``, the ``run`` that created it and, for
-    employees and contracts, its ``position`` in their order of creation.
+    employees and contracts, its ``position`` in their order of creation. Without a ``delivery`` the load
+    is a rehearsal that sends nothing over the network.
     """
     migration = Migration.fresh(spark, source, target_dir, replace(settings, on_error="stop"))
     store, previous = migration.target.store, None

@@ -201,8 +201,8 @@ class Migration:
         return (*self.settings.rules.get(stage, {}), *self.target.refusals)
 
     def _stop(self, stage: str, ledger: DataFrame) -> LoadStoppedError:
-        rows = conform(ledger, {"source_key": "bigint", "reason": "string", "error": "string"})
-        refused = rows.where(F.col("reason").isin(*self._fatal(stage))).orderBy("source_key").first()
+        rows = conform(ledger, {"position": "bigint", "source_key": "bigint", "reason": "string", "error": "string"})
+        refused = rows.where(F.col("reason").isin(*self._fatal(stage))).orderBy("position", "source_key").first()
         key = refused.source_key if STAGES[stage].on_refusal is OnRefusal.STOP_AT_ROW else None
         return LoadStoppedError(stage, refused.error or refused.reason, key, self.target.store.root)
 

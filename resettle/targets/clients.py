@@ -9,8 +9,8 @@ from http.client import HTTPConnection, HTTPException
 from typing import Any
 from urllib.parse import urlsplit
 
-from resettle.targets.models import ATTACHMENT, CONTRACT, EMPLOYEE, FIELDS
-from resettle.targets.sender import Delivery, Record
+from resettle.targets.models import ATTACHMENT, CONTRACT, EMPLOYEE, FIELDS, OWNERS
+from resettle.targets.sender import Delivery, Found, Record
 
 # The answers by which a server or its proxy asks to be tried again later.
 _BUSY = (
@@ -105,7 +105,7 @@ class XmlRpcClient:
 
         # Of several copies, the one with the lowest id comes last and stays.
         stored = self._search(model, [[known_by, "in", [row[known_by] for row in rows]]], [known_by], order="id desc")
-        ids = {record[known_by]: record["id"] for record in stored}
+        ids = {record[known_by]: Found(record["id"]) for record in stored}
         if new := [row for row in rows if row[known_by] not in ids]:
             ids.update(zip((row[known_by] for row in new), self._write(model, "create", [new])))
         return [ids[row[known_by]] for row in rows]
@@ -127,8 +127,15 @@ class XmlRpcClient:
         return ids
 
     def models(self) -> Mapping[str, Collection[str]]:
-        key_field = self._login.key_field
-        return {model: ["key" if name == key_field else name for name in self._fields(model)] for model in FIELDS}
+        offered = {}
+        for model in FIELDS:
+            try:
+                offered[model] = ["key" if name == self._login.key_field else name for name in self._fields(model)]
+            except xmlrpc.client.Fault:
+                # The models of contacts, referees and documents are additions that need not be installed yet.
+                if model not in OWNERS:
+                    raise
+        return offered
 
     def id_span(self, model: str, ids: range | None = None, since: str | None = None) -> range:
         wanted = self._conditions(model, ids, since)

@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from resettle.errors import MigrationError
 from resettle.folders import Folder
 from resettle.functions.conversions import to_json_text
-from resettle.operators.rules import NOT_TRIED, accepted, reject, with_reason
+from resettle.operators.rules import NOT_TRIED, accepted, reject, rejected, with_reason
 from resettle.runtime import materialize, scratch_path, short_lived_scratch
 from resettle.store import PARQUET_OPTIONS, Step, TableStore
-from resettle.targets.sender import Delivery, Manner, Sender
+from resettle.targets.sender import RECEIPTS, Delivery, Manner, Sender
 
-_ANSWERS = "key string, remote_id long, error string"
-_LOG = "ticket string, remote_id long, error string, reason string, file_size long, attempt string"
+_LOG = f"{RECEIPTS}, reason string, attempt string"
 
 _TURNS: dict[str, threading.Lock] = {}
 
@@ -59,7 +58,8 @@ def deliver(
     Args:
         manner: With ``EACH_ALONE``, all good records arrive. With ``IN_ORDER``, one task at a time creates
             them by ``position``, up to the first that is refused. With ``ALL_OR_NONE``, up to a chunk of
-            records are created in a single call; of more, those that arrived before a refusal are removed.
+            records are created in a single call. Of more, those that arrived before a refusal are removed,
+            but only if a receipt shows that this delivery created them.
         add_payload: Adds the fields that hold files, just to the rows still to be sent. It may also give
             them a ``reason`` or a ``file_size``.
     """
@@ -74,7 +74,7 @@ def deliver(
     with short_lived_scratch(spark):
         shipment.send(accepted(listed).join(shipment.receipts(), "ticket", "left_anti"), fields, add_payload)
 
-    receipts = shipment.receipts().withColumnRenamed("reason", "_held_back")
+    receipts = shipment.receipts().drop("was_found").withColumnRenamed("reason", "_held_back")
     answered = listed.join(receipts, "ticket", "left").withColumn("reason", F.coalesce("reason", "_held_back"))
     judged = reject(answered, {NOT_TRIED: "attempt IS NULL"}).drop("ticket", "attempt", "_held_back")
     step.retire(shipment.log)
@@ -114,11 +114,10 @@ class _Shipment:
             F.when(F.isnull("reason"), F.struct(*fields)).alias("record"),
         )
         for chunk in self._chunks(outgoing, n_pending):
-            answered = chunk.drop("record").join(_answers(accepted(chunk), sender, n_tasks), "key", "left")
-            tried = answered.where("remote_id IS NOT NULL OR error IS NOT NULL OR reason IS NOT NULL")
-            columns = "ticket", "remote_id", "error", "reason", "file_size", F.lit(self._attempt).alias("attempt")
+            held_back = rejected(chunk).select("ticket", "reason")
+            tried = _answers(accepted(chunk), sender, n_tasks).unionByName(held_back, allowMissingColumns=True)
             with self._step() as step:
-                logged = step.append_to_log(self.log, tried.select(*columns), self._standing)
+                logged = step.append_to_log(self.log, tried.withColumn("attempt", F.lit(self._attempt)), self._standing)
             if manner is not Manner.EACH_ALONE and not logged.where("error IS NOT NULL").isEmpty():
                 if manner is Manner.ALL_OR_NONE:
                     self._take_back()
@@ -129,20 +128,21 @@ class _Shipment:
         if self._recall not in self._store.tables():
             return
         remover = replace(self._sender, method="remove", manner=Manner.EACH_ALONE)
-        ids = self._store.read(self._recall).selectExpr("string(id) AS key", "id AS position", "struct(id) AS record")
+        listed = self._store.read(self._recall)
+        ids = listed.selectExpr("*", "ticket AS key", "remote_id AS position", "struct(remote_id AS id) AS record")
         for chunk in self._chunks(ids, ids.count()):
             with connection_budget(self._store.spark, self._delivery):
                 answers = materialize(_answers(chunk, remover, self._delivery.connections), "removals")
             if stuck := answers.where("error IS NOT NULL").first():
-                raise MigrationError(f"{remover.model} {stuck.key} of a refused load cannot be removed: {stuck.error}")
+                raise MigrationError(f"cannot remove {remover.model} {stuck.remote_id} again: {stuck.error}")
         with self._step() as step:
             step.retire(self._recall)
 
     def _take_back(self) -> None:
         # Receipts are voided before their records go, so that no later attempt counts a removed record as arrived.
         with self._step() as step:
-            step.append(self._recall, self.receipts().where("remote_id IS NOT NULL").selectExpr("remote_id AS id"))
-            step.replace(self.log, self.receipts().where("remote_id IS NULL"))
+            step.append(self._recall, self.receipts().where("remote_id IS NOT NULL AND NOT was_found"))
+            step.replace(self.log, self.receipts().where("remote_id IS NULL OR was_found"))
         self.finish_taking_back()
 
     def _chunks(self, rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
@@ -174,4 +174,4 @@ class _Shipment:
 def _answers(chunk: DataFrame, sender: Sender, n_tasks: int) -> DataFrame:
     """Sends whenever it is computed. The sort has a task fetch all its rows before it opens a connection."""
     dealt = chunk.repartition(n_tasks, "key") if n_tasks > 1 else chunk.repartition(1)
-    return dealt.sortWithinPartitions("position").select("key", "record").mapInArrow(sender.send, _ANSWERS)
+    return dealt.sortWithinPartitions("position").mapInArrow(sender.send, RECEIPTS)

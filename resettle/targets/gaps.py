@@ -29,7 +29,10 @@ def without_loaded(change: Create, target: Target) -> Create:
             loaded = stored.where(F.isnotnull(key)).groupBy(key).agg(F.min("id").alias("loaded_id"))
             return replace(change, rows=_mark(change.rows.join(loaded, key, "left"), F.isnotnull("loaded_id")))
 
-    digest = F.sha2(to_json_text(F.struct(*models.FIELDS[change.model])), 256)
+    blanks = {} if target.keeps_nulls else {"string": "''", "boolean": "false"}
+    fields = models.FIELDS[change.model].items()
+    values = (F.expr(f"coalesce({name}, {blanks.get(kind, 'NULL')}) AS {name}") for name, kind in fields)
+    digest = F.sha2(to_json_text(F.struct(*values)), 256)
     copies = number_within(change.rows.withColumn("_digest", digest), ["_digest"], [], "_copy")
     held = stored.groupBy(digest.alias("_digest")).agg(F.count("*").alias("_held"))
     rows = _mark(lookup(copies, held, "_digest"), F.expr("_copy <= _held"))

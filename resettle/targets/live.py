@@ -27,6 +27,7 @@ class LiveTarget(Target):
 
     refusals = (REFUSED,)
     defers_changes = False
+    keeps_nulls = False
 
     def __init__(self, store: TableStore, export: DataFrame, delivery: Delivery):
         super().__init__(store, export)

@@ -2,6 +2,7 @@
 
 import random
 import time
+from collections import deque
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -13,7 +14,14 @@ Record = dict[str, Any]
 Call = list[tuple[str, Record]]
 Receipt = tuple[str, int | None, str | None]
 
-_RECEIPTS = pa.struct({"key": pa.string(), "remote_id": pa.int64(), "error": pa.string()})
+RECEIPTS = "ticket string, file_size long, remote_id long, error string, was_found boolean"
+_RECEIPT = pa.struct(
+    {"ticket": "string", "file_size": "int64", "remote_id": "int64", "error": "string", "was_found": "bool"}
+)
+
+
+class Found(int):
+    """The id of a record that was to be created, but that the application had already."""
 
 
 class Client(Protocol):
@@ -29,7 +37,7 @@ class Client(Protocol):
     refusal: type[Exception]
 
     def create(self, model: str, records: Mapping[str, Record]) -> Sequence[int | Exception]:
-        """Store new records, in their order."""
+        """Store new records, in their order. For one that is there already, return its id as :class:`Found`."""
 
     def update(self, model: str, records: Mapping[str, Record]) -> Sequence[int | Exception]:
         """Change the records whose remote ids are in the field ``id``."""
@@ -133,7 +141,7 @@ class Line:
 
 @dataclass(frozen=True)
 class Sender:
-    """Turns a task's rows of ``key`` and ``record`` into receipts. A record that was not tried gets none."""
+    """Turns a task's rows of ``key``, ``record``, ``ticket`` and ``file_size`` into receipts."""
 
     delivery: Delivery
     model: str
@@ -141,14 +149,23 @@ class Sender:
     manner: Manner
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send the records in the order in which they come."""
-        records = (pair for batch in batches for pair in zip(batch["key"].to_pylist(), batch["record"].to_pylist()))
+        """Send the records in the order in which they come. One that is not tried gets no receipt."""
+        under_way = {}
+
+        def records() -> Iterator[tuple[str, Record]]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                under_way[row["key"]] = row["ticket"], row["file_size"]
+                yield row["key"], row["record"]
+
         with Line(self.delivery) as line:
-            for call in self._cut_into_calls(records):
-                receipts = self._send_halving(line, call)
-                yield pa.RecordBatch.from_struct_array(pa.array(receipts, _RECEIPTS))
-                if self._must_stop(receipts):
-                    return
+            for call in self._cut_into_calls(records()):
+                answers = self._send_halving(line, call)
+                receipts = [(*under_way.pop(key), new, error, isinstance(new, Found)) for key, new, error in answers]
+                yield pa.RecordBatch.from_struct_array(pa.array(receipts, _RECEIPT))
+                if self._must_stop(answers):
+                    break
+        # Spark keeps a worker only if it has read all its input.
+        deque(batches, maxlen=0)
 
     def _cut_into_calls(self, records: Iterable[tuple[str, Record]]) -> Iterator[Call]:
         call, held = [], 0

@@ -10,7 +10,6 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resettle.errors import MigrationError
 from resettle.functions.predicates import is_active
 from resettle.operators.joins import lookup
 from resettle.operators.keys import build_crosswalk
@@ -43,6 +42,9 @@ class Target:
     # Whether a change has no effect until its step is committed, so that it may be started early.
     defers_changes = True
 
+    # Whether it tells null apart from false and from the empty text.
+    keeps_nulls = True
+
     def __init__(self, store: TableStore, export: DataFrame):
         self.store = store
         self.export = export

@@ -169,6 +169,24 @@ def test_of_too_many_for_one_call_those_that_arrived_are_taken_back(spark, appli
     assert send("Mended").where("remote_id IS NULL").isEmpty() and sorted(held(application)) == list(range(70))
 
 
+def test_a_record_that_the_application_had_before_is_never_taken_back(spark, application):
+    application.delivery().connect().create(JOB, {str(n): {"old_id": n} for n in range(0, 69, 3)})
+    send_jobs(spark, None, ["Clerk"] * 69 + ["Bad"], watched(application, chunk_records=25), Manner.ALL_OR_NONE)
+    assert times_sent(application)["removal"] and held(application) == list(range(0, 69, 3))
+
+
+def test_a_referee_that_is_read_back_with_false_for_null_is_not_created_again(spark, tables, tmp_path):
+    application, target_dir = Application(tmp_path / "application.sqlite", keyed=()), tmp_path / "target"
+    client, stage = application.delivery().connect(), ["migrate_employee_references"]
+    [ann] = client.create(EMPLOYEE, {"ann": {"old_id": 2, "name": "Ann"}})
+    client.create(models.REFEREE, {"first": {"employee_id": ann, "name": "Known", "checked": None}})
+    read_back(TableStore(spark, target_dir), application.delivery())
+
+    folder = tables(employee_references=rows_of("empl_id name", (2, "Known"), (2, "New")))
+    migrate_to_live_target(spark, folder, target_dir, stages=stage, delivery=application.delivery())
+    assert [record["name"] for record in application.records(models.REFEREE)] == ["Known", "New"]
+
+
 def test_a_load_stops_at_each_refusal_and_goes_on_without_any_key_field(spark, tables, tmp_path):
     application = Application(tmp_path / "application.sqlite", keyed=(), ids_above=2**40)
 
