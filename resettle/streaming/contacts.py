@@ -1,6 +1,8 @@
 """Emergency contacts that may arrive long before their employee."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.flows.children import CONTACT_FIELDS
@@ -16,6 +18,9 @@ from resettle.streaming.runner import UNTIL_CAUGHT_UP, Pace, cached, run_stream
 RELEASED, OUT_OF_SCOPE, WAITING = "released", "out_of_scope", "waiting"
 _HELD = "contacts/held"
 
+# Up to so many of a batch's ids are handed to the scans of the state.
+_LISTED_IDS = 2000
+
 
 def stream_waiting_contacts(
     spark: SparkSession,
@@ -39,26 +44,27 @@ def stream_waiting_contacts(
         F.col("id").alias("old_emp_id"), verdict.alias("status")
     )
 
-    def seen() -> DataFrame:
-        return store.read("employees_seen", employees.schema)
+    def seen(within: Sequence[int] | None = None) -> DataFrame:
+        return store.read("employees_seen", employees.schema, within)
 
     def still_waiting(held: DataFrame) -> DataFrame:
         return lookup(held, seen().select("old_emp_id"), "old_emp_id", "left_anti")
 
     def write(batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            # Folded parts are sorted by employee, so this range lets Parquet skip most of what was stored.
-            in_reach = F.col("old_emp_id").between(*batch.agg(F.min("old_emp_id"), F.max("old_emp_id")).first())
-            earlier = seen().where(in_reach).join(batch.select("old_emp_id").distinct(), "old_emp_id", "left_semi")
+            ids = batch.select("old_emp_id").distinct()
+            span, in_reach = _reach(ids)
+            earlier = seen(span).where(in_reach).join(ids, "old_emp_id", "left_semi")
             # An employee who is sent again must not multiply their contacts, so only the first sighting counts.
             arrived = batch.where("status IS NOT NULL").groupBy("old_emp_id").agg(F.max("status").alias("status"))
             new = step.append_to_log("employees_seen", arrived.join(earlier, "old_emp_id", "left_anti"), _by_employee)
 
-            freed = lookup(store.read(_HELD, contacts.schema).where(in_reach), new, "old_emp_id", "inner")
+            freed = lookup(store.read(_HELD, contacts.schema, span).where(in_reach), new, "old_emp_id", "inner")
             brought = lookup(batch.where("status IS NULL").drop("status"), earlier.union(new), "old_emp_id")
             with cached(judged := freed.unionByName(brought)):
                 for status in (RELEASED, OUT_OF_SCOPE):
-                    step.append(f"contacts/{status}", judged.where(F.col("status") == status).drop("status"))
+                    leaving = judged.where(F.col("status") == status).drop("status")
+                    step.append_to_log(f"contacts/{status}", leaving, lambda rows: rows)
                 waiting = judged.where("status IS NULL").drop("status")
                 step.append_to_log(_HELD, waiting, lambda held: _by_employee(still_waiting(held)))
 
@@ -71,6 +77,18 @@ def stream_waiting_contacts(
     return released.union(out_of_scope).union(waiting)
 
 
+def _reach(ids: DataFrame) -> tuple[Sequence[int], Column]:
+    """The lowest and highest of a batch's ids, which choose the parts of the state, and a filter for their rows.
+
+    Folded parts are sorted by employee, so Parquet reads only the pages that the filter's ids lie in,
+    however far apart those are.
+    """
+    listed = [key for (key,) in ids.take(_LISTED_IDS + 1)] or [0]
+    if len(listed) > _LISTED_IDS:
+        return ids.agg(F.min("old_emp_id"), F.max("old_emp_id")).first(), F.lit(True)
+    return (min(listed), max(listed)), F.expr(f"old_emp_id IN ({', '.join(f'{key}L' for key in listed)})")
+
+
 def _by_employee(rows: DataFrame) -> DataFrame:
     # The other columns let one employee's rows be shared between tasks.
     return rows.orderBy("old_emp_id", F.xxhash64(*rows.columns))

@@ -14,12 +14,13 @@ from pyspark.errors import StreamingQueryException
 from resettle.catalog import sql_for
 from resettle.errors import SchemaError
 from resettle.store import FOLD_EVERY, TableStore
+from resettle.streaming import contacts
 from resettle.streaming.contacts import stream_waiting_contacts
 from resettle.streaming.contracts import stream_contract_attachments, stream_contracts
 from resettle.streaming.progress import stream_crosswalk, stream_load_progress
 from resettle.streaming.runner import Pace
 from tests.odd_rows import UNFIT, odd_tables
-from tests.support import arrow_table, assert_matches_sql, tuples
+from tests.support import arrow_table, assert_matches_sql, physical_plan, tuples
 
 STREAMED = {
     stream_contracts: ["hr_contract"],
@@ -135,6 +136,20 @@ def test_a_batch_writes_no_more_than_it_brings_unless_parts_are_folded(spark, ta
     written = [sum(len(pq.read_table(tmp_path / part["table"] / part["version"])) for part in parts) for parts in steps]
     level = {n_rows for n, n_rows in enumerate(written[1:], 2) if n % FOLD_EVERY}
     assert len(written) == 20 and level == {10 if job is stream_crosswalk else 25}
+    store = TableStore(spark, tmp_path)
+    assert all(len(store.parts(table)) < FOLD_EVERY for table in store.tables())
+
+
+def test_scattered_ids_of_a_batch_reach_the_scan_of_the_state(spark, tmp_path, monkeypatch):
+    spark.range(1000).toDF("old_emp_id").write.parquet(str(tmp_path / "state"))
+    state, ids = spark.read.parquet(str(tmp_path / "state")), spark.range(-400, 1000, 450).toDF("old_emp_id")
+    span, in_reach = contacts._reach(ids)
+    assert span == (-400, 950) and "In(old_emp_id" in physical_plan(state.where(in_reach))
+    assert tuples(state.where(in_reach)) == [(50,), (500,), (950,)]
+
+    monkeypatch.setattr(contacts, "_LISTED_IDS", 2)
+    span, in_reach = contacts._reach(ids)
+    assert tuple(span) == (-400, 950) and state.where(in_reach).count() == 1000
 
 
 def test_a_contact_waits_across_restarts_and_is_released_once(spark, tables, tmp_path):
