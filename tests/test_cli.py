@@ -10,6 +10,7 @@ from resettle.errors import MigrationError
 from resettle.settings import DEFAULTS
 from resettle.sources.schemas import DATABASE_TABLES
 from resettle.sources.tables import open_source
+from resettle.store import TableStore
 from tests.support import rows_of, tuples
 
 EXAMPLE = Path(__file__).parent.parent / "example.toml"
@@ -114,3 +115,17 @@ def test_a_misspelt_setting_is_an_error(tmp_path, text):
     (tmp_path / "settings.toml").write_text(text)
     with pytest.raises(MigrationError):
         Config.load(tmp_path / "settings.toml").settings(DEFAULTS)
+
+
+def test_compacting_makes_a_table_plain_parquet_and_leaves_dead_parts(spark, tmp_path, capsys):
+    store = TableStore(spark, tmp_path)
+    with store.step("load") as step:
+        step.append("numbers", spark.range(100))
+    with store.step("change") as step:
+        step.delete("numbers", spark.range(3))
+    replaced = {*store.paths("numbers"), *store.paths("deletions/numbers")}
+
+    assert run("compact", tmp_path) == run("dead-parts", tmp_path, "--keep", 1) == 0 and not capsys.readouterr().out
+    assert spark.read.parquet(*TableStore(spark, tmp_path).paths("numbers")).count() == 97
+    assert run("dead-parts", tmp_path) == 0
+    assert {line.split("\t")[1] for line in capsys.readouterr().out.splitlines()} == replaced
