@@ -16,6 +16,9 @@ import numpy as np
 _MEMORY = 8
 _HALVINGS = 20
 
+# Near the optimum few rows are in doubt, so a row's likelihood curves about this little. It only sets the pace.
+_CURVATURE = 2e-5
+
 
 class SparseRows(NamedTuple):
     """The non-zero entries of a matrix with ``n_rows`` rows."""
@@ -58,7 +61,7 @@ def fit_ordinal(
     per_grade: np.ndarray,
     squares: np.ndarray,
     penalties: np.ndarray,
-    tolerance: float = 1e-2,
+    tolerance: float = 1e-3,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds that maximise the log likelihood, less half each squared weight times its penalty.
 
@@ -67,14 +70,13 @@ def fit_ordinal(
         per_grade: The number of rows of each grade.
         squares: The sum of each feature's squared values. It sets the pace of that weight.
         penalties: How strongly each weight is drawn to zero.
-        tolerance: The fit ends once three steps together gain less than this share.
+        tolerance: The fit ends once three steps together gain less than this share of the misfit at the start.
     """
     n_features, n_gaps = len(penalties), len(per_grade) - 1
     if n_gaps < 1:
         return np.zeros(n_features), np.zeros(0)
     penalties = np.append(penalties, np.zeros(n_gaps))
-    # Near the optimum few rows are in doubt, so the likelihood curves far less than it could.
-    scales = (np.append(squares, np.full(n_gaps, per_grade.sum())) / 200 + penalties) ** -0.5
+    scales = (_CURVATURE * np.append(squares, np.full(n_gaps, per_grade.sum())) + penalties) ** -0.5
 
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
         point = scaled * scales
@@ -90,7 +92,8 @@ def _minimise(
 ) -> np.ndarray:
     """Limited-memory BFGS (Nocedal, 1980), which needs few evaluations of a positive objective and its slope."""
     (value, slope), history, values = objective(point), deque(maxlen=_MEMORY), deque([np.inf], maxlen=3)
-    while values[0] - value > tolerance * value and slope.any():
+    least_gain = tolerance * value
+    while values[0] - value > least_gain and slope.any():
         values.append(value)
         step = -_times_inverse_curvature(slope, history) if history else -slope * value / (slope @ slope)
         for _ in range(_HALVINGS):

@@ -22,7 +22,7 @@ from resettle.llm.text import Words, alphanumeric, chunks, or_empty
 from resettle.runtime import short_lived_scratch
 
 _STEM_BYTES = range(4, 9)
-_TALLY_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 20
 
 # Texts count as this many words longer, lest one word make up most of a very short one.
 _LENGTH_PRIOR = 20
@@ -31,7 +31,7 @@ _LENGTH_PRIOR = 20
 _TEXTS_PRIOR = 3
 
 # A few rows of the feature matrix, as arrays of these types. At most so many tasks sum over them.
-_MATRIX = {"ranks": "<i4", "rows": "<i4", "columns": "<i4", "values": "<f4"}
+_MATRIX = {"ranks": "<i4", "sizes": "<i4", "columns": "<i4", "values": "<f2"}
 _FIT_TASKS = 4
 
 
@@ -137,10 +137,11 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -
 def _feature_matrix(sample: DataFrame, terms: np.ndarray, grades: np.ndarray) -> DataFrame:
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KeyIndex(terms)
-        for chunk, rows in _with_rows(batches):
-            words = Words(chunk, alphanumeric)
+        for rows in _blocks(batches):
+            words = Words(rows["text"], alphanumeric)
             features = _features(words, known, words.offsets[:-1], words.counts)
             arrays = features._asdict() | {"ranks": np.searchsorted(grades, rows["grade"].to_numpy())}
+            arrays["sizes"] = np.bincount(features.rows, minlength=len(rows))
             yield pa.record_batch({name: [arrays[name].astype(kind).tobytes()] for name, kind in _MATRIX.items()})
 
     blocks = sample.mapInArrow(featurize, ", ".join(f"{name} binary" for name in _MATRIX))
@@ -153,9 +154,10 @@ def _sum_over(matrix: DataFrame, measure: Callable[..., np.ndarray], *arguments:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1)
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            ranks, *entries = (np.frombuffer(block[name], kind) for name, kind in _MATRIX.items())
-            total = total + measure(SparseRows(len(ranks), *entries), ranks, *shared.value)
+        for block in (block for batch in batches for block in zip(*batch.columns)):
+            ranks, sizes, columns, values = map(np.frombuffer, (part.as_buffer() for part in block), _MATRIX.values())
+            features = SparseRows(len(ranks), owners_of(sizes), columns, values.astype(np.float32))
+            total = total + measure(features, ranks, *shared.value)
         yield pa.record_batch({"total": [total.tobytes()]})
 
     totals = matrix.mapInArrow(add_up, "total binary").collect()
@@ -170,11 +172,10 @@ def _recurring_terms(sample: DataFrame, mean_grade: float) -> tuple[np.ndarray,
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices_within(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _TALLY_BYTES):
-                uses = pa.concat_tables(_uses(chunk, own["grade"]) for chunk, own in _with_rows([batch[rows]]))
-                totals = _merged(uses, ["term"], ("grade", "count"), ("grade", "sum"))
-                yield from totals.select(["term", "least", "greatest", "grade_count", "grade_sum"]).to_batches()
+        for rows in _blocks(batches):
+            uses = pa.concat_tables(_uses(chunk, own["grade"]) for chunk, own in _with_rows(rows))
+            totals = _merged(uses, ["term"], ("grade", "count"), ("grade", "sum"))
+            yield from totals.select(["term", "least", "greatest", "grade_count", "grade_sum"]).to_batches()
 
     schema = "term long, least long, greatest long, grade_count long, grade_sum double"
     tallies = sample.mapInArrow(tally, schema)
@@ -210,11 +211,16 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(numbers), np.concatenate(hashes)
 
 
-def _with_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in chunks(batch["text"]):
-            yield chunk, batch[: len(chunk)]
-            batch = batch[len(chunk) :]
+        for rows in slices_within(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _BLOCK_BYTES):
+            yield batch[rows]
+
+
+def _with_rows(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
+    for chunk in chunks(batch["text"]):
+        yield chunk, batch[: len(chunk)]
+        batch = batch[len(chunk) :]
 
 
 def _features(words: Words, known: KeyIndex, starts: np.ndarray, sizes: np.ndarray) -> SparseRows:
