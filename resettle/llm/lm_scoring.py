@@ -30,7 +30,7 @@ _SUMS = (
 _PRIME = 999_983
 
 
-def score_documents(docs: DataFrame, training: Column, depth: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, depth: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every row of ``docs``, learning from those for which ``training`` is true. A-Z is lower-cased.
 
     Returns the document key and:
