@@ -22,7 +22,6 @@ from resettle.targets.ledger import account_for
 from resettle.targets.live import LiveTarget
 from resettle.targets.models import DEPARTMENT, EMPLOYEE
 from resettle.targets.sender import Delivery
-from resettle.targets.tables import as_new_records, now
 
 # The employee fields that a merge keeps equal to the legacy ones.
 MERGED_FIELDS = ("name", "work_email", "work_phone", "active")
@@ -154,19 +153,19 @@ def upsert_employees(
         "updated": F.isnotnull("legacy") & ~F.col("legacy").eqNullSafe(merged),
     }
     values = {name: F.expr(f"if(legacy IS NULL, {name}, legacy.{name})") for name in MERGED_FIELDS}
+    target.adopt(EMPLOYEE)
     existing = (
-        lookup(target.read(EMPLOYEE), legacy, "old_id")
-        .withColumns({"action": first_match(actions, "unchanged"), **values})
+        lookup(target.read(EMPLOYEE).select("id", "old_id", *MERGED_FIELDS), legacy, "old_id")
+        .withColumns({"action": first_match(actions, "unchanged"), "was": merged, **values})
         .withColumn("active", F.expr("if(action = 'archived', false, active)"))
-        .drop("legacy")
     )
 
     missing = migration.remaining_change("migrate_employees")
     numbered = number_rows(accepted(missing.narrow_rows()), ["old_id"], "id", start=target.last_id(EMPLOYEE) + 1)
-    inserted = set_constants(as_new_records(missing.completed(numbered), EMPLOYEE, now()), action="inserted")
-
     with target.step("upsert_employees") as step:
-        records = step.replace(EMPLOYEE, inserted.unionByName(existing))
+        step.patch(EMPLOYEE, existing.where(merged != F.col("was")).select("id", *MERGED_FIELDS))
+        inserted = set_constants(target.insert(step, EMPLOYEE, missing.completed(numbered)), action="inserted")
         if settings.rules.get("migrate_employees"):
             account_for(step, missing.narrow_rows())
-    return records.selectExpr("id", "old_id", "name", "work_email AS email", "work_phone AS phone", "active", "action")
+    shown = "id", "old_id", "name", "work_email AS email", "work_phone AS phone", "active", "action"
+    return existing.selectExpr(*shown).union(inserted.selectExpr(*shown))

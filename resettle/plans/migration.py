@@ -18,6 +18,7 @@ from resettle.operators.shaping import conform
 from resettle.runtime import local_rows
 from resettle.settings import DEFAULTS, QUARANTINING, Settings
 from resettle.sources.database import DatabaseSource, snapshot
+from resettle.sources.refresh import refresh
 from resettle.sources.tables import Source, SourceLike, open_source
 from resettle.store import TableStore
 from resettle.targets import models
@@ -274,7 +275,8 @@ def migrate_to_live_target(
 ) -> DataFrame:
     """Run the migration into a running application, which assigns the ids and may refuse records.
 
-    A live database is copied first, so that each table is read once and a restart sees the same rows.
+    A live database is copied first, so that all stages see the same rows. If it can hash its rows, a
+    later run refreshes the copy, and so sees what was mended in between.
     ``target_dir`` keeps that copy, the application's answers, the rejects and the returned report.
     If the application is already in use, ``read_back`` its records into that folder beforehand, and
     those that it has are not created again.
@@ -285,5 +287,6 @@ def migrate_to_live_target(
     migration = Migration.fresh(spark, source, target_dir, settings)
     legacy, mirror = migration.source, migration.target
     if isinstance(legacy, DatabaseSource):
-        legacy = snapshot(legacy, TableStore(spark, f"{mirror.store.root}/legacy"))
+        copy = snapshot if legacy.database.row_hash is None else refresh
+        legacy = copy(legacy, TableStore(spark, f"{mirror.store.root}/legacy"))
     return Migration(legacy, LiveTarget(mirror.store, mirror.export, delivery), settings).run_and_report(stages)

@@ -144,12 +144,12 @@ class _Sync:
         change = self._creations[stage]
         model, held = change.model, self._target.read(change.model)
         fields = [name for name in models.FIELDS[model] if name != models.PHOTO]
-        wanted = accepted(with_reason(change.rows)).join(self._planned.keys[model], "old_id")
+        wanted = accepted(with_reason(change.narrow_rows())).join(self._planned.keys[model], "old_id")
         if relink_stage := _KEYED_STAGES[stage]:
             relink = self._migration.change(relink_stage)
             links = accepted(with_reason(relink.rows)).select("id", *relink.fields)
             wanted = wanted.drop(*relink.fields).join(links, "id", "left")
-        wanted = materialize(wanted.select("id", "is_new", *fields), "wanted")
+        wanted = materialize(change.completed(wanted).select("id", "is_new", *fields), "wanted")
 
         if model in self._growing:
             self._report(model, "created", self._target.insert(self._step, model, wanted.where("is_new")))

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from typing import Any
 
@@ -73,6 +73,10 @@ class Part:
         apart = self.keys and keys and (keys[1] < self.keys[0] or self.keys[1] < keys[0])
         return self.n_rows != 0 and not apart
 
+    def is_met_by(self, amendment: "Part") -> bool:
+        """Whether some patches or deletions can bear on its rows."""
+        return amendment.written > self.written and self.may_hold(amendment.keys)
+
 
 class TableStore:
     """The tables under ``root``. Without a root they go to scratch space, which makes a trial run."""
@@ -140,10 +144,14 @@ class TableStore:
         return n_amended > REWRITE_SHARE * sum(part.n_rows or 0 for part in self.parts(table))
 
     def compact(self, table: str) -> None:
-        """Write a table's amendments into it, if it has any. What a reader sees does not change."""
-        if self.amendments(table):
+        """Write a table's amendments into the parts that they meet. What a reader sees does not change."""
+        if pending := self.amendments(table):
+            parts = self.parts(table)
+            touched = [part for part in parts if any(map(part.is_met_by, pending))]
             with self.step(f"compact/{table}") as step:
-                step.replace(table, self.read(table))
+                step.retired += [part.version for part in (*touched, *pending)]
+                if touched:
+                    step.append(table, self._read_amended(touched, parts[-1].schema))
 
     def reachable(self, n_earlier: int = 0) -> set[str]:
         """The versions of the parts that make up the tables now, or did before any of the last ``n_earlier`` steps."""
@@ -181,11 +189,7 @@ class TableStore:
 
     def _read_amended(self, parts: Sequence[Part], schema: str) -> DataFrame:
         pending = self.amendments(parts[0].table)
-
-        def bears_on(amendment: Part, part: Part) -> bool:
-            return amendment.written > part.written and part.may_hold(amendment.keys)
-
-        touched = [part for part in parts if any(bears_on(amendment, part) for amendment in pending)]
+        touched = [part for part in parts if any(map(part.is_met_by, pending))]
         if not touched:
             return self.read_parts(parts, schema)
         stamped = (
@@ -195,7 +199,7 @@ class TableStore:
         rows = reduce(DataFrame.union, stamped)
         for kind, apply in _AMENDMENTS.items():
             log = self.parts(f"{kind}/{parts[0].table}")
-            if relevant := [amendment for amendment in log if any(map(partial(bears_on, amendment), touched))]:
+            if relevant := [amendment for amendment in log if any(part.is_met_by(amendment) for part in touched)]:
                 rows = apply(rows, self.read_parts(relevant))
         rows, untouched = rows.drop(amendments.WRITTEN), [part for part in parts if part not in touched]
         return rows.union(self.read_parts(untouched, schema)) if untouched else rows
@@ -228,7 +232,7 @@ class Step:
         self.undone: list[str] = []
         self.retired: list[str] = []
         self.added: list[Part] = []
-        self._amended: set[tuple[str, str]] = set()
+        self._amended: dict[tuple[str, str], int] = {}
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without rewriting it, and return them as stored."""
@@ -278,6 +282,9 @@ class Step:
 
     def commit(self) -> None:
         """Let the writes take effect, and then rewrite any table that has gathered many amendments."""
+        for (_, table), as_of in self._amended.items():
+            if any(part.written > as_of for part in (*self.store.parts(table), *self.store.amendments(table))):
+                raise MigrationError(f"another step wrote to {table} while {self.name} was amending it")
         self.store._commit(self)
         for table in sorted({table for _, table in self._amended}):
             if self.store.is_worth_rewriting(table):
@@ -286,7 +293,7 @@ class Step:
     def _amend(self, kind: str, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> Part:
         if (kind, table) in self._amended:
             raise ValueError(f"{self.name} has written {kind} of {table} already")
-        self._amended.add((kind, table))
+        self._amended[kind, table] = self.store.n_steps
         part = self._write(f"{kind}/{table}", rows)
         if part.n_rows:
             self._add_to_log(part, fold)

@@ -5,6 +5,7 @@ few tasks then send one chunk, and its receipts are committed to a log before th
 task that fails repeats only its share of one chunk, and a job that dies repeats at most that chunk.
 """
 
+import logging
 import math
 import sys
 import threading
@@ -25,6 +26,8 @@ from resettle.runtime import materialize, scratch_path, short_lived_scratch
 from resettle.store import PARQUET_OPTIONS, Step, TableStore
 from resettle.targets.sender import RECEIPTS, Delivery, Manner, Sender
 
+log = logging.getLogger(__name__)
+
 _LOG = f"{RECEIPTS}, reason string, attempt string"
 
 _TURNS: dict[str, threading.Lock] = {}
@@ -152,17 +155,19 @@ class _Shipment:
             numbered = rows.withColumn("chunk", F.lit(0))
         else:
             by_key = F.pmod(F.xxhash64("key"), F.lit(math.ceil(n_rows / size)))
-            number = F.expr(f"position DIV {size}") if self._sender.manner is Manner.IN_ORDER else by_key
+            chunk = F.expr(f"position DIV {size}") if self._sender.manner is Manner.IN_ORDER else by_key
             file = F.pmod(F.hash("key"), F.lit(self._delivery.connections))
-            numbered = rows.withColumn("chunk", number).repartition("chunk", file)
+            numbered = rows.withColumn("chunk", chunk).repartition("chunk", file)
         outbox = scratch_path(spark, "outbox")
         numbered.write.options(**PARQUET_OPTIONS).parquet(outbox, partitionBy="chunk")
         folders = (name for name in Folder(spark, outbox).names() if name.startswith("chunk="))
-        for name in sorted(folders, key=lambda name: int(name.removeprefix("chunk="))):
+        names = sorted(folders, key=lambda name: int(name.removeprefix("chunk=")))
+        for number, name in enumerate(names, 1):
+            log.info("%s: chunk %d of %d", self.log, number, len(names))
             yield spark.read.schema(rows.schema).parquet(f"{outbox}/{name}")
 
-    def _standing(self, log: DataFrame) -> DataFrame:
-        return log.where(F.isnotnull("remote_id") | (F.col("attempt") == self._attempt))
+    def _standing(self, logged: DataFrame) -> DataFrame:
+        return logged.where(F.isnotnull("remote_id") | (F.col("attempt") == self._attempt))
 
     @contextmanager
     def _step(self) -> Iterator[Step]:

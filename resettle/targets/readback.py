@@ -77,17 +77,18 @@ def read_back(
             model: _Request(_wanted_fields(model, own), {"since": since[model]} if model in since else {})
             for model, own in offered.items()
         }
+        owned = [model for model, own in offered.items() if _is_owned(model, own)]
         fetched, n_fetched = _fetch(spark, delivery, requests)
-        outdated = _outdated(store, delivery, fetched, since) if since else None
+        outdated = _outdated(store, delivery, fetched, since, owned) if since else None
 
     with store.step(_STEP) as step:
         step.facts.update(destination=delivery.destination, marks=marks, n_fetched=n_fetched)
         for model in models.EXPORTED_MODELS:
             step.retire(model)
-        in_export = ~F.col("model").isin(*OWNERS)
+        in_export = ~F.col("model").isin(owned)
         keys = outdated.where(in_export) if since else None
         _renew(step, EXPORT, conform(fetched.where(in_export), TABLES[EXPORT]), keys)
-        for model in OWNERS.keys() & offered.keys():
+        for model in owned:
             own = F.col("model") == model
             ids = outdated.where(own).select("id") if model in since else None
             _renew(step, model, _as_owned(store, model, fetched.where(own)), ids)
@@ -104,17 +105,23 @@ def _survey(delivery: Delivery, overlap: timedelta) -> tuple[Mapping[str, Collec
     return offered, {model: min(moment, settled) for model, moment in latest.items() if moment}
 
 
+def _is_owned(model: str, own: Collection[str]) -> bool:
+    return model in OWNERS and OWNERS[model][0] in own
+
+
 def _wanted_fields(model: str, own: Collection[str]) -> dict[str, str]:
-    columns = _OWNED_COLUMNS.get(model, TABLES[EXPORT])
+    columns = _OWNED_COLUMNS[model] if _is_owned(model, own) else TABLES[EXPORT]
     fields = {column: column for column in columns if column in own and column not in _KEY}
     renamed = models.EXPORTED_EMPLOYEE_FIELDS if model == models.EMPLOYEE else {}
     return fields | {column: field for column, field in renamed.items() if field in own}
 
 
-def _outdated(store: TableStore, delivery: Delivery, fetched: DataFrame, marked: Collection[str]) -> DataFrame:
+def _outdated(
+    store: TableStore, delivery: Delivery, fetched: DataFrame, marked: Collection[str], owned: Collection[str]
+) -> DataFrame:
     """The keys of the stored records that were fetched anew or that the application no longer has."""
-    owned = (set_constants(store.read(model), model=model) for model in OWNERS if model in marked)
-    stored = reduce(DataFrame.union, (rows.select(*_KEY) for rows in (store.read(EXPORT), *owned)))
+    apart = (set_constants(store.read(model), model=model) for model in owned if model in marked)
+    stored = reduce(DataFrame.union, (rows.select(*_KEY) for rows in (store.read(EXPORT), *apart)))
     known = stored.where(F.col("model").isin(*marked)).union(fetched.select(*_KEY)).distinct()
     n_known = dict(known.groupBy("model").count().collect())
     with Line(delivery) as line:

@@ -63,7 +63,7 @@ def test_any_run_of_changes_reads_as_if_each_had_rewritten_the_table(spark, stor
     assert store.tables() == ["people"] and tuples(spark.read.parquet(*store.paths("people"))) == rows
 
 
-def test_only_the_parts_and_fields_that_a_patch_meets_are_joined(spark, store):
+def test_only_the_parts_and_fields_that_a_patch_meets_are_joined_or_rewritten(spark, store):
     with store.step("change") as step:
         step.patch("people", local_rows(spark, [(1001, "Eve")], "id long, name string"))
     low, high = store.read("people", within=(5, 6)), store.read("people", within=(1001, 1002))
@@ -71,6 +71,11 @@ def test_only_the_parts_and_fields_that_a_patch_meets_are_joined(spark, store):
     assert tuples(high, "id", "name") == [(1001, "Eve"), (1002, "name 1002")]
     assert "Join" not in physical_plan(store.read("people").select("id", "boss"))
 
+    (untouched, touched), rows = store.paths("people"), tuples(store.read("people"))
+    store.compact("people")
+    assert untouched in store.paths("people") and touched not in store.paths("people")
+    assert tuples(spark.read.parquet(*store.paths("people"))) == rows
+
 
 def test_a_table_is_rewritten_once_much_of_it_is_amended(spark, store):
     for ids, is_rewritten in (spark.range(100), False), (spark.range(100, 200), True):
@@ -90,6 +95,13 @@ def test_amendments_go_with_the_version_that_they_amend(spark, store):
     assert store.tables() == ["people"] and store.read("people").count() == 1
 
 
+def test_an_amendment_that_another_step_has_overtaken_is_not_lost_in_silence(spark, store):
+    with pytest.raises(MigrationError, match="another step wrote to people"), store.step("slow") as slow:
+        slow.delete("people", spark.range(1))
+        with store.step("quick") as quick:
+            quick.replace("people", people(spark, [0]))
+
+
 @pytest.fixture(scope="module")
 def loaded_firm(spark, tmp_path_factory):
     """Sixty employees, each with a photo, a document and a contract file of made-up bytes; and their target."""
