@@ -42,9 +42,10 @@ def retain(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     Repeats are thinned out before the texts are shuffled, and the join works on that same shuffle.
     """
-    own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # A struct would not do as the key: where its fields differ in nullability, Spark casts it and shuffles again.
+    own_key, key = F.concat_ws("/", F.col("doc_id").cast("long"), F.xxhash64("text")), F.concat_ws("/", *DOCUMENT_KEY)
     rows = docs.select(own_key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    joined = rows.join(findings.select(F.struct(*DOCUMENT_KEY).alias("key"), F.struct("*").alias("finding")), "key")
+    joined = rows.join(findings.select(key.alias("key"), F.struct("*").alias("finding")), "key")
     added = [name for name in findings.columns if name not in DOCUMENT_KEY]
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return joined.select(*kept, *(F.col("finding")[name].alias(name) for name in added))
