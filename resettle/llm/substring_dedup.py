@@ -95,7 +95,9 @@ def _repeated_spans(texts: DataFrame, length: int, task_segments: int, spell: _S
 
 def _as_word_symbols(texts: pa.Array) -> pa.Array:
     """Each text, which may be given as bytes, with a short hash in the place of each word."""
-    split = [Words(chunk) for chunk in chunks(texts.cast(pa.large_binary()).view(pa.large_string()))]
+    data, offsets = raw_bytes(texts)
+    unchecked = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    split = [Words(chunk) for chunk in chunks(unchecked)]
     symbols = np.concatenate([words.hashes().astype(f"<u{_WORD_BYTES}") for words in split])
     bounds = _WORD_BYTES * offsets_of(np.concatenate([words.counts for words in split]))
     return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(symbols)])
@@ -112,7 +114,7 @@ def _suspected_segments(texts: DataFrame, segmenter: Segmenter, spell: _Spelling
 
     schema = "doc_id long, text_hash long, key long, start long, size long, lead long, copies long"
     places = settle(texts.mapInArrow(cut, schema), "segment-places")
-    recurring = settle(places.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").drop("n"), "segment-keys")
+    recurring = places.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
     wanted = (
         lookup(places, recurring, "key", "left_semi")
         .groupBy(*DOCUMENT_KEY)

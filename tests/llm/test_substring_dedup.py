@@ -70,7 +70,8 @@ def words_in_passages(texts, min_words):
     return [{at + n for at, run in enumerate(own) if counts[run] > 1 for n in range(min_words)} for own in runs]
 
 
-def test_passages_of_over_fifty_words_are_found_however_few_their_bytes(spark):
+def test_passages_of_over_fifty_words_are_found_however_few_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr("resettle.llm.substring_dedup._BATCH_BYTES", 3000)
     short, too_few = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
     texts = [*ODD_TEXTS, short.upper().replace(" ", " \n"), "la " * 500, f"{prose(1, 9000)} {short} {too_few} {short}"]
     texts += [f"{prose(10 + n, 7 * n)} {short if n % 2 else too_few} {prose(30 + n, 9)}" for n in range(12)]
