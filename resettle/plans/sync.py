@@ -149,6 +149,8 @@ class _Sync:
             relink = self._migration.change(relink_stage)
             links = accepted(with_reason(relink.rows)).select("id", *relink.fields)
             wanted = wanted.drop(*relink.fields).join(links, "id", "left")
+            if change.details is not None:
+                change = replace(change, details=change.details.drop(*relink.fields))
         wanted = materialize(change.completed(wanted).select("id", "is_new", *fields), "wanted")
 
         if model in self._growing:
