@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", "-Duser.timezone=UTC")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Tests run the same small plans again and again, and would spend most of their time compiling them.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
