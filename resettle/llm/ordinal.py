@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 # How many of its last steps the minimiser remembers, and how often it halves a step that does not pay.
-_MEMORY = 8
+_MEMORY = 5
 _HALVINGS = 20
 
 # Near the optimum few rows are in doubt, so a row's likelihood curves about this little. It only sets the pace.

@@ -79,7 +79,7 @@ def fit_severity(
         matrix = _feature_matrix(sample, terms, grades)
 
         def total_misfit(weights: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-            return _sum_over(matrix, misfit, weights, gaps)
+            return _sum_over(matrix, misfit, weights.astype(np.float32), gaps)
 
         squares = _sum_over(matrix, lambda rows, _, n: np.bincount(rows.columns, rows.values**2, n), len(terms))
         weights, thresholds = fit_ordinal(total_misfit, per_grade, squares, penalty / effects.clip(min=1e-6) ** 4)
@@ -158,11 +158,11 @@ def _sum_over(matrix: DataFrame, measure: Callable[..., np.ndarray], *arguments:
             ranks, sizes, columns, values = map(np.frombuffer, (part.as_buffer() for part in block), _MATRIX.values())
             features = SparseRows(len(ranks), owners_of(sizes), columns, values.astype(np.float32))
             total = total + measure(features, ranks, *shared.value)
-        yield pa.record_batch({"total": [total.tobytes()]})
+        yield pa.record_batch({"total": [total.astype(np.float32).tobytes()]})
 
     totals = matrix.mapInArrow(add_up, "total binary").collect()
     shared.destroy()
-    return sum(np.frombuffer(total) for (total,) in totals)
+    return sum(np.frombuffer(total, np.float32) for (total,) in totals)
 
 
 def _recurring_terms(sample: DataFrame, mean_grade: float) -> tuple[np.ndarray, np.ndarray]:
