@@ -116,15 +116,34 @@ def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Keys that are too many to broadcast are folded into a Bloom filter of 64-bit blocks. It has only as
     many blocks as fit the broadcast threshold, so the more keys it holds, the fewer rows it drops.
     """
-    keys, n_blocks = wanted.select(key), broadcast_bytes(table.sparkSession) // _BYTES_PER_BLOCK
+    keys = wanted.select(key)
     if fits_broadcast(keys):
         return table.join(keys, key, "left_semi")
-    if n_blocks < 1:
-        return table
-    block = F.pmod(F.xxhash64(key), F.lit(n_blocks))
+    return _bloom_join(table, keys, key, "left_semi") if prefilter_capacity(table.sparkSession) > 0 else table
+
+
+def exclude(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not among ``unwanted``: an exact anti-join that leaves most of them where they are.
+
+    Beyond the broadcast threshold, ``rows`` is read twice, and only those that the Bloom filter of
+    :func:`prefilter` cannot clear are shuffled. With more keys than that filter holds, all are.
+    """
+    keys = unwanted.select(key)
+    if fits_broadcast(keys) or keys.count() > prefilter_capacity(rows.sparkSession):
+        return lookup(rows, keys, key, "left_anti").select(*_columns(rows))
+    cleared, suspects = (_bloom_join(rows, keys, key, how) for how in ("left_anti", "left_semi"))
+    return cleared.union(lookup(suspects, keys, key, "left_anti").select(*_columns(rows)))
+
+
+def _columns(rows: DataFrame) -> list[str]:
+    return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+
+
+def _bloom_join(table: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    block = F.pmod(F.xxhash64(key), F.lit(broadcast_bytes(table.sparkSession) // _BYTES_PER_BLOCK))
     mask = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}) & 63)" for shift in (0, 6, 12))
     blocks = keys.groupBy(block.alias("_block")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    return table.join(F.broadcast(blocks), (block == F.col("_block")) & F.expr(f"({mask}) & ~_bits = 0"), "left_semi")
+    return table.join(F.broadcast(blocks), (block == F.col("_block")) & F.expr(f"({mask}) & ~_bits = 0"), how)
 
 
 def _salt_count(keys: list[str], hot: dict[int, float]) -> Column:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from resettle.operators.joins import lookup, prefilter
+from resettle.operators.joins import exclude, lookup, prefilter
 from resettle.operators.keys import Link, OnMiss, build_crosswalk, relink, remap
 from resettle.operators.updates import update_by_key
 from tests.support import bag, largest_share, physical_plan, session_settings, tuples
@@ -93,3 +93,14 @@ def test_keys_too_many_to_broadcast_still_weed_out_most_other_rows(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         remaining = {row.id for row in prefilter(names, names.where("id % 10 = 0"), "name").collect()}
     assert remaining >= set(range(0, 20_000, 10)) and len(remaining) < 2500
+
+
+@pytest.mark.parametrize("threshold, least_in_place", [("10m", 18_000), ("16k", 17_500), ("1k", 0), ("-1", 0)])
+def test_excluding_is_exact_and_moves_only_rows_that_cannot_be_cleared(spark, threshold, least_in_place):
+    name = "if(id % 100 = 1, NULL, sha1(string(id))) AS name"
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("id", name, "id DIV 5000 AS `read.by`")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        left = exclude(rows, rows.where("id % 10 = 0 OR id = 1"), "name")
+        found = tuples(left.selectExpr("id", "`read.by` = spark_partition_id() AS stayed"))
+    assert left.columns == rows.columns and [n for n, _ in found] == [n for n in range(20_000) if n % 10]
+    assert sum(stayed for _, stayed in found) >= least_in_place
