@@ -17,7 +17,7 @@ from functools import reduce
 from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,11 @@ FOLD_EVERY = 8
 # A table is rewritten once its amendments reach this share of its rows. So each pays for a few rows at most.
 REWRITE_SHARE = 0.25
 
+# A hashed part has a subfolder for about this many rows, but no more subfolders than that.
+ROWS_PER_SHARD = 1 << 18
+MOST_SHARDS = 1 << 16
+_SHARD = "key_shard"
+
 _AMENDMENTS = {"deletions": amendments.apply_deletions, "patches": amendments.apply_patches}
 
 # Where each part that this run has made lies, by version.
@@ -55,6 +60,8 @@ class Part:
         level: How often it was folded.
         keys: The lowest and highest value of its first column, if that is a ``bigint`` and never null.
         n_buckets: Into how many buckets it is cut by its first column, if any.
+        n_shards: Over how many subfolders a hash of its first column spreads it, if any; a power of two.
+        empty_shards: Those of them that got no row.
         written: The number of its step, once that is committed.
     """
 
@@ -66,6 +73,8 @@ class Part:
     n_rows: int | None = None
     keys: Sequence[int] | None = None
     n_buckets: int | None = None
+    n_shards: int | None = None
+    empty_shards: Sequence[int] = ()
     written: int = 0
 
     def may_hold(self, keys: Sequence[int] | None) -> bool:
@@ -136,7 +145,28 @@ class TableStore:
         if len(parts) == 1 and parts[0].n_buckets:
             key, path = StructType.fromDDL(schema).names[0], Folder(self.spark, self.path(parts[0])).qualified
             return read_bucketed(self.spark, path, schema, key, parts[0].n_buckets)
-        return self.spark.read.load([self.path(part) for part in parts], parts[-1].file_format, schema)
+        paths, nested = [self.path(part) for part in parts], any(part.n_shards for part in parts)
+        return self.spark.read.load(paths, parts[-1].file_format, schema, recursiveFileLookup=nested)
+
+    def read_shards(
+        self, table: str, keys: DataFrame, if_absent: StructType | str, within: Sequence[int] | None = None
+    ) -> DataFrame:
+        """Of a table that ``append_to_hashed_log`` wrote, the shards in which any of ``keys`` can lie.
+
+        No other shard is listed or opened, however scattered the keys are. Their one column has the type of
+        the table's first. Only shard numbers are gathered, so at most ``MOST_SHARDS`` values.
+        """
+        parts = [part for part in self.parts(table) if part.may_hold(within)]
+        paths = [self.path(part) for part in parts if not part.n_shards]
+        if sharded := [part for part in parts if part.n_shards]:
+            finest = _shard_of(keys, max(part.n_shards for part in sharded))
+            touched = [shard for (shard,) in keys.select(finest).distinct().collect()]
+            for part in sharded:
+                shards = {shard % part.n_shards for shard in touched}.difference(part.empty_shards)
+                paths += [f"{self.path(part)}/{_SHARD}={shard}" for shard in sorted(shards)]
+        if not paths:
+            return local_rows(self.spark, [], if_absent)
+        return self.spark.read.load(paths, parts[-1].file_format, parts[-1].schema, recursiveFileLookup=True)
 
     def is_worth_rewriting(self, table: str, n_changed: int = 0) -> bool:
         """Whether a table's amendments, and so many more, cost its readers too much to be kept apart."""
@@ -261,6 +291,18 @@ class Step:
         self._add_to_log(part, fold)
         return self.store.read_parts([part])
 
+    def append_to_hashed_log(
+        self, table: str, rows: DataFrame, n_rows: int, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """As ``append_to_log``, for about ``n_rows`` rows that ``read_shards`` will look up by their first column.
+
+        Each part is cut into as many shards as its size calls for. So a shard stays the same size while
+        the log grows, and a small write makes no more files than it otherwise would.
+        """
+        part = self._write_hashed(table, rows, n_rows)
+        self._add_to_log(part, fold, hashed=True)
+        return self.store.read_parts([part])
+
     def patch(self, table: str, rows: DataFrame) -> None:
         """Overwrite fields, nulls included. ``rows`` has the table's first column as a unique key, then the fields."""
         kinds = self.store.read(table).schema
@@ -303,10 +345,12 @@ class Step:
         self.added.append(part)
         return self.store.read_parts([part])
 
-    def _add_to_log(self, part: Part, fold: Callable[[DataFrame], DataFrame]) -> None:
+    def _add_to_log(self, part: Part, fold: Callable[[DataFrame], DataFrame], hashed: bool = False) -> None:
         while len(peers := [p for p in self.store.parts(part.table) if p.level == part.level]) + 1 >= FOLD_EVERY:
             self.retired += [peer.version for peer in peers]
-            part = replace(self._write(part.table, fold(self.store.read_parts([*peers, part]))), level=part.level + 1)
+            rows, n_rows = fold(self.store.read_parts([*peers, part])), sum(p.n_rows or 0 for p in (*peers, part))
+            folded = self._write_hashed(part.table, rows, n_rows) if hashed else self._write(part.table, rows)
+            part = replace(folded, level=part.level + 1)
         self.added.append(part)
 
     def _new_part(self, table: str, rows: DataFrame, file_format: str) -> Part:
@@ -322,3 +366,19 @@ class Step:
         writer.save(self.store.path(part), file_format, **options)
         n_rows, low, high = seen.get.values()
         return replace(part, n_rows=n_rows, keys=None if low is None else [low, high])
+
+    def _write_hashed(self, table: str, rows: DataFrame, n_rows: int) -> Part:
+        key, n_shards = rows.columns[0], min(1 << (max(n_rows - 1, 0) // ROWS_PER_SHARD).bit_length(), MOST_SHARDS)
+        if n_shards == 1:
+            return self._write(table, rows.sortWithinPartitions(key))
+        # The last two terms let a range end among one key's rows, and even among exact copies.
+        placed = rows.withColumns({_SHARD: _shard_of(rows, n_shards), "_origin": F.spark_partition_id()})
+        ranges = placed.repartitionByRange(_SHARD, key, F.xxhash64(*rows.columns), "_origin").drop("_origin")
+        part = self._write(table, ranges.sortWithinPartitions(_SHARD, key), partitionBy=_SHARD)
+        present = set(Folder(self.store.spark, self.store.path(part)).names())
+        empty = [shard for shard in range(n_shards) if f"{_SHARD}={shard}" not in present]
+        return replace(part, schema=rows.schema.toNullable().toDDL(), n_shards=n_shards, empty_shards=empty)
+
+
+def _shard_of(rows: DataFrame, n_shards: int) -> Column:
+    return F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_shards))

@@ -1,6 +1,7 @@
 """Emergency contacts that may arrive long before their employee."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from resettle.store import Step, TableStore
 from resettle.streaming.runner import UNTIL_CAUGHT_UP, Pace, cached, run_stream
 
 RELEASED, OUT_OF_SCOPE, WAITING = "released", "out_of_scope", "waiting"
-_HELD = "contacts/held"
+_HELD, _SEEN = "contacts/held", "employees_seen"
 
 # Up to so many of a batch's ids are handed to the scans of the state.
 _LISTED_IDS = 2000
@@ -33,8 +34,9 @@ def stream_waiting_contacts(
 
     Contacts end up in ``contacts/released`` or ``contacts/out_of_scope``. Those that have to wait are
     appended to ``contacts/held``, which sheds the ones that have left whenever its parts are folded. So a
-    batch writes only the rows that it brings or releases. A stream-to-stream join without a watermark
-    would keep every contact for ever, and all of one employee's in a single task.
+    batch writes only the rows that it brings or releases. Held contacts and seen employees are sharded by a
+    hash of the employee, and a batch reads only the shards that it touches. A stream-to-stream join without
+    a watermark would keep every contact for ever, and all of one employee's in a single task.
     """
     legacy, store = open_source(spark, source), TableStore(spark, output_dir)
     named = legacy.stream("emergency_contacts", pace.files_per_batch).where(in_scope("emergency_contacts", settings))
@@ -44,29 +46,30 @@ def stream_waiting_contacts(
         F.col("id").alias("old_emp_id"), verdict.alias("status")
     )
 
-    def seen(within: Sequence[int] | None = None) -> DataFrame:
-        return store.read("employees_seen", employees.schema, within)
-
-    def still_waiting(held: DataFrame) -> DataFrame:
-        return lookup(held, seen().select("old_emp_id"), "old_emp_id", "left_anti")
+    def still_waiting(held: DataFrame, *just_seen: DataFrame) -> DataFrame:
+        seen = reduce(DataFrame.union, just_seen, store.read(_SEEN, employees.schema))
+        return lookup(held, seen.select("old_emp_id"), "old_emp_id", "left_anti")
 
     def write(batch: DataFrame, step: Step) -> None:
         with cached(batch):
             ids = batch.select("old_emp_id").distinct()
             span, in_reach = _reach(ids)
-            earlier = seen(span).where(in_reach).join(ids, "old_emp_id", "left_semi")
+            n_employees = batch.where("status IS NOT NULL").count()
+            seen = store.read_shards(_SEEN, ids, employees.schema, span).where(in_reach)
+            earlier = seen.join(ids, "old_emp_id", "left_semi")
             # An employee who is sent again must not multiply their contacts, so only the first sighting counts.
             arrived = batch.where("status IS NOT NULL").groupBy("old_emp_id").agg(F.max("status").alias("status"))
-            new = step.append_to_log("employees_seen", arrived.join(earlier, "old_emp_id", "left_anti"), _by_employee)
+            new = step.append_to_hashed_log(_SEEN, arrived.join(earlier, "old_emp_id", "left_anti"), n_employees)
 
-            freed = lookup(store.read(_HELD, contacts.schema, span).where(in_reach), new, "old_emp_id", "inner")
+            held = store.read_shards(_HELD, new.select("old_emp_id"), contacts.schema, span).where(in_reach)
+            freed = lookup(held, new, "old_emp_id", "inner")
             brought = lookup(batch.where("status IS NULL").drop("status"), earlier.union(new), "old_emp_id")
             with cached(judged := freed.unionByName(brought)):
                 for status in (RELEASED, OUT_OF_SCOPE):
                     leaving = judged.where(F.col("status") == status).drop("status")
                     step.append_to_log(f"contacts/{status}", leaving, lambda rows: rows)
                 waiting = judged.where("status IS NULL").drop("status")
-                step.append_to_log(_HELD, waiting, lambda held: _by_employee(still_waiting(held)))
+                step.append_to_hashed_log(_HELD, waiting, waiting.count(), lambda rows: still_waiting(rows, new))
 
     run_stream(contacts.unionByName(employees, allowMissingColumns=True), store, "stream_waiting_contacts", write, pace)
     released, out_of_scope = (
@@ -80,15 +83,9 @@ def stream_waiting_contacts(
 def _reach(ids: DataFrame) -> tuple[Sequence[int], Column]:
     """The lowest and highest of a batch's ids, which choose the parts of the state, and a filter for their rows.
 
-    Folded parts are sorted by employee, so Parquet reads only the pages that the filter's ids lie in,
-    however far apart those are.
+    Each shard is sorted by employee, so Parquet reads only those of its pages that the filter's ids lie in.
     """
     listed = [key for (key,) in ids.take(_LISTED_IDS + 1)] or [0]
     if len(listed) > _LISTED_IDS:
         return ids.agg(F.min("old_emp_id"), F.max("old_emp_id")).first(), F.lit(True)
     return (min(listed), max(listed)), F.expr(f"old_emp_id IN ({', '.join(f'{key}L' for key in listed)})")
-
-
-def _by_employee(rows: DataFrame) -> DataFrame:
-    # The other columns let one employee's rows be shared between tasks.
-    return rows.orderBy("old_emp_id", F.xxhash64(*rows.columns))
