@@ -9,6 +9,7 @@ from contextvars import copy_context
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from resettle.operators.joins import exclude, prefilter
 from resettle.runtime import materialize, materialize_counting, short_lived_scratch, task_count
 
 DOCUMENT_KEY = ["doc_id", "text_hash"]
@@ -42,15 +43,40 @@ def retain(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     Repeats are thinned out before the texts are shuffled, and the join works on that same shuffle.
     """
-    # A struct would not do as the key: where its fields differ in nullability, Spark casts it and shuffles again.
-    own_key, key = F.concat_ws("/", F.col("doc_id").cast("long"), F.xxhash64("text")), F.concat_ws("/", *DOCUMENT_KEY)
-    rows = docs.select(own_key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    joined = rows.join(findings.select(key.alias("key"), F.struct("*").alias("finding")), "key")
+    rows = _wrapped(docs).dropDuplicates(["key"])
+    joined = rows.join(findings.select(_key(), F.struct("*").alias("finding")), "key")
     added = [name for name in findings.columns if name not in DOCUMENT_KEY]
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return joined.select(*kept, *(F.col("finding")[name].alias(name) for name in added))
 
 
+def losses(verdicts: DataFrame) -> DataFrame:
+    """From the document key and ``kept`` of every row, those of just the documents that go or are repeated."""
+    documents = verdicts.groupBy(*DOCUMENT_KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    return documents.where("NOT kept OR n_rows > 1").drop("n_rows")
+
+
+def thin_out(docs: DataFrame, lost: DataFrame) -> DataFrame:
+    """``docs`` after its stored ``losses``: no row of a document that goes, and one of each that is repeated.
+
+    The other texts stay where they are read, for as long as ``exclude`` can tell them from the lost ones.
+    """
+    rows, repeated = _wrapped(docs), lost.where("kept").select(_key())
+    left = exclude(rows, lost.select(_key()), "key")
+    if not repeated.isEmpty():
+        left = left.union(prefilter(rows, repeated, "key").dropDuplicates(["key"]).join(repeated, "key"))
+    return left.select("row.*")
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    return keyed(docs, F.struct("*").alias("row")).select(_key(), "row")
+
+
+def _key() -> Column:
+    # A struct would not do as the key: where its fields differ in nullability, Spark casts it and shuffles again.
+    return F.concat_ws("/", *DOCUMENT_KEY).alias("key")
+
+
 def with_fields(docs: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add the named fields of a struct, which is computed once, as columns."""
     spare = spare_name(docs, "fields")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resettle.llm.corpus import DOCUMENT_KEY, keyed, retain, workspace
+from resettle.llm.corpus import DOCUMENT_KEY, keyed, losses, settle, thin_out, workspace
 from resettle.llm.hash_index import HashIndex
 from resettle.llm.text import fold_case, or_empty
+from resettle.operators.joins import lookup
 
 
 def group_exact_copies(docs: DataFrame, index: HashIndex | None = None, batch: str | None = None) -> DataFrame:
@@ -32,8 +33,11 @@ def drop_exact_copies(docs: DataFrame, index: HashIndex | None = None, batch: st
 
     A text that an earlier run added to ``index`` has been let through then, so all its rows go.
     """
-    with workspace(docs.sparkSession, "kept-documents") as keep:
-        winners = group_exact_copies(docs, index, batch).where("kept AND NOT seen_before")
-        one_each = winners.groupBy("text_sha256", "doc_id").agg(F.min("text_hash").alias("text_hash"))
-        kept = keep(one_each.select(*DOCUMENT_KEY))
-    return retain(docs, kept)
+    with workspace(docs.sparkSession, "lost-documents") as keep:
+        found = group_exact_copies(docs, index, batch)
+        rows = settle(found.selectExpr(*DOCUMENT_KEY, "text_sha256", "kept AND NOT seen_before AS kept"), "verdicts")
+        winners = rows.where("kept").groupBy("text_sha256")
+        ties = winners.agg(F.min("text_hash").alias("first"), F.count("*").alias("n_rows")).where("n_rows > 1")
+        tied = lookup(rows, settle(ties, "ties"), "text_sha256")
+        lost = keep(losses(tied.withColumn("kept", F.expr("kept AND (first IS NULL OR first = text_hash)"))))
+    return thin_out(docs, lost)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from resettle.llm.arrays import from_lists, offsets_of, slices_within
-from resettle.llm.corpus import BLOCK_BYTES, DOCUMENT_KEY, keyed, retain, settle, settle_counting, workspace
+from resettle.llm.corpus import BLOCK_BYTES, DOCUMENT_KEY, keyed, losses, settle, settle_counting, thin_out, workspace
 from resettle.llm.incidence import folded_rows, incidence_rows, overlaps
 from resettle.operators.components import connected_components
 from resettle.operators.joins import lookup
@@ -89,9 +89,9 @@ def group_near_copies(
 
 def drop_near_copies(docs: DataFrame, n_words: int = 5, percent: int = 75) -> DataFrame:
     """One row of ``docs``, with all its columns as they are, for each group that ``group_near_copies`` finds."""
-    with workspace(docs.sparkSession, "kept-documents") as keep:
-        kept = keep(group_near_copies(docs, n_words, percent).where("kept").select(*DOCUMENT_KEY).distinct())
-    return retain(docs, kept)
+    with workspace(docs.sparkSession, "lost-documents") as keep:
+        lost = keep(losses(group_near_copies(docs, n_words, percent)))
+    return thin_out(docs, lost)
 
 
 def count_links(docs: DataFrame, n_words: int = 5, percent: int = 75, tile_rows: int = 256) -> DataFrame:

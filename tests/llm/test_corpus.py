@@ -2,9 +2,11 @@
 
 from contextlib import ExitStack
 
-from resettle.llm.corpus import _FREE_SHUFFLE_FILES, freeing_shuffle_files, keyed, retain, settle
-from tests.llm.support import documents
-from tests.support import physical_plan, tuples
+import pytest
+
+from resettle.llm.corpus import _FREE_SHUFFLE_FILES, freeing_shuffle_files, keyed, losses, retain, settle, thin_out
+from tests.llm.support import assert_passed_through, documents, records
+from tests.support import physical_plan, session_settings, tuples
 
 
 def test_retaining_shuffles_each_side_once(spark, as_if_large):
@@ -14,6 +16,26 @@ def test_retaining_shuffles_each_side_once(spark, as_if_large):
     assert tuples(kept, "doc_id", "text") == [(None, "a"), (1, "a"), (2, None)]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "1k", "-1"])
+def test_thinning_out_keeps_one_row_of_each_kept_document(spark, threshold):
+    rows = [(n % 300 or None, None if n % 7 == 0 else f"text {n % 2}") for n in range(340)]
+    docs = settle(documents(spark, rows), "docs")
+    lost = settle(losses(keyed(docs, (docs.doc_id.isNull() | (docs.doc_id % 2 == 0)).alias("kept"))), "lost")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        left = thin_out(docs, lost)
+        found = records(left)
+    expected = {row for row in rows if (row[0] or 0) % 2 == 0}
+    assert left.columns == docs.columns and len(found) == len(expected)
+    assert {(row["doc_id"], row["text"]) for row in found} == expected
+    assert_passed_through(found)
+
+
+def test_thinning_out_a_few_documents_shuffles_no_text(spark):
+    docs = settle(documents(spark, [(n, f"text {n}") for n in range(50)]), "docs")
+    left = thin_out(docs, settle(losses(keyed(docs, (docs.doc_id > 4).alias("kept"))), "lost"))
+    assert "Exchange hashpartitioning" not in physical_plan(left, "simple") and left.count() == 45
+
+
 def test_overlapping_blocks_leave_the_session_as_it_was(spark):
     before, first = spark.conf.get(_FREE_SHUFFLE_FILES), ExitStack()
     first.enter_context(freeing_shuffle_files(spark))
