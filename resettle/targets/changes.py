@@ -40,9 +40,13 @@ class Create:
         details = [] if self.details is None else self.details.columns
         return self.rows.drop(*(name for name in details if name != "old_id"))
 
+    def with_details(self, narrow: DataFrame) -> DataFrame:
+        """Some of the :meth:`narrow_rows` with their details."""
+        return narrow if self.details is None else self.details.join(narrow, "old_id")
+
     def completed(self, narrow: DataFrame) -> DataFrame:
         """Some of the :meth:`narrow_rows` with their details and file content."""
-        rows = narrow if self.details is None else self.details.join(narrow, "old_id")
+        rows = self.with_details(narrow)
         return self.add_payload(rows) if self.add_payload else rows
 
 

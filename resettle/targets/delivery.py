@@ -63,8 +63,8 @@ def deliver(
             them by ``position``, up to the first that is refused. With ``ALL_OR_NONE``, up to a chunk of
             records are created in a single call. Of more, those that arrived before a refusal are removed,
             but only if a receipt shows that this delivery created them.
-        add_payload: Adds the fields that hold files, just to the rows still to be sent. It may also give
-            them a ``reason`` or a ``file_size``.
+        add_payload: Adds the fields that hold files, or other bulky ones, just to the rows still to be sent.
+            It may also give them a ``reason`` or a ``file_size``.
     """
     store, spark = step.store, step.store.spark
     store.check_destination(delivery.destination)
@@ -73,7 +73,7 @@ def deliver(
 
     # A record is created once whatever it holds, but an update with other values is another update.
     ticket = F.col("key") if method == "create" else F.sha2(to_json_text(F.struct("*")), 256)
-    listed = materialize(with_reason(rows).withColumn("ticket", ticket), "to-deliver")
+    listed = materialize(with_reason(rows), "to-deliver").withColumn("ticket", ticket)
     with short_lived_scratch(spark):
         shipment.send(accepted(listed).join(shipment.receipts(), "ticket", "left_anti"), fields, add_payload)
 
@@ -108,19 +108,21 @@ class _Shipment:
             sender, n_tasks = replace(sender, delivery=one_call), 1
 
         complete = add_payload(pending) if add_payload else pending
+        # A ticket or position that is just the key is not stored a second time.
+        is_key = {"ticket": sender.method == "create", "position": manner is not Manner.IN_ORDER}
         outgoing = complete.select(
             "key",
-            "ticket",
             "reason",
-            F.col("position" if manner is Manner.IN_ORDER else "key").alias("position"),
+            *(name for name in is_key if not is_key[name]),
             F.expr(f"bigint({'file_size' if 'file_size' in complete.columns else 'NULL'}) AS file_size"),
             F.when(F.isnull("reason"), F.struct(*fields)).alias("record"),
         )
-        for chunk in self._chunks(outgoing, n_pending):
+        for stored in self._chunks(outgoing, n_pending, n_tasks):
+            chunk = stored.selectExpr("*", *(f"key AS {name}" for name in is_key if is_key[name]))
             held_back = rejected(chunk).select("ticket", "reason")
             tried = _answers(accepted(chunk), sender, n_tasks).unionByName(held_back, allowMissingColumns=True)
             with self._step() as step:
-                logged = step.append_to_log(self.log, tried.withColumn("attempt", F.lit(self._attempt)), self._standing)
+                logged = step.append(self.log, tried.withColumn("attempt", F.lit(self._attempt)))
             if manner is not Manner.EACH_ALONE and not logged.where("error IS NOT NULL").isEmpty():
                 if manner is Manner.ALL_OR_NONE:
                     self._take_back()
@@ -133,7 +135,7 @@ class _Shipment:
         remover = replace(self._sender, method="remove", manner=Manner.EACH_ALONE)
         listed = self._store.read(self._recall)
         ids = listed.selectExpr("*", "ticket AS key", "remote_id AS position", "struct(remote_id AS id) AS record")
-        for chunk in self._chunks(ids, ids.count()):
+        for chunk in self._chunks(ids, ids.count(), self._delivery.connections):
             with connection_budget(self._store.spark, self._delivery):
                 answers = materialize(_answers(chunk, remover, self._delivery.connections), "removals")
             if stuck := answers.where("error IS NOT NULL").first():
@@ -148,23 +150,22 @@ class _Shipment:
             step.replace(self.log, self.receipts().where("remote_id IS NULL OR was_found"))
         self.finish_taking_back()
 
-    def _chunks(self, rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
-        """Store the rows once, a folder per chunk, and give the chunks in turn."""
+    def _chunks(self, rows: DataFrame, n_rows: int, n_tasks: int) -> Iterator[DataFrame]:
+        """Store the rows once, a folder per chunk with a file per sending task, and give the chunks in turn."""
         spark, size = self._store.spark, self._delivery.chunk_records
-        if n_rows <= size:
-            numbered = rows.withColumn("chunk", F.lit(0))
+        if self._sender.manner is Manner.IN_ORDER and n_rows > size:
+            chunk = F.expr(f"position DIV {size}")
         else:
-            by_key = F.pmod(F.xxhash64("key"), F.lit(math.ceil(n_rows / size)))
-            chunk = F.expr(f"position DIV {size}") if self._sender.manner is Manner.IN_ORDER else by_key
-            file = F.pmod(F.hash("key"), F.lit(self._delivery.connections))
-            numbered = rows.withColumn("chunk", chunk).repartition("chunk", file)
+            chunk = F.pmod(F.xxhash64("key"), F.lit(math.ceil(n_rows / size) or 1))
+        place = {"chunk": chunk, "share": F.pmod(F.hash("key"), F.lit(n_tasks))}
         outbox = scratch_path(spark, "outbox")
-        numbered.write.options(**PARQUET_OPTIONS).parquet(outbox, partitionBy="chunk")
+        laid_out = rows.withColumns(place).repartition(*place)
+        laid_out.write.options(**PARQUET_OPTIONS).parquet(outbox, partitionBy=list(place))
         folders = (name for name in Folder(spark, outbox).names() if name.startswith("chunk="))
         names = sorted(folders, key=lambda name: int(name.removeprefix("chunk=")))
         for number, name in enumerate(names, 1):
             log.info("%s: chunk %d of %d", self.log, number, len(names))
-            yield spark.read.schema(rows.schema).parquet(f"{outbox}/{name}")
+            yield spark.read.schema(rows.schema).parquet(f"{outbox}/{name}", recursiveFileLookup=True)
 
     def _standing(self, logged: DataFrame) -> DataFrame:
         return logged.where(F.isnotnull("remote_id") | (F.col("attempt") == self._attempt))
@@ -178,5 +179,4 @@ class _Shipment:
 
 def _answers(chunk: DataFrame, sender: Sender, n_tasks: int) -> DataFrame:
     """Sends whenever it is computed. The sort has a task fetch all its rows before it opens a connection."""
-    dealt = chunk.repartition(n_tasks, "key") if n_tasks > 1 else chunk.repartition(1)
-    return dealt.sortWithinPartitions("position").mapInArrow(sender.send, RECEIPTS)
+    return chunk.coalesce(n_tasks).sortWithinPartitions("position").mapInArrow(sender.send, RECEIPTS)

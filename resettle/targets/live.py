@@ -35,19 +35,22 @@ class LiveTarget(Target):
         self._delivery = delivery
 
     def _create(self, step: Step, change: Create) -> Outcome:
-        manner, rows = Manner.EACH_ALONE, change.rows
+        present = [*change.rows.columns, *(models.PAYLOAD_FIELDS if change.add_payload else ())]
+        fields = [name for name in models.FIELDS[change.model] if name in present]
+        if change.details is not None:
+            # The name stays with the narrow rows, so that a receipt shows whose it is.
+            change = replace(change, details=change.details.drop("name"))
+        manner, rows = Manner.EACH_ALONE, change.narrow_rows()
         if change.fatal and change.whole:
             manner = Manner.ALL_OR_NONE
         elif change.fatal:
             manner, rows = Manner.IN_ORDER, self._line_up(rows, change)
-        present = [*rows.columns, *(models.PAYLOAD_FIELDS if change.add_payload else ())]
-        fields = [name for name in models.FIELDS[change.model] if name in present]
         keyed = _with_keys(rows, change)
-        receipts = deliver(step, keyed, change.model, "create", fields, self._delivery, manner, change.add_payload)
+        receipts = deliver(step, keyed, change.model, "create", fields, self._delivery, manner, change.completed)
         ledger = _judged(receipts).withColumnRenamed("remote_id", "id")
         # For a record that it had already, the application answers with the id that the mirror has too.
         created = accepted(ledger).join(self.read(change.model), "id", "left_anti")
-        return Outcome(self.insert(step, change.model, created), ledger)
+        return Outcome(self.insert(step, change.model, change.with_details(created)), ledger)
 
     def _update(self, step: Step, change: Update) -> Outcome:
         rows = change.rows.withColumn("key", F.concat_ws("/", F.lit(change.model), "id"))

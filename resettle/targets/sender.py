@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from enum import Enum, auto
 from typing import Any, Protocol
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Record = dict[str, Any]
 Call = list[tuple[str, Record]]
@@ -152,10 +154,11 @@ class Sender:
         """Send the records in the order in which they come. One that is not tried gets no receipt."""
         under_way = {}
 
-        def records() -> Iterator[tuple[str, Record]]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                under_way[row["key"]] = row["ticket"], row["file_size"]
-                yield row["key"], row["record"]
+        def records() -> Iterator[tuple[str, Record, int]]:
+            for batch in batches:
+                keys, tickets, file_sizes = (_values(batch[name]) for name in ("key", "ticket", "file_size"))
+                under_way.update(zip(keys, zip(tickets, file_sizes)))
+                yield from zip(keys, _records(batch["record"]), _characters(batch["record"]))
 
         with Line(self.delivery) as line:
             for call in self._cut_into_calls(records()):
@@ -167,10 +170,9 @@ class Sender:
         # Spark keeps a worker only if it has read all its input.
         deque(batches, maxlen=0)
 
-    def _cut_into_calls(self, records: Iterable[tuple[str, Record]]) -> Iterator[Call]:
+    def _cut_into_calls(self, records: Iterable[tuple[str, Record, int]]) -> Iterator[Call]:
         call, held = [], 0
-        for key, record in records:
-            size = sum(len(value) for value in record.values() if isinstance(value, str))
+        for key, record, size in records:
             if call and (len(call) == self.delivery.max_records or held + size > self.delivery.max_characters):
                 yield call
                 call, held = [], 0
@@ -200,3 +202,30 @@ class Sender:
 
     def _must_stop(self, receipts: list[Receipt]) -> bool:
         return self.manner is not Manner.EACH_ALONE and any(error for *_, error in receipts)
+
+
+def _records(structs: pa.StructArray) -> Iterator[Record]:
+    names = [field.name for field in structs.type]
+    return (dict(zip(names, row)) for row in zip(*map(_values, structs.flatten())))
+
+
+def _characters(structs: pa.StructArray) -> list[int]:
+    """How much text each record holds."""
+    lengths = (pc.utf8_length(column).fill_null(0).to_numpy() for column in structs.flatten() if _is_text(column))
+    return sum(lengths, np.zeros(len(structs), np.int64)).tolist()
+
+
+def _values(column: pa.Array) -> list:
+    """What ``to_pylist`` gives. For the usual types, NumPy does so without making an Arrow scalar of each value."""
+    if _is_text(column) or pa.types.is_boolean(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(column.type):
+        # Nulls are put in afterwards, since they would turn the integers into floats.
+        values = column.fill_null(0).to_numpy().astype(object)
+        values[column.is_null().to_numpy(zero_copy_only=False)] = None
+        return values.tolist()
+    return column.to_pylist()
+
+
+def _is_text(column: pa.Array) -> bool:
+    return pa.types.is_string(column.type) or pa.types.is_large_string(column.type)
