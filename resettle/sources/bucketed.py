@@ -41,17 +41,21 @@ def pack(store: TableStore, files: DataFrame, sizes: DataFrame, uses: DataFrame)
         uses: A ``store_fname`` for each row that will ask for a file. It decides only how evenly work is spread.
     """
     spark = store.spark
-    counted = sizes.join(uses.where("store_fname IS NOT NULL").groupBy("store_fname").count(), "store_fname", "full")
+    # Hashes are far shorter than names, and two files that share one are merely spread more than they need be.
+    name_hash = F.xxhash64("store_fname").alias("name_hash")
+    uses = uses.where("store_fname IS NOT NULL").select("store_fname", name_hash)
+    counted = sizes.select(name_hash, "n_bytes").join(uses.groupBy("name_hash").count(), "name_hash", "full")
     work = f"double(coalesce(count, 1)) * (coalesce(n_bytes, 0) + {_ROW_BYTES}) AS work"
-    loads = materialize(counted.selectExpr("store_fname", "count", work), "file-loads")
+    loads = materialize(counted.selectExpr("name_hash", "count", work), "file-loads")
     total = loads.agg(F.sum("work")).first()[0] or 1
     most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     n_buckets = min(max(task_count(spark), math.ceil(total / _BUCKET_BYTES)), most_buckets)
 
     n_copies = F.least("count", F.ceil(F.col("work") / (_SLOT_SHARE * total / n_buckets))).alias("n_copies")
     with store.step(_STEP) as step:
-        shared = loads.where("count > 1").select("store_fname", n_copies).where("n_copies > 1")
-        shared = step.replace(SHARED_FILES, shared)
+        shared = loads.where("count > 1").select("name_hash", n_copies).where("n_copies > 1")
+        named = lookup(uses, materialize(shared, "shared-files"), "name_hash", "inner")
+        shared = step.replace(SHARED_FILES, named.groupBy("store_fname").agg(F.max("n_copies").alias("n_copies")))
         numbers = F.explode(F.expr("sequence(0, coalesce(n_copies, 1) - 1)"))
         copies = files.join(shared, "store_fname", "left").withColumn("copy", numbers)
         n_bytes = F.length("content").cast("bigint").alias("n_bytes")

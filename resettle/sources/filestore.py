@@ -39,6 +39,9 @@ _CHUNK_NAMES = 10_000
 # A remote store is slow to answer rather than to send, so a task has this many requests under way.
 _PARALLEL_OPENS = 16
 
+# A large table of files is scanned for this many requests at most. After that, buckets are cheaper.
+_MOST_SCANS = 8
+
 # The errors for a name that no file can have.
 _NO_SUCH_FILE = (errno.ENOTDIR, errno.ENAMETOOLONG, errno.ELOOP)
 
@@ -88,21 +91,24 @@ class FileStore(ABC):
 class PackedFiles(FileStore):
     """A table ``(store_fname, content)`` with one row per file.
 
-    Only the files that pass a Bloom filter of the wanted names are shuffled. If there are too many for
-    that, and ``uses`` gives the attachments, the table is put in buckets once, for all flows to share.
+    Only the files that pass a Bloom filter of the wanted names are shuffled. If too many are wanted for that,
+    or a large table is asked again and again, and ``uses`` gives the attachments, the table is put in buckets
+    once, for all flows to share.
     """
 
     def __init__(self, table: DataFrame, uses: Callable[[], DataFrame] | None = None):
         self._table, self._uses = table, uses
         self._bucketed: BucketedFiles | None = None
         self._packing = threading.Lock()
+        self._n_requests = 0
 
     def with_content(self, rows: DataFrame) -> DataFrame:
         spark = self._table.sparkSession
         if fits_broadcast(self._table):
             return self._lookup(spread(rows), self._table)
         with self._packing:
-            if self._uses and not self._bucketed and self._table.count() > prefilter_capacity(spark):
+            self._n_requests += 1
+            if self._uses and not self._bucketed and self._is_worth_packing(rows):
                 self._bucketed = self.pack_into(TableStore(spark, lasting_path(spark, "buckets")), self._uses())
         if self._bucketed:
             return self._bucketed.with_content(rows)
@@ -126,6 +132,12 @@ class PackedFiles(FileStore):
         content = f"substring(content, int(piece * {piece_bytes}) + 1, {piece_bytes}) AS content"
         return files.withColumn("piece", _pieces(piece_bytes)).selectExpr("store_fname", "n_bytes", "piece", content)
 
+    def _is_worth_packing(self, rows: DataFrame) -> bool:
+        capacity = prefilter_capacity(self._table.sparkSession)
+        if self._table.count() <= capacity:
+            return False
+        return self._n_requests > _MOST_SCANS or rows.where("store_fname IS NOT NULL").count() > capacity
+
     @staticmethod
     def _lookup(rows: DataFrame, files: DataFrame, **hints: Any) -> DataFrame:
         return lookup(rows, files, "store_fname", **hints).withColumn("unreadable", F.lit(False))

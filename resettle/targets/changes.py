@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from resettle.operators.joins import prefilter
+
 
 @dataclass(frozen=True)
 class Create:
@@ -25,6 +27,8 @@ class Create:
         details: Those fields of ``rows``, by ``old_id``, that need no lookup. They are joined in once the
             ids are settled, so that only narrow rows go through the lookups and the sort.
         add_payload: Adds file content. It is called last, once nothing more has to be shuffled.
+        partly_loaded: Whether the target may hold most of the records already. The others are then picked out
+            before anything is sorted or joined to the details.
     """
 
     model: str
@@ -34,6 +38,7 @@ class Create:
     whole: bool = False
     details: DataFrame | None = None
     add_payload: Callable[[DataFrame], DataFrame] | None = None
+    partly_loaded: bool = False
 
     def narrow_rows(self) -> DataFrame:
         """``rows`` without their details."""
@@ -42,7 +47,10 @@ class Create:
 
     def with_details(self, narrow: DataFrame) -> DataFrame:
         """Some of the :meth:`narrow_rows` with their details."""
-        return narrow if self.details is None else self.details.join(narrow, "old_id")
+        if self.details is None:
+            return narrow
+        details = prefilter(self.details, narrow, "old_id") if self.partly_loaded else self.details
+        return details.join(narrow, "old_id")
 
     def completed(self, narrow: DataFrame) -> DataFrame:
         """Some of the :meth:`narrow_rows` with their details and file content."""

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resettle.functions.conversions import to_json_text
-from resettle.operators.joins import lookup
+from resettle.operators.joins import exclude, lookup, prefilter
 from resettle.operators.numbering import number_within
 from resettle.operators.rules import with_reason
+from resettle.runtime import materialize
 from resettle.targets import models
 from resettle.targets.changes import Create, Update
 from resettle.targets.ledger import ALREADY_LOADED
@@ -23,7 +24,7 @@ def without_loaded(change: Create, target: Target) -> Create:
     """
     if change.model not in (*models.EXPORTED_MODELS, *target.store.tables()):
         return change
-    stored = target.read(change.model)
+    stored, change = target.read(change.model), replace(change, partly_loaded=True)
     for key in ("old_id", "attachment_id"):
         if key in stored.columns:
             loaded = stored.where(F.isnotnull(key)).groupBy(key).agg(F.min("id").alias("loaded_id"))
@@ -32,11 +33,10 @@ def without_loaded(change: Create, target: Target) -> Create:
     blanks = {} if target.keeps_nulls else {"string": "''", "boolean": "false"}
     fields = models.FIELDS[change.model].items()
     values = (F.expr(f"coalesce({name}, {blanks.get(kind, 'NULL')}) AS {name}") for name, kind in fields)
-    digest = F.sha2(to_json_text(F.struct(*values)), 256)
-    copies = number_within(change.rows.withColumn("_digest", digest), ["_digest"], [], "_copy")
-    held = stored.groupBy(digest.alias("_digest")).agg(F.count("*").alias("_held"))
-    rows = _mark(lookup(copies, held, "_digest"), F.expr("_copy <= _held"))
-    return replace(change, rows=rows.drop("_digest", "_copy", "_held"))
+    link, _ = models.OWNERS[change.model]
+    identity = {"_digest": F.unhex(F.sha2(to_json_text(F.struct(*values)), 256)), "_owned": F.isnotnull(link)}
+    rows = materialize(change.rows, "keyless").withColumns(identity)
+    return replace(change, rows=_mark_copies(rows, stored.withColumns(identity)).drop(*identity))
 
 
 def filling_gaps(change: Update, target: Target) -> Update:
@@ -50,5 +50,20 @@ def filling_gaps(change: Update, target: Target) -> Update:
     return replace(change, rows=_mark(rows, F.struct(*change.fields) == F.col("_was")).drop("_was"))
 
 
+def _mark_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark as many rows of each ``_digest`` as are stored.
+
+    As a rule, all rows that are ``_owned`` are stored and no others. Counts show for which digests that
+    may not hold, and only their rows are shuffled and numbered.
+    """
+    sides = rows.selectExpr("_digest", "_owned", "0 AS _held").union(stored.selectExpr("_digest", "_owned", "1"))
+    counts = sides.groupBy("_digest", "_owned").agg(F.expr("sum(_held) AS _held"), F.expr("sum(1 - _held) AS _wanted"))
+    uneven = materialize(counts.where("if(_owned, _held < _wanted, _held > 0)").select("_digest", "_held"), "uneven")
+    usual = _mark(exclude(rows, uneven, "_digest"), F.col("_owned"))
+    others = lookup(prefilter(rows, uneven, "_digest"), uneven, "_digest", "inner")
+    copies = _mark(number_within(others, ["_digest"], [], "_copy"), F.expr("_copy <= _held"))
+    return usual.unionByName(copies.drop("_copy", "_held"))
+
+
 def _mark(rows: DataFrame, is_loaded: Column) -> DataFrame:
     return with_reason(rows).withColumn("reason", F.when(is_loaded, ALREADY_LOADED).otherwise(F.col("reason")))

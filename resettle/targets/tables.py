@@ -228,7 +228,8 @@ class Target:
 
     def _set_photos(self, step: Step, change: Update) -> Outcome:
         rows = with_reason(change.rows)
-        tried = self.add_photos(step, change.add_payload(rows) if change.add_payload else rows)
+        # Stored first, because fetching files reads the rows that ask for them several times.
+        tried = self.add_photos(step, change.add_payload(materialize(rows, "photos")) if change.add_payload else rows)
         if models.PHOTOS in self.store.tables():
             step.delete(models.PHOTOS, self.photos().join(accepted(tried), "id", "left_semi").select("id"))
         return Outcome(tried, tried.drop(models.PHOTO))
@@ -236,7 +237,13 @@ class Target:
     def _line_up(self, rows: DataFrame, change: Create) -> DataFrame:
         """Give each row its ``position`` in the load. Rows that are merely left out come last."""
         left_out = F.isnotnull("reason") & ~F.col("reason").isin(*change.fatal)
-        numbered = number_rows(with_reason(rows), [left_out, *change.order_by])
+        if change.partly_loaded:
+            # Most rows are left out. They share the last position, and are not sorted.
+            rows, counts = materialize_counting(with_reason(rows), "judged", n="true")
+            last = set_constants(rows.where(left_out), position=counts["n"])
+            numbered = number_rows(rows.where(~left_out), change.order_by).unionByName(last)
+        else:
+            numbered = number_rows(with_reason(rows), [left_out, *change.order_by])
         return take_until_failure(numbered, change.fatal) if change.fatal and not change.whole else numbered
 
     def _exported(self) -> DataFrame:

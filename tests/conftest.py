@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 import tests
+from resettle.operators import numbering
 from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 cloudpickle.register_pickle_by_value(tests)
@@ -51,3 +52,16 @@ def tables(tmp_path_factory):
 def as_if_large(spark):
     with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def sort_sizes(monkeypatch):
+    """A list that gets the number of rows of each global sort."""
+    sizes, sort = [], numbering._sorted_ranges
+
+    def counted(rows, order_by):
+        sizes.append(rows.count())
+        return sort(rows, order_by)
+
+    monkeypatch.setattr(numbering, "_sorted_ranges", counted)
+    return sizes
