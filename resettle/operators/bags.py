@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resettle.operators.joins import lookup
+from resettle.operators.joins import lookup, prefilter
 from resettle.operators.numbering import number_within
 from resettle.runtime import materialize, materialize_counting
 
@@ -14,20 +14,21 @@ def pair_off(held: DataFrame, wanted: DataFrame) -> DataFrame | None:
     Rows have a ``digest`` of their values and an ``origin``, which may be null. Those that agree in both
     cancel out. Of the rest, rows with the same digest are paired one to one, the first in column order
     first, and any other stands alone beside a null. Only counts are shuffled for rows that cancel out,
-    and the copies of a much-repeated row are numbered by many tasks.
+    and the copies of a much-repeated row are numbered by many tasks. Both bags are read several times, so
+    store them first if they are costly to compute.
     """
     sides = {"held": held, "wanted": wanted}
     one, other = (
         rows.select(F.struct("digest", "origin").alias("identity"), F.struct("*").dropFields("digest").alias(side))
         for side, rows in sides.items()
     )
-    both = materialize(one.unionByName(other, allowMissingColumns=True), "both-bags")
+    both = one.unionByName(other, allowMissingColumns=True)
     balances = both.groupBy("identity").agg(F.expr("count(held) - count(wanted) AS balance"))
     uneven, counts = materialize_counting(balances.where("balance <> 0"), "uneven", n="true")
     if not counts["n"]:
         return None
 
-    left_over = lookup(both, uneven, "identity", "left_semi")
+    left_over = lookup(prefilter(both, uneven, "identity"), uneven, "identity", "left_semi")
     left_over = left_over.selectExpr("identity.digest", "held IS NULL AS is_wanted", *sides)
     numbered = materialize(number_within(left_over, ["digest", "is_wanted"], list(sides), "copy"), "left-over")
     one, other = (numbered.where(F.isnotnull(side)).select("digest", "copy", side) for side in sides)

@@ -17,7 +17,7 @@ from resettle.errors import MigrationError
 from resettle.flows.reasons import FILE_UNREADABLE
 from resettle.functions.conversions import to_json_text
 from resettle.operators.bags import pair_off
-from resettle.operators.joins import lookup
+from resettle.operators.joins import exclude, lookup, prefilter
 from resettle.operators.keys import cut_links
 from resettle.operators.numbering import number_rows
 from resettle.operators.rules import accepted, reject_log, with_reason
@@ -151,24 +151,31 @@ class _Sync:
             wanted = wanted.drop(*relink.fields).join(links, "id", "left")
             if change.details is not None:
                 change = replace(change, details=change.details.drop(*relink.fields))
-        wanted = materialize(change.completed(wanted).select("id", "is_new", *fields), "wanted")
+        wanted = wanted.select("id", "is_new", *(name for name in fields if name in wanted.columns))
+        if change.details is None:
+            wanted = suspects = materialize(wanted, "wanted")
+        else:
+            wanted = materialize(_screened(wanted, change.details, held), "wanted")
+            suspects = replace(change, partly_loaded=True).completed(wanted.where("may_differ"))
+            suspects = materialize(suspects.select("id", "is_new", *fields), "suspects")
 
         if model in self._growing:
-            self._report(model, "created", self._target.insert(self._step, model, wanted.where("is_new")))
+            self._report(model, "created", self._target.insert(self._step, model, suspects.where("is_new")))
         if model in self._removed:
             self._report(model, "removed", self._target.remove(self._step, model, self._removed[model], _ARCHIVE))
             held = held.join(self._removed[model], "id", "left_anti")
 
-        patch = wanted.where("NOT is_new").drop("is_new")
+        patch = suspects.where("NOT is_new").drop("is_new")
         if dead := {link: self._removed[to] for link, to in models.links_of(model).items() if to in self._removed}:
-            others = held.join(wanted, "id", "left_anti")
-            patch = patch.union(others.drop(*dead).join(cut_links(others, dead), "id").select(*patch.columns))
+            others = materialize(held.select("id", *dead).join(wanted, "id", "left_anti"), "others")
+            cut = materialize(cut_links(others, dead), "cut")
+            patch = patch.union(self._among(model, cut).drop(*dead).join(cut, "id").select(*patch.columns))
         self._update(model, patch)
 
     def photos(self) -> None:
         """Set, change and clear photos. That of a new or removed employee comes and goes with the record."""
         change, staff = self._migration.change(_PHOTO_STAGE), self._planned.keys[models.EMPLOYEE]
-        rows, digest = with_reason(change.rows), F.sha2(models.PHOTO, 256)
+        rows, digest = materialize(with_reason(change.rows), "photos"), F.unhex(F.sha2(models.PHOTO, 256))
         tried = change.add_payload(rows).select("id", "source_key", "reason", digest.alias("digest"))
         self._reject(_PHOTO_STAGE, tried := materialize(tried, "photo-digests"))
 
@@ -182,7 +189,8 @@ class _Sync:
             outdated = outdated.union(self._removed[models.EMPLOYEE])
         self._target.remove(self._step, models.PHOTOS, outdated, _ARCHIVE)
         if counts["n"]:
-            self._target.add_photos(self._step, change.add_payload(rows.join(accepted(differing), "id", "left_semi")))
+            new = materialize(rows.join(accepted(differing), "id", "left_semi"), "new-photos")
+            self._target.add_photos(self._step, change.add_payload(new))
             names = self._creations["migrate_employees"].details.select("old_id", "name")
             updated = set_constants(differing.where("NOT is_new").join(names, "old_id"), field=models.PHOTO)
             self._report(models.EMPLOYEE, "updated", updated)
@@ -197,14 +205,17 @@ class _Sync:
         )
         origin = F.expr(f"bigint({'attachment_id' if change.add_payload else 'NULL'}) AS origin")
 
-        rows = with_reason(change.rows)
-        complete = change.add_payload(rows) if change.add_payload else rows
-        self._reject(stage, wanted := materialize(complete.select(*rows.columns, _digest(model), origin), "digests"))
+        self._reject(stage, rows := materialize(with_reason(change.rows), "owned"))
+        wanted = change.completed(accepted(rows)).select(*rows.columns, _digest(model), origin)
         held = self._target.read(model).select("id", link, _digest(model), origin)
-        held = lookup(held, earlier_owners, link, "left_semi")
+        staying = lookup(held, earlier_owners, link, "left_anti").select("id")
         if change.add_payload:
-            held = held.join(wanted.where(self._is_spared(stage)), "origin", "left_anti")
-        if (pairs := pair_off(held.select("id", "digest", "origin"), accepted(wanted))) is None:
+            # Stored, so that each file is read just once, and not shuffled on the way to its digest.
+            wanted, held = materialize(wanted, "digests"), materialize(held.drop(link), "held-digests")
+            spared = rows.where(self._is_spared(stage)).select(origin)
+            staying = staying.union(held.join(spared, "origin", "left_semi").select("id"))
+        held = exclude(held.select("id", "digest", "origin"), materialize(staying, "staying"), "id")
+        if (pairs := pair_off(held, wanted)) is None:
             return
 
         kinds = {"new": "held IS NULL", "gone": "wanted IS NULL", "moved": "held IS NOT NULL AND wanted IS NOT NULL"}
@@ -225,7 +236,7 @@ class _Sync:
     def _update(self, model: str, wanted: DataFrame) -> None:
         """Patch the records whose fields differ from the ``wanted`` ones."""
         _, *fields = wanted.columns
-        paired = wanted.join(self._target.read(model).select("id", F.struct(*fields).alias("was")), "id")
+        paired = wanted.join(self._among(model, wanted).select("id", F.struct(*fields).alias("was")), "id")
         names = ", ".join(f"if({name} <=> was.{name}, NULL, '{name}')" for name in fields)
         compared = paired.withColumn("differing", F.expr(f"array_compact(array({names}))")).drop("was")
         changed = materialize(compared.where("size(differing) > 0"), "changed")
@@ -234,6 +245,10 @@ class _Sync:
             self._step.patch(model, changed.select("id", *touched))
             self._report(model, "updated", by_field)
 
+    def _among(self, model: str, rows: DataFrame) -> DataFrame:
+        """The records that have the ids of ``rows``, and perhaps a few more, picked without a shuffle."""
+        return prefilter(self._target.read(model), rows.selectExpr("bigint(id) AS id"), "id")
+
     def _is_spared(self, stage: str) -> Column:
         """Whether a row is left out for a fault that does not show that its record should go."""
         return F.col("reason").isin(FILE_UNREADABLE, *self._migration.settings.rules.get(stage, {}))
@@ -245,6 +260,25 @@ class _Sync:
         self.rejects.append(reject_log(rows, f"sync/{stage}"))
 
 
+def _screened(narrow: DataFrame, details: DataFrame, held: DataFrame) -> DataFrame:
+    """Add ``may_differ``, which is false if the held record is as wanted. Details are shuffled only as digests."""
+    links = [name for name in narrow.columns if name not in ("id", "old_id", "is_new")]
+    fields = [name for name in details.columns if name in held.columns]
+
+    def digest(rows: DataFrame) -> Column:
+        # JSON would make all damaged characters alike, so texts go in as bytes.
+        texts = {name for name, kind in rows.dtypes if kind == "string"}
+        values = (F.col(name).cast("binary").alias(name) if name in texts else name for name in fields)
+        return F.unhex(F.sha2(to_json_text(F.struct(*values)), 256)).alias("digest")
+
+    # Of several records with one legacy id, the one with the lowest id stays.
+    states = held.where("old_id IS NOT NULL").select("old_id", F.struct("id", *links, digest(held)).alias("was"))
+    first = states.groupBy("old_id").agg(F.min("was").alias("was"))
+    paired = narrow.join(details.select("old_id", digest(details)), "old_id").join(first, "old_id", "left")
+    is_same = F.col("was").eqNullSafe(F.struct("id", *links, "digest"))
+    return paired.select(*narrow.columns, (~is_same).alias("may_differ"))
+
+
 def _digest(model: str) -> Column:
     values = (F.sha2(name, 256).alias(name) if name in models.PAYLOAD_FIELDS else name for name in models.FIELDS[model])
     return F.unhex(F.sha2(to_json_text(F.struct(*values)), 256)).alias("digest")
