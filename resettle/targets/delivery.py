@@ -13,9 +13,9 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from typing import Literal
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resettle.errors import MigrationError
@@ -30,6 +30,12 @@ log = logging.getLogger(__name__)
 
 _LOG = f"{RECEIPTS}, reason string, attempt string"
 
+# Keys are hex digests and files are base64, neither of which Parquet's default codec makes any smaller.
+_CODEC = "zstd"
+
+# Up to so many records are gathered by a shuffle, since they would otherwise lie in many tiny files.
+_FEW_RECORDS = 10_000
+
 _TURNS: dict[str, threading.Lock] = {}
 
 
@@ -73,7 +79,8 @@ def deliver(
 
     # A record is created once whatever it holds, but an update with other values is another update.
     ticket = F.col("key") if method == "create" else F.sha2(to_json_text(F.struct("*")), 256)
-    listed = materialize(with_reason(rows), "to-deliver").withColumn("ticket", ticket)
+    rows = with_reason(rows)
+    listed = spark.read.schema(rows.schema).parquet(_set_aside(rows, "to-deliver")).withColumn("ticket", ticket)
     with short_lived_scratch(spark):
         shipment.send(accepted(listed).join(shipment.receipts(), "ticket", "left_anti"), fields, add_payload)
 
@@ -81,7 +88,7 @@ def deliver(
     answered = listed.join(receipts, "ticket", "left").withColumn("reason", F.coalesce("reason", "_held_back"))
     judged = reject(answered, {NOT_TRIED: "attempt IS NULL"}).drop("ticket", "attempt", "_held_back")
     step.retire(shipment.log)
-    return step.replace(f"receipts/{step.name}", judged)
+    return step.replace(f"receipts/{step.name}", judged, compression=_CODEC)
 
 
 class _Shipment:
@@ -151,21 +158,19 @@ class _Shipment:
         self.finish_taking_back()
 
     def _chunks(self, rows: DataFrame, n_rows: int, n_tasks: int) -> Iterator[DataFrame]:
-        """Store the rows once, a folder per chunk with a file per sending task, and give the chunks in turn."""
-        spark, size = self._store.spark, self._delivery.chunk_records
-        if self._sender.manner is Manner.IN_ORDER and n_rows > size:
-            chunk = F.expr(f"position DIV {size}")
+        """Store the rows once, in about a file per chunk and sending task, and give the chunks in turn."""
+        size = self._delivery.chunk_records
+        if n_rows <= size:
+            chunks = _gather(rows, F.lit(0), n_tasks)
+        elif self._sender.manner is Manner.IN_ORDER:
+            chunks = _gather(rows, F.expr(f"position DIV {size}"), n_tasks)
+        elif n_rows <= _FEW_RECORDS:
+            chunks = _gather(rows, F.pmod(F.xxhash64("key"), F.lit(math.ceil(n_rows / size))), n_tasks)
         else:
-            chunk = F.pmod(F.xxhash64("key"), F.lit(math.ceil(n_rows / size) or 1))
-        place = {"chunk": chunk, "share": F.pmod(F.hash("key"), F.lit(n_tasks))}
-        outbox = scratch_path(spark, "outbox")
-        laid_out = rows.withColumns(place).repartition(*place)
-        laid_out.write.options(**PARQUET_OPTIONS).parquet(outbox, partitionBy=list(place))
-        folders = (name for name in Folder(spark, outbox).names() if name.startswith("chunk="))
-        names = sorted(folders, key=lambda name: int(name.removeprefix("chunk=")))
-        for number, name in enumerate(names, 1):
-            log.info("%s: chunk %d of %d", self.log, number, len(names))
-            yield spark.read.schema(rows.schema).parquet(f"{outbox}/{name}", recursiveFileLookup=True)
+            chunks = _cut_in_place(rows, size, n_tasks)
+        for number, paths in enumerate(chunks, 1):
+            log.info("%s: chunk %d of %d", self.log, number, len(chunks))
+            yield self._store.spark.read.schema(rows.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _standing(self, logged: DataFrame) -> DataFrame:
         return logged.where(F.isnotnull("remote_id") | (F.col("attempt") == self._attempt))
@@ -177,6 +182,34 @@ class _Shipment:
             yield step
 
 
+def _gather(rows: DataFrame, chunk: Column, n_tasks: int) -> list[list[str]]:
+    """Shuffle the rows into numbered chunks, and return the paths of each, in order."""
+    place = {"chunk": chunk, "share": F.pmod(F.hash("key"), F.lit(n_tasks))}
+    outbox = _set_aside(rows.withColumns(place).repartition(*place), "outbox", partitionBy=list(place))
+    folders = (name for name in Folder(rows.sparkSession, outbox).names() if name.startswith("chunk="))
+    return [[f"{outbox}/{name}"] for name in sorted(folders, key=lambda name: int(name.removeprefix("chunk=")))]
+
+
+def _cut_in_place(rows: DataFrame, size: int, n_tasks: int) -> list[list[str]]:
+    """Store the rows without a shuffle, and return the paths of each chunk of at most ``size`` of them."""
+    outbox = _set_aside(rows, "outbox", maxRecordsPerFile=max(size // n_tasks, 1))
+    files = rows.sparkSession.read.schema(rows.schema).parquet(outbox).select("_metadata.file_name")
+    chunks, room = [], 0
+    for name, n_rows in sorted(files.groupBy("file_name").count().collect()):
+        if n_rows > room:
+            chunks.append([])
+            room = size
+        chunks[-1].append(f"{outbox}/{name}")
+        room -= n_rows
+    return chunks
+
+
+def _set_aside(rows: DataFrame, label: str, **options: Any) -> str:
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.options(**PARQUET_OPTIONS).save(path, "parquet", compression=_CODEC, **options)
+    return path
+
+
 def _answers(chunk: DataFrame, sender: Sender, n_tasks: int) -> DataFrame:
     """Sends whenever it is computed. The sort has a task fetch all its rows before it opens a connection."""
     return chunk.coalesce(n_tasks).sortWithinPartitions("position").mapInArrow(sender.send, RECEIPTS)

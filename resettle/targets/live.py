@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resettle.functions.conversions import to_json_text
+from resettle.operators.joins import exclude, lookup, prefilter
 from resettle.operators.numbering import number_within
 from resettle.operators.rules import accepted, reject
+from resettle.runtime import materialize
 from resettle.store import Step, TableStore
 from resettle.targets import models
 from resettle.targets.changes import Create, Outcome, Update
@@ -37,14 +39,15 @@ class LiveTarget(Target):
     def _create(self, step: Step, change: Create) -> Outcome:
         present = [*change.rows.columns, *(models.PAYLOAD_FIELDS if change.add_payload else ())]
         fields = [name for name in models.FIELDS[change.model] if name in present]
-        if change.details is not None:
-            # The name stays with the narrow rows, so that a receipt shows whose it is.
-            change = replace(change, details=change.details.drop("name"))
-        manner, rows = Manner.EACH_ALONE, change.narrow_rows()
+        manner, details = Manner.EACH_ALONE, None
         if change.fatal and change.whole:
             manner = Manner.ALL_OR_NONE
         elif change.fatal:
-            manner, rows = Manner.IN_ORDER, self._line_up(rows, change)
+            # Only narrow rows are sorted. The name stays with them, so that a receipt shows whose it is.
+            details = None if change.details is None else change.details.drop("name")
+            manner = Manner.IN_ORDER
+        change = replace(change, details=details)
+        rows = self._line_up(change.narrow_rows(), change) if manner is Manner.IN_ORDER else change.rows
         keyed = _with_keys(rows, change)
         receipts = deliver(step, keyed, change.model, "create", fields, self._delivery, manner, change.completed)
         ledger = _judged(receipts).withColumnRenamed("remote_id", "id")
@@ -69,7 +72,12 @@ def _with_keys(rows: DataFrame, change: Create) -> DataFrame:
     for legacy_id in ("old_id", "attachment_id"):
         if legacy_id in rows.columns:
             return rows.withColumn("key", F.concat_ws("/", model, legacy_id))
-    digests = rows.withColumn("key", F.sha2(to_json_text(F.struct(*change.order_by)), 256))
+    content = to_json_text(F.struct(*change.order_by))
+    hashed = materialize(rows, "keyless").withColumn("_hash", F.xxhash64(content))
+    # A row that is alone with its short hash has no copy, so only the others are sorted.
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated")
+    single = exclude(hashed, repeated, "_hash").withColumns({"key": F.sha2(content, 256), "_copy": F.lit(1)})
+    suspects = lookup(prefilter(hashed, repeated, "_hash"), repeated, "_hash", "left_semi")
     # Copies that an earlier attempt loaded come first, and so keep the keys that they were sent under.
-    copies = number_within(digests, ["key"], [F.isnull("reason")], "_copy")
-    return copies.withColumn("key", F.concat_ws("/", model, "key", "_copy")).drop("_copy")
+    copies = number_within(suspects.withColumn("key", F.sha2(content, 256)), ["key"], [F.isnull("reason")], "_copy")
+    return single.unionByName(copies).withColumn("key", F.concat_ws("/", model, "key", "_copy")).drop("_hash", "_copy")

@@ -1,12 +1,20 @@
 """A live load moves a record's fields as seldom as it can, and still sends every one of them exactly."""
 
+from hashlib import sha256
+
+import pytest
+
+from resettle.plans.fresh import WORKFORCE
 from resettle.plans.mending import mend_and_finish_live_load
+from resettle.plans.migration import migrate_to_live_target
 from resettle.runtime import local_rows
 from resettle.store import TableStore
 from resettle.targets import delivery
+from resettle.targets.clients import RehearsalClient
 from resettle.targets.models import EMPLOYEE, JOB
+from resettle.targets.sender import Delivery
 from tests.application import Application
-from tests.support import physical_plan, rows_of, tuples
+from tests.support import physical_plan, rows_of, session_settings, tuples
 
 
 def test_details_pass_by_the_receipts_and_no_chunk_is_shuffled_again(spark, tables, tmp_path, monkeypatch):
@@ -36,3 +44,39 @@ def test_large_integers_flags_and_texts_arrive_exactly_beside_nulls(spark, tmp_p
         keyed = rows.selectExpr("*", "string(old_id) AS key")
         delivery.deliver(step, keyed, JOB, "create", fields, application.delivery(connections=1))
     assert repr([tuple(record[name] for name in fields) for record in application.records(JOB)]) == repr(values)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "128"])
+def test_only_repeated_contacts_are_sorted_for_their_keys(spark, tables, tmp_path, sort_sizes, threshold):
+    copies = [("Twin", 1), ("Twin", 2), ("Twin", 3), *((f"Friend {n}", 1) for n in range(40))]
+    folder = tables(
+        hr_employee=[{"id": 2, "name": "Ann", "company_id": 1}],
+        emergency_contacts=[{"contacts": 2, "name": name} for name, _ in copies],
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        migrate_to_live_target(spark, folder, tmp_path, stages=[*WORKFORCE, "migrate_emergency_contacts"])
+
+    def key(name, copy):
+        content = f'{{"source_key":2,"name":"{name}","relationship":null,"number":null}}'
+        return f"emergency.contact/{sha256(content.encode()).hexdigest()}/{copy}"
+
+    sent = TableStore(spark, tmp_path).read("receipts/migrate_emergency_contacts").where("remote_id IS NOT NULL")
+    assert tuples(sent, "key") == sorted((key(*copy),) for copy in copies)
+    assert sort_sizes == [3]
+
+
+def test_many_unordered_records_are_cut_into_chunks_without_a_shuffle(spark, monkeypatch):
+    answers, sizes = delivery._answers, []
+
+    def counted(chunk, *arguments):
+        sizes.append(chunk.count())
+        return answers(chunk, *arguments)
+
+    rows = spark.range(1, 12_001, 1, 3).selectExpr("string(id) AS key", "id AS old_id")
+    monkeypatch.setattr(delivery, "_answers", counted)
+    monkeypatch.setattr(type(rows), "repartition", lambda *arguments: pytest.fail("the records were shuffled"))
+    rehearsal = Delivery(RehearsalClient, connections=2, chunk_records=7000)
+    with TableStore(spark).step("jobs") as step:
+        receipts = delivery.deliver(step, rows, JOB, "create", ["old_id"], rehearsal)
+    assert tuples(receipts.selectExpr("count(*)", "count(DISTINCT remote_id)")) == [(12_000, 12_000)]
+    assert sum(sizes) == 12_000 and max(sizes) <= 7000
