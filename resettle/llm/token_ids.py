@@ -65,6 +65,9 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut and len(data):
             is_letter, then_visible = byte_class(_LETTERS)(data), byte_class(_SPACE_LEADS, negated=True)(data[1:])
+            # The first byte of a text says nothing about the white space that ends the one before it.
+            is_cut[offsets] = True
+            then_visible = then_visible & ~is_cut[1:-1]
             # A run of letters ends at other ASCII. The last space before a word goes with it, a line feed alone.
             lone_feed = (data[:-1] == 0x0A) & then_visible
             is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80) | lone_feed

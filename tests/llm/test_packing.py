@@ -79,6 +79,12 @@ def test_ids_are_those_of_the_library(name, texts):
     assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_white_space_at_the_end_of_a_text_is_encoded_whatever_text_follows():
+    name, texts = "byte_bpe_50k.json", ["one\n\n", "two\n\n ", "three"]
+    ids, _ = encoder(name).encode(strings(texts))
+    assert ids.tolist() == [token for text in texts for token in ids_of(text, name)]
+
+
 def test_a_full_memory_of_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(token_ids, "_MEMORY_BYTES", 2000)
     forgetful = Encoder(Path(tokenizer_file()).read_bytes())
